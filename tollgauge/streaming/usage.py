@@ -108,7 +108,7 @@ def _feed_findings(records: DataFrame, customers: DataFrame, plans: DataFrame) -
     return matched.select(
         received.cast("date").alias("received_date"),
         "switch_name",
-        *[findings[name].cast("bigint").alias(name) for name in _FEED_COUNTS],
+        *[F.zeroifnull(findings[name].cast("bigint")).alias(name) for name in _FEED_COUNTS],
     )
 
 
