@@ -61,7 +61,7 @@ def test_previous_row_crosses_the_ranges_of_a_hot_key(spark, as_if_huge):
     rows = skewed_rows(spark, 6).withColumn("value", F.nullif(F.col("id") % 7, F.lit(0)))
     plain = F.lag(F.struct("id", "value")).over(Window.partitionBy("key").orderBy("id"))
     split = with_previous(rows, "key", ["id"], ["id", "value"])
-    assert_same_rows(records(split), records(rows.withColumn("previous", plain)))
+    assert sorted(split.collect()) == sorted(rows.withColumn("previous", plain).collect())
 
 
 @pytest.mark.parametrize(("candidates", "size"), [(0, 0), (10, 1), (1_000, 15), (1_999, 29)])

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -35,8 +36,9 @@ def test_columns_match_by_name_ignoring_case(spark):
         "2021-09-01",
     ],
 )
-def test_a_date_column_accepts_any_form_of_time(spark, as_if_huge, value):
-    landed = spark.createDataFrame(pa.table({"day": [value, None]}))
+def test_a_date_column_accepts_any_form_of_time(spark, as_if_huge, tmp_path, value):
+    pq.write_table(pa.table({"day": [value, None]}), tmp_path / "landed.parquet")
+    landed = spark.read.parquet(str(tmp_path))
     assert records(conform_leniently(landed, {"day": "date"})) == [
         {"day": date(2021, 9, 1), "cast_error": None},
         {"day": None, "cast_error": None},

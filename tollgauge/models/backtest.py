@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollgauge.functions.dates import months_apart
 from tollgauge.functions.draws import DEFAULT_SEED
 from tollgauge.functions.labels import RENTAL, is_charge, tidy
 from tollgauge.functions.money import mean, ratio
@@ -19,19 +20,13 @@ from tollgauge.operators.staging import stage
 from tollgauge.sources.storage import checkpoint
 
 HORIZON_MONTHS = 3
+_LOOKBACK_MONTHS = 6
 
 FORWARD_CHURN = Classification(
     keys=["customer_key"],
     label="churned_next",
-    text_features=["segment", "plan_tier", "plan_type"],
-    numeric_features=[
-        "days_since_signup",
-        "days_since_usage",
-        "events_last_month",
-        "last_month_event_share",
-        "last_quarter_event_share",
-        "rental_to_list_price",
-    ],
+    text_features=["segment", "plan_tier"],
+    numeric_features=["is_new", "usage_level", "usage_change", "rental_to_list_price"],
     probability="churn_probability",
 )
 
@@ -46,16 +41,26 @@ def _within(day: str, months: int) -> Column:
 
 
 def _usage_before(usage: DataFrame, cutoffs: Column) -> DataFrame:
-    month, quarter, half_year = (F.count_if(_within("usage_date", n)) for n in (1, 3, 6))
-    customers = _at_each(usage, cutoffs, "usage_date").groupBy("customer_id", "cutoff")
-    return customers.agg(
-        F.datediff("cutoff", F.max("usage_date")).alias("days_since_usage"),
-        month.alias("events_last_month"),
-        ratio(month, quarter).alias("last_month_event_share"),
-        ratio(quarter, half_year).alias("last_quarter_event_share"),
+    recent = _at_each(usage, cutoffs, "usage_date").where(_within("usage_date", _LOOKBACK_MONTHS))
+    return recent.groupBy("customer_id", "cutoff").agg(
+        F.count("*").alias("recent_events"),
+        F.count_if(_within("usage_date", 1)).alias("last_events"),
     )
 
 
+def _signals() -> dict[str, Column]:
+    """The numeric features. Few customers leave in a quarter, so coarse steps overfit less."""
+    tenure = F.greatest(months_apart("signup_date", "cutoff"), F.lit(1))
+    usual_events = F.zeroifnull("recent_events") / F.least(tenure, F.lit(_LOOKBACK_MONTHS))
+    level = F.log2(1 + F.zeroifnull("last_events"))
+    return {
+        "is_new": tenure < _LOOKBACK_MONTHS,
+        "usage_level": F.round(level),
+        "usage_change": F.round(2 * (level - F.log2(1 + usual_events))),
+        "rental_to_list_price": ratio(F.col("last_rental"), F.col("monthly_rental")),
+    }
+
+
 def _rentals_before(billing: DataFrame, cutoffs: Column) -> DataFrame:
     rentals = _at_each(billing.where(is_charge(RENTAL)), cutoffs, "bill_month")
     customers = rentals.where(_within("bill_month", 1)).groupBy("customer_id", "cutoff")
@@ -78,14 +83,11 @@ def cutoff_snapshots(
         tidy("tier").alias("plan_tier"),
         tidy("plan_type").alias("plan_type"),
         "monthly_rental",
-    ).withColumns(
-        {
-            "days_since_signup": F.datediff(cutoff, "signup_date"),
-            "rental_to_list_price": ratio(F.col("last_rental"), F.col("monthly_rental")),
-            "churned_next": (churn_date < F.add_months(cutoff, HORIZON_MONTHS)).eqNullSafe(True),
-        }
+    ).withColumns(_signals())
+    leaves = (churn_date < F.add_months(cutoff, HORIZON_MONTHS)).eqNullSafe(True)
+    return snapshots.select(
+        "customer_key", "cutoff", leaves.alias("churned_next"), *FORWARD_CHURN.features
     )
-    return snapshots.select("customer_key", "cutoff", "churned_next", *FORWARD_CHURN.features)
 
 
 def forward_backtest(
@@ -100,8 +102,7 @@ def forward_backtest(
     learning_cutoff = F.add_months(F.lit(cutoff), -HORIZON_MONTHS)
     cutoffs = F.array(learning_cutoff, F.lit(cutoff))
     snapshots = checkpoint(cutoff_snapshots(usage, billing, customers, plans, cutoffs))
-    # Few customers leave in any one quarter, so the trees stay shallow and their leaves large.
-    learner = forest(trees=60, depth=4, min_leaf=20, seed=seed)
+    learner = forest(trees=60, depth=4, min_leaf=30, seed=seed)
     model = FORWARD_CHURN.fit(snapshots.where(F.col("cutoff") == learning_cutoff), learner)
     scored = FORWARD_CHURN.score(model, snapshots.where(F.col("cutoff") == cutoff))
     return scored.select("customer_key", "churned_next", "churn_probability")

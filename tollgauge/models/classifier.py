@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,13 +42,15 @@ def input_column(feature: str) -> str:
 
 def forest(
     trees: int = 30, depth: int = 6, min_leaf: int = 2, seed: int = DEFAULT_SEED
-) -> RandomForestClassifier:
-    """The default learner.
+) -> RandomForestRegressor:
+    """The default learner: a forest whose leaves hold the share of true labels.
 
-    A forest grows all its trees in one pass per level, and its split statistics are whole
-    numbers, so the order in which tasks finish cannot change the model.
+    It grows all its trees in one pass per level, and its split statistics are whole numbers, so
+    the order in which tasks finish cannot change the model. The regressor chooses the same splits
+    as MLlib's classifier, but that one then merges leaves with the same majority, which reduces
+    the scores for a rare outcome to a constant.
     """
-    return RandomForestClassifier(
+    return RandomForestRegressor(
         numTrees=trees,
         maxDepth=depth,
         minInstancesPerNode=min_leaf,
@@ -58,6 +60,14 @@ def forest(
     )
 
 
+def with_probability(model: Model, encoded: DataFrame, name: str) -> DataFrame:
+    """Add the probability of a true label, from a `forest` or any probabilistic classifier."""
+    scored = model.transform(encoded)
+    if "probability" in scored.columns:
+        return scored.withColumn(name, vector_to_array(F.col("probability"))[1])
+    return scored.withColumn(name, F.col("prediction"))
+
+
 def _categorical(index: Column, name: str, categories: int) -> Column:
     declared = {"ml_attr": {"type": "nominal", "num_vals": categories}}
     return index.cast("double").alias(name, metadata=declared)
@@ -84,8 +94,8 @@ class Classification:
 
     def score(self, model: Model, rows: DataFrame) -> DataFrame:
         """Add the model's probability of a true label."""
-        chance = vector_to_array(F.col("probability"))[1].alias(self.probability)
-        return model.transform(self._encoded(rows)).select(*rows.columns, chance)
+        scored = with_probability(model, self._encoded(rows), self.probability)
+        return scored.select(*rows.columns, self.probability)
 
     def examples(self, rows: DataFrame) -> DataFrame:
         """The labelled rows with the `features` and `label` columns that learners take."""
@@ -97,7 +107,7 @@ class Classification:
         encoded = self._encoded(laid_out_by_key(labelled, self.keys, size))
         return encoded.select("*", _categorical(F.col(self.label), "label", 2))
 
-    def importance(self, model: RandomForestClassificationModel, spark: SparkSession) -> DataFrame:
+    def importance(self, model: RandomForestRegressionModel, spark: SparkSession) -> DataFrame:
         """The features ranked by their share of the forest's total gain."""
         shares = zip(self.features, model.featureImportances.toArray().tolist())
         ranked = sorted(shares, key=lambda share: (-share[1], share[0]))

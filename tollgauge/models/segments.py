@@ -11,8 +11,6 @@ from tollgauge.operators.rating import meter
 from tollgauge.operators.rowsets import distinct_events
 from tollgauge.sources.storage import checkpoint
 
-_STARTS = 3
-
 
 def usage_profiles(usage: DataFrame, customers: DataFrame) -> DataFrame:
     """Each known customer's number of events, and the shares of voice and data among them."""
@@ -30,10 +28,7 @@ def usage_profiles(usage: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def usage_segments(profiles: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add `cluster_id`, by k-means over the standardised log volume and shares.
-
-    K-means can settle on a poor optimum, so the best of a few starts is kept.
-    """
+    """Add `cluster_id`, by k-means over the standardised log volume and shares."""
     profiles = checkpoint(profiles)
     axes = [F.log("event_count"), F.col("voice_share"), F.col("data_share")]
     size, *spreads = profiles.agg(F.count("*"), *map(F.stddev_pop, axes)).first()
@@ -44,9 +39,5 @@ def usage_segments(profiles: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) ->
     scaled = [axis / spread for axis, spread in zip(axes, spreads) if spread]
     point = array_to_vector(F.array(*scaled))
     points = laid_out_by_key(profiles, ["customer_id"], size).withColumn("features", point)
-    fits = [
-        KMeans(k=k, seed=seed + start, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
-        for start in range(_STARTS)
-    ]
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(profiles.withColumn("features", point)).drop("features")
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.02, predictionCol="cluster_id").fit(points)
+    return model.transform(profiles.withColumn("features", point)).drop("features")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.draws import DEFAULT_SEED, draw_below
-from tollgauge.models.classifier import Classification, forest, input_column
+from tollgauge.models.classifier import Classification, forest, input_column, with_probability
 from tollgauge.operators.rowsets import literal_rows
 
 
@@ -68,8 +68,8 @@ def select_model(
 
     def validate(learner: Estimator, left_out: int) -> float:
         model = learner.copy().fit(examples.where(fold != left_out))
-        scored = model.transform(examples.where(fold == left_out))
-        return BinaryClassificationEvaluator().evaluate(scored)
+        scored = with_probability(model, examples.where(fold == left_out), task.probability)
+        return BinaryClassificationEvaluator(rawPredictionCol=task.probability).evaluate(scored)
 
     examples.persist()
     try:

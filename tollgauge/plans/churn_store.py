@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,11 +34,11 @@ class ChurnStore:
         return self.rebuild_features()
 
     @cached_property
-    def model(self) -> RandomForestClassificationModel:
+    def model(self) -> RandomForestRegressionModel:
         """The stored model."""
         path = self.warehouse.folder(MODELS, _MODEL)
         if is_complete(self.inputs.spark, path):
-            return RandomForestClassificationModel.load(path)
+            return RandomForestRegressionModel.load(path)
         return self.retrain()
 
     def rebuild_features(self) -> DataFrame:
@@ -50,10 +50,10 @@ class ChurnStore:
         self.features = self.warehouse.write(MARTS, _FEATURES, rows)
         return self.features
 
-    def retrain(self) -> RandomForestClassificationModel:
+    def retrain(self) -> RandomForestRegressionModel:
         """Replace the model from the feature table, and load it back."""
         path = self.save(churn.train_churn_model(self.features), _MODEL)
-        self.model = RandomForestClassificationModel.load(path)
+        self.model = RandomForestRegressionModel.load(path)
         return self.model
 
     def save(self, model: MLWritable, name: str) -> str:
