@@ -15,9 +15,10 @@ _PLAN_IDS = ["PRE_S", "PRE_S_B", "PRE_M", "PRE_L", "POST_S", "POST_L", "FREE", "
 _DAYS = [date(2022, 11, 1) + timedelta(days) for days in range(242)]
 _MONTHS = [day for day in _DAYS if day.day == 1]
 _STRAY_DAYS = [date(1970, 1, 1), date(2022, 10, 31), date(2023, 7, 1), date(2023, 8, 31)]
+_SUMMER_TIME_BEGINS = date(2023, 3, 12)
 _EVENT_TYPES = ["VOICE", " voice ", "DATA", "Data  ", "SMS", "premium  sms", "\tDATA", ""]
 _CHARGE_TYPES = ["USAGE", " usage", "USAGE", "RENTAL", "Rental ", "RENTAL", "overage", "CREDIT"]
-_AMOUNTS = ["0", "0.01", "-0.07", "2.50", "4.99", "5", "5.01", "-5", "10", "70", "100", "150", "300"]
+_AMOUNTS = [0, "0.01", "-0.07", "2.50", "4.99", 5, "5.01", -5, 10, 70, 100, 150, 300]
 _LAST_MILLI = 253_402_300_799_999
 
 
@@ -32,11 +33,14 @@ class _Dice(random.Random):
         return self.maybe(_PLAN_IDS * 3 + ["pre_s", ""], 0.04)
 
     def day(self, usual):
-        return self.maybe(_STRAY_DAYS + _DAYS[::40], 0.3) if self.random() < 0.1 else self.choice(usual)
+        if self.random() < 0.1:
+            return self.maybe(_STRAY_DAYS + _DAYS[::40], 0.3)
+        return self.choice(usual)
 
     def instant(self):
         moment = timedelta(seconds=self.choice([0, 9_000, 86_399]))
-        return datetime.fromordinal(self.choice(_DAYS[::3] + [date(2023, 3, 12)]).toordinal()) + moment
+        day = self.choice([*_DAYS[::3], _SUMMER_TIME_BEGINS])
+        return datetime.fromordinal(day.toordinal()) + moment
 
     def profile(self):
         return {

@@ -36,9 +36,8 @@ def _arrow_column(values, data_type):
 
 def arrow_table(schema, rows):
     """Dicts as a table. Missing columns are null, and dates and decimals may be given as text."""
-    return pa.table(
-        {name: _arrow_column([row.get(name) for row in rows], kind) for name, kind in schema.items()}
-    )
+    columns = {name: [row.get(name) for row in rows] for name in schema}
+    return pa.table({name: _arrow_column(values, schema[name]) for name, values in columns.items()})
 
 
 def frame(spark, schema, rows):

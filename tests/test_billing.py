@@ -63,8 +63,8 @@ def test_a_clean_bill_run_passes_the_controls(spark, awkward_dir):
 
 def test_idle_months_can_be_billed_too(spark, awkward_dir):
     bills = records(billing.bill_run(spark, awkward_dir, idle_months=True))
-    used = {(row["customer_id"], row["bill_month"]) for row in defined_rows(awkward_dir, "bill_run")}
-    active = {(row["customer_id"], row["m"]) for row in defined_rows(awkward_dir, "contract_months")}
+    used = {(b["customer_id"], b["bill_month"]) for b in defined_rows(awkward_dir, "bill_run")}
+    active = {(c["customer_id"], c["m"]) for c in defined_rows(awkward_dir, "contract_months")}
     rentals = [(b["customer_id"], b["bill_month"]) for b in bills if b["charge_type"] == "RENTAL"]
     assert active - used
     assert sorted(rentals) == sorted(used | active)

@@ -1,8 +1,6 @@
 """Sketches, samples and unsupervised models, against exact answers."""
 
-import math
 from collections import Counter, defaultdict
-from datetime import date
 
 import numpy as np
 import pytest
@@ -104,7 +102,7 @@ def test_a_sample_brackets_the_true_totals(spark, large_dir):
 
 def test_segments_are_tight(spark, medium_dir):
     rows = records(reports.usage_segments(spark, medium_dir))
-    points = np.array([(math.log(r["event_count"]), r["voice_share"], r["data_share"]) for r in rows])
+    points = np.array([(np.log(r["event_count"]), r["voice_share"], r["data_share"]) for r in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     clusters = np.array([row["cluster_id"] for row in rows])
     means = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(5)])
@@ -136,8 +134,8 @@ def test_fewer_distinct_customers_than_segments(spark, event_counts):
 
 
 def test_outlier_scores_single_out_faults_that_the_rules_call_clean(spark, medium_dir):
-    findings = defined_rows(medium_dir, "rental_audit")
-    wrong = {(row["customer_id"], (row["bill_month"] or date.min).replace(day=1)) for row in findings}
+    findings = [row for row in defined_rows(medium_dir, "rental_audit") if row["bill_month"]]
+    wrong = {(row["customer_id"], row["bill_month"].replace(day=1)) for row in findings}
     scored = records(leakage.bill_outlier_scores(spark, medium_dir))
     clean = [
         row | {"wrong_rental": (row["customer_id"], row["m"]) in wrong}

@@ -61,7 +61,8 @@ def test_audit_sample_returns_whole_usage_lines(spark, awkward_dir, lines):
 
 
 def test_duplicates(spark, as_if_huge, awkward_dir, tmp_path, lines):
-    outcomes = by_key(faults.plant_duplicates(spark, awkward_dir, str(tmp_path), rate=0.5), "bill_id")
+    result = faults.plant_duplicates(spark, awkward_dir, str(tmp_path), rate=0.5)
+    outcomes = by_key(result, "bill_id")
     bills, ledger = delivered(spark, tmp_path, "duplicates", lines)
     copy_ids = {key: new for new, key in enumerate(picked_half(outcomes, lines), max(lines) + 1)}
     assert bills == lines | {new: lines[key] | {"bill_id": new} for key, new in copy_ids.items()}
@@ -112,6 +113,17 @@ def test_a_lone_plan_has_no_wrong_plan(spark, awkward_dir, plans):
     assert records(planted.entries) == []
 
 
+def cheaper_plans(line, plans):
+    own_type = plans.get(line["plan_id"], {}).get("plan_type")
+    if own_type is None or line["billed_amount"] is None:
+        return []
+    return [
+        (plan["monthly_rental"], plan["plan_key"], plan["plan_id"])
+        for plan in plans.values()
+        if plan["plan_type"] == own_type and plan["monthly_rental"] < line["billed_amount"]
+    ]
+
+
 def test_downgrades(spark, as_if_huge, awkward_dir, tmp_path, lines, plans):
     outcomes = by_key(faults.plant_downgrades(spark, awkward_dir, str(tmp_path)), "bill_id")
     bills, ledger = delivered(spark, tmp_path, "downgrades", lines)
@@ -129,13 +141,7 @@ def test_downgrades(spark, as_if_huge, awkward_dir, tmp_path, lines, plans):
         draws[drawn] += 1
         history.sort(key=lambda line: (line["bill_month"], line["bill_id"]), reverse=True)
         for line in history[:drawn]:
-            own_type, amount = plans.get(line["plan_id"], {}).get("plan_type"), line["billed_amount"]
-            cheaper = [
-                (plan["monthly_rental"], plan["plan_key"], plan["plan_id"])
-                for plan in plans.values()
-                if own_type and plan["plan_type"] == own_type and plan["monthly_rental"] < (amount or 0)
-            ]
-            if cheaper:
+            if cheaper := cheaper_plans(line, plans):
                 rental, _, plan_id = max(cheaper)
                 moved[line["bill_id"]] = line | {"plan_id": plan_id, "billed_amount": rental}
     assert set(histories) == churners and set(draws) == {0, 1, 2}
@@ -158,7 +164,7 @@ def test_all_faults_add_up_and_repeat_with_their_seed(spark, awkward_dir, tmp_pa
         assert step["total_after"] == running
     assert steps[DUPLICATE]["candidates"] == len(ids_of(lines, "USAGE"))
     assert steps[UNBILLED]["candidates"] == len(ids_of(bills, "USAGE"))
-    assert all(bills[key]["bill_line_hash"] == line["bill_line_hash"] for key, line in lines.items())
+    assert all(bills[key]["bill_line_hash"] == lines[key]["bill_line_hash"] for key in lines)
 
     faults.plant_faults(spark, awkward_dir, str(tmp_path))
     bills_again, ledger_again = delivered(spark, tmp_path, "all_faults", lines)

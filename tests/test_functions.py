@@ -68,7 +68,7 @@ def test_epoch_milliseconds_are_read_in_utc(spark, as_if_huge):
 
 
 def test_months_apart_ignores_the_days(spark):
-    pairs = [("2021-11-30", "2022-02-01"), ("2022-01-01", "2022-01-31"), ("2022-02-01", "2022-01-31")]
+    pairs = [(earlier, "2022-01-31") for earlier in ("2021-10-31", "2022-01-01", "2022-02-01")]
     schema = {"earlier": "date", "later": "date"}
     assert evaluate(spark, dates.months_apart(*schema), schema, *pairs) == [3, 0, -1]
 

@@ -29,6 +29,14 @@ def scores(trained):
     return by_key(churn.churn_classifier(*trained), "customer_key")
 
 
+def probabilities(rows):
+    return {row["customer_key"]: row["churn_probability"] for row in rows}
+
+
+def active_probabilities(scores):
+    return probabilities(row for row in scores.values() if row["churn_flag"] is False)
+
+
 def five_tables(inputs):
     return inputs.usage, inputs.billing, inputs.customers, inputs.plans, inputs.dates
 
@@ -38,7 +46,7 @@ def test_the_model_ranks_unseen_customers_well(large_dir, scores):
     assert len(scores) == len(run_sql(large_dir, "FROM dim_customer"))
     assert 0.18 < len(tested) / len(scores) < 0.22
     assert all(row["churn_flag"] is not None for row in tested)
-    assert all(row["predicted_churn"] == (row["churn_probability"] > 0.5) for row in scores.values())
+    assert all(r["predicted_churn"] == (r["churn_probability"] > 0.5) for r in scores.values())
     assert area_under_curve(tested, "churn_flag", "churn_probability") > 0.9
 
 
@@ -47,12 +55,12 @@ def test_neither_row_order_nor_held_out_rows_affect_the_model(trained, scores):
     flipped = F.when(held_out(), ~F.col("churn_flag")).otherwise(F.col("churn_flag"))
     disturbed = stored.withColumn("churn_flag", flipped).repartition(7)
     rescored = records(score_churn(train_churn_model(disturbed), stored))
-    assert all(r["churn_probability"] == scores[r["customer_key"]]["churn_probability"] for r in rescored)
+    assert probabilities(rescored) == probabilities(scores.values())
 
 
 def test_null_and_unseen_values_get_a_score(trained, scores):
     store = ChurnStore(*trained)
-    blank = {name: F.lit(None).cast(store.features.schema[name].dataType) for name in CHURN.features}
+    blank = {name: F.nullif(name, name) for name in CHURN.features}
     odd = store.features.limit(1).withColumns(blank | {"region": F.lit("Nowhere")})
     (row,) = records(score_churn(store.model, odd))
     assert 0 <= row["churn_probability"] <= 1
@@ -78,7 +86,7 @@ def test_reports_agree_with_the_stored_models_scores(trained, scores):
     assert sum(row["customers"] for row in deciles.values()) == len(tested)
     assert deciles[1]["lift"] > 3 and deciles[10]["cumulative_capture"] == 1
 
-    active = [(-r["churn_probability"], key) for key, r in scores.items() if r["churn_flag"] is False]
+    active = [(-probability, key) for key, probability in active_probabilities(scores).items()]
     top = records(churn.top_churn_risks(*trained))
     assert [(-row["churn_probability"], row["customer_key"]) for row in top] == sorted(active)[:10]
 
@@ -94,7 +102,7 @@ def test_importance_covers_each_feature_once(trained, scores):
 
 def test_a_reason_lowers_the_score_by_its_contribution(trained, scores):
     reasons = records(churn.churn_reasons(*trained))
-    at_risk = {k for k, r in scores.items() if r["churn_flag"] is False and r["churn_probability"] >= 0.3}
+    at_risk = {key for key, risk in active_probabilities(scores).items() if risk >= 0.3}
     assert {row["customer_key"] for row in reasons} == at_risk
     strongest = max(reasons, key=lambda row: row["contribution"])
     store, feature = ChurnStore(*trained), strongest["feature"]
@@ -111,14 +119,13 @@ def test_the_watch_list_scores_features_as_of_its_date(trained, scores):
     spark, report_date = trained[0], date(2023, 5, 15)
     retention.weekly_churn_monitor(*trained, report_date=report_date)
     watched = by_key(spark.sql("SELECT * FROM weekly_churn_monitor"), "customer_key")
+    assert list(watched) == sorted(watched, key=lambda k: (-watched[k]["churn_probability"], k))
     store = ChurnStore(*trained)
     rebuilt = features.churn_features(*five_tables(store.inputs), as_of=report_date).where(
         "NOT churn_flag AND tenure_months <= 6 AND complaint_count >= 2 AND monthly_rental >= 0"
     )
-    expected = by_key(score_churn(store.model, rebuilt), "customer_key")
-    assert {key: row["churn_probability"] for key, row in watched.items()} == {
-        key: row["churn_probability"] for key, row in expected.items()
-    }
+    expected = records(score_churn(store.model, rebuilt))
+    assert probabilities(watched.values()) == probabilities(expected)
     summary = records(retention.monitor_summary(*trained, report_date=report_date))
     assert sum(row["customers"] for row in summary) == len(watched)
 
@@ -148,7 +155,7 @@ def test_the_campaign_reaches_its_export_in_contact_order(trained, scores):
 
     retention.crm_export(*trained)
     files = sorted(Path(trained[2], EXPORTS, "crm_contacts.parquet").glob("*.parquet"))
-    order = [number for file in files for number in pq.read_table(file)["contact_order"].to_pylist()]
+    order = [row["contact_order"] for file in files for row in pq.read_table(file).to_pylist()]
     assert order == list(range(1, len(campaign) + 1))
 
 
@@ -159,7 +166,8 @@ def test_the_selected_model_is_stored_and_does_well_on_the_holdout(spark, medium
     assert ranking[0]["mean_auc"] == max(row["mean_auc"] for row in ranking)
     best = PipelineModel.load(str(tmp_path / MODELS / "churn_challenger"))
     unseen = ChurnStore(spark, medium_dir, str(tmp_path)).features.where(held_out())
-    assert area_under_curve(records(score_churn(best, unseen)), CHURN.label, CHURN.probability) > 0.85
+    scored = records(score_churn(best, unseen))
+    assert area_under_curve(scored, CHURN.label, CHURN.probability) > 0.85
 
 
 def test_the_backtest_beats_chance(spark, large_dir):

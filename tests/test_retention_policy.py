@@ -36,14 +36,16 @@ def keys(rows):
 
 
 def test_early_warning_bounds_are_inclusive_and_null_never_qualifies(spark):
-    rows = [(False, 6, 2), (False, 7, 2), (False, 6, 1), (True, 1, 9), (None, 1, 9), (False, None, 9)]
+    rows = [(False, 6, 2), (False, 7, 2), (False, 6, 1), (True, 1, 9)]
+    rows += [(None, 1, 9), (False, None, 9), (False, 1, None)]
     customers = scored(spark, "churn_flag tenure_months complaint_count", *rows)
     assert keys(retention.early_warning_cohort(customers)) == [0]
 
 
 def test_campaign_cohort(spark):
     rows = [(False, "Consumer", "S"), (False, "Sme", "S"), (False, "Consumer", "Xs"), (None,) * 3]
-    assert keys(retention.campaign_cohort(scored(spark, "churn_flag segment plan_tier", *rows))) == [0]
+    customers = scored(spark, "churn_flag segment plan_tier", *rows)
+    assert keys(retention.campaign_cohort(customers)) == [0]
 
 
 def test_watch_list_bands_summary_and_alerts(spark):

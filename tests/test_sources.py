@@ -21,7 +21,8 @@ ENTRY = {"key": "string", "sequence": "bigint", "value": "string"}
 
 def test_columns_match_by_name_ignoring_case(spark):
     landed = spark.createDataFrame(pa.table({"AMOUNT": [1.005], "Extra": [1], "Id": [7.0]}))
-    conformed = conform_schema(landed, {"id": "bigint", "amount": "decimal(12,2)", "note": "string"})
+    schema = {"id": "bigint", "amount": "decimal(12,2)", "note": "string"}
+    conformed = conform_schema(landed, schema)
     assert records(conformed) == [{"id": 7, "amount": Decimal("1.01"), "note": None}]
 
 

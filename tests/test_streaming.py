@@ -37,7 +37,7 @@ def one_file_per_batch(spark):
 
 
 def stop_after_next_write(patch):
-    """Fail when the rows are stored but the batch is not yet marked done, so that it is replayed."""
+    """Fail once the rows are stored but before the batch is marked done, to force a replay."""
     upsert = KeyedTable.upsert
 
     def upsert_then_fail(table, rows, version):
@@ -98,7 +98,8 @@ def test_churn_alerts_follow_each_customers_latest_record(spark, tmp_path):
         record(8, "no plan", 4),
         record(9, "CUST00000001", None, complaint_count=0),
     )
-    assert {key: row["record_id"] for key, row in last.items()} == {"CUST00000001": 0, "complains": 7}
+    record_ids = {key: row["record_id"] for key, row in last.items()}
+    assert record_ids == {"CUST00000001": 0, "complains": 7}
 
     batch_scores = by_key(churn_classifier(spark, str(tmp_path)), "customer_key")
     expected = batch_scores[known["customer_key"]]["churn_probability"]

@@ -1,6 +1,7 @@
 """Loads, refreshes and merges can be repeated and resumed."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from tests.support import assert_same_rows, by_key, defined_rows, records, run_s
 from tollgauge.plans import layers, merges
 from tollgauge.plans.warehouse import load_raw_tables, staging_views, warehouse_refresh
 from tollgauge.sources.schemas import RAW_TABLES
-from tollgauge.sources.warehouse import MARTS, QA, RAW, REPORTS, Warehouse
+from tollgauge.sources.warehouse import MARTS, MONTH_FOLDER, QA, RAW, REPORTS, Warehouse
 
 STORED_AS_DEFINED = {
     (MARTS, "dim_customer"): "staged_customers",
@@ -49,10 +50,19 @@ def test_loading_twice_stores_each_landed_row_once_in_its_type(spark, awkward_di
         assert_same_rows(records(warehouse.read(RAW, table)), run_sql(awkward_dir, f"FROM {table}"))
 
 
-def test_staging_views_answer_sql(spark, awkward_dir):
-    staging_views(spark, awkward_dir)
+def test_staging_views_show_rows_that_land_later(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, awkward_tables(seed=2))
+    staging_views(spark, data_dir)
+    write_inputs(tmp_path, {"fact_billing": [{"bill_id": 0, "charge_type": " LATE fee"}]}, "later")
     shown = records(spark.sql("SELECT * FROM staging_fact_billing"))
-    assert_same_rows(shown, defined_rows(awkward_dir, "staged_billing"))
+    assert_same_rows(shown, defined_rows(data_dir, "staged_billing"))
+
+
+def test_a_load_does_not_overwrite_the_files_that_it_reads(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "with space" / RAW, awkward_tables(seed=2))
+    with pytest.raises(ValueError, match="read from it"):
+        load_raw_tables(spark, data_dir, str(tmp_path / "with space"))
+    assert len(run_sql(data_dir, "FROM anomaly_ledger")) == 90
 
 
 def test_a_stopped_refresh_resumes_without_the_files(spark, awkward_dir, tmp_path, monkeypatch):
@@ -70,7 +80,9 @@ def test_a_stopped_refresh_resumes_without_the_files(spark, awkward_dir, tmp_pat
     warehouse_refresh(spark, gone, out_dir, start_at="marts")
     warehouse = Warehouse(spark, out_dir)
     for table, name in STORED_AS_DEFINED.items():
-        assert_same_rows(records(warehouse.read(*table)), defined_rows(awkward_dir, name))
+        stored = warehouse.read(*table).drop(MONTH_FOLDER)
+        assert_same_rows(records(stored), defined_rows(awkward_dir, name))
+    assert Path(warehouse.path(MARTS, "fact_usage"), f"{MONTH_FOLDER}=2023-06-01").is_dir()
     ledger = run_sql(awkward_dir, "FROM anomaly_ledger")
     assert_same_rows(records(warehouse.read(QA, "anomaly_ledger")), ledger)
 

@@ -11,9 +11,14 @@ VOICE = "VOICE"
 DATA = "DATA"
 
 
-def tidy(label: Column | str) -> Column:
+def tidy_sql(column: str) -> str:
+    """The SQL text of `tidy`."""
+    return f"initcap(trim(`{column}`)) AS `{column}`"
+
+
+def tidy(column: str) -> Column:
     """The label as reports show it: no outer spaces, each word in title case."""
-    return F.initcap(F.trim(label))
+    return F.expr(tidy_sql(column))
 
 
 def label_key(label: Column | str) -> Column:

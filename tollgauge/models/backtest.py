@@ -81,7 +81,7 @@ def cutoff_snapshots(
         salted_join(at_risk, history, keys, "left"),
         plans,
         tidy("tier").alias("plan_tier"),
-        tidy("plan_type").alias("plan_type"),
+        tidy("plan_type"),
         "monthly_rental",
     ).withColumns(_signals())
     leaves = (churn_date < F.add_months(cutoff, HORIZON_MONTHS)).eqNullSafe(True)

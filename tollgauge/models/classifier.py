@@ -105,7 +105,7 @@ class Classification:
             _log.warning("no row has a %s to learn from; scores will mean nothing", self.label)
             labelled = self._uninformative(labelled)
         encoded = self._encoded(laid_out_by_key(labelled, self.keys, size))
-        return encoded.select("*", _categorical(F.col(self.label), "label", 2))
+        return encoded.select("*", _categorical(F.col(self.label), "label", 2)).drop(*self.features)
 
     def importance(self, model: RandomForestRegressionModel, spark: SparkSession) -> DataFrame:
         """The features ranked by their share of the forest's total gain."""

@@ -1,6 +1,6 @@
 """How well churn scores match what happened. Pass only rows that the model did not train on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.money import ratio
@@ -30,6 +30,11 @@ def evaluation_metrics(scored: DataFrame) -> DataFrame:
     return scored.agg(F.array(*classes).alias("classes")).select(F.inline("classes"))
 
 
+def _bounded_mean(value: Column) -> Column:
+    """A floating-point mean of equal values can miss them, and so rise from decile to decile."""
+    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+
+
 def lift_deciles(scored: DataFrame) -> DataFrame:
     """Churn in each tenth of the customers, from the riskiest down; larger tenths come first.
 
@@ -53,7 +58,7 @@ def lift_deciles(scored: DataFrame) -> DataFrame:
                 F.lit(decile).cast("bigint").alias("decile"),
                 customers.alias("customers"),
                 churners.alias("churners"),
-                F.avg(F.when(inside, F.col("churn_probability"))).alias("avg_probability"),
+                _bounded_mean(F.when(inside, F.col("churn_probability"))).alias("avg_probability"),
                 churn_rate.alias("churn_rate"),
                 ratio(churn_rate, ratio(all_churners, F.count("*"))).alias("lift"),
                 ratio(F.count_if(reached & churned), all_churners).alias("cumulative_capture"),

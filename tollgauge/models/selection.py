@@ -73,6 +73,8 @@ def select_model(
 
     examples.persist()
     try:
+        if examples.select(fold).distinct().count() < max(folds, 2):
+            raise ValueError(f"the labelled rows cannot be split into {folds} folds")
         in_this_job = inheritable_thread_target(rows.sparkSession)
         with ThreadPoolExecutor() as pool:
             runs = [

@@ -73,7 +73,7 @@ def _pick_usage_lines(
 
 
 def _with_new_amount(lines: DataFrame, changed_amount: Column) -> DataFrame:
-    """Add the old and new amount and their difference; where `changed_amount` is null, no change."""
+    """Add the old and new amount and their difference; a null `changed_amount` changes nothing."""
     old = F.col("billed_amount")
     new = F.coalesce(changed_amount, old).cast(TOTAL)
     impact = (F.zeroifnull(new) - F.zeroifnull(old)).cast(TOTAL)

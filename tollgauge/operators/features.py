@@ -101,8 +101,8 @@ def with_features(
         measured.withColumns({name: F.zeroifnull(name) for name in ACTIVITY_FEATURES}),
         plans,
         tidy("tier").alias("plan_tier"),
-        tidy("plan_type").alias("plan_type"),
-        tidy("plan_name").alias("plan_name"),
+        tidy("plan_type"),
+        tidy("plan_name"),
         "monthly_rental",
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A key is hot when a sample suggests that it has at least this many rows.
 HOT_KEY_ROWS_SETTING = "spark.tollgauge.hotKeyRows"
-_HOT_KEY_ROWS = 20_000
+_HOT_KEY_ROWS = 2_000
 _SAMPLED_ROWS_PER_HOT_KEY = 20
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 1_024

@@ -30,7 +30,7 @@ def misbilled_totals() -> list[Column]:
 def leakage_rollup(reconciled: DataFrame, customers: DataFrame) -> DataFrame:
     """Leakage by month, region and segment, with subtotals told apart by `grain`."""
     profiles = current_customers(
-        customers, tidy("region").alias("region"), tidy("segment").alias("segment")
+        customers, tidy("region"), tidy("segment")
     )
     grains = F.lit(["SEGMENT", "REGION", "MONTH", "TOTAL"])
     groups = reconciled.join(profiles, "customer_id", "left").rollup("m", "region", "segment")

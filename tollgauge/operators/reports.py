@@ -29,7 +29,7 @@ def subscriber_kpis(customers: DataFrame, billing: DataFrame, dates: DataFrame)
     Customers with the same segment and contract months are counted together before they are
     expanded into months.
     """
-    contracts = current_customers(customers, tidy("segment").alias("segment"), *_contract_months())
+    contracts = current_customers(customers, tidy("segment"), *_contract_months())
     alike = contracts.groupBy("segment", "signup_date", "churn_date").count()
     month, size = F.col("m"), F.col("count")
     earnings = monthly_revenue(billing).join(contracts, "customer_id").where(is_active_in(month))
@@ -130,16 +130,16 @@ def usage_mix(
     counts its distinct keys exactly.
     """
     period = ["year", "quarter", "is_weekend"]
-    events = lookup(usage, plans_by_id(plans, tidy("tier").alias("tier")), "plan_id")
+    events = lookup(usage, plans_by_id(plans, tidy("tier")), "plan_id")
     events = lookup(events, calendar_days(dates, "usage_date", *period), "usage_date")
     per_id = events.groupBy(
-        "customer_id", *period, "tier", tidy("event_type").alias("event_type")
+        "customer_id", *period, "tier", tidy("event_type")
     ).agg(
         F.count("*").alias("events"),
         F.sum("units").alias("units"),
         F.sum("expected_charge").alias("charge"),
     )
-    segments = registration_counts(customers, tidy("segment").alias("segment"))
+    segments = registration_counts(customers, tidy("segment"))
     keys = F.col("registrations")
     return (
         per_id.join(segments, "customer_id")

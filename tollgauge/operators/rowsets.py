@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -15,16 +15,22 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's row with the highest `order_by`, where null is lowest.
 
-    As an aggregate, this shrinks a hot key to one row per task before anything is shuffled.
+    Spark applies the rank limit in every task before the shuffle, so a hot key arrives there as
+    one row per task. That also takes less time and memory than aggregating wide rows.
     """
-    others = [column for column in rows.columns if column not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order_by)).alias("latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(rows.columns)
+    latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc_nulls_last, order_by))
+    ranked = rows.withColumn("_place", F.row_number().over(latest_first))
+    return ranked.where(F.col("_place") == 1).drop("_place")
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, given that rows which share a key are identical."""
+    return latest_per_key(rows, keys, order_by=keys)
 
 
 def distinct_events(usage: DataFrame, *columns: Column | str) -> DataFrame:
-    """`usage_id` and the given columns, once per event. Rows that share an id are copies."""
-    return usage.select("usage_id", *columns).distinct()
+    """`usage_id` and the given columns, once per event."""
+    return without_copies(usage.select("usage_id", *columns), ["usage_id"])
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:

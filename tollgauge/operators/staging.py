@@ -1,11 +1,11 @@
 """The staging layer: raw tables with their labels tidied, and nothing else changed."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgauge.functions.labels import tidy
+from tollgauge.functions.labels import tidy_sql
 from tollgauge.operators.rowsets import union_all
 
 LABEL_COLUMNS = {
@@ -17,9 +17,14 @@ LABEL_COLUMNS = {
 }
 
 
+def staged_columns(table: str, columns: Iterable[str]) -> list[str]:
+    """The SQL select list that stages the columns of one of the five raw tables."""
+    return [tidy_sql(name) if name in LABEL_COLUMNS[table] else f"`{name}`" for name in columns]
+
+
 def stage(table: str, raw: DataFrame) -> DataFrame:
     """The staged form of one of the five raw tables."""
-    return raw.withColumns({column: tidy(column) for column in LABEL_COLUMNS[table]})
+    return raw.selectExpr(staged_columns(table, raw.columns))
 
 
 def label_counts(staged: Mapping[str, DataFrame]) -> DataFrame:

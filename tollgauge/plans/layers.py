@@ -5,12 +5,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollgauge.functions.dates import month_of
 from tollgauge.operators import billing, marts, quality, reconciliation, staging, trends
 from tollgauge.operators.calendar import PERIOD_MONTHS
 from tollgauge.operators.rowsets import union_all
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.schemas import RAW_TABLES
-from tollgauge.sources.warehouse import MARTS, QA, RAW, REPORTS, Warehouse
+from tollgauge.sources.warehouse import MARTS, MONTH_FOLDER, QA, RAW, REPORTS, Warehouse
 
 DIMENSIONS = ("dim_customer", "dim_plan", "dim_date")
 FACTS = ("fact_usage", "fact_billing", "fact_usage_daily")
@@ -27,20 +28,33 @@ def staged(raw: Inputs, table: str) -> DataFrame:
 
 
 def publish_staging(raw: Inputs) -> dict[str, DataFrame]:
-    """Publish the session views `staging_<table>`, which store nothing."""
+    """Publish the session views `staging_<table>`, which store nothing.
+
+    A view of SQL text lists its files anew for each query, and so stays right after a reload.
+    """
     for table in staging.LABEL_COLUMNS:
-        staged(raw, table).createOrReplaceTempView(f"staging_{table}")
+        columns = ", ".join(staging.staged_columns(table, RAW_TABLES[table]))
+        files = raw.path(table).replace("`", "``")
+        query = f"SELECT {columns} FROM parquet.`{files}`"
+        raw.spark.sql(f"CREATE OR REPLACE TEMP VIEW staging_{table} AS {query}")
     return {table: raw.spark.table(f"staging_{table}") for table in staging.LABEL_COLUMNS}
 
 
 def mart_definition(raw: Inputs, table: str) -> DataFrame:
-    """The rows that one of the `DIMENSIONS` or `FACTS` should hold."""
+    """The rows that one of the `DIMENSIONS` or `FACTS` should hold.
+
+    The two keyed facts get a folder per month, of which the calendar allows only a few.
+    """
     if table in DIMENSIONS:
         return staged(raw, table)
     if table == "fact_usage_daily":
         return marts.daily_usage(raw.usage, raw.customers)
-    with_keys = {"fact_usage": marts.usage_fact, "fact_billing": marts.billing_fact}[table]
-    return with_keys(staged(raw, table), raw.customers, raw.plans, raw.dates)
+    with_keys, day = {
+        "fact_usage": (marts.usage_fact, "usage_date"),
+        "fact_billing": (marts.billing_fact, "bill_month"),
+    }[table]
+    rows = with_keys(staged(raw, table), raw.customers, raw.plans, raw.dates)
+    return rows.withColumn(MONTH_FOLDER, month_of(day))
 
 
 def store_marts(raw: Inputs, warehouse: Warehouse, tables: Collection[str]) -> dict[str, DataFrame]:

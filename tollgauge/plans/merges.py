@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tollgauge.operators import merges, rating
 from tollgauge.operators.calendar import PERIOD_END
+from tollgauge.operators.rowsets import without_copies
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.keyed_table import VERSION, KeyedTable
 from tollgauge.sources.warehouse import MERGED, Warehouse
@@ -34,9 +35,11 @@ def merge_usage_feed(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Upsert newly rated and corrected events into a stored copy of the usage table."""
     inputs = Inputs(spark, data_dir)
     rated = rating.rate_feed(inputs.read("usage_feed"), inputs.plans)
-    path = Warehouse(spark, out_dir).folder(MERGED, "fact_usage")
     return _merge(
-        path, "usage_id", inputs.usage.distinct(), lambda usage: merges.usage_changes(usage, rated)
+        Warehouse(spark, out_dir).folder(MERGED, "fact_usage"),
+        "usage_id",
+        without_copies(inputs.usage, ["usage_id"]),
+        lambda usage: merges.usage_changes(usage, rated),
     )
 
 

@@ -1,10 +1,12 @@
 """Jobs that check the data before and after a load."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgauge.operators import billing, load_audits, quality, scorecards
-from tollgauge.operators.calendar import PERIOD_MONTHS
+from tollgauge.operators import billing, load_audits, quality, record_audits, scorecards
+from tollgauge.operators.calendar import PERIOD_END, PERIOD_MONTHS
 from tollgauge.operators.marts import BILLING_FACT, USAGE_FACT
 from tollgauge.operators.rowsets import union_all
 from tollgauge.plans import layers
@@ -54,7 +56,7 @@ def load_validation(
 ) -> DataFrame:
     """Compare raw tables with their marts: counts, orphans, keys, calendar and bill months.
 
-    The marts in `out_dir` are judged as they are; any that it lacks are built first.
+    The marts in `out_dir` are checked as they are; any that it lacks are built first.
     """
     return layers.validate_load(Inputs(spark, data_dir), Warehouse(spark, out_dir), months)
 
@@ -103,3 +105,17 @@ def monthly_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
         load_audits.monthly_tie_out(inputs.read(fact.table), fact, *dimensions)
         for fact in (USAGE_FACT, BILLING_FACT)
     )
+
+
+def customer_dimension_audit(
+    spark: SparkSession, data_dir: str, *, period_end: date = PERIOD_END
+) -> DataFrame:
+    """List the registrations with a bad id, plan, date, churn flag or tenure, for correction."""
+    inputs = Inputs(spark, data_dir)
+    return record_audits.customer_findings(inputs.customers, inputs.plans, period_end)
+
+
+def ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ledger entries that are incomplete, repeated or point at the wrong bill line."""
+    inputs = Inputs(spark, data_dir)
+    return record_audits.ledger_findings(inputs.ledger, inputs.billing)

@@ -14,7 +14,8 @@ from tollgauge.sources.storage import replace_partitions
 from tollgauge.sources.warehouse import EXPORTS, MARTS
 
 REPORT_DATE = date(2023, 7, 3)
-ALERT_DATES = (date(2023, 6, 26), REPORT_DATE)
+# The two Mondays around the period's end, the second one run again as after a restart.
+ALERT_DATES = (date(2023, 6, 26), REPORT_DATE, REPORT_DATE)
 WATCH_LIST_VIEW = "weekly_churn_monitor"
 
 _CAMPAIGN = "retention_campaign"

@@ -1,4 +1,4 @@
--- The reconciliation judged again at each tolerance.
+-- The reconciliation classified again at each tolerance.
 WITH trials AS (
     SELECT
         unnest([0, 1, 2, 5, 10, 20, 50])::DECIMAL(12, 2) AS tolerance_amt,

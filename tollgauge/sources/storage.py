@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -39,9 +41,21 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def _refuse_own_input(rows: DataFrame, path: str) -> None:
+    """Spark empties the target before it reads anything, which would destroy such an input."""
+    file_system, target = _locate(rows.sparkSession, path)
+    if file_system.exists(target):
+        folder = urlsplit(file_system.makeQualified(target).toUri().toString())
+        for file in map(urlsplit, rows.inputFiles()):
+            if file.netloc == folder.netloc and f"{file.path}/".startswith(f"{folder.path}/"):
+                raise ValueError(f"{path} cannot be replaced by rows that are read from it")
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path` and return its stored rows."""
-    rows.write.mode("overwrite").option(_MARKER_SETTING, True).parquet(path)
+    _refuse_own_input(rows, path)
+    writer = rows.write.mode("overwrite").option(_MARKER_SETTING, True)
+    writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

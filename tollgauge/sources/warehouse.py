@@ -22,6 +22,9 @@ STREAMS = "streams"
 CONTROL_TESTS = "control_tests"
 RESULTS = "results"
 
+# A table with this column is partitioned by it, so that a filter on it skips whole months.
+MONTH_FOLDER = "fact_month"
+
 
 class Warehouse:
     """Stores and finds the tables that jobs produce.
@@ -63,7 +66,8 @@ class Warehouse:
     def write(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored rows."""
         path = self.path(layer, table)
-        self._written[path] = write_table(rows, path)
+        partition_by = [column for column in rows.columns if column == MONTH_FOLDER]
+        self._written[path] = write_table(rows, path, partition_by)
         return self._written[path]
 
     def write_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

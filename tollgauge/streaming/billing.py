@@ -46,7 +46,10 @@ def _both_sides(usage: DataFrame, bills: DataFrame) -> DataFrame:
     """Events and usage lines as one stream, in which the other side's columns are null."""
     shared, one = ["customer_id", "plan_id"], F.lit(1).cast("bigint")
     events = usage.select(
-        *shared, "usage_date", F.col("expected_charge").alias("expected_amt"), one.alias("event_count")
+        *shared,
+        "usage_date",
+        F.col("expected_charge").alias("expected_amt"),
+        one.alias("event_count"),
     )
     lines = billing.usage_lines(bills).select(
         *shared,
@@ -59,7 +62,11 @@ def _both_sides(usage: DataFrame, bills: DataFrame) -> DataFrame:
 
 
 def stream_reconciliation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tolerance: Decimal = TOLERANCE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    tolerance: Decimal = TOLERANCE,
 ) -> DataFrame:
     """Reconcile continuously, revising a customer-month whenever either side of it changes.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tollgauge.operators.rowsets import without_copies
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.keyed_table import KeyedTable
 from tollgauge.sources.schemas import Schema, ddl
@@ -83,13 +84,14 @@ class StreamJob:
         """
         folder = f"{self.folder}/seen"
         arrived = write_table(batch.select(*keys).distinct(), f"{folder}/batch={batch_id}")
+        rows = without_copies(batch, keys)
         if batch_id == 0:
-            return batch.distinct()
+            return rows
         low, high = arrived.agg(F.min(keys[0]), F.max(keys[0])).first()
         seen = self.spark.read.schema(arrived.schema).parquet(folder)
         earlier = seen.where((F.col("batch") < batch_id) & F.col(keys[0]).between(low, high))
-        # An anti join would be moved below the distinct, and shuffle every copy of a hot key.
-        matched = batch.distinct().join(earlier, list(keys), "left")
+        # Spark may move an anti join ahead of the de-duplication, and shuffle every copy of a key.
+        matched = rows.join(earlier, list(keys), "left")
         return matched.where(F.col("batch").isNull()).select(batch.columns)
 
 

@@ -47,11 +47,7 @@ def stream_daily_usage(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Keep the daily usage mart current as events arrive, however late."""
     job = StreamJob(spark, data_dir, out_dir, "daily_usage")
     table = job.table(_DAILY_USAGE, ["customer_key", "usage_date"])
-
-    def store(changed_days: DataFrame, batch_id: int) -> None:
-        table.upsert(marts.with_customer_keys(changed_days, job.inputs.customers), batch_id)
-
-    job.run(marts.daily_charges(job.source("fact_usage")), store)
+    job.run(marts.daily_usage(job.source("fact_usage"), job.inputs.customers), table.upsert)
     return table.read()
 
 
