@@ -24,9 +24,9 @@ def total(amount: Column | str, as_type: str = TOTAL) -> Column:
     return F.zeroifnull(F.sum(amount)).cast(as_type)
 
 
-def total_if(condition: Column, amount: Column) -> Column:
+def total_if(condition: Column, amount: Column, as_type: str = TOTAL) -> Column:
     """The `total` of the amounts on the rows that meet the condition."""
-    return total(F.when(condition, amount))
+    return total(F.when(condition, amount), as_type)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

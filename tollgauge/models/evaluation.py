@@ -6,28 +6,28 @@ from pyspark.sql import functions as F
 from tollgauge.functions.money import ratio
 from tollgauge.operators.ordering import assign_keys
 from tollgauge.operators.retention import riskiest_first
+from tollgauge.operators.rowsets import summary_rows
 
 _DECILES = 10
 
 
 def evaluation_metrics(scored: DataFrame) -> DataFrame:
     """Precision, recall and F1 for the customers who left and for those who stayed."""
-    classes = []
-    for churn_class in (True, False):
+
+    def metrics(churn_class: bool) -> dict[str, Column]:
         actual, called = F.col("churn_flag") == churn_class, F.col("predicted_churn") == churn_class
         support, predicted, correct = map(F.count_if, (actual, called, actual & called))
-        classes.append(
-            F.struct(
-                F.lit(churn_class).alias("churn_class"),
-                support.alias("support"),
-                predicted.alias("predicted"),
-                correct.alias("correct"),
-                ratio(correct, predicted).alias("precision_score"),
-                ratio(correct, support).alias("recall_score"),
-                ratio(2 * correct, support + predicted).alias("f1_score"),
-            )
-        )
-    return scored.agg(F.array(*classes).alias("classes")).select(F.inline("classes"))
+        return {
+            "churn_class": F.lit(churn_class),
+            "support": support,
+            "predicted": predicted,
+            "correct": correct,
+            "precision_score": ratio(correct, predicted),
+            "recall_score": ratio(correct, support),
+            "f1_score": ratio(2 * correct, support + predicted),
+        }
+
+    return summary_rows(scored, [metrics(True), metrics(False)])
 
 
 def _bounded_mean(value: Column) -> Column:
@@ -47,22 +47,21 @@ def lift_deciles(scored: DataFrame) -> DataFrame:
     ends = [decile * size + min(decile, larger) for decile in range(_DECILES + 1)]
     place, churned = F.col("place"), F.col("churn_flag")
     all_churners = F.count_if(churned)
-    deciles = []
-    for decile in range(1, _DECILES + 1):
+
+    def measures(decile: int) -> dict[str, Column]:
         reached = place <= ends[decile]
         inside = reached & (place > ends[decile - 1])
         customers, churners = F.count_if(inside), F.count_if(inside & churned)
         churn_rate = ratio(churners, customers)
-        deciles.append(
-            F.struct(
-                F.lit(decile).cast("bigint").alias("decile"),
-                customers.alias("customers"),
-                churners.alias("churners"),
-                _bounded_mean(F.when(inside, F.col("churn_probability"))).alias("avg_probability"),
-                churn_rate.alias("churn_rate"),
-                ratio(churn_rate, ratio(all_churners, F.count("*"))).alias("lift"),
-                ratio(F.count_if(reached & churned), all_churners).alias("cumulative_capture"),
-            )
-        )
-    table = ranked.agg(F.array(*deciles).alias("deciles")).select(F.inline("deciles"))
-    return table.where(F.col("customers") > 0)
+        return {
+            "decile": F.lit(decile).cast("bigint"),
+            "customers": customers,
+            "churners": churners,
+            "avg_probability": _bounded_mean(F.when(inside, F.col("churn_probability"))),
+            "churn_rate": churn_rate,
+            "lift": ratio(churn_rate, ratio(all_churners, F.count("*"))),
+            "cumulative_capture": ratio(F.count_if(reached & churned), all_churners),
+        }
+
+    deciles = summary_rows(ranked, map(measures, range(1, _DECILES + 1)))
+    return deciles.where(F.col("customers") > 0)

@@ -1,6 +1,6 @@
 """The plan dimension, and how plans relate to each other in price."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.labels import label_key
@@ -50,16 +50,17 @@ def with_base_plan(
     return lookup(customers, base_plans, "base_plan_id", how)
 
 
-def same_type_plans(plans: DataFrame, *columns: str, id_name: str = "plan_id") -> DataFrame:
-    """Each plan id with `same_type`: the given columns of all plans of its type, in order.
+def with_same_type_plans(rows: DataFrame, plans: DataFrame, on: str, *columns: str) -> DataFrame:
+    """Add `same_type`: the given columns of all plans with the type of the plan in `on`, sorted.
 
-    A plan without a type has no such list. The lists are as long as the catalogue at most, which
-    does not grow with the facts, and let a row choose among plans without being multiplied.
+    It is null for an unknown or untyped plan. The lists together are the catalogue, which does not
+    grow with the facts, and let a row choose among plans without being multiplied.
     """
-    described = F.struct(*columns).alias("plan")
-    typed = plans_by_id(plans, label_key("plan_type").alias("family"), described, id_name=id_name)
-    members = F.collect_list("plan").over(Window.partitionBy("family"))
-    return typed.dropna(subset="family").select(id_name, F.sort_array(members).alias("same_type"))
+    family, described = label_key("plan_type").alias("family"), F.struct(*columns).alias("plan")
+    typed = plans_by_id(plans, family, described, id_name=on)
+    families = typed.groupBy("family").agg(F.sort_array(F.collect_list("plan")).alias("same_type"))
+    with_family = lookup(rows, typed.drop("plan"), on, "left")
+    return lookup(with_family, families, "family", "left").drop("family")
 
 
 def next_cheaper_plan(lines: DataFrame, plans: DataFrame) -> DataFrame:
@@ -68,9 +69,9 @@ def next_cheaper_plan(lines: DataFrame, plans: DataFrame) -> DataFrame:
     Among equal prices the highest plan key wins. `cheaper_plan_id`, `cheaper_rental` and
     `amount_impact` are null if there is no such plan.
     """
-    ladders = same_type_plans(plans, "monthly_rental", "plan_key", "plan_id")
+    by_price = ("monthly_rental", "plan_key", "plan_id")
     below = F.filter("same_type", lambda plan: plan.monthly_rental < F.col("billed_amount"))
-    stepped = lookup(lines, ladders, "plan_id", "left").withColumn(
+    stepped = with_same_type_plans(lines, plans, "plan_id", *by_price).withColumn(
         "step", F.try_element_at(below, F.lit(-1))
     )
     return stepped.select(

@@ -7,20 +7,21 @@ ledger, whose `amount_impact` is always the new amount less the old.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.draws import DEFAULT_SEED, draw_below
 from tollgauge.functions.labels import USAGE, is_charge, label_key
-from tollgauge.functions.money import TOTAL, Number, exact, rescale, to_cents, total
+from tollgauge.functions.money import TOTAL, Number, exact, rescale, to_cents, total_if
 from tollgauge.operators.billing import last_rental_lines, rental_history, usage_lines
 from tollgauge.operators.catalogue import PlanRing, next_cheaper_plan, rate_factor
 from tollgauge.operators.customers import churner_ids
 from tollgauge.operators.joins import lookup
 from tollgauge.operators.ordering import assign_keys
 from tollgauge.operators.reconciliation import DUPLICATE, UNBILLED
-from tollgauge.operators.rowsets import highest_key, overall, union_all
+from tollgauge.operators.rowsets import highest_key, summary_rows, union_all
 from tollgauge.operators.sampling import Sample, draw_sample
 from tollgauge.sources import schemas
 from tollgauge.sources.storage import checkpoint
@@ -209,26 +210,40 @@ def fault_ledger(plantings: Sequence[Planting]) -> DataFrame:
     entries = union_all(
         planting.entries.withColumn("step", F.lit(step)) for step, planting in enumerate(plantings)
     )
-    return assign_keys(entries, "ledger_id", ["step", "bill_id"]).select(*schemas.LEDGER)
+    # Numbering reads its input twice, and finding these few rows takes passes over all the bills.
+    numbered = assign_keys(checkpoint(entries), "ledger_id", ["step", "bill_id"])
+    return numbered.select(*schemas.LEDGER)
 
 
 def planting_summary(
-    billing: DataFrame, plantings: Sequence[Planting], ledger: DataFrame
+    billing: DataFrame, plantings: Sequence[Planting], faulty: DataFrame, ledger: DataFrame
 ) -> DataFrame:
-    """Per planting, the billed total as measured before and after, beside the ledger's account."""
-    tables = [billing, *[planting.billing for planting in plantings]]
-    totals = [overall(table, total("billed_amount")) for table in tables]
-    return union_all(
-        ledger.where(F.col("anomaly_type") == planting.anomaly_type)
-        .agg(F.count("*").alias("ledger_rows"), total("amount_impact").alias("amount_impact"))
-        .select(
-            F.lit(planting.anomaly_type).alias("anomaly_type"),
-            F.lit(planting.sample.candidates).cast("bigint").alias("candidates"),
-            F.lit(planting.sample.size).cast("bigint").alias("picked"),
-            "ledger_rows",
-            totals[step].alias("total_before"),
-            totals[step + 1].alias("total_after"),
-            "amount_impact",
-        )
-        for step, planting in enumerate(plantings)
+    """Per planting, the billed total as measured before and after, beside the ledger's account.
+
+    `faulty` and `ledger` are the delivered tables, so the summary vouches for what was stored.
+    """
+    states = [billing, *[planting.billing for planting in plantings[:-1]], faulty]
+    amounts = [
+        state.select(F.lit(steps).alias("steps"), F.col("billed_amount").alias("amount"))
+        for steps, state in enumerate(states)
+    ]
+    impacts = ledger.select("anomaly_type", F.col("amount_impact").alias("amount"))
+    sums = (
+        union_all([*amounts, impacts])
+        .groupBy("steps", "anomaly_type")
+        .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
     )
+
+    def account(step: int, planting: Planting) -> dict[str, Column]:
+        amount, is_ledgered = F.col("amount"), F.col("anomaly_type") == planting.anomaly_type
+        return {
+            "anomaly_type": F.lit(planting.anomaly_type),
+            "candidates": F.lit(planting.sample.candidates).cast("bigint"),
+            "picked": F.lit(planting.sample.size).cast("bigint"),
+            "ledger_rows": total_if(is_ledgered, F.col("rows"), "bigint"),
+            "total_before": total_if(F.col("steps") == step, amount),
+            "total_after": total_if(F.col("steps") == step + 1, amount),
+            "amount_impact": total_if(is_ledgered, amount),
+        }
+
+    return summary_rows(sums, starmap(account, enumerate(plantings)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.dates import month_of
-from tollgauge.functions.money import total
+from tollgauge.functions.money import total, total_if
 from tollgauge.operators.customers import registration_counts
 from tollgauge.operators.joins import count_matches
 from tollgauge.operators.marts import Fact
@@ -43,9 +43,9 @@ def join_fanout(fact_keys: DataFrame, dimension_keys: DataFrame) -> DataFrame:
     partners = dimension_keys.toDF("key").groupBy("key").agg(F.count("*").alias("partners"))
     rows, matches = F.col("fact_rows"), F.zeroifnull("partners")
     counts = facts.join(partners, "key", "left").agg(
-        total(F.when(matches == 0, rows), "bigint").alias("unmatched"),
-        total(F.when(matches == 1, rows), "bigint").alias("matched_once"),
-        total(F.when(matches > 1, rows), "bigint").alias("matched_many"),
+        total_if(matches == 0, rows, "bigint").alias("unmatched"),
+        total_if(matches == 1, rows, "bigint").alias("matched_once"),
+        total_if(matches > 1, rows, "bigint").alias("matched_many"),
         total(rows * matches, "bigint").alias("joined_rows"),
     )
     return counts.withColumn("passed", F.col("unmatched") + F.col("matched_many") == 0)
@@ -68,8 +68,8 @@ def monthly_tie_out(
     months = groups.groupBy(F.lit(fact.table).alias("fact_table"), "m").agg(
         F.sum(size).alias("raw_rows"),
         F.sum(size * copies).alias("mart_rows"),
-        total(F.when(copies == 0, size), "bigint").alias("dropped_rows"),
-        total(F.when(copies > 1, size * (copies - 1)), "bigint").alias("extra_rows"),
+        total_if(copies == 0, size, "bigint").alias("dropped_rows"),
+        total_if(copies > 1, size * (copies - 1), "bigint").alias("extra_rows"),
         total(amount).alias("raw_amt"),
         total(amount * copies).alias("mart_amt"),
     )

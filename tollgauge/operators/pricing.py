@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from tollgauge.functions.dates import month_of
 from tollgauge.functions.money import TOTAL, TOTAL_UNITS, to_cents, total
 from tollgauge.operators.billing import CUSTOMER_MONTH
-from tollgauge.operators.catalogue import plan_terms, plans_by_id, same_type_plans
+from tollgauge.operators.catalogue import (
+    plan_terms,
+    plans_by_id,
+    with_base_plan,
+    with_same_type_plans,
+)
 from tollgauge.operators.joins import lookup, salted_join
 from tollgauge.operators.rating import (
     METER_RATES,
@@ -87,8 +92,8 @@ def best_plan_advice(usage: DataFrame, customers: DataFrame, plans: DataFrame) -
     accounts = salted_join(
         active.select("customer_key", "customer_id", "base_plan_id"), consumption, "customer_id"
     )
-    offers = same_type_plans(plans, "plan_key", "plan_id", "monthly_rental", *RATES)
-    choices = plans_by_id(plans, prices()).join(offers, "plan_id", "left")
+    accounts = with_base_plan(accounts, plans, prices(), how="inner")
+    terms = ("plan_key", "plan_id", "monthly_rental", *RATES)
 
     def cost(plan_prices: Column) -> Column:
         # A bigint factor would widen the sum until Spark gives up its last decimal place.
@@ -99,9 +104,7 @@ def best_plan_advice(usage: DataFrame, customers: DataFrame, plans: DataFrame) -
         last_key_first = F.bitwise_not(plan.plan_key).alias("tie_break")
         return F.struct(cost(plan).alias("cost"), last_key_first, plan.plan_id.alias("plan_id"))
 
-    quoted = lookup(
-        accounts, choices.withColumnRenamed("plan_id", "base_plan_id"), "base_plan_id"
-    ).withColumns(
+    quoted = with_same_type_plans(accounts, plans, "base_plan_id", *terms).withColumns(
         {
             "current_cost": cost(F.col("prices")),
             "cheapest": F.array_min(F.transform("same_type", quote)),

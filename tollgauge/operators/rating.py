@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.labels import DATA, VOICE, is_label
-from tollgauge.functions.money import AMOUNT, RATE, TOTAL, TOTAL_UNITS, to_cents, total
+from tollgauge.functions.money import AMOUNT, RATE, TOTAL, TOTAL_UNITS, to_cents, total_if
 from tollgauge.operators.catalogue import plans_by_id
 from tollgauge.operators.joins import lookup
 from tollgauge.operators.rowsets import latest_per_key
@@ -35,7 +35,7 @@ def meter() -> Column:
 def metered_units() -> list[Column]:
     """Aggregates of the units on each `meter`, named after it."""
     return [
-        total(F.when(F.col("meter") == name, F.col("units")), TOTAL_UNITS).alias(name)
+        total_if(F.col("meter") == name, F.col("units"), TOTAL_UNITS).alias(name)
         for name in METER_RATES
     ]
 

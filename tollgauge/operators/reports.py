@@ -34,13 +34,13 @@ def subscriber_kpis(customers: DataFrame, billing: DataFrame, dates: DataFrame)
     month, size = F.col("m"), F.col("count")
     earnings = monthly_revenue(billing).join(contracts, "customer_id").where(is_active_in(month))
     active, revenue = F.sum(size), total("revenue")
-    churned = total(F.when(F.col("churn_date") == month, size), "bigint")
+    churned = total_if(F.col("churn_date") == month, size, "bigint")
     return (
         union_all([active_months(alike, dates), earnings])
         .groupBy("m", "segment")
         .agg(
             active.alias("active_customers"),
-            total(F.when(F.col("signup_date") == month, size), "bigint").alias("joined"),
+            total_if(F.col("signup_date") == month, size, "bigint").alias("joined"),
             churned.alias("churned"),
             ratio(churned, active).alias("churn_rate"),
             revenue.alias("revenue"),

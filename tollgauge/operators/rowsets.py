@@ -1,6 +1,6 @@
 """Small whole-table building blocks: unions, de-duplication and table-wide values."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -43,6 +43,12 @@ def highest_key(rows: DataFrame, key: str) -> int:
     return rows.agg(F.zeroifnull(F.max(key))).first()[0]
 
 
+def summary_rows(rows: DataFrame, summaries: Iterable[Mapping[str, Column]]) -> DataFrame:
+    """One row for each mapping of column names to aggregates, all from a single pass."""
+    structs = [F.struct(*[value.alias(name) for name, value in row.items()]) for row in summaries]
+    return rows.agg(F.array(*structs).alias("summaries")).select(F.inline("summaries"))
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A handful of rows as a table. Unlike `createDataFrame`, this starts no Python workers."""
     structs = [F.struct(*map(F.lit, row)).cast(f"struct<{columns}>") for row in rows]

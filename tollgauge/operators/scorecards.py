@@ -1,6 +1,7 @@
 """How well the reconciliation finds the faults that a ledger records."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tollgauge.operators.reconciliation import (
     VARIANCE,
     leakage_category,
 )
+from tollgauge.operators.rowsets import summary_rows
 
 NO_FAULT = "NONE"
 SEVERAL_FAULTS = "MULTIPLE"
@@ -24,7 +26,7 @@ NOT_RECONCILED = "NOT_RECONCILED"
 
 # The category in which each kind of leakage should surface. A downgrade is not leakage.
 INTENDED_CATEGORIES = {DUPLICATE: DUPLICATE, UNBILLED: UNBILLED, RATING_ERROR: VARIANCE}
-SWEPT_TOLERANCES = (0, 1, 2, 5, 10, 20, 50)
+SWEPT_TOLERANCES = tuple(map(Decimal, (0, 1, 2, 5, 10, 20, 50)))
 
 
 def ledger_summary(ledger: DataFrame) -> DataFrame:
@@ -84,18 +86,17 @@ def tolerance_sweep(
 ) -> DataFrame:
     """Alarms, catches and tolerated money at each tolerance, all from one aggregation."""
 
-    def outcome(tolerance: Number) -> Column:
+    def outcome(tolerance: Number) -> dict[str, Column]:
         flagged, faulty = leakage_category(tolerance) != CLEAN, F.col("logged_fault")
         alarms, faults, caught = map(F.count_if, (flagged, faulty, flagged & faulty))
-        return F.struct(
-            exact(tolerance).cast(AMOUNT).alias("tolerance_amt"),
-            alarms.alias("flagged"),
-            faults.alias("faulty"),
-            caught.alias("caught"),
-            ratio(caught, alarms).alias("precision_score"),
-            ratio(caught, faults).alias("recall_score"),
-            total_if(~flagged, F.abs("gap")).alias("tolerated_amt"),
-        )
-
-    outcomes = F.array(*map(outcome, tolerances)).alias("outcomes")
-    return with_logged_fault(reconciled, ledger).agg(outcomes).select(F.inline("outcomes"))
+        return {
+            "tolerance_amt": exact(tolerance).cast(AMOUNT),
+            "flagged": alarms,
+            "faulty": faults,
+            "caught": caught,
+            "precision_score": ratio(caught, alarms),
+            "recall_score": ratio(caught, faults),
+            "tolerated_amt": total_if(~flagged, F.abs("gap")),
+        }
+
+    return summary_rows(with_logged_fault(reconciled, ledger), map(outcome, tolerances))

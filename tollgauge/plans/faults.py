@@ -94,8 +94,8 @@ def plant_faults(
     """Plant all four kinds of fault, and account for every cent that each step moved."""
     inputs = Inputs(spark, data_dir)
     plantings = faults.plant_faults(inputs.billing, inputs.customers, inputs.plans, seed)
-    _, ledger = _deliver(Warehouse(spark, out_dir), "all_faults", plantings)
-    return faults.planting_summary(inputs.billing, plantings, ledger)
+    faulty, ledger = _deliver(Warehouse(spark, out_dir), "all_faults", plantings)
+    return faults.planting_summary(inputs.billing, plantings, faulty, ledger)
 
 
 def control_test(

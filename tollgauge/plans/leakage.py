@@ -13,6 +13,7 @@ from tollgauge.operators.billing import CUSTOMER_MONTH
 from tollgauge.operators.joins import lookup
 from tollgauge.operators.marts import BILLING_FACT, USAGE_FACT, admitted
 from tollgauge.operators.reconciliation import TOLERANCE
+from tollgauge.operators.scorecards import SWEPT_TOLERANCES
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.storage import checkpoint
 from tollgauge.sources.warehouse import QA, Warehouse
@@ -129,10 +130,12 @@ def detection_scorecard(
     return scorecards.detection_scorecard(_reconcile(inputs, tolerance), inputs.ledger)
 
 
-def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def tolerance_sweep(
+    spark: SparkSession, data_dir: str, *, tolerances: Sequence[Decimal] = SWEPT_TOLERANCES
+) -> DataFrame:
     """Show how the tolerance trades false alarms against missed faults."""
     inputs = Inputs(spark, data_dir)
-    return scorecards.tolerance_sweep(_reconcile(inputs), inputs.ledger)
+    return scorecards.tolerance_sweep(_reconcile(inputs), inputs.ledger, tolerances)
 
 
 def fault_classifier(spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED) -> DataFrame:

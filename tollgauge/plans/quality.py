@@ -48,6 +48,7 @@ def pre_load_gate(
     report = Warehouse(spark, out_dir).write_all(QA, findings)["gate_checks"]
     if enforce:
         quality.require_passed(report)
+    quality.log_verdict(report, "the landed files")
     return report
 
 

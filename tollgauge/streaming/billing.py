@@ -11,7 +11,7 @@ from tollgauge.operators import bill_audits, billing, marts, reconciliation
 from tollgauge.operators.billing import CUSTOMER_MONTH
 from tollgauge.operators.reconciliation import TOLERANCE
 from tollgauge.operators.rowsets import union_all
-from tollgauge.streaming.runner import StreamJob, added_to_stored
+from tollgauge.streaming.runner import StreamJob, running_totals
 
 _DUPLICATE_ALERTS = {
     "customer_id": "string",
@@ -86,10 +86,10 @@ def stream_reconciliation(
         increments = marts.per_registration(
             months.groupBy(CUSTOMER_MONTH).agg(*sums), inputs.customers, *measures
         )
-        totals = added_to_stored(table, increments, batch_id).fillna({"distinct_hashes": 0})
-        verdict = reconciliation.leakage_category(tolerance)
-        revised = reconciliation.billing_gap(totals).withColumn("leakage_category", verdict)
-        table.upsert(revised, batch_id)
+        with running_totals(table, increments, batch_id) as totals:
+            gaps = reconciliation.billing_gap(totals.fillna({"distinct_hashes": 0}))
+            verdict = reconciliation.leakage_category(tolerance)
+            table.upsert(gaps.withColumn("leakage_category", verdict), batch_id)
 
     job.run(_both_sides(job.source("fact_usage"), job.source("fact_billing")), revise)
     return table.read().where(F.col("event_count") > 0).select(*_VERDICTS)

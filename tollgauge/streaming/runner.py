@@ -15,7 +15,7 @@ from tollgauge.operators.rowsets import without_copies
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.keyed_table import KeyedTable
 from tollgauge.sources.schemas import Schema, ddl
-from tollgauge.sources.storage import checkpoint, write_table
+from tollgauge.sources.storage import write_table
 from tollgauge.sources.warehouse import STREAMS, Warehouse
 
 # Session settings: the most input per micro-batch, and an interval that keeps a job running.
@@ -95,7 +95,8 @@ class StreamJob:
         return matched.where(F.col("batch").isNull()).select(batch.columns)
 
 
-def added_to_stored(table: KeyedTable, increments: DataFrame, batch_id: int) -> DataFrame:
+@contextmanager
+def running_totals(table: KeyedTable, increments: DataFrame, batch_id: int) -> Iterator[DataFrame]:
     """The new totals of the keys that a batch touches: their stored row plus their increments."""
     keys = list(table.keys)
     sums = [
@@ -105,7 +106,11 @@ def added_to_stored(table: KeyedTable, increments: DataFrame, batch_id: int) ->
     ]
     batch_totals = increments.groupBy(keys).agg(*sums)
     if batch_id == 0:
-        return batch_totals
-    batch_totals = checkpoint(batch_totals)
-    stored = table.rows_for(batch_totals, before=batch_id).select(batch_totals.columns)
-    return batch_totals.unionByName(stored).groupBy(keys).agg(*sums)
+        yield batch_totals
+        return
+    batch_totals.persist()
+    try:
+        stored = table.rows_for(batch_totals, before=batch_id).select(batch_totals.columns)
+        yield batch_totals.unionByName(stored).groupBy(keys).agg(*sums)
+    finally:
+        batch_totals.unpersist()

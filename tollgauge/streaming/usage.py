@@ -9,7 +9,7 @@ from tollgauge.operators import marts, rating
 from tollgauge.operators.joins import count_matches
 from tollgauge.operators.trends import ROLLING_DAYS
 from tollgauge.sources import schemas
-from tollgauge.streaming.runner import StreamJob, added_to_stored
+from tollgauge.streaming.runner import StreamJob, running_totals
 
 LATE_AFTER_HOURS = 24
 
@@ -79,8 +79,7 @@ def stream_rolling_spend(
 
     def advance(events: DataFrame, batch_id: int) -> None:
         new_charges = job.first_sightings(events, batch_id, ["usage_id"]).drop("usage_id")
-        stored = table.read(before=batch_id)
-        touched = stored.join(events.select("customer_id").distinct(), "customer_id", "left_semi")
+        touched = table.rows_for(events.select("customer_id").distinct(), before=batch_id)
         kept_charges = touched.select("customer_id", F.inline("days"))
         table.upsert(_spend_windows(new_charges.unionByName(kept_charges)), batch_id)
 
@@ -118,7 +117,8 @@ def stream_feed_lateness(
     def count(records: DataFrame, batch_id: int) -> None:
         new_records = job.first_sightings(records, batch_id, ["record_id"])
         findings = _feed_findings(new_records, job.inputs.customers, job.inputs.plans)
-        table.upsert(added_to_stored(table, findings, batch_id), batch_id)
+        with running_totals(table, findings, batch_id) as totals:
+            table.upsert(totals, batch_id)
 
     job.run(job.source("usage_feed").drop("usage_id", "event_type", "units"), count)
     return table.read()
