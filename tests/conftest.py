@@ -5,8 +5,7 @@ import os
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import session_settings, write_inputs
-from tollgauge.operators.joins import HOT_KEY_ROWS_SETTING
+from tests.support import AS_IF_HUGE, session_settings, write_inputs
 from tollgauge.session import build_session
 
 
@@ -26,14 +25,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Plan as for tables too large to broadcast, with hot keys, far from UTC."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "America/Los_Angeles",
-        HOT_KEY_ROWS_SETTING: "10",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_HUGE):
         yield
 
 

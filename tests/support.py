@@ -12,8 +12,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tollgauge.definitions import sql_definition
+from tollgauge.operators.joins import HOT_KEY_ROWS_SETTING
 from tollgauge.sources.schemas import INPUT_TABLES, ddl
 
+# Plan as for tables too large to broadcast, with hot keys, far from UTC.
+AS_IF_HUGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+    HOT_KEY_ROWS_SETTING: "10",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "boolean": pa.bool_(),

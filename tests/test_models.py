@@ -67,8 +67,8 @@ def test_null_and_unseen_values_get_a_score(trained, scores):
 
 
 @pytest.mark.parametrize("label", [False, True, None])
-def test_training_survives_a_single_class_or_none(trained, scores, label):
-    rows = ChurnStore(*trained).features.where("customer_key < 50")
+def test_training_survives_a_few_rows_of_a_single_class_or_none(trained, scores, label):
+    rows = ChurnStore(*trained).features.where("customer_key < 6")
     rows = rows.withColumn("churn_flag", F.lit(label).cast("boolean"))
     model = train_churn_model(rows)
     (probability,) = {row["churn_probability"] for row in records(score_churn(model, rows))}

@@ -106,6 +106,13 @@ def test_upserts_replace_rows_by_key_and_can_be_repeated(spark, tmp_path):
     assert entries.values(before=2) == {"a": None, "b": "first", None: "second"}
 
 
+def test_a_writer_that_lost_its_place_is_refused(spark, tmp_path):
+    entries = Entries(spark, tmp_path)
+    entries.upsert(5, ("a", 0, "kept"))
+    with pytest.raises(ValueError, match="past version 0"):
+        entries.upsert(0, ("a", 0, "stale"))
+
+
 def test_an_older_row_that_arrives_late_does_not_win(spark, tmp_path):
     entries = Entries(spark, tmp_path, newest_by=["sequence"])
     entries.upsert(0, ("a", 5, "new"), ("b", None, "old"))

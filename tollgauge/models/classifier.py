@@ -19,6 +19,8 @@ _log = logging.getLogger(__name__)
 
 _HOLDOUT_ONE_IN = 5
 _CATEGORIES = 32
+# Trees refuse more categories than rows, so on a tiny table they split the index as a number.
+_MIN_ROWS_FOR_CATEGORIES = 8 * _CATEGORIES
 _MISSING_NUMBER = -1.0
 _MIN_PARTITIONS = 4
 _ROWS_PER_PARTITION = 500_000
@@ -105,6 +107,8 @@ class Classification:
             _log.warning("no row has a %s to learn from; scores will mean nothing", self.label)
             labelled = self._uninformative(labelled)
         encoded = self._encoded(laid_out_by_key(labelled, self.keys, size))
+        if size < _MIN_ROWS_FOR_CATEGORIES:
+            encoded = encoded.withMetadata("features", {})
         return encoded.select("*", _categorical(F.col(self.label), "label", 2)).drop(*self.features)
 
     def importance(self, model: RandomForestRegressionModel, spark: SparkSession) -> DataFrame:

@@ -13,6 +13,7 @@ from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.schemas import RAW_TABLES
 from tollgauge.sources.warehouse import MARTS, MONTH_FOLDER, QA, RAW, REPORTS, Warehouse
 
+STAGING_VIEWS = {table: f"staging_{table}" for table in staging.LABEL_COLUMNS}
 DIMENSIONS = ("dim_customer", "dim_plan", "dim_date")
 FACTS = ("fact_usage", "fact_billing", "fact_usage_daily")
 
@@ -27,17 +28,16 @@ def staged(raw: Inputs, table: str) -> DataFrame:
     return staging.stage(table, raw.read(table))
 
 
-def publish_staging(raw: Inputs) -> dict[str, DataFrame]:
-    """Publish the session views `staging_<table>`, which store nothing.
+def publish_staging(raw: Inputs) -> None:
+    """Publish the `STAGING_VIEWS` in the session, which store nothing.
 
     A view of SQL text lists its files anew for each query, and so stays right after a reload.
     """
-    for table in staging.LABEL_COLUMNS:
+    for table, view in STAGING_VIEWS.items():
         columns = ", ".join(staging.staged_columns(table, RAW_TABLES[table]))
         files = raw.path(table).replace("`", "``")
         query = f"SELECT {columns} FROM parquet.`{files}`"
-        raw.spark.sql(f"CREATE OR REPLACE TEMP VIEW staging_{table} AS {query}")
-    return {table: raw.spark.table(f"staging_{table}") for table in staging.LABEL_COLUMNS}
+        raw.spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {query}")
 
 
 def mart_definition(raw: Inputs, table: str) -> DataFrame:

@@ -69,6 +69,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store `rows`, at most one per key, as `version`; repeating the last one is harmless."""
+        if version < (self.latest_version() or 0):
+            raise ValueError(f"{self.path} is already past version {version}")
         earlier = self._live_folders(before=version)
         folder = self._folder(_CHANGES if earlier else _SNAPSHOT, version)
         stamp = F.lit(version).cast("bigint").alias(VERSION)

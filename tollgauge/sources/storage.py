@@ -9,7 +9,11 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_MARKER_SETTING = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Whatever the cluster's defaults, a write replaces every partition and marks its end.
+_WHOLE_TABLE = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -54,8 +58,7 @@ def _refuse_own_input(rows: DataFrame, path: str) -> None:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path` and return its stored rows."""
     _refuse_own_input(rows, path)
-    writer = rows.write.mode("overwrite").option(_MARKER_SETTING, True)
-    writer.partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite").options(**_WHOLE_TABLE).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

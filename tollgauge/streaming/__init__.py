@@ -2,5 +2,5 @@
 
 Each reads an input table's files as they land, and keeps a table in `out_dir` current. By default
 it stops once it has caught up and returns that table; run it again to continue. None uses a
-watermark, because a late record is still money.
+watermark, because a late record is still money. The dimensions stay as they were at the start.
 """
