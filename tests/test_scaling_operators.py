@@ -41,6 +41,24 @@ def test_salting_spreads_even_identical_rows(spark, as_if_huge, hot_key):
     assert largest_partition_share(lookup(facts, dimension, "key", "left")) < 0.36
 
 
+def lose_one_output_of_every_shuffle(spark):
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    shuffles = tracker.shuffleStatuses().valuesIterator()
+    while shuffles.hasNext():
+        shuffle = shuffles.next()
+        if shuffle.numAvailableMapOutputs():
+            shuffle.removeMapOutput(0, executor)
+
+
+def test_a_salted_join_is_the_same_when_lost_tasks_run_again(spark, as_if_huge):
+    facts = skewed_rows(spark, 6).repartition("id")
+    joined = lookup(facts, spark.range(500).toDF("key"), "key")
+    undisturbed = sorted(joined.collect())
+    lose_one_output_of_every_shuffle(spark)
+    assert sorted(joined.collect()) == undisturbed
+
+
 def test_a_small_dimension_is_broadcast(spark):
     joined = lookup(skewed_rows(spark, 6), spark.range(10).toDF("key"), "key")
     assert "BroadcastHashJoin" in physical_plan(joined)

@@ -102,7 +102,7 @@ def forward_backtest(
     learning_cutoff = F.add_months(F.lit(cutoff), -HORIZON_MONTHS)
     cutoffs = F.array(learning_cutoff, F.lit(cutoff))
     snapshots = checkpoint(cutoff_snapshots(usage, billing, customers, plans, cutoffs))
-    learner = forest(trees=60, depth=4, min_leaf=30, seed=seed)
+    learner = forest(trees=60, depth=4, min_leaf=30, feature_share=0.3, seed=seed)
     model = FORWARD_CHURN.fit(snapshots.where(F.col("cutoff") == learning_cutoff), learner)
     scored = FORWARD_CHURN.score(model, snapshots.where(F.col("cutoff") == cutoff))
     return scored.select("customer_key", "churned_next", "churn_probability")

@@ -16,17 +16,22 @@ CHURN = Classification(
     probability="churn_probability",
 )
 
+TREES = 20
+DEPTH = 8
+
 _DECISION_THRESHOLD = 0.5
 
 
-def held_out(seed: int = DEFAULT_SEED) -> Column:
-    """Whether a customer is labelled, and kept from training so as to test the model."""
-    return F.col(CHURN.label).isNotNull() & is_held_out("customer_key", seed)
+def held_out() -> Column:
+    """Whether a customer is labelled, and kept from every model's training so as to test it."""
+    return F.col(CHURN.label).isNotNull() & is_held_out("customer_key")
 
 
-def train_churn_model(features: DataFrame, seed: int = DEFAULT_SEED) -> Model:
-    """Fit the default model to the labelled customers that are not `held_out`."""
-    return CHURN.fit(features.where(~held_out(seed)), forest(seed=seed))
+def train_churn_model(
+    features: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = DEFAULT_SEED
+) -> Model:
+    """Fit a forest to the labelled customers that are not `held_out`."""
+    return CHURN.fit(features.where(~held_out()), forest(trees, depth, seed=seed))
 
 
 def score_churn(model: Model, features: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def input_column(feature: str) -> str:
 
 
 def forest(
-    trees: int = 30, depth: int = 6, min_leaf: int = 2, seed: int = DEFAULT_SEED
+    trees: int, depth: int, min_leaf: int = 3, feature_share: float = 0.7, seed: int = DEFAULT_SEED
 ) -> RandomForestRegressor:
     """The default learner: a forest whose leaves hold the share of true labels.
 
@@ -57,7 +57,7 @@ def forest(
         maxDepth=depth,
         minInstancesPerNode=min_leaf,
         maxBins=_CATEGORIES,
-        featureSubsetStrategy="onethird",
+        featureSubsetStrategy=str(feature_share),
         seed=seed,
     )
 

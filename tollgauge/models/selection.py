@@ -42,12 +42,12 @@ def _logistic(task: Classification, regularization: float) -> Estimator:
 
 
 def default_candidates(task: Classification, seed: int = DEFAULT_SEED) -> list[Candidate]:
-    """A linear baseline, a small and the default forest, and boosted trees."""
+    """A linear baseline, a shallow and a deep forest, and boosted trees."""
     boosted = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=seed)
     return [
         Candidate("logistic_regression", "regularization=0.01", _logistic(task, 0.01)),
         Candidate("random_forest", "trees=20, depth=3", forest(trees=20, depth=3, seed=seed)),
-        Candidate("random_forest", "trees=30, depth=6", forest(trees=30, depth=6, seed=seed)),
+        Candidate("random_forest", "trees=20, depth=8", forest(trees=20, depth=8, seed=seed)),
         Candidate("gradient_boosting", "trees=8, depth=3", boosted),
     ]
 

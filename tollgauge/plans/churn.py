@@ -17,11 +17,18 @@ def churn_features(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return ChurnStore(spark, data_dir, out_dir).rebuild_features()
 
 
-def churn_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def churn_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    trees: int = churn.TREES,
+    depth: int = churn.DEPTH,
+) -> DataFrame:
     """Rebuild the features, train and store the churn model, and score every customer with it."""
     store = ChurnStore(spark, data_dir, out_dir)
     store.rebuild_features()
-    store.retrain()
+    store.retrain(trees, depth)
     return store.scored().select(
         "customer_key", "churn_flag", "held_out", "churn_probability", "predicted_churn"
     )

@@ -50,9 +50,11 @@ class ChurnStore:
         self.features = self.warehouse.write(MARTS, _FEATURES, rows)
         return self.features
 
-    def retrain(self) -> RandomForestRegressionModel:
+    def retrain(
+        self, trees: int = churn.TREES, depth: int = churn.DEPTH
+    ) -> RandomForestRegressionModel:
         """Replace the model from the feature table, and load it back."""
-        path = self.save(churn.train_churn_model(self.features), _MODEL)
+        path = self.save(churn.train_churn_model(self.features, trees, depth), _MODEL)
         self.model = RandomForestRegressionModel.load(path)
         return self.model
 
