@@ -1,3 +1,5 @@
+"""The tests of the library."""
+
 import pytest
 
 pytest.register_assert_rewrite("tests.support")

@@ -90,7 +90,7 @@ def _tariffs():
 
 
 def _dates():
-    return [
+    days = [
         {
             "date_key": int(f"{day:%Y%m%d}"),
             "date": day,
@@ -104,6 +104,7 @@ def _dates():
         }
         for day in _DAYS
     ]
+    return [*days, days[0] | {"date_key": 1}]
 
 
 def _customers(dice):

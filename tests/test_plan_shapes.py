@@ -1,8 +1,9 @@
 """The physical plans keep the properties that let them scale."""
 
 import re
+from datetime import date
 
-from tests.support import physical_plan
+from tests.support import assert_same_rows, defined_rows, physical_plan, records, session_settings
 from tollgauge.operators.rowsets import distinct_events
 from tollgauge.plans import audits, leakage, trends
 from tollgauge.sources.inputs import Inputs
@@ -25,6 +26,16 @@ def test_reconciliation_scans_each_fact_once_and_only_the_columns_it_needs(spark
     ]
 
 
+def test_a_monthly_close_filters_both_scans_and_gives_the_same_verdicts(spark, awkward_dir):
+    recent = leakage.reconcile_usage_billing(spark, awkward_dir, since=date(2023, 5, 20))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(recent)
+    assert "GreaterThanOrEqual(usage_date,2023-05-01)" in plan
+    assert "GreaterThanOrEqual(bill_month,2023-05-01)" in plan
+    verdicts = defined_rows(awkward_dir, "reconcile_usage_billing")
+    assert_same_rows(records(recent), [row for row in verdicts if row["m"] >= date(2023, 5, 1)])
+
+
 def test_rolling_spend_joins_customers_on_the_partitioning_of_its_window(
     spark, as_if_huge, small_dir
 ):

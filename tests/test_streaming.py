@@ -1,5 +1,7 @@
 """Streams end where the batch would, whatever the arrival order and wherever they were stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -10,14 +12,16 @@ from tests.support import (
     assert_same_rows,
     by_key,
     defined_rows,
+    frame,
     records,
     session_settings,
     write_inputs,
 )
 from tollgauge.plans.churn import churn_classifier
+from tollgauge.sources import schemas
 from tollgauge.sources.keyed_table import KeyedTable
 from tollgauge.streaming import billing, churn, usage
-from tollgauge.streaming.runner import BATCH_BYTES_SETTING
+from tollgauge.streaming.runner import BATCH_BYTES_SETTING, INTERVAL_SETTING
 
 STREAMED_TABLES = {
     usage.stream_rate_usage: ["usage_feed"],
@@ -68,6 +72,25 @@ def test_a_stopped_stream_loses_and_recounts_nothing(
     assert_same_rows(records(job(spark, data_dir, out_dir)), defined_rows(data_dir, job.__name__))
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, tmp_path):
+    line = {"customer_id": "C", "bill_line_hash": "h", "billed_amount": 3}
+    data_dir = write_inputs(tmp_path, {"fact_billing": [line | {"bill_id": 2}]})
+    with session_settings(spark, {INTERVAL_SETTING: "1 second"}), ThreadPoolExecutor() as pool:
+        running = pool.submit(billing.stream_duplicate_charges, spark, data_dir)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            repeat = frame(spark, schemas.BILLING, [line | {"bill_id": 1}])
+            repeat.write.parquet(f"{data_dir}/fact_billing.parquet", mode="append")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    (alert,) = records(running.result())
+    assert (alert["line_count"], alert["original_bill_id"], alert["excess_amt"]) == (2, 1, 3)
+
+
 def test_churn_alerts_follow_each_customers_latest_record(spark, tmp_path):
     tables, out_dir = awkward_tables(seed=11), str(tmp_path / "warehouse")
     profile = {"region": "north", "segment": "sme", "base_plan_id": "PRE_S", "complaint_count": 2}

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of files or folders."""
+"""Transformations from DataFrames to DataFrames. Checkpoints aside, they touch no files."""

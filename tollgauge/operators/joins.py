@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when a sample suggests that it has at least this many rows.
+from tollgauge.operators.rowsets import overall
+
+# A key with fewer rows than this is never worth treating as hot, whatever its share.
 HOT_KEY_ROWS_SETTING = "spark.tollgauge.hotKeyRows"
 _HOT_KEY_ROWS = 2_000
 _SAMPLED_ROWS_PER_HOT_KEY = 20
+_SLOTS_PER_PARTITION = 4
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 1_024
 _SALT = "_salt"
@@ -20,24 +23,25 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def _slots(rows: DataFrame) -> int:
+    """Into how many pieces the rows would have to be cut for a shuffle to come out even."""
+    return _SLOTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the heaviest keys of `rows`, or None if no key is hot.
+    """A condition that holds for the keys that overfill a slot, or None if there are none.
 
     It only ever decides where rows are processed, so a key that the sample misses costs time
     but cannot change a result. Null counts as a key.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    key_hash = F.xxhash64(*keys)
-    heaviest = (
-        rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
-    )
+    min_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    key_hash, sampled = F.xxhash64(*keys), F.col("count")
+    sample = rows.select(*keys).sample(fraction=fraction, seed=0)
+    counts = sample.groupBy(key_hash.alias("key_hash")).count()
+    slot_size = overall(counts, F.sum(sampled)) / _slots(rows)
+    hot = counts.where((sampled >= min_rows * fraction) & (sampled > slot_size))
+    heaviest = hot.orderBy(sampled.desc()).take(_MAX_HOT_KEYS)
     return key_hash.isin([row.key_hash for row in heaviest]) if heaviest else None
 
 
@@ -52,7 +56,7 @@ def salted_join(
     is_hot = None if fits_broadcast(rows) else hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(other, keys, how)
-    salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    salts = min(_slots(rows), _MAX_SALTS)
     # The input partition tells identical rows apart and, unlike rand(), survives a task retry.
     spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
     salted = rows.withColumn(_SALT, F.when(is_hot, spread).otherwise(0))

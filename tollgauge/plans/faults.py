@@ -11,7 +11,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.functions.draws import DEFAULT_SEED
-from tollgauge.operators import billing, faults, quality, reconciliation, scorecards, trends
+from tollgauge.operators import billing, faults, quality, reconciliation, scorecards
 from tollgauge.operators.billing import CUSTOMER_MONTH
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.warehouse import CONTROL_TESTS, Warehouse
@@ -112,6 +112,6 @@ def control_test(
     faulty, ledger = _deliver(warehouse, "end_to_end", plantings)
     quality.require_passed(quality.check_ledger_tie_out(clean, faulty, ledger, operator.eq))
 
-    charged = trends.billed_months(billing.usage_lines(clean))
+    charged = billing.billed_months(billing.usage_lines(clean))
     reconciled = reconciliation.reconcile(inputs.usage, faulty)
     return scorecards.confusion_table(reconciled.join(charged, CUSTOMER_MONTH, "left_semi"), ledger)

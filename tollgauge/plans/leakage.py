@@ -1,16 +1,17 @@
 """Jobs that find revenue leakage, report on it, and measure how well it is found."""
 
 from collections.abc import Sequence
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollgauge.functions.draws import DEFAULT_SEED
-from tollgauge.functions.labels import USAGE
 from tollgauge.models import fault_ranking, outliers
 from tollgauge.operators import estimation, leakage, reconciliation, scorecards
 from tollgauge.operators.billing import CUSTOMER_MONTH
-from tollgauge.operators.joins import lookup
+from tollgauge.operators.joins import narrowed_to
 from tollgauge.operators.marts import BILLING_FACT, USAGE_FACT, admitted
 from tollgauge.operators.reconciliation import TOLERANCE
 from tollgauge.operators.scorecards import SWEPT_TOLERANCES
@@ -19,23 +20,18 @@ from tollgauge.sources.storage import checkpoint
 from tollgauge.sources.warehouse import QA, Warehouse
 
 
-def _reconcile(
-    inputs: Inputs,
-    tolerance: Decimal = TOLERANCE,
-    charge_types: Sequence[str] | None = (USAGE,),
-    missing_as_zero: bool = False,
-    only_ids: DataFrame | None = None,
-) -> DataFrame:
+def _admitted_facts(inputs: Inputs, since: date | None = None) -> list[DataFrame]:
+    """The usage and the bills that the marts would take, optionally from one month on."""
+    facts = []
+    for rows, fact in ((inputs.usage, USAGE_FACT), (inputs.billing, BILLING_FACT)):
+        recent = rows.where(F.col(fact.date) >= since.replace(day=1)) if since else rows
+        facts.append(admitted(recent, fact, inputs.plans, inputs.dates))
+    return facts
+
+
+def _reconcile(inputs: Inputs, tolerance: Decimal = TOLERANCE) -> DataFrame:
     """Reconcile raw facts by the rules of the marts, without building the marts."""
-    facts = [
-        admitted(rows, fact, inputs.plans, inputs.dates)
-        for rows, fact in ((inputs.usage, USAGE_FACT), (inputs.billing, BILLING_FACT))
-    ]
-    if only_ids is not None:
-        facts = [lookup(rows, only_ids, "customer_id", "left_semi") for rows in facts]
-    return reconciliation.reconcile(
-        *facts, tolerance, charge_types, customers=inputs.customers, missing_as_zero=missing_as_zero
-    )
+    return reconciliation.reconcile(*_admitted_facts(inputs), tolerance, customers=inputs.customers)
 
 
 def reconcile_usage_billing(
@@ -43,10 +39,19 @@ def reconcile_usage_billing(
     data_dir: str,
     *,
     tolerance: Decimal = TOLERANCE,
+    since: date | None = None,
     missing_as_zero: bool = False,
 ) -> DataFrame:
-    """Compare billed with owed usage per customer-month, and classify each gap."""
-    return _reconcile(Inputs(spark, data_dir), tolerance, missing_as_zero=missing_as_zero)
+    """Compare billed with owed usage per customer-month, and classify each gap.
+
+    For a monthly close, `since` skips the files of earlier months. With `missing_as_zero`, a
+    month that has no usage line at all counts as unbilled usage instead of as a variance.
+    """
+    inputs = Inputs(spark, data_dir)
+    usage, bills = _admitted_facts(inputs, since)
+    return reconciliation.reconcile(
+        usage, bills, tolerance, customers=inputs.customers, missing_as_zero=missing_as_zero
+    )
 
 
 def reconcile_all_charges(
@@ -57,7 +62,10 @@ def reconcile_all_charges(
     A correct bill then shows its rental as a rating variance. This serves only to check a
     migration against older reports that were made this way.
     """
-    return _reconcile(Inputs(spark, data_dir), tolerance, charge_types=None)
+    inputs = Inputs(spark, data_dir)
+    return reconciliation.reconcile(
+        *_admitted_facts(inputs), tolerance, charge_types=None, customers=inputs.customers
+    )
 
 
 def two_sided_reconciliation(
@@ -118,7 +126,8 @@ def sampled_leakage_estimate(
         inputs.customers, inputs.plans, rate, target_size, seed=seed
     )
     sample = Warehouse(spark, out_dir).write(QA, "leakage_sample", drawn)
-    reconciled = _reconcile(inputs, only_ids=sample.select("customer_id"))
+    usage, bills = (narrowed_to(rows, sample, "customer_id") for rows in _admitted_facts(inputs))
+    reconciled = reconciliation.reconcile(usage, bills, customers=inputs.customers)
     return estimation.estimate_misbilling(reconciled, sample, confidence)
 
 

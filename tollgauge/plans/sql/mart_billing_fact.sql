@@ -5,4 +5,4 @@ SELECT
 FROM $staged_billing
 JOIN dim_customer USING (customer_id)
 JOIN $current_plans USING (plan_id)
-JOIN dim_date ON date = bill_month
+JOIN $calendar_days ON date = bill_month

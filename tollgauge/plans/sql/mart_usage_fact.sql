@@ -5,4 +5,4 @@ SELECT
 FROM $staged_usage
 JOIN dim_customer USING (customer_id)
 JOIN $current_plans USING (plan_id)
-JOIN dim_date ON date = usage_date
+JOIN $calendar_days ON date = usage_date

@@ -68,8 +68,8 @@ def churn_signal_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     reconciled = leakage.reconcile_usage_billing(spark, data_dir)
     signals = {
-        "DOWNGRADE": trends.billed_months(plan_downgrades(spark, data_dir)),
-        "REVENUE_DROP": trends.billed_months(revenue_drops(spark, data_dir)),
+        "DOWNGRADE": billing.billed_months(plan_downgrades(spark, data_dir)),
+        "REVENUE_DROP": billing.billed_months(revenue_drops(spark, data_dir)),
         "DUPLICATE_CHARGE": reconciled.where(F.col("leakage_category") == DUPLICATE),
     }
     return trends.signal_lift(signals, inputs.billing, inputs.customers, inputs.dates)
