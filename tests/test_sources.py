@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import frame, records
+from tests.support import assert_same_rows, frame, records
 from tollgauge.sources import storage
 from tollgauge.sources.conform import conform_leniently, conform_schema
 from tollgauge.sources.keyed_table import KeyedTable
@@ -78,6 +78,14 @@ def test_a_half_written_table_is_not_read(spark, tmp_path):
         later.read(MARTS, "numbers")
 
 
+def test_stored_tables_can_be_queried_by_name_even_after_a_rewrite(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.write(MARTS, "numbers", spark.range(3))
+    assert warehouse.publish_views(MARTS) == ["marts_numbers"]
+    warehouse.write(MARTS, "numbers", spark.range(5))
+    assert records(spark.sql("SELECT max(id) AS top FROM marts_numbers")) == [{"top": 4}]
+
+
 class Entries:
     def __init__(self, spark, folder, **options):
         self.spark = spark
@@ -118,6 +126,8 @@ def test_an_older_row_that_arrives_late_does_not_win(spark, tmp_path):
     entries.upsert(0, ("a", 5, "new"), ("b", None, "old"))
     entries.upsert(1, ("a", 4, "old"), ("b", 1, "new"))
     assert entries.values() == {"a": "new", "b": "new"}
+    reopened = KeyedTable.open(spark, str(tmp_path))
+    assert_same_rows(records(reopened.read()), records(entries.table.read()))
 
 
 def test_an_upsert_that_was_cut_short_is_invisible(spark, tmp_path):

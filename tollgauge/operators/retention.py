@@ -35,10 +35,14 @@ class Offer:
 
 
 # The risk bands, with the action and channel wording that customer care's systems expect.
-CRITICAL = RiskBand("CRITICAL", 0.8, "Immediate intervention", "Retention specialist (phone)")
-HIGH = RiskBand("HIGH", 0.5, "Escalate to retention team", "Senior CSR (phone/chat)")
-MEDIUM = RiskBand("MEDIUM", 0.3, "Proactive outreach", "Automated + follow-up if no response")
-WATCH = RiskBand("WATCH", 0.0, "Monitor next week")
+CRITICAL = RiskBand(
+    "CRITICAL", 0.8, "CRITICAL - Immediate intervention", "Retention specialist (phone)"
+)
+HIGH = RiskBand("HIGH", 0.5, "HIGH - Escalate to retention team", "Senior CSR (phone/chat)")
+MEDIUM = RiskBand(
+    "MEDIUM", 0.3, "MEDIUM - Proactive outreach", "Automated + follow-up if no response"
+)
+WATCH = RiskBand("WATCH", 0.0, "WATCH - Monitor next week")
 RISK_BANDS = (CRITICAL, HIGH, MEDIUM, WATCH)
 
 # A customer gets the first offer that they qualify for.
@@ -109,7 +113,7 @@ def early_warning_cohort(
 
 def watch_list(scored: DataFrame, report_date: date) -> DataFrame:
     """Scored customers with a known plan, each with an action. Low scores stay on the list."""
-    actions = [F.when(_reaches(band), f"{band.name} - {band.action}") for band in RISK_BANDS]
+    actions = [F.when(_reaches(band), band.action) for band in RISK_BANDS]
     listed = scored.dropna(subset="monthly_rental").select(
         "customer_key",
         "customer_id",

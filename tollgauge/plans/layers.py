@@ -11,6 +11,7 @@ from tollgauge.operators.calendar import PERIOD_MONTHS
 from tollgauge.operators.rowsets import union_all
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.schemas import RAW_TABLES
+from tollgauge.sources.storage import publish_view
 from tollgauge.sources.warehouse import MARTS, MONTH_FOLDER, QA, RAW, REPORTS, Warehouse
 
 STAGING_VIEWS = {table: f"staging_{table}" for table in staging.LABEL_COLUMNS}
@@ -29,15 +30,10 @@ def staged(raw: Inputs, table: str) -> DataFrame:
 
 
 def publish_staging(raw: Inputs) -> None:
-    """Publish the `STAGING_VIEWS` in the session, which store nothing.
-
-    A view of SQL text lists its files anew for each query, and so stays right after a reload.
-    """
+    """Publish the `STAGING_VIEWS` in the session. They store nothing."""
     for table, view in STAGING_VIEWS.items():
-        columns = ", ".join(staging.staged_columns(table, RAW_TABLES[table]))
-        files = raw.path(table).replace("`", "``")
-        query = f"SELECT {columns} FROM parquet.`{files}`"
-        raw.spark.sql(f"CREATE OR REPLACE TEMP VIEW {view} AS {query}")
+        columns = staging.staged_columns(table, RAW_TABLES[table])
+        publish_view(raw.spark, view, raw.path(table), columns)
 
 
 def mart_definition(raw: Inputs, table: str) -> DataFrame:

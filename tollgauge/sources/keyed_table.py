@@ -12,6 +12,7 @@ invisible, and writing a version again gives the same table.
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +42,15 @@ class KeyedTable:
     newest_by: Sequence[str] = ()
     min_changes_to_compact: int = 8
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """An existing table, with the schema and keys that it was written with."""
+        markers = file_sizes(spark, f"{path}/{_SNAPSHOT}-*/{SUCCESS_MARKER}")
+        if not markers:
+            raise FileNotFoundError(f"{path} holds no table")
+        snapshot = spark.read.parquet(min(markers).removesuffix(SUCCESS_MARKER))
+        return cls(spark, path, snapshot.drop(VERSION).schema, **snapshot.schema[VERSION].metadata)
+
     def latest_version(self) -> int | None:
         """The highest complete version, or None for a table that was never written."""
         return max((version for _, version in self._complete()), default=None)
@@ -74,14 +84,18 @@ class KeyedTable:
         earlier = self._live_folders(before=version)
         folder = self._folder(_CHANGES if earlier else _SNAPSHOT, version)
         stamp = F.lit(version).cast("bigint").alias(VERSION)
-        write_table(rows.select(*self.schema.names, stamp), folder)
+        self._write(rows.select(*self.schema.names, stamp), folder)
         if earlier and self._outweigh([*earlier[1:], folder], snapshot=earlier[0]):
             self.compact()
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot. Older folders are left for readers under way."""
         if len(self._live_folders()) > 1:
-            write_table(self.read_versioned(), self._folder(_SNAPSHOT, self.latest_version()))
+            self._write(self.read_versioned(), self._folder(_SNAPSHOT, self.latest_version()))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        layout = {"keys": list(self.keys), "newest_by": list(self.newest_by)}
+        write_table(rows.withMetadata(VERSION, layout), folder)
 
     def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         other_keys = others.select([F.col(key).alias(f"other_{key}") for key in self.keys])

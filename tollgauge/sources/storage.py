@@ -69,6 +69,18 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
+def publish_view(
+    spark: SparkSession, view: str, path: str, columns: Sequence[str] = ("*",)
+) -> None:
+    """Name a Parquet table, or SQL expressions over it, for the session's queries.
+
+    A view of SQL text lists its files anew for each query, and so stays right after a reload.
+    """
+    files = path.replace("`", "``")
+    query = f"SELECT {', '.join(columns)} FROM parquet.`{files}`"
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW `{view}` AS {query}")
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a location, and its path there."""
     context = spark.sparkContext

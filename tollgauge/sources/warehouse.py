@@ -2,12 +2,20 @@
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import PurePosixPath
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.sources.inputs import Inputs
-from tollgauge.sources.storage import is_complete, scratch_folder, write_table
+from tollgauge.sources.storage import (
+    SUCCESS_MARKER,
+    file_sizes,
+    is_complete,
+    publish_view,
+    scratch_folder,
+    write_table,
+)
 
 PREPARED = "prepared"
 REPAIRED = "repaired"
@@ -63,6 +71,14 @@ class Warehouse:
             raise FileNotFoundError(f"{path} is missing or incomplete; rebuild the {layer} layer")
         return self.spark.read.parquet(path)
 
+    def publish_views(self, layer: str) -> list[str]:
+        """Make each complete table of a layer the SQL view `<layer>_<table>`, and list those."""
+        markers = file_sizes(self.spark, f"{self.path(layer, '*')}/{SUCCESS_MARKER}")
+        tables = sorted(PurePosixPath(marker).parent.stem for marker in markers)
+        for table in tables:
+            publish_view(self.spark, f"{layer}_{table}", self.path(layer, table))
+        return [f"{layer}_{table}" for table in tables]
+
     def write(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored rows."""
         path = self.path(layer, table)
