@@ -159,19 +159,21 @@ def _billing(dice):
     return [{"bill_id": bill_id, **line} for bill_id, line in zip(bill_ids, lines)]
 
 
-def _ledger(dice):
+def _ledger(dice, billing):
     types = ["OVER_BILLING_DUPLICATE", " unbilled_usage_leakage", "Rating_Error ", "OTHER"]
-    return [
+    entries = [
         {
-            "ledger_id": ledger_id,
+            "bill_id": dice.maybe([0, billing[0]["bill_id"], billing[1]["bill_id"]], 0.5),
             "customer_id": dice.customer_id(),
             "bill_month": dice.day(_MONTHS),
             "anomaly_type": dice.maybe([*types, "PRE_CHURN_DOWNGRADE"]),
             "amount_impact": dice.maybe(_AMOUNTS),
             "detail": dice.maybe(['two\nlines, "quoted" 📶']),
         }
-        for ledger_id in range(90)
+        for _ in range(70)
     ]
+    entries[:20] = [entry | line for entry, line in zip(entries, billing[:20])]
+    return [{"ledger_id": key, **entry} for key, entry in enumerate(entries + entries[10:30])]
 
 
 def _usage_feed(dice):
@@ -215,14 +217,15 @@ def _customer_feed(dice):
 def awkward_tables(seed):
     """The rows of all nine input tables, shuffled."""
     dice = _Dice(seed)
+    customers, usage, billing = _customers(dice), _usage(dice), _billing(dice)
     tables = {
         "dim_plan": _plans(),
         "tariff_sheet": _tariffs(),
         "dim_date": _dates(),
-        "dim_customer": _customers(dice),
-        "fact_usage": _usage(dice),
-        "fact_billing": _billing(dice),
-        "anomaly_ledger": _ledger(dice),
+        "dim_customer": customers,
+        "fact_usage": usage,
+        "fact_billing": billing,
+        "anomaly_ledger": _ledger(dice, billing),
         "usage_feed": _usage_feed(dice),
         "customer_feed": _customer_feed(dice),
     }

@@ -112,6 +112,8 @@ def plant_unbilled(
     billing: DataFrame, rate: Number = UNBILLED_RATE, seed: int = DEFAULT_SEED, fraction: Number = 1
 ) -> Planting:
     """Leave `fraction` of the amount of sampled usage lines unbilled; the lines stay."""
+    if not 0 < Decimal(str(fraction)) <= 1:
+        raise ValueError(f"the unbilled fraction must be above 0 and at most 1, not {fraction}")
     sample, lines = _pick_usage_lines(billing, rate, seed, UNBILLED)
     remaining = to_cents(F.zeroifnull("billed_amount") * (1 - exact(fraction)))
     lines = _with_new_amount(lines, F.when(F.col("picked"), remaining))

@@ -4,13 +4,17 @@ A reconciliation has at most one row per customer and calendar month, which boun
 per-customer window and list here.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollgauge.functions.dates import months_apart
 from tollgauge.functions.labels import tidy
 from tollgauge.functions.money import TOTAL, Number, exact, ratio, total, total_if
+from tollgauge.operators.calendar import PERIOD_END
 from tollgauge.operators.customers import current_customers
-from tollgauge.operators.reconciliation import CLEAN, TOLERANCE, UNBILLED
+from tollgauge.operators.reconciliation import CLEAN, DUPLICATE, TOLERANCE, UNBILLED
 
 
 def is_flagged() -> Column:
@@ -84,6 +88,36 @@ def leakage_streaks(reconciled: DataFrame, min_months: int = 2) -> DataFrame:
     return streaks.where(F.col("streak_months") >= min_months).drop("run")
 
 
+def leakage_recovery(reconciled: DataFrame, period_end: date = PERIOD_END) -> DataFrame:
+    """Split each leak into what later bills caught up on, and what is still outstanding.
+
+    An excess that is no duplicate pays off the customer's earlier leaks, oldest first, and never
+    a later one. What remains open is therefore the largest shortfall from any month to the end,
+    and it belongs to the newest leaks.
+    """
+    newest_first = Window.partitionBy("customer_id").orderBy(F.desc("m"))
+    whole_history = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    leaked, outstanding = F.col("leaked_amt"), F.col("outstanding_amt")
+    still_open = F.max("shortfall").over(whole_history)
+    newer_leaks = F.sum(leaked).over(newest_first) - leaked
+    own_share = F.least(leaked, F.greatest(still_open - newer_leaks, F.lit(0)))
+    return (
+        reconciled.where(is_flagged() & (F.col("leakage_category") != DUPLICATE))
+        .withColumn("leaked_amt", F.greatest(-F.col("gap"), F.lit(0)).cast(TOTAL))
+        .withColumn("shortfall", F.sum(-F.col("gap")).over(newest_first))
+        .withColumn("outstanding_amt", own_share.cast(TOTAL))
+        .where(leaked > 0)
+        .select(
+            "customer_id",
+            "m",
+            months_apart("m", F.lit(period_end)).alias("age_months"),
+            leaked,
+            (leaked - outstanding).cast(TOTAL).alias("recovered_amt"),
+            outstanding,
+        )
+    )
+
+
 def carry_gaps_forward(reconciled: DataFrame, tolerance: Number = TOLERANCE) -> DataFrame:
     """Keep a balance of each customer's tolerated gaps, and settle it when it grows too large.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.dates import month_of
+from tollgauge.functions.labels import label_key
 from tollgauge.functions.money import total, total_if
 from tollgauge.operators.customers import registration_counts
 from tollgauge.operators.joins import count_matches
@@ -34,6 +35,32 @@ def rejected_rows(
     ).agg(F.count("*").alias("copies"), F.max(fact.amount).alias("amount"))
 
 
+def orphan_ids(rows: DataFrame, fact: Fact, column: str, dimension: DataFrame) -> DataFrame:
+    """Each id in `column` that the dimension lacks, with its rows and money.
+
+    `suggested_id` is the one known id, if there is just one, that differs only in case and outer
+    spaces. It is for a person to confirm: no job ever matches ids that loosely.
+    """
+    known = dimension.select(F.col(column).alias("orphan_id")).distinct()
+    loosely = label_key("orphan_id").alias("loose_id")
+    only_spelling = F.when(F.count("*") == 1, F.min("orphan_id")).alias("suggested_id")
+    totals = rows.dropna(subset=column).groupBy(F.col(column).alias("orphan_id"))
+    return (
+        totals.agg(F.count("*").alias("row_count"), total(fact.amount).alias("amount"))
+        .join(known, "orphan_id", "left_anti")
+        .select("*", loosely)
+        .join(known.groupBy(loosely).agg(only_spelling), "loose_id", "left")
+        .select(
+            F.lit(fact.table).alias("source_table"),
+            F.lit(column).alias("id_column"),
+            "orphan_id",
+            "row_count",
+            "amount",
+            "suggested_id",
+        )
+    )
+
+
 def join_fanout(fact_keys: DataFrame, dimension_keys: DataFrame) -> DataFrame:
     """How many fact rows find no, one or several partners; both tables have just the join key.
 

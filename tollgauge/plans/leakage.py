@@ -11,6 +11,7 @@ from tollgauge.functions.draws import DEFAULT_SEED
 from tollgauge.models import fault_ranking, outliers
 from tollgauge.operators import estimation, leakage, reconciliation, scorecards
 from tollgauge.operators.billing import CUSTOMER_MONTH
+from tollgauge.operators.calendar import PERIOD_END
 from tollgauge.operators.joins import narrowed_to
 from tollgauge.operators.marts import BILLING_FACT, USAGE_FACT, admitted
 from tollgauge.operators.reconciliation import TOLERANCE
@@ -99,6 +100,18 @@ def leakage_streaks(
     return leakage.leakage_streaks(_reconcile(Inputs(spark, data_dir), tolerance), min_months)
 
 
+def leakage_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tolerance: Decimal = TOLERANCE,
+    period_end: date = PERIOD_END,
+) -> DataFrame:
+    """Tell usage that was merely billed late from leakage that is still open, with its age."""
+    reconciled = two_sided_reconciliation(spark, data_dir, tolerance=tolerance)
+    return leakage.leakage_recovery(reconciled, period_end)
+
+
 def gap_carry_forward(
     spark: SparkSession, data_dir: str, *, tolerance: Decimal = TOLERANCE
 ) -> DataFrame:

@@ -73,6 +73,16 @@ def mart_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return Warehouse(spark, out_dir).write(QA, "mart_rejects", rejects)
 
 
+def orphan_id_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the money behind each unknown customer or plan id, and suggest the id it garbles."""
+    inputs = Inputs(spark, data_dir)
+    return union_all(
+        load_audits.orphan_ids(rows, fact, column, dimension)
+        for rows, fact in ((inputs.usage, USAGE_FACT), (inputs.billing, BILLING_FACT))
+        for column, dimension in (("customer_id", inputs.customers), ("plan_id", inputs.plans))
+    )
+
+
 def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fact rows that each star-schema join drops or multiplies.
 
