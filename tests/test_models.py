@@ -121,7 +121,7 @@ def test_the_watch_list_scores_features_as_of_its_date(trained, scores):
     watched = by_key(spark.sql("SELECT * FROM weekly_churn_monitor"), "customer_key")
     assert list(watched) == sorted(watched, key=lambda k: (-watched[k]["churn_probability"], k))
     store = ChurnStore(*trained)
-    rebuilt = features.churn_features(*five_tables(store.inputs), as_of=report_date).where(
+    rebuilt = features.churn_features_from_raw(*five_tables(store.inputs), report_date).where(
         "NOT churn_flag AND tenure_months <= 6 AND complaint_count >= 2 AND monthly_rental >= 0"
     )
     expected = records(score_churn(store.model, rebuilt))
@@ -130,6 +130,12 @@ def test_the_watch_list_scores_features_as_of_its_date(trained, scores):
     assert sum(row["customers"] for row in summary) == len(watched)
 
 
+def test_a_model_trained_on_the_marts_is_the_same_model(spark, large_dir, scores):
+    store = ChurnStore(spark, large_dir)
+    assert len(store.marts) == 4
+    assert probabilities(records(store.scored())) == probabilities(scores.values())
+
+
 def test_repeating_a_week_replaces_only_its_own_alert(trained, scores):
     first = by_key(retention.weekly_alert_log(*trained), "alert_date")
     again = retention.weekly_alert_log(*trained, run_dates=[retention.REPORT_DATE])

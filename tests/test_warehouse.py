@@ -10,6 +10,7 @@ import pytest
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, by_key, defined_rows, records, run_sql, write_inputs
 from tollgauge.plans import layers, merges
+from tollgauge.plans.churn import churn_features
 from tollgauge.plans.warehouse import load_raw_tables, staging_views, warehouse_refresh
 from tollgauge.sources.schemas import RAW_TABLES
 from tollgauge.sources.warehouse import MARTS, MONTH_FOLDER, QA, RAW, REPORTS, Warehouse
@@ -83,6 +84,8 @@ def test_a_stopped_refresh_resumes_without_the_files(spark, awkward_dir, tmp_pat
         stored = warehouse.read(*table).drop(MONTH_FOLDER)
         assert_same_rows(records(stored), defined_rows(awkward_dir, name))
     assert Path(warehouse.path(MARTS, "fact_usage"), f"{MONTH_FOLDER}=2023-06-01").is_dir()
+    from_marts = records(churn_features(spark, gone, out_dir))
+    assert_same_rows(from_marts, defined_rows(awkward_dir, "churn_features"))
     ledger = run_sql(awkward_dir, "FROM anomaly_ledger")
     assert_same_rows(records(warehouse.read(QA, "anomaly_ledger")), ledger)
 

@@ -108,6 +108,18 @@ def with_features(
 
 
 def churn_features(
+    customers: DataFrame,
+    plans: DataFrame,
+    daily: DataFrame,
+    billing: DataFrame,
+    as_of: date | None = None,
+) -> DataFrame:
+    """The feature table of the marts; "recent" counts back from `as_of` or their last usage."""
+    measures = activity(daily, billing, as_of or overall(daily, F.max("usage_date")))
+    return with_features(customers, plans, measures).select(FEATURE_TABLE)
+
+
+def churn_features_from_raw(
     usage: DataFrame,
     billing: DataFrame,
     customers: DataFrame,
@@ -115,10 +127,7 @@ def churn_features(
     dates: DataFrame,
     as_of: date | None = None,
 ) -> DataFrame:
-    """The feature table, straight from raw facts and by the rules of the marts.
-
-    "Recent" counts back from `as_of`, by default the last day with any known customer's usage.
-    """
+    """The `churn_features` that the marts would give, without building the marts."""
     if as_of is None:
         last_days = usage.groupBy("customer_id").agg(F.max("usage_date").alias("usage_date"))
         known = last_days.join(customers.select("customer_id").distinct(), "customer_id")

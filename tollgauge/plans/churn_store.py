@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.models import churn
 from tollgauge.operators import features
+from tollgauge.plans import layers
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.storage import is_complete, mark_complete
 from tollgauge.sources.warehouse import MARTS, MODELS, Warehouse
 
+_SOURCE_MARTS = ("dim_customer", "dim_plan", "fact_usage_daily", "fact_billing")
 _FEATURES = "churn_features"
 _MODEL = "churn_classifier"
 
 
 class ChurnStore:
-    """Gives scoring jobs the stored features and model, and builds whichever is missing.
+    """Gives scoring jobs the stored marts, features and model, and builds any that is missing.
 
     Jobs that share an `out_dir` therefore share one model, until `churn_classifier` replaces it.
     """
@@ -26,6 +28,11 @@ class ChurnStore:
         self.inputs = Inputs(spark, data_dir)
         self.warehouse = Warehouse(spark, out_dir)
 
+    @cached_property
+    def marts(self) -> list[DataFrame]:
+        """The stored customer, plan, daily usage and billing marts."""
+        return layers.stored_marts(self.inputs, self.warehouse, _SOURCE_MARTS)
+
     @cached_property
     def features(self) -> DataFrame:
         """The stored feature table."""
@@ -42,11 +49,14 @@ class ChurnStore:
         return self.retrain()
 
     def rebuild_features(self) -> DataFrame:
-        """Replace the feature table from the inputs."""
+        """Replace the feature table: from the marts if they are stored, else from the inputs."""
         inputs = self.inputs
-        rows = features.churn_features(
-            inputs.usage, inputs.billing, inputs.customers, inputs.plans, inputs.dates
-        )
+        if all(self.warehouse.has(MARTS, table) for table in _SOURCE_MARTS):
+            rows = features.churn_features(*self.marts)
+        else:
+            rows = features.churn_features_from_raw(
+                inputs.usage, inputs.billing, inputs.customers, inputs.plans, inputs.dates
+            )
         self.features = self.warehouse.write(MARTS, _FEATURES, rows)
         return self.features
 

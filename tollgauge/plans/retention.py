@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tollgauge.models import churn
 from tollgauge.operators import features, retention
 from tollgauge.operators.joins import narrowed_to
-from tollgauge.plans import layers
 from tollgauge.plans.churn_store import ChurnStore
 from tollgauge.sources.storage import replace_partitions
 from tollgauge.sources.warehouse import EXPORTS, MARTS
@@ -23,8 +22,7 @@ _CAMPAIGN = "retention_campaign"
 
 def _watch_list(store: ChurnStore, report_date: date) -> DataFrame:
     """Score the early-warning cohort on features rebuilt from the marts as of `report_date`."""
-    tables = ["dim_customer", "dim_plan", "fact_usage_daily", "fact_billing"]
-    customers, plans, *facts = layers.stored_marts(store.inputs, store.warehouse, tables)
+    customers, plans, *facts = store.marts
     cohort = retention.early_warning_cohort(customers)
     daily, bills = (narrowed_to(rows, cohort, "customer_key") for rows in facts)
     rows = features.with_features(cohort, plans, features.activity(daily, bills, report_date))
