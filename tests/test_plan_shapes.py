@@ -5,7 +5,7 @@ from datetime import date
 
 from tests.support import assert_same_rows, defined_rows, physical_plan, records, session_settings
 from tollgauge.operators.rowsets import distinct_events
-from tollgauge.plans import audits, leakage, trends
+from tollgauge.plans import audits, leakage, pricing, trends
 from tollgauge.sources.inputs import Inputs
 
 
@@ -44,6 +44,12 @@ def test_rolling_spend_joins_customers_on_the_partitioning_of_its_window(
     assert plan.count("Window ") == 1
 
 
+def test_both_price_lists_are_broadcast_under_a_tight_limit(spark, small_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        plan = physical_plan(pricing.tariff_change_impact(spark, small_dir))
+    assert plan.count("BroadcastHashJoin") == plan.count("Join") == 2
+
+
 def test_rank_limits_apply_before_the_shuffle(spark, small_dir):
     for rows in (
         distinct_events(Inputs(spark, small_dir).usage, "customer_id"),

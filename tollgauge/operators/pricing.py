@@ -42,15 +42,14 @@ def _metered_cost(plan_prices: Column, prefix: str = "") -> Column:
 def tariff_change_impact(usage: DataFrame, plans: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Each continuing plan's revenue from past usage, at the old and at the new prices."""
     next_plans = plan_terms(tariffs).withColumnRenamed("line_no", "plan_key")
-    price_lists = plans_by_id(plans, prices("old")).join(
-        plans_by_id(next_plans, prices("new")), "plan_id"
-    )
+    events = _monthly_events(usage, "plan_id", "event_type")
+    events = lookup(events, plans_by_id(plans, prices("old")), "plan_id")
+    events = lookup(events, plans_by_id(next_plans, prices("new")), "plan_id")
 
     def cost(price_list: str) -> Column:
         rental = F.max(F.col(price_list).monthly_rental)
         return (rental + total(event_charge(F.col(price_list)))).alias(f"{price_list}_cost")
 
-    events = lookup(_monthly_events(usage, "plan_id", "event_type"), price_lists, "plan_id")
     months = events.groupBy("plan_id", *CUSTOMER_MONTH).agg(cost("old"), cost("new"))
     return months.groupBy("plan_id").agg(
         F.count("*").alias("customer_months"),
