@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tollgauge.functions.draws import DEFAULT_SEED, draw_below
 from tollgauge.models.classifier import Classification, forest, input_column, with_probability
 from tollgauge.operators.rowsets import literal_rows
+from tollgauge.sources.storage import cached
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,7 @@ def select_model(
         scored = with_probability(model, examples.where(fold == left_out), task.probability)
         return BinaryClassificationEvaluator(rawPredictionCol=task.probability).evaluate(scored)
 
-    examples.persist()
-    try:
+    with cached(examples):
         if examples.select(fold).distinct().count() < max(folds, 2):
             raise ValueError(f"the labelled rows cannot be split into {folds} folds")
         in_this_job = inheritable_thread_target(rows.sparkSession)
@@ -84,8 +84,6 @@ def select_model(
         areas = [[run.result() for run in candidate_runs] for candidate_runs in runs]
         ranked = sorted(zip(candidates, areas), key=lambda outcome: -fmean(outcome[1]))
         best = ranked[0][0].learner.fit(examples)
-    finally:
-        examples.unpersist()
 
     ranking = [
         (rank, candidate.kind, candidate.settings, folds, fmean(auc), pstdev(auc), rank == 1)

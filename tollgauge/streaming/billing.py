@@ -11,6 +11,8 @@ from tollgauge.operators import bill_audits, billing, marts, reconciliation
 from tollgauge.operators.billing import CUSTOMER_MONTH
 from tollgauge.operators.reconciliation import TOLERANCE
 from tollgauge.operators.rowsets import union_all
+from tollgauge.sources.inputs import Inputs
+from tollgauge.sources.storage import cached
 from tollgauge.streaming.runner import StreamJob, running_totals
 
 _DUPLICATE_ALERTS = {
@@ -29,6 +31,7 @@ _VERDICTS = {
     "dup_lines": "bigint",
     "leakage_category": "string",
 }
+_PER_REGISTRATION = ["event_count", "expected_amt", "line_count", "billed_amt"]
 _RUNNING_COUNTS = {"event_count": "bigint", "line_count": "bigint", "distinct_hashes": "bigint"}
 
 
@@ -61,6 +64,21 @@ def _both_sides(usage: DataFrame, bills: DataFrame) -> DataFrame:
     return union_all([events, lines])
 
 
+def _subtotals(batch: DataFrame, inputs: Inputs) -> DataFrame:
+    """The batch's admitted rows, summed per month, customer and fingerprint."""
+    rows = marts.admitted(batch, marts.USAGE_FACT, inputs.plans, inputs.dates)
+    groups = rows.groupBy(month_of("usage_date").alias("m"), *bill_audits.FINGERPRINT)
+    return groups.agg(*[F.sum(name).alias(name) for name in _PER_REGISTRATION])
+
+
+def _increments(subtotals: DataFrame, new_hashes: DataFrame, customers: DataFrame) -> DataFrame:
+    """What a batch adds to the totals of each customer-month."""
+    parts = union_all([subtotals, new_hashes.withColumn("distinct_hashes", F.lit(1))])
+    sums = [F.sum(name).alias(name) for name in (*_PER_REGISTRATION, "distinct_hashes")]
+    months = parts.groupBy(CUSTOMER_MONTH).agg(*sums)
+    return marts.per_registration(months, customers, *_PER_REGISTRATION)
+
+
 def stream_reconciliation(
     spark: SparkSession,
     data_dir: str,
@@ -70,26 +88,20 @@ def stream_reconciliation(
 ) -> DataFrame:
     """Reconcile continuously, revising a customer-month whenever either side of it changes.
 
-    A bill that comes before its usage is stored at once, and shown when the usage follows.
+    A bill that comes before its usage is stored at once, and gets a verdict when that follows.
     """
     job = StreamJob(spark, data_dir, out_dir, "reconciliation")
-    inputs, table = job.inputs, job.table(_VERDICTS | _RUNNING_COUNTS, CUSTOMER_MONTH)
-    measures = ["event_count", "expected_amt", "line_count", "billed_amt"]
+    table = job.table(_VERDICTS | _RUNNING_COUNTS, CUSTOMER_MONTH)
+    verdict = F.when(F.col("event_count") > 0, reconciliation.leakage_category(tolerance))
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        rows = marts.admitted(batch, marts.USAGE_FACT, inputs.plans, inputs.dates)
-        rows = rows.withColumn("m", month_of("usage_date"))
-        fingerprints = rows.select("m", *bill_audits.FINGERPRINT).dropna()
-        new_hashes = job.first_sightings(fingerprints, batch_id, fingerprints.columns)
-        months = union_all([rows, new_hashes.withColumn("distinct_hashes", F.lit(1))])
-        sums = [F.sum(name).alias(name) for name in (*measures, "distinct_hashes")]
-        increments = marts.per_registration(
-            months.groupBy(CUSTOMER_MONTH).agg(*sums), inputs.customers, *measures
-        )
-        with running_totals(table, increments, batch_id) as totals:
-            gaps = reconciliation.billing_gap(totals.fillna({"distinct_hashes": 0}))
-            verdict = reconciliation.leakage_category(tolerance)
-            table.upsert(gaps.withColumn("leakage_category", verdict), batch_id)
+        with cached(_subtotals(batch, job.inputs)) as subtotals:
+            hashes = subtotals.drop(*_PER_REGISTRATION).dropna()
+            new_hashes = job.first_sightings(hashes, batch_id, hashes.columns)
+            increments = _increments(subtotals, new_hashes, job.inputs.customers)
+            with running_totals(table, increments, batch_id) as totals:
+                gaps = reconciliation.billing_gap(totals.fillna({"distinct_hashes": 0}))
+                table.upsert(gaps.withColumn("leakage_category", verdict), batch_id)
 
     job.run(_both_sides(job.source("fact_usage"), job.source("fact_billing")), revise)
-    return table.read().where(F.col("event_count") > 0).select(*_VERDICTS)
+    return table.read().dropna(subset="leakage_category").select(*_VERDICTS)

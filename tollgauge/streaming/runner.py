@@ -15,7 +15,7 @@ from tollgauge.operators.rowsets import without_copies
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.keyed_table import KeyedTable
 from tollgauge.sources.schemas import Schema, ddl
-from tollgauge.sources.storage import write_table
+from tollgauge.sources.storage import cached, write_table
 from tollgauge.sources.warehouse import STREAMS, Warehouse
 
 # Session settings: the most input per micro-batch, and an interval that keeps a job running.
@@ -27,6 +27,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _ON_DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -108,9 +109,6 @@ def running_totals(table: KeyedTable, increments: DataFrame, batch_id: int) -> I
     if batch_id == 0:
         yield batch_totals
         return
-    batch_totals.persist()
-    try:
+    with cached(batch_totals):
         stored = table.rows_for(batch_totals, before=batch_id).select(batch_totals.columns)
         yield batch_totals.unionByName(stored).groupBy(keys).agg(*sums)
-    finally:
-        batch_totals.unpersist()
