@@ -74,11 +74,12 @@ def test_a_stopped_refresh_resumes_without_the_files(spark, awkward_dir, tmp_pat
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(layers.marts, "daily_usage", stop)
-        warehouse_refresh(spark, awkward_dir, out_dir)
+        warehouse_refresh(spark, awkward_dir, out_dir, run_id="june")
     with pytest.raises(FileNotFoundError, match="marts"):
         warehouse_refresh(spark, gone, out_dir, start_at="reports")
 
-    warehouse_refresh(spark, gone, out_dir, start_at="marts")
+    resumed = records(warehouse_refresh(spark, gone, out_dir, run_id="june"))
+    assert_same_rows(records(warehouse_refresh(spark, gone, out_dir, start_at="reports")), resumed)
     warehouse = Warehouse(spark, out_dir)
     for table, name in STORED_AS_DEFINED.items():
         stored = warehouse.read(*table).drop(MONTH_FOLDER)

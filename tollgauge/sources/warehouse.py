@@ -29,6 +29,7 @@ MODELS = "models"
 STREAMS = "streams"
 CONTROL_TESTS = "control_tests"
 RESULTS = "results"
+RUNS = "runs"
 
 # A table with this column is partitioned by it, so that a filter on it skips whole months.
 MONTH_FOLDER = "fact_month"
