@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.support import area_under_curve, assert_same_rows, by_key, defined_rows, records, run_sql
-from tollgauge.models import backtest
+from tollgauge.models import backtest, selection
 from tollgauge.models.churn import CHURN, held_out, score_churn, train_churn_model
 from tollgauge.operators import features
 from tollgauge.plans import churn, leakage, retention
@@ -176,6 +176,14 @@ def test_the_selected_model_is_stored_and_does_well_on_the_holdout(spark, medium
     assert area_under_curve(scored, CHURN.label, CHURN.probability) > 0.85
 
 
+def test_a_linear_winner_can_be_stored_too(trained, scores):
+    store, linear = ChurnStore(*trained), selection.default_candidates(CHURN)[:1]
+    best, _ = selection.select_model(CHURN, store.features.where(~held_out()), linear, folds=2)
+    stored = PipelineModel.load(store.save(best, "linear"))
+    scored = records(score_churn(stored, store.features.where(held_out())))
+    assert area_under_curve(scored, CHURN.label, CHURN.probability) > 0.8
+
+
 def test_the_backtest_beats_chance(spark, large_dir):
     rows = records(churn.churn_forward_backtest(spark, large_dir))
     assert area_under_curve(rows, "churned_next", "churn_probability") > 0.58

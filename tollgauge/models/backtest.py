@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tollgauge.functions.dates import months_apart
 from tollgauge.functions.draws import DEFAULT_SEED
-from tollgauge.functions.labels import RENTAL, is_charge, tidy
+from tollgauge.functions.labels import tidy
 from tollgauge.functions.money import mean, ratio
 from tollgauge.models.classifier import Classification, forest
+from tollgauge.operators.billing import rental_lines
 from tollgauge.operators.catalogue import with_base_plan
 from tollgauge.operators.joins import salted_join
 from tollgauge.operators.staging import stage
@@ -36,18 +37,27 @@ def _at_each(rows: DataFrame, cutoffs: Column, day: str) -> DataFrame:
     return rows.withColumn("cutoff", F.explode(cutoffs)).where(F.col(day) < F.col("cutoff"))
 
 
-def _within(day: str, months: int) -> Column:
-    return F.col(day) >= F.add_months("cutoff", -months)
+def _just_before(rows: DataFrame, cutoffs: Column, day: str, months: int) -> DataFrame:
+    """Like `_at_each` for the last `months` before a cutoff; the scan skips all other dates."""
+    earliest, latest = F.add_months(F.array_min(cutoffs), -months), F.array_max(cutoffs)
+    spread = _at_each(rows.where(F.col(day).between(earliest, latest)), cutoffs, day)
+    return spread.where(F.col(day) >= F.add_months("cutoff", -months))
 
 
 def _usage_before(usage: DataFrame, cutoffs: Column) -> DataFrame:
-    recent = _at_each(usage, cutoffs, "usage_date").where(_within("usage_date", _LOOKBACK_MONTHS))
+    recent = _just_before(usage, cutoffs, "usage_date", _LOOKBACK_MONTHS)
     return recent.groupBy("customer_id", "cutoff").agg(
         F.count("*").alias("recent_events"),
-        F.count_if(_within("usage_date", 1)).alias("last_events"),
+        F.count_if(F.col("usage_date") >= F.add_months("cutoff", -1)).alias("last_events"),
     )
 
 
+def _rentals_before(billing: DataFrame, cutoffs: Column) -> DataFrame:
+    rentals = _just_before(rental_lines(billing), cutoffs, "bill_month", months=1)
+    customers = rentals.groupBy("customer_id", "cutoff")
+    return customers.agg(mean(F.col("billed_amount")).alias("last_rental"))
+
+
 def _signals() -> dict[str, Column]:
     """The numeric features. Few customers leave in a quarter, so coarse steps overfit less."""
     tenure = F.greatest(months_apart("signup_date", "cutoff"), F.lit(1))
@@ -61,12 +71,6 @@ def _signals() -> dict[str, Column]:
     }
 
 
-def _rentals_before(billing: DataFrame, cutoffs: Column) -> DataFrame:
-    rentals = _at_each(billing.where(is_charge(RENTAL)), cutoffs, "bill_month")
-    customers = rentals.where(_within("bill_month", 1)).groupBy("customer_id", "cutoff")
-    return customers.agg(mean(F.col("billed_amount")).alias("last_rental"))
-
-
 def cutoff_snapshots(
     usage: DataFrame, billing: DataFrame, customers: DataFrame, plans: DataFrame, cutoffs: Column
 ) -> DataFrame:
@@ -81,7 +85,6 @@ def cutoff_snapshots(
         salted_join(at_risk, history, keys, "left"),
         plans,
         tidy("tier").alias("plan_tier"),
-        tidy("plan_type"),
         "monthly_rental",
     ).withColumns(_signals())
     leaves = (churn_date < F.add_months(cutoff, HORIZON_MONTHS)).eqNullSafe(True)
