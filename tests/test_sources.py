@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, frame, records
+from tests.support import assert_same_rows, frame, records, write_inputs
 from tollgauge.sources import storage
 from tollgauge.sources.conform import conform_leniently, conform_schema
+from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.keyed_table import KeyedTable
 from tollgauge.sources.warehouse import MARTS, Warehouse
 
@@ -78,6 +79,14 @@ def test_a_half_written_table_is_not_read(spark, tmp_path):
         later.read(MARTS, "numbers")
 
 
+def test_an_input_that_a_stopped_load_emptied_is_not_taken_for_no_rows(spark, tmp_path):
+    (tmp_path / "fact_usage.parquet" / "_temporary").mkdir(parents=True)
+    inputs = Inputs(spark, write_inputs(tmp_path, {"fact_billing": []}))
+    assert records(inputs.billing) == []
+    with pytest.raises(FileNotFoundError, match="cut short"):
+        inputs.read("fact_usage")
+
+
 def test_stored_tables_can_be_queried_by_name_even_after_a_rewrite(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.write(MARTS, "numbers", spark.range(3))

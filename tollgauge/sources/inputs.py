@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.sources.conform import conform_schema
 from tollgauge.sources.schemas import INPUT_TABLES, ddl
+from tollgauge.sources.storage import is_emptied
 
 
 @dataclass
@@ -22,6 +23,8 @@ class Inputs:
 
     def read(self, table: str) -> DataFrame:
         """Read a table that already has its declared types."""
+        if is_emptied(self.spark, self.path(table)):
+            raise FileNotFoundError(f"{self.path(table)} holds no files; was its load cut short?")
         return self.spark.read.schema(ddl(INPUT_TABLES[table])).parquet(self.path(table))
 
     def landed(self, table: str) -> DataFrame:

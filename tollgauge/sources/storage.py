@@ -105,6 +105,19 @@ def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     return {status.getPath().toString(): status.getLen() for status in found}
 
 
+def is_emptied(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder exists but holds no data, as after an overwrite that was cut short."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.isDirectory(path):
+        return False
+    entries = file_system.listStatusIterator(path)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if name == SUCCESS_MARKER or not name.startswith(("_", ".")):
+            return False
+    return True
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
     file_system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
