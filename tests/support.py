@@ -115,6 +115,12 @@ def assert_same_rows(actual, expected):
         assert got == wanted
 
 
+def assert_matches_definition(rows, data_dir, name):
+    """The rows equal those of a SQL definition in the columns that it has."""
+    expected = defined_rows(data_dir, name)
+    assert_same_rows([{column: row[column] for column in expected[0]} for row in rows], expected)
+
+
 def area_under_curve(rows, label, score):
     """The chance that a positive row outranks a negative one, with ties counting half."""
     ranks = pa.table({"score": [row[score] for row in rows]}).to_pandas()["score"].rank()

@@ -6,49 +6,43 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import area_under_curve, by_key, defined_rows, frame, records, run_sql
+from tests.support import (
+    area_under_curve,
+    assert_matches_definition,
+    by_key,
+    defined_rows,
+    frame,
+    records,
+    run_sql,
+)
 from tollgauge.models import segments
 from tollgauge.operators import sketches
 from tollgauge.plans import leakage, reports
 
 
-def month_of(row):
-    return row["usage_date"].replace(day=1)
-
-
 @pytest.mark.parametrize("folder", ["awkward_dir", "large_dir"])
 def test_distinct_customers_are_close(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    cells = run_sql(
-        data_dir,
-        """SELECT plan_id, year(usage_date) * 12 + month(usage_date) AS month,
-            count(*) AS events, list(DISTINCT customer_id) AS ids
-        FROM fact_usage SEMI JOIN dim_plan USING (plan_id)
-        WHERE customer_id IS NOT NULL AND usage_date IS NOT NULL GROUP BY ALL""",
-    )
-    exact = {(cell["plan_id"], cell["month"]): cell for cell in cells}
+    cells = defined_rows(data_dir, "exact_active_customers")
+    exact = {(cell["plan_id"], cell["m"]): cell for cell in cells}
     estimates = records(reports.approx_active_customers(spark, data_dir))
     assert len(estimates) == len(exact)
     for row in estimates:
-        month = row["m"].year * 12 + row["m"].month
-        assert row["event_count"] == exact[row["plan_id"], month]["events"]
-        for column, months in (("month_customers", 1), ("quarter_customers", 3)):
-            spanned = [exact.get((row["plan_id"], month - back)) for back in range(months)]
-            truth = len({id_ for cell in spanned if cell for id_ in cell["ids"]})
-            assert abs(row[column] - truth) <= 0.03 * truth
+        truth = exact[row["plan_id"], row["m"]]
+        assert row["event_count"] == truth["event_count"]
+        for column in ("month_customers", "quarter_customers"):
+            assert abs(row[column] - truth[column]) <= 0.03 * truth[column]
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
 def test_percentiles_are_charges_of_nearly_the_right_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    groups = defaultdict(list)
-    for row in run_sql(data_dir, "SELECT *, upper(trim(event_type, ' ')) AS kind FROM fact_usage"):
-        if row["usage_date"] and row["expected_charge"] is not None:
-            groups[month_of(row), row["kind"]].append(row["expected_charge"])
+    exact = defined_rows(data_dir, "sorted_event_charges")
+    groups = {(group["m"], group["event_type"]): group["charges"] for group in exact}
     estimates = records(reports.approx_spend_percentiles(spark, data_dir))
     assert len(estimates) == len(groups)
     for row in estimates:
-        charges = sorted(groups[row["m"], row["event_type"]])
+        charges = groups[row["m"], row["event_type"]]
         size = len(charges)
         assert row["event_count"] == size
         for level in (50, 90, 99):
@@ -146,11 +140,6 @@ def test_outlier_scores_single_out_faults_that_the_rules_call_clean(spark, mediu
 
 
 def test_every_billed_month_gets_an_outlier_score(spark, as_if_huge, awkward_dir):
-    billed = run_sql(
-        awkward_dir,
-        """SELECT DISTINCT customer_id, date_trunc('month', bill_month) FROM fact_billing
-        WHERE customer_id IS NOT NULL AND bill_month IS NOT NULL""",
-    )
     scored = records(leakage.bill_outlier_scores(spark, awkward_dir))
-    assert len(scored) == len(billed)
+    assert_matches_definition(scored, awkward_dir, "billed_months")
     assert all((row["outlier_score"] > 0) == (row["main_signal"] is not None) for row in scored)

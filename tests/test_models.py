@@ -8,7 +8,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import area_under_curve, assert_same_rows, by_key, defined_rows, records, run_sql
+from tests.support import (
+    area_under_curve,
+    assert_matches_definition,
+    by_key,
+    defined_rows,
+    records,
+    run_sql,
+)
 from tollgauge.models import backtest, selection
 from tollgauge.models.churn import CHURN, held_out, score_churn, train_churn_model
 from tollgauge.operators import features
@@ -16,6 +23,7 @@ from tollgauge.plans import churn, leakage, retention
 from tollgauge.plans.churn_store import ChurnStore
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.warehouse import EXPORTS, MODELS
+from tollgauge.streaming.churn import stream_churn_alerts
 
 
 @pytest.fixture(scope="module")
@@ -204,15 +212,17 @@ def test_the_backtest_sees_nothing_from_after_its_cutoff(spark, medium_dir):
 
 
 def test_the_backtest_covers_everyone_at_risk(spark, as_if_huge, awkward_dir):
-    at_risk = run_sql(
-        awkward_dir,
-        """SELECT customer_key, coalesce(churn_date < '2023-07-01', false) AS churned_next
-        FROM dim_customer
-        WHERE signup_date < '2023-04-01' AND coalesce(churn_date >= '2023-04-01', true)""",
-    )
-    scored = churn.churn_forward_backtest(spark, awkward_dir)
-    valid = scored.where(F.col("churn_probability").between(0, 1)).drop("churn_probability")
-    assert_same_rows(records(valid), at_risk)
+    scored = records(churn.churn_forward_backtest(spark, awkward_dir))
+    assert_matches_definition(scored, awkward_dir, "backtest_outcomes")
+    assert all(0 <= row["churn_probability"] <= 1 for row in scored)
+
+
+def test_the_watch_lists_hold_the_right_customers(spark, as_if_huge, awkward_dir, tmp_path):
+    weekly = records(retention.weekly_churn_monitor(spark, awkward_dir, str(tmp_path)))
+    streamed = records(stream_churn_alerts(spark, awkward_dir, str(tmp_path)))
+    assert_matches_definition(weekly, awkward_dir, "watch_list_members")
+    assert_matches_definition(streamed, awkward_dir, "churn_alert_members")
+    assert all(0 <= row["churn_probability"] <= 1 for row in weekly + streamed)
 
 
 def test_the_fault_model_finds_logged_faults_of_unseen_customers(spark, medium_dir):

@@ -1,7 +1,8 @@
 """Plain SQL statements of what the jobs return.
 
 They lie beside the jobs, in `plans/sql` and `streaming/sql`. They are written for DuckDB, for
-clarity and with no regard for scale, and the tests hold every job to its statement.
+clarity and with no regard for scale, and the tests hold every job to its statement. Those not
+named after a job are shared parts, or state the exact part of an estimated or scored result.
 """
 
 from importlib.resources import files
