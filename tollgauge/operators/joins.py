@@ -15,12 +15,25 @@ _SLOTS_PER_PARTITION = 4
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 1_024
 _SALT = "_salt"
+_MAX_BROADCAST_KEYS = 500_000
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark sizes the table within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= _broadcast_limit(table)
+
+
+def has_few_keys(keys: DataFrame) -> bool:
+    """Whether a pinned table of a few fixed-width columns is small enough to broadcast.
+
+    It is counted, because Spark sizes a pinned table by the inputs that it was made from.
+    """
+    return _broadcast_limit(keys) >= 0 and keys.count() <= _MAX_BROADCAST_KEYS
 
 
 def _slots(rows: DataFrame) -> int:

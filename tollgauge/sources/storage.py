@@ -128,3 +128,13 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     """Mark a folder whose writer, like that of a model, leaves no marker of its own."""
     file_system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
     file_system.create(marker).close()
+
+
+def replace_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that Spark has just written to a folder another file extension."""
+    file_system, pattern = _locate(spark, f"{folder}/part-*{old}")
+    for status in file_system.globStatus(pattern):
+        file = status.getPath()
+        _, renamed = _locate(spark, file.toString().removesuffix(old) + new)
+        if not file_system.rename(file, renamed):
+            raise OSError(f"{file} could not be renamed")
