@@ -35,6 +35,11 @@ def ship_package() -> None:
         context.addPyFile(str(archive))
 
 
+def _reuse_freed_memory() -> None:
+    """Once glibc has freed one large block, it keeps smaller ones instead of mapping them anew."""
+    np.empty(24 << 20, np.uint8)
+
+
 def whole_text(text: Column | str) -> Column:
     """The text as operators see it: null is empty, and bytes that are no UTF-8 are U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
@@ -53,6 +58,7 @@ def measure_texts(
     ship_package()
 
     def measures(*columns: pa.Array) -> pa.Array:
+        _reuse_freed_memory()
         parts = text_slices(*columns, max_bytes=max_bytes)
         results = (measure(*[column[part] for column in columns]) for part in parts)
         return pa.concat_arrays([pa.record_batch(each).to_struct_array() for each in results])
@@ -67,6 +73,7 @@ def map_batches(
     ship_package()
 
     def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _reuse_freed_memory()
         for batch in batches:
             yield from filter(len, map(pa.record_batch, transform(batch)))
 

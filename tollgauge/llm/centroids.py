@@ -111,7 +111,9 @@ class CentroidGraph:
         return beam, distances
 
 
-def _nearest(vectors: np.ndarray, centroids: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _nearest(
+    vectors: np.ndarray, centroids: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The `count` nearest centroids of each vector in order, and their distances."""
     distances, count = (1 - vectors @ centroids.T).clip(0), min(count, len(centroids))
     near = np.argpartition(distances, count - 1)[:, :count]

@@ -85,7 +85,8 @@ class ContainmentSearch:
         windows = Ragged(ranges(0, counts := -(-shingles.sizes // width)), counts)
         # A text's last window is filled up with its last shingle. Each column is one window.
         places = shingles.starts[windows.rows] + width * windows.values + np.arange(width)[:, None]
-        hashes = permutable(shingles.values)[places.clip(max=shingles.offsets[windows.rows + 1] - 1)]
+        lasts = shingles.offsets[windows.rows + 1] - 1
+        hashes = permutable(shingles.values)[np.minimum(places, lasts)]
         minima = np.stack([(hashes * by).min(axis=0) for by in permutations(self.minhashes)])
         for partition in range(partitions[0], partitions[-1] + 1):
             if partition in partitions:

@@ -33,7 +33,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def default_tokenizer() -> str:
     """The word-level BPE file in the folder that `TOKENIZER_DIR` names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to the folder of {_TOKENIZER}")
+        raise ValueError(f"name a tokenizer file, or set TOKENIZER_DIR to find {_TOKENIZER}")
     return os.path.join(os.environ["TOKENIZER_DIR"], _TOKENIZER)
 
 
@@ -76,7 +76,8 @@ def near_duplicates(
     spark: SparkSession, data_dir: str, *, shingle_words: int = 2, similarity: float = 0.8
 ) -> DataFrame:
     """Group the documents that share most of their word pairs, and mark one of each to keep."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle_words, similarity)
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, shingle_words, similarity)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(
-    spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None, capacity: int = CAPACITY
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tokenizer_file: str | None = None,
+    capacity: int = CAPACITY,
 ) -> DataFrame:
     """Pack all documents into as few training sequences as best-two-fit can."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_file, capacity)
@@ -123,7 +128,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination_report(docs, read_table(spark, data_dir, "benchmark"))
 
 
-def archived_pages(spark: SparkSession, data_dir: str, *, archive_dir: str | None = None) -> DataFrame:
+def archived_pages(
+    spark: SparkSession, data_dir: str, *, archive_dir: str | None = None
+) -> DataFrame:
     """Archive all pages in a new folder, and list each one's record as it is read back.
 
     The reader checks every digest against the stored bytes, and any gap is an error here.

@@ -2,7 +2,7 @@
 
 An n-gram seen c times is entered once for each level up to 1 + floor(log2 c). Probing level after
 level until one is missing recovers its quantised count, which errs only upwards, and rarely
-(Talbot and Osborne, 2007). Every n-gram of the training texts is entered, at about eleven bits each.
+(Talbot and Osborne, 2007). Every n-gram of the training texts is entered, at a byte per level.
 
 The filter is built in segments, one for each range of hashes. Within a size bound all segments are
 broadcast, and scoring shuffles nothing. Beyond it the probes travel to the segments instead, and
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -173,10 +174,10 @@ def _by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.table({"asker": asker, "asked": list(segments), "keys": packed})
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        asked = list(map(_unpack, questions["keys"].to_pylist()))
-        levels, counts = _probe(next(iter(stored.to_pylist()), None), np.concatenate(asked))
-        replies = Ragged(counts << 8 | levels, np.array(list(map(len, asked))))
-        return questions.drop("keys").append_column("reply", [list(map(_pack, replies))])
+        keys, sizes = _unpack_all(questions["keys"]), pc.binary_length(questions["keys"]).to_numpy()
+        levels, counts = _probe(next(iter(stored.to_pylist()), None), keys)
+        replies = pa.array(map(_pack, Ragged(counts << 8 | levels, sizes // 8)), pa.binary())
+        return questions.drop("keys").append_column("reply", replies)
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
         replies = _unpack_all(answers.sort_by("asked")["reply"])
@@ -271,4 +272,4 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate(list(map(_unpack, column.to_pylist())))
+    return np.concatenate(list(map(_unpack, [b"", *column.to_pylist()])))

@@ -158,7 +158,7 @@ class _TileSide:
 
 
 def _signature(shingling: Shingling, banding: TensoredBanding) -> Column:
-    """A set's size, 128-bit digest and half-keys, and the parity of 1,024 classes of its shingles."""
+    """A set's size, 128-bit digest and half-keys, and its parity in 1,024 classes of shingles."""
 
     def measure(texts: pa.Array) -> Columns:
         sets = shingling.sets(texts)

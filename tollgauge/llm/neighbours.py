@@ -105,7 +105,8 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     graph = CentroidGraph.over(balanced_centroids(points, lists, np.random.default_rng(0)))
 
     def assign(batch: pa.RecordBatch) -> Iterator[Columns]:
-        homes = graph.homes(_directions(batch["vector"]), settings.replicas, settings.boundary_ratio)
+        directions = _directions(batch["vector"])
+        homes = graph.homes(directions, settings.replicas, settings.boundary_ratio)
         used = Ragged(homes[homes >= 0], (homes >= 0).sum(axis=1))
         yield {"vec_id": batch["vec_id"], "vector": batch["vector"], "lists": used.to_arrow()}
 
@@ -143,7 +144,8 @@ def nearest_neighbours(
             lists = plan.lists_to_read(_directions(batch["vector"][part]), reach, k)
             counts = plan.block_counts[lists.values]
             blocks = ranges(plan.first_blocks[lists.values], counts)
-            yield _by_block(batch[part], lists.rows.repeat(counts), blocks, lists.values.repeat(counts))
+            rows, numbers = lists.rows.repeat(counts), lists.values.repeat(counts)
+            yield _by_block(batch[part], rows, blocks, numbers)
 
     fields = asking.schema.toDDL()
     probes = checkpoint(map_batches(asking, route, f"{fields}, block long, lists array<long>"))
@@ -178,7 +180,8 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exact neighbours that were found; 1 if there are none."""
     keys = ["query_id", "vec_id"]
     matched = exact.select(keys).join(found, keys, "left")
-    return matched.agg(F.coalesce(F.try_divide(F.count("rank"), F.count("*")), F.lit(1.0))).first()[0]
+    hits, wanted = matched.agg(F.count("rank"), F.count("*")).first()
+    return hits / wanted if wanted else 1.0
 
 
 def tune_reach(
@@ -245,7 +248,9 @@ def _lay_out(graph: CentroidGraph, assigned: DataFrame, settings: IndexSettings)
     return _Layout(graph, own_sizes, first_blocks, -(-sizes // settings.block_rows))
 
 
-def _by_block(batch: pa.RecordBatch, rows: np.ndarray, blocks: np.ndarray, lists: np.ndarray) -> Columns:
+def _by_block(
+    batch: pa.RecordBatch, rows: np.ndarray, blocks: np.ndarray, lists: np.ndarray
+) -> Columns:
     """One copy of a row for each of its blocks, with its lists there."""
     keys = blocks * len(batch) + rows
     order = np.argsort(keys)
@@ -290,7 +295,8 @@ def _scan_lists(asked: pa.Table, posted: pa.Table | pa.RecordBatch, k: int) -> C
             shortlist.append((query_ids[left], ids[right], (queries[left] * vectors[right]).sum(1)))
     names = ["query_id", "vec_id", "score"]
     pairs = pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*shortlist))))).drop_duplicates()
-    best = pairs.sort_values(["score", "vec_id"], ascending=[False, True]).groupby("query_id").head(k)
+    nearest_first = pairs.sort_values(["score", "vec_id"], ascending=[False, True])
+    best = nearest_first.groupby("query_id").head(k)
     return {name: best[name].to_numpy() for name in names}
 
 

@@ -51,7 +51,8 @@ def fit_cumulative_link(
         loss = shares @ (np.logaddexp(0, -above) + np.logaddexp(0, below) - np.log(span))
         by_above = shares * (1 - 1 / span - sigmoid(-above))
         by_below = shares * (sigmoid(below) - 1 + 1 / span)
-        by_bound = np.bincount(ranks + 1, by_above, cuts + 2) + np.bincount(ranks, by_below, cuts + 2)
+        by_bound = np.bincount(ranks + 1, by_above, cuts + 2)
+        by_bound += np.bincount(ranks, by_below, cuts + 2)
         by_step = np.cumsum(by_bound[cuts:0:-1])[::-1] * np.concatenate([[1], steps[1:]])
         pulls = np.repeat(-by_above - by_below, features.sizes) * values
         shrink = point * np.repeat([penalty, _THRESHOLD_PENALTY], [width, cuts])

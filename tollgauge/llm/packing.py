@@ -29,8 +29,8 @@ from tollgauge.sources.storage import checkpoint
 
 CAPACITY = 2048
 
-_BLOCK_BYTES = 8 << 20
-_REMEMBERED_BYTES = 96 << 20
+_BLOCK_BYTES = 4 << 20
+_REMEMBERED_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 128
 _WORDS_PER_CALL = 4_096
 
@@ -101,7 +101,8 @@ def tokenized_pieces(
     encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(definition))
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        documents = [ids + end_id.to_bytes(4, "little") for ids in encoder.value.encode(batch["text"])]
+        end = end_id.to_bytes(4, "little")
+        documents = [ids + end for ids in encoder.value.encode(batch["text"])]
         counts = np.array([-(-len(ids) // (4 * capacity)) for ids in documents])
         numbers = Ragged(ranges(0, counts), counts)
         pieces = [
@@ -190,7 +191,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def _slots(histogram: np.ndarray) -> np.ndarray:
-    """The plan as runs of ranks: first rank, length, pieces per sequence, first sequence, offset."""
+    """Runs of ranks, as first rank, length, pieces per sequence, first sequence and offset."""
     next_rank, sequence, slots = np.cumsum(histogram) - histogram, 0, []
     for pattern, repeats in best_two_fit(histogram):
         offset = 0

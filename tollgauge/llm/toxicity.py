@@ -68,9 +68,9 @@ class ToxicityModel:
             words = bare_words(texts)
             logs = np.log(self.probabilities(preceding(words), words.values))
             ordinary, toxic = (words.reduce(np.add, each) / words.sizes.clip(1) for each in logs.T)
+            scores = sigmoid(self.slope * (toxic - ordinary) + self.intercept)
             return {
-                "score": sigmoid(self.slope * (toxic - ordinary) + self.intercept)
-                * (words.sizes > 0),
+                "score": np.where(words.sizes > 0, scores, 0),
                 "toxic_log_likelihood": toxic,
                 "ordinary_log_likelihood": ordinary,
             }
@@ -91,9 +91,8 @@ def fit_toxicity_model(
     """
     doc_id, label = labels.columns
     sample = labelled_sample(docs, labels.select(doc_id, labels[label] != 0), max_per_class)
-    occurrences = map_texts(
-        sample.select("text", "label"), _occurrences, "label int, context long, word long, new boolean"
-    )
+    fields = "label int, context long, word long, new boolean"
+    occurrences = map_texts(sample.select("text", "label"), _occurrences, fields)
     bigrams = checkpoint(
         occurrences.groupBy("word", "context").agg(
             *_count_by_class("{}", F.lit(True)), *_count_by_class("{}_texts", F.col("new"))

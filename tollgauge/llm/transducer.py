@@ -65,13 +65,13 @@ def is_word_bpe(parts: dict) -> bool:
 
 
 def _effective_merges(merges: list[str | list[str]]) -> dict[str, tuple[int, str, str]]:
-    """Rank and parts of each merged token, without those that an earlier merge always forestalls."""
+    """Rank and parts of each merged token, but for those that earlier merges always forestall."""
     made: dict[str, tuple[int, str, str]] = {}
     ranks: dict[tuple[str, str], int] = {}
     forestalled, used = set(), set()
 
     def can_meet(left: str, right: str) -> bool:
-        """Undo the merges of both, latest first, and see that none came after one across the seam."""
+        """Undo the merges of both, latest first; none may be later than one across the seam."""
         while left in made or right in made:
             if left not in made or right in made and made[right] >= made[left]:
                 deadline, right, _ = made[right]
@@ -169,7 +169,8 @@ class _WordAutomaton:
         deadline = len(self._tokens)
         while token is not None:
             merges = self._merges_of.get(token, ())
-            yield from ((rank, right) for rank, right, _ in merges[: bisect_left(merges, (deadline,))])
+            in_time = merges[: bisect_left(merges, (deadline,))]
+            yield from ((rank, right) for rank, right, _ in in_time)
             deadline, token = self._made_by.get(token, (0, None))
 
     def _compile_grown_from(self, token: int, earliest: int) -> int:

@@ -1,7 +1,7 @@
 """Allowing or blocking URLs: by explicit rules first, and otherwise by a learnt classifier.
 
 The classifier is a logistic regression on hashed character n-grams of host and path, so it also
-recognises hosts that merely resemble the labelled ones. Judging shuffles nothing and needs no Python.
+recognises hosts that merely resemble the labelled ones. Judging needs no shuffle and no Python.
 """
 
 import string
@@ -64,17 +64,18 @@ def fit_url_model(examples: DataFrame, penalty: float = 1e-3) -> UrlModel:
         count, share = labelled.agg(F.count("*"), F.avg("label")).first()
         if share in (None, 0, 1):
             return UrlModel(share or 0.0)
-        trainer = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-4)
+        trainer = LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-3)
         return UrlModel(trainer.fit(_hashed(labelled.coalesce(count // _EXAMPLES_PER_TASK + 1))))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
-    """Per row of `page_id` and `url`: its `host`, `path`, `rule`, `verdict` and `block_probability`.
+    """Per row of `page_id` and `url`: `host`, `path`, `rule`, `verdict` and `block_probability`.
 
     Of the rules that fit, the longest decides; between equally long ones the longer host does, and
     then blocking. Without a rule, a probability of 0.5 or more blocks. A URL that is null or has
-    no `://` has an empty host and path, and is left to the model. Long URLs count in full. Repeated
-    rows and null ids are judged like any other, other columns are ignored, and no rows give no rows.
+    no `://` has an empty host and path, and is left to the model. Long URLs count in full.
+    Repeated rows and null ids are judged like any other, other columns are ignored, and no rows
+    give no rows.
     """
     located = pages.select("page_id", *_parts("url"))
     if isinstance(model.regression, float):
@@ -105,13 +106,12 @@ def _ruling(rules: Sequence[Rule]) -> Column:
     def precedence(rule: Rule) -> tuple[int, int, bool]:
         return len(rule.host + rule.path), len(rule.host), rule.verdict == BLOCK
 
-    rulings = [
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in sorted(rules, key=precedence, reverse=True)
-    ]
+    def if_it_fits(rule: Rule) -> Column:
+        fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
+        name, verdict = F.lit(rule.host + rule.path), F.lit(rule.verdict)
+        return F.when(fits, F.struct(name.alias("rule"), verdict.alias("verdict")))
+
+    rulings = map(if_it_fits, sorted(rules, key=precedence, reverse=True))
     return F.coalesce(*rulings, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 

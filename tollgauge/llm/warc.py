@@ -22,7 +22,9 @@ PAGE_ID_FIELD = "Page-ID"
 REFERS_TO_FIELD = "Refers-To-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]|(?<=WARC)/")
 _SCAN_SCHEMA = pa.schema(
     {
@@ -56,8 +58,10 @@ def write_archives(
     Each record is a gzip member. Spark's own writer stores them, so any file system that Spark
     reaches will do, and a task that is run twice leaves one file.
     """
-    payloads = pages.select("page_id", whole_text("url").alias("url"), whole_text("html").alias("text"))
-    keyed = payloads.withColumn("payload_key", F.unhex(F.sha2("text", 256)))
+    url, payload = whole_text("url").alias("url"), whole_text("html").alias("text")
+    keyed = pages.select("page_id", url, payload).withColumn(
+        "payload_key", F.unhex(F.sha2("text", 256))
+    )
     repeated = checkpoint(
         keyed.where(F.octet_length("text") >= min_revisit_bytes)
         .groupBy("payload_key")
@@ -104,7 +108,8 @@ def scan_archives(spark: SparkSession, path: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, _SCAN_SCHEMA)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return map_batches(files.select("path", "content"), scan, from_arrow_schema(_SCAN_SCHEMA).toDDL())
+    fields = from_arrow_schema(_SCAN_SCHEMA).toDDL()
+    return map_batches(files.select("path", "content"), scan, fields)
 
 
 def salvage_archives(spark: SparkSession, path: str, out_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -151,9 +151,10 @@ def _header_fields(header: bytes) -> dict[str, str]:
 
 
 def _has_digest(data: bytes, labelled: str) -> bool:
-    """Whether a digest, in base32 or hex, is right. One that is absent or of unknown kind passes."""
+    """Whether a digest, in base32 or hex, is right. An absent or unknown kind passes."""
     algorithm, _, value = labelled.lower().partition(":")
     if algorithm not in _DIGEST_ALGORITHMS:
         return True
     digest = hashlib.new(algorithm, data).digest()
-    return value.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    base32 = base64.b32encode(digest).decode().lower()
+    return value.rstrip("=") in (base32.rstrip("="), digest.hex())
