@@ -24,7 +24,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are probably junk. Without any labelled document, all stay."""
-    return drop_low_quality(docs, jobs.quality_model(docs, jobs.read_table(spark, sf_dir, "labels")))
+    labels = jobs.read_table(spark, sf_dir, "labels")
+    return drop_low_quality(docs, jobs.quality_model(docs, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
