@@ -1,11 +1,14 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.operators.rowsets import overall
+from tollgauge.sources.storage import checkpoint
 
 # A key with fewer rows than this is never worth treating as hot, whatever its share.
 HOT_KEY_ROWS_SETTING = "spark.tollgauge.hotKeyRows"
@@ -15,7 +18,8 @@ _SLOTS_PER_PARTITION = 4
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 1_024
 _SALT = "_salt"
-_MAX_BROADCAST_KEYS = 500_000
+_MAX_BROADCAST_ROWS = 500_000
+_ROWS_PER_TASK = 100_000
 
 
 def _broadcast_limit(table: DataFrame) -> int:
@@ -28,12 +32,32 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(size) <= _broadcast_limit(table)
 
 
-def has_few_keys(keys: DataFrame) -> bool:
-    """Whether a pinned table of a few fixed-width columns is small enough to broadcast.
+@dataclass(frozen=True)
+class Pinned:
+    """A checkpointed table of narrow, fixed-width rows, and their number.
 
-    It is counted, because Spark sizes a pinned table by the inputs that it was made from.
+    Spark sizes a checkpoint by the inputs that it was made from, so its rows are counted instead.
     """
-    return _broadcast_limit(keys) >= 0 and keys.count() <= _MAX_BROADCAST_KEYS
+
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, rows_per_task: int = _ROWS_PER_TASK) -> Self:
+        """Pin and count the rows, and read them with no more tasks than they fill."""
+        pinned = checkpoint(rows)
+        count = pinned.coalesce(rows.sparkSession.sparkContext.defaultParallelism).count()
+        return cls(pinned.coalesce(count // rows_per_task + 1), count)
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the rows are few enough to broadcast, and the session allows broadcasts."""
+        return self.count <= _MAX_BROADCAST_ROWS and _broadcast_limit(self.rows) >= 0
+
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows, broadcast if they fit. Else adaptive execution splits a join's hot keys."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
 
 
 def _slots(rows: DataFrame) -> int:
@@ -93,11 +117,8 @@ def count_matches(rows: DataFrame, column: str, values: DataFrame, name: str) ->
     return lookup(rows, counts, column, "left").withColumn(name, F.zeroifnull(name))
 
 
-def narrowed_to(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The facts of the wanted keys if a broadcast can pick them out, else all facts.
-
-    Use it before an aggregation whose result is joined to `wanted` anyway. With many keys,
-    aggregating everything is cheaper than shuffling the facts to filter them.
-    """
-    keys = wanted.select(key)
-    return lookup(facts, keys, key, "left_semi") if fits_broadcast(keys) else facts
+def narrowed_to(facts: DataFrame, keys: Pinned) -> DataFrame:
+    """The facts that have one of some distinct keys. Their number decides only the join method."""
+    if keys.fits_broadcast:
+        return facts.join(keys.join_side, keys.rows.columns, "left_semi")
+    return salted_join(facts, keys.rows, keys.rows.columns, "left_semi")

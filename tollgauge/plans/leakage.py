@@ -12,7 +12,7 @@ from tollgauge.models import fault_ranking, outliers
 from tollgauge.operators import estimation, leakage, reconciliation, scorecards
 from tollgauge.operators.billing import CUSTOMER_MONTH
 from tollgauge.operators.calendar import PERIOD_END
-from tollgauge.operators.joins import narrowed_to
+from tollgauge.operators.joins import lookup
 from tollgauge.operators.marts import BILLING_FACT, USAGE_FACT, admitted
 from tollgauge.operators.reconciliation import TOLERANCE
 from tollgauge.operators.scorecards import SWEPT_TOLERANCES
@@ -139,7 +139,10 @@ def sampled_leakage_estimate(
         inputs.customers, inputs.plans, rate, target_size, seed=seed
     )
     sample = Warehouse(spark, out_dir).write(QA, "leakage_sample", drawn)
-    usage, bills = (narrowed_to(rows, sample, "customer_id") for rows in _admitted_facts(inputs))
+    usage, bills = (
+        lookup(rows, sample.select("customer_id"), "customer_id", "left_semi")
+        for rows in _admitted_facts(inputs)
+    )
     reconciled = reconciliation.reconcile(usage, bills, customers=inputs.customers)
     return estimation.estimate_misbilling(reconciled, sample, confidence)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.models import churn
 from tollgauge.operators import features, retention
-from tollgauge.operators.joins import narrowed_to
+from tollgauge.operators.joins import Pinned, narrowed_to
 from tollgauge.plans.churn_store import ChurnStore
 from tollgauge.sources.storage import replace_partitions
 from tollgauge.sources.warehouse import EXPORTS, MARTS
@@ -24,7 +24,8 @@ def _watch_list(store: ChurnStore, report_date: date) -> DataFrame:
     """Score the early-warning cohort on features rebuilt from the marts as of `report_date`."""
     customers, plans, *facts = store.marts
     cohort = retention.early_warning_cohort(customers)
-    daily, bills = (narrowed_to(rows, cohort, "customer_key") for rows in facts)
+    keys = Pinned.of(cohort.select("customer_key"))
+    daily, bills = (narrowed_to(rows, keys) for rows in facts)
     rows = features.with_features(cohort, plans, features.activity(daily, bills, report_date))
     return retention.watch_list(churn.score_churn(store.model, rows), report_date)
 
