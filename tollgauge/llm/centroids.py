@@ -11,6 +11,7 @@ import numpy as np
 
 _BRANCHES = 16
 _ITERATIONS = 12
+_SETTLING_STEPS = 3
 _DEGREE = 24
 _CELLS_AT_ONCE = 1 << 22
 
@@ -31,7 +32,18 @@ def balanced_centroids(vectors: np.ndarray, count: int, random: np.random.Genera
     """Up to `count` centroids of clusters of about equal size, with related ones side by side.
 
     The vectors are split by k-means in which a cluster pays for its size, and so on recursively.
+    A few plain k-means steps then settle the centroids among the vectors that are nearest to them.
     """
+    centroids = _split(vectors, count, random)
+    for _ in range(_SETTLING_STEPS):
+        sums = 1e-9 * centroids
+        for part in in_blocks(len(vectors), len(centroids)):
+            np.add.at(sums, (vectors[part] @ centroids.T).argmax(axis=1), vectors[part])
+        centroids = unit_length(sums)
+    return centroids
+
+
+def _split(vectors: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     if count <= 1 or (vectors == vectors[0]).all():
         total = vectors.sum(axis=0, keepdims=True)
         return unit_length(total if total.any() else vectors[:1])
@@ -49,7 +61,7 @@ def balanced_centroids(vectors: np.ndarray, count: int, random: np.random.Genera
     parts = [vectors[homes == home] for home in np.unique(homes)]
     ends = np.cumsum([0, *map(len, parts)]) * max(0, count - len(parts)) // len(vectors)
     shares = np.diff(ends) + 1
-    return np.vstack([balanced_centroids(*each, random) for each in zip(parts, shares)])[:count]
+    return np.vstack([_split(*each, random) for each in zip(parts, shares)])[:count]
 
 
 @dataclass(frozen=True)
