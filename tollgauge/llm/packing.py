@@ -7,84 +7,24 @@ histogram of lengths, whose size depends only on the capacity. A distributed ran
 each piece its place in the plan.
 """
 
-import itertools
-import json
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tollgauge.llm.batches import Columns, ids_and_texts, map_texts
 from tollgauge.llm.ragged import Ragged, ranges
-from tollgauge.llm.transducer import is_word_bpe
+from tollgauge.llm.token_ids import Encoder
 from tollgauge.operators.ordering import assign_keys
 from tollgauge.sources.storage import checkpoint
 
 CAPACITY = 2048
 
 _BLOCK_BYTES = 4 << 20
-_REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 128
-_WORDS_PER_CALL = 4_096
-
-
-class _Encoder:
-    """Token ids from a `tokenizers` definition, as little-endian unsigned 32-bit numbers.
-
-    If the tokenizer drops white space, each distinct word is encoded once and remembered.
-    """
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._by_word = is_word_bpe(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        return tokenizer
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        if not self._by_word:
-            return list(map(self._ids, texts.to_pylist()))
-        words = pc.ascii_split_whitespace(texts)
-        distinct = words.flatten().dictionary_encode()
-        spellings = distinct.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        if self._known_bytes > _REMEMBERED_BYTES:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = dict(itertools.islice(self._known.items(), len(self._known) // 2))
-            self._known_bytes = self._weigh(self._known)
-        unknown = list(itertools.filterfalse(self._known.__contains__, spellings))
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            new = unknown[first : first + _WORDS_PER_CALL]
-            learnt = dict(zip(new, self._ids_by_word([word.decode() for word in new])))
-            self._known |= learnt
-            self._known_bytes += self._weigh(learnt)
-        ids = pa.array(list(map(self._known.get, spellings)), pa.binary()).take(distinct.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _ids_by_word(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        ends = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        return [ids[start:end] for start, end in itertools.pairwise(ends)]
-
-    @staticmethod
-    def _weigh(entries: dict[bytes, bytes]) -> int:
-        return sum(map(len, [*entries, *entries.values()])) + _BYTES_PER_ENTRY * len(entries)
 
 
 def tokenized_pieces(
@@ -98,7 +38,7 @@ def tokenized_pieces(
     other, other columns are ignored, and no rows give no rows.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(definition))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(definition))
 
     def cut(batch: pa.RecordBatch) -> Columns:
         end = end_id.to_bytes(4, "little")

@@ -27,14 +27,15 @@ _NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-_CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
-_WORD_PATTERN = "|".join([*_CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
+CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+_WORD_PATTERN = "|".join([*CONTRACTIONS, r"[\p{L}]+", r"[\p{N}]", r"[^\s\p{L}\p{N}]+"])
 _PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # Byte-level vocabularies write these bytes as themselves, and the others from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+STAND_INS = dict(zip(sorted(set(range(256)) - set(_VISIBLE_BYTES)), range(0x100, 0x200)))
 
 _SPACE, _LETTER, _DIGIT, _SYMBOL = "space", "letter", "digit", "symbol"
 _CODE_POINT_BITS = 21
@@ -99,8 +100,7 @@ class _WordAutomaton:
     """Counts the BPE tokens of words that are given as bytes, each word ended by a space."""
 
     def __init__(self, model: dict):
-        hidden = sorted(set(range(256)) - set(_VISIBLE_BYTES))
-        shown = {0x100 + index: byte for index, byte in enumerate(hidden)}
+        shown = {code_point: byte for byte, code_point in STAND_INS.items()}
 
         def spelt(token: str) -> bytes:
             stem = token.removesuffix(model["end_of_word_suffix"])
@@ -252,9 +252,9 @@ class TokenTransducer:
         """
         if mode.startswith("'"):
             held = mode + character
-            if held in _CONTRACTIONS:
+            if held in CONTRACTIONS:
                 return _SPACE, held + " "
-            if any(contraction.startswith(held) for contraction in _CONTRACTIONS):
+            if any(contraction.startswith(held) for contraction in CONTRACTIONS):
                 return held, ""
             mode, output = _SYMBOL, "'"
             for later in held[1:]:
