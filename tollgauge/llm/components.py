@@ -1,6 +1,5 @@
 """Connected components of a graph of any size."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.llm.batches import ship_package
+from tollgauge.operators.joins import Pinned
 from tollgauge.sources.storage import checkpoint
 
 LINKS_AT_ONCE = 1_000_000
@@ -23,19 +23,19 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
     left. The number of links never grows, and no component is ever gathered in one place.
     """
     ship_package()
-    links = checkpoint(links.select([F.col(end).cast("long") for end in links.columns]))
+    ends = [F.col(end).cast("long") for end in links.columns]
+    filled = Pinned.of(links.select(ends), links_at_once).rows
 
     def local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(np.stack([column.to_numpy() for column in batch.columns]))
-            if sum(ends.shape[1] for ends in held) >= links_at_once:
+            if sum(part.shape[1] for part in held) >= links_at_once:
                 yield _stars(np.hstack(held))
                 held = []
         if held:
             yield _stars(np.hstack(held))
 
-    filled = links.coalesce(max(1, math.ceil(links.count() / links_at_once)))
     edges = checkpoint(filled.mapInArrow(local_stars, "node long, root long"))
     while not _are_stars(edges):
         edges = checkpoint(_shortened(edges))

@@ -24,7 +24,7 @@ from tollgauge.llm.batches import Columns, ids_and_texts, map_batches, map_texts
 from tollgauge.llm.bloom import BloomFilter, bit_positions
 from tollgauge.llm.ragged import Ragged, ranges
 from tollgauge.llm.words import GOLDEN, Shingling, bare_words, permutable, permutations
-from tollgauge.operators.joins import has_few_keys
+from tollgauge.operators.joins import Pinned
 from tollgauge.sources.storage import checkpoint
 
 # Partition p holds the items with 2**p shingles or more, but not twice as many.
@@ -108,7 +108,7 @@ def find_contamination(
     its words. Long texts count in full. Rows that share an id, null included, are reported as
     one, with their highest containment. Other columns are ignored; an empty side gives no rows.
     """
-    matches = _matches(docs, benchmark, search)
+    matches = _matches(docs, benchmark, search).rows
     return matches.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
@@ -143,11 +143,9 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
     """The rows, with all their columns, whose own text contains no item."""
-    found = _matches(docs, benchmark, search).select("doc_id", "text_hash").alias("found")
+    found = _matches(docs, benchmark, search).join_side.alias("found")
     is_same = F.expr("docs.doc_id <=> found.doc_id AND xxhash64(docs.text) = found.text_hash")
-    return docs.alias("docs").join(
-        F.broadcast(found) if has_few_keys(found) else found, is_same, "left_anti"
-    )
+    return docs.alias("docs").join(found, is_same, "left_anti")
 
 
 def _key(partition: np.ndarray | int, index: np.ndarray | int, minima: np.ndarray) -> np.ndarray:
@@ -155,7 +153,7 @@ def _key(partition: np.ndarray | int, index: np.ndarray | int, minima: np.ndarra
     return (np.uint64(index * 64 + partition) << 32 | minima) * GOLDEN
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
+def _matches(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -> Pinned:
     """`doc_id`, `text_hash`, `item_id` and `containment` of the verified candidates."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
     index = checkpoint(map_texts(items, search.item_keys, "item_id long, partition long, key long"))
@@ -171,7 +169,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -
         F.try_divide(sizes["common"], sizes["left"]),
     )
     verified = checkpoint(both.select("doc.*", "item.*", share.alias("containment")))
-    return verified.where(F.col("containment").isNotNull())
+    return Pinned.of(verified.dropna(subset="containment"))
 
 
 def _suspects(docs: DataFrame, index: DataFrame, search: ContainmentSearch) -> DataFrame:

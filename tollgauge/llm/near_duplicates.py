@@ -7,8 +7,7 @@ minhashes fill 400 tables that would otherwise take 3,200.
 Large groups stay cheap. Equal sets collapse into one document first. Every document is then
 compared with a single likely partner, which connects most groups. Where a bucket still spans
 several groups, the members outside its largest serve as pivots, more of them in each pass, until
-no two members of different groups are left uncompared. Joins on keys that can be hot have both
-sides pinned, which lets adaptive execution split them.
+no two members of different groups are left uncompared.
 """
 
 from collections.abc import Iterator
@@ -25,6 +24,7 @@ from tollgauge.llm.batches import Columns, map_batches, measure_texts, per_docum
 from tollgauge.llm.components import connected_components
 from tollgauge.llm.ragged import Ragged, ranges, slices
 from tollgauge.llm.words import Shingling, chain, mix, permutable, permutations, spaced_words
+from tollgauge.operators.joins import Pinned
 from tollgauge.sources.storage import checkpoint
 
 _PARITY_WORDS = 16
@@ -103,11 +103,15 @@ def drop_near_duplicates(
 
     Of rows that share the kept id, the one with the greatest text stays. Rows without an id stay.
     """
-    kept = near_duplicate_groups(docs, shingle_words, similarity).where("kept").select("doc_id")
-    survivors = docs.join(kept, "doc_id", "left_semi")
-    row = F.max_by(F.struct("*"), F.struct("text")).alias("row")
-    once = survivors.groupBy("doc_id").agg(row).select("row.*")
-    return docs.where(F.col("doc_id").isNull()).unionByName(once)
+    rows = near_duplicate_groups(docs, shingle_words, similarity).dropna(subset="doc_id")
+    ids = rows.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    affected = Pinned.of(ids.where("NOT kept OR rows > 1"))
+    untouched = docs.join(affected.join_side, "doc_id", "left_anti")
+    if not affected.rows.where("kept").isEmpty():
+        repeated = docs.join(affected.join_side.where("kept"), "doc_id", "left_semi")
+        row = F.max_by(F.struct("*"), F.struct("text")).alias("row")
+        untouched = untouched.unionByName(repeated.groupBy("doc_id").agg(row).select("row.*"))
+    return untouched.to(docs.schema)
 
 
 @dataclass(frozen=True)
@@ -120,9 +124,11 @@ class _LinkRule:
     def holds(self, left: _Counts, right: _Counts, common: _Counts) -> _Counts:
         return common * self.least.denominator >= (left + right - common) * self.least.numerator
 
-    def confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    def confirmed(self, pairs: Pinned, texts: DataFrame) -> DataFrame:
         """The pairs of `doc_id` and `pivot` whose full sets are similar enough."""
-        both = pairs.join(texts, "doc_id").join(texts.toDF("pivot", "pivot_text"), "pivot")
+        ends = pairs.join_side.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id"))
+        texts = texts.join(ends, "doc_id", "left_semi")
+        both = pairs.rows.join(texts, "doc_id").join(texts.toDF("pivot", "pivot_text"), "pivot")
         sizes = self.shingling.overlap("text", "pivot_text")
         linked = both.where(self.holds(sizes["left"], sizes["right"], sizes["common"]))
         return linked.select("doc_id", "pivot")
@@ -185,10 +191,10 @@ def _table_keys(signed: DataFrame, banding: TensoredBanding) -> DataFrame:
     """
     halves = signed.select("doc_id", F.posexplode("half_keys").alias("place", "half"))
     uses = halves.groupBy("half").agg(F.min("doc_id").alias("name"), F.count("*").alias("uses"))
-    names = checkpoint(uses.where("uses > 1").drop("uses"))
+    names = Pinned.of(uses.where("uses > 1").drop("uses"))
     is_left = F.col("place") < banding.halves
     return (
-        halves.join(names, "half")
+        halves.join(names.join_side, "half")
         .groupBy("doc_id")
         .agg(
             F.collect_set(F.when(is_left, F.col("name"))).alias("left"),
@@ -200,21 +206,22 @@ def _table_keys(signed: DataFrame, banding: TensoredBanding) -> DataFrame:
     )
 
 
-def _connect_buckets(members: DataFrame, texts: DataFrame, rule: _LinkRule) -> DataFrame:
+def _connect_buckets(members: DataFrame, texts: DataFrame, rule: _LinkRule) -> Pinned:
     """The components that comparing every two members of each bucket would give."""
     members = _contested(members.withColumn("component", F.col("doc_id")))
-    texts = checkpoint(texts.join(members.select("doc_id"), "doc_id", "left_semi").distinct())
+    suspects = Pinned.of(members.select("doc_id").distinct())
+    texts = checkpoint(texts.join(suspects.join_side, "doc_id", "left_semi").distinct())
     likely = _pivot_pairs(members, _OPENING_PIVOTS, rule)
-    one_each = likely.groupBy("doc_id").agg(F.min("pivot").alias("pivot"))
-    roots = connected_components(rule.confirmed(one_each, texts))
+    one_each = Pinned.of(likely.groupBy("doc_id").agg(F.min("pivot").alias("pivot")))
+    roots = Pinned.of(connected_components(rule.confirmed(one_each, texts)))
 
     pivots = _FIRST_PIVOTS
     while most := _most_outsiders(members := _contested(_with_component(members, roots))):
         ends = F.greatest("doc_id", "pivot"), F.least("doc_id", "pivot")
         pairs = _pivot_pairs(members, pivots, rule).select(*ends).toDF("doc_id", "pivot")
-        links = checkpoint(rule.confirmed(pairs.distinct(), texts))
-        if not links.isEmpty():
-            roots = connected_components(roots.union(links))
+        links = Pinned.of(rule.confirmed(Pinned.of(pairs.distinct()), texts))
+        if links.count:
+            roots = Pinned.of(connected_components(roots.rows.union(links.rows)))
         if most <= pivots:
             break
         members = members.where(~_is_pivot(pivots))
@@ -222,8 +229,8 @@ def _connect_buckets(members: DataFrame, texts: DataFrame, rule: _LinkRule) -> D
     return roots
 
 
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = rows.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+def _with_component(rows: DataFrame, roots: Pinned) -> DataFrame:
+    rooted = rows.join(roots.join_side.toDF("doc_id", "root"), "doc_id", "left")
     return rooted.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
 
 
@@ -232,7 +239,7 @@ def _contested(members: DataFrame) -> DataFrame:
 
     Each gets its bucket's `size`, largest component (`main`) and number of `outsiders` to that.
     """
-    members = checkpoint(members.drop("size", "main", "outsiders"))
+    members = Pinned.of(members.drop("size", "main", "outsiders")).rows
     buckets = (
         members.groupBy("bucket", "component")
         .count()
@@ -243,7 +250,7 @@ def _contested(members: DataFrame) -> DataFrame:
             (F.sum("count") - F.max("count")).alias("outsiders"),
         )
     )
-    return checkpoint(members.join(checkpoint(buckets.where("outsiders > 0")), "bucket"))
+    return checkpoint(members.join(Pinned.of(buckets.where("outsiders > 0")).join_side, "bucket"))
 
 
 def _most_outsiders(members: DataFrame) -> int | None:

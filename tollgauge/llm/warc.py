@@ -13,8 +13,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tollgauge.llm.batches import SLICE_BYTES, Columns, map_batches, map_texts, whole_text
 from tollgauge.llm.warc_format import Record, gzip_member, salvage, sha1_base32
-from tollgauge.operators.joins import has_few_keys, salted_join
-from tollgauge.sources.storage import checkpoint, replace_suffix, write_table
+from tollgauge.operators.joins import Pinned
+from tollgauge.sources.storage import replace_suffix, write_table
 
 RESPONSE = "response"
 REVISIT = "revisit"
@@ -62,17 +62,14 @@ def write_archives(
     keyed = pages.select("page_id", url, payload).withColumn(
         "payload_key", F.unhex(F.sha2("text", 256))
     )
-    repeated = checkpoint(
+    repeated = Pinned.of(
         keyed.where(F.octet_length("text") >= min_revisit_bytes)
         .groupBy("payload_key")
         .agg(F.max("page_id").alias("response_id"), F.count("*").alias("copies"))
         .where("copies > 1")
         .drop("copies")
     )
-    if has_few_keys(repeated):
-        planned = keyed.join(F.broadcast(repeated), "payload_key", "left")
-    else:
-        planned = salted_join(keyed, repeated, "payload_key", "left")
+    planned = keyed.join(repeated.join_side, "payload_key", "left")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def encode(batch: pa.RecordBatch) -> Columns:
