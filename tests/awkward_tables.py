@@ -215,7 +215,7 @@ def _customer_feed(dice):
 
 
 def awkward_tables(seed):
-    """The rows of all nine input tables, shuffled."""
+    """The rows of all ten input tables, shuffled."""
     dice = _Dice(seed)
     customers, usage, billing = _customers(dice), _usage(dice), _billing(dice)
     tables = {
@@ -228,5 +228,6 @@ def awkward_tables(seed):
         "anomaly_ledger": _ledger(dice, billing),
         "usage_feed": _usage_feed(dice),
         "customer_feed": _customer_feed(dice),
+        "fact_billing_clean": [line for line in billing if line["bill_id"] % 7],
     }
     return {table: dice.sample(rows, len(rows)) for table, rows in tables.items()}

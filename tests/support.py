@@ -82,7 +82,8 @@ def run_sql(data_dir, statement):
         for table in INPUT_TABLES:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
-            database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            if path.exists():
+                database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
         return database.sql(statement).to_arrow_table().to_pylist()
 
 
@@ -135,6 +136,21 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_plans(spark, action):
+    """The text of the final plan of every query that a function runs."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_query():
+        spark.range(1).count()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first = last_query() + 1
+    action()
+    queries = [store.execution(number).get() for number in range(first, last_query())]
+    return [query.physicalPlanDescription().partition("Initial Plan")[0] for query in queries]
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change session settings for the length of a block."""

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, by_key, defined_rows, frame, records
 from tollgauge.operators import faults as planting
 from tollgauge.operators.faults import DOWNGRADE, RATING_ERROR
 from tollgauge.operators.reconciliation import CLEAN, DUPLICATE, UNBILLED
-from tollgauge.plans import audits, faults
+from tollgauge.plans import audits, faults, quality
 from tollgauge.sources import schemas
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.warehouse import CONTROL_TESTS, Warehouse
@@ -172,6 +172,23 @@ def test_all_faults_add_up_and_repeat_with_their_seed(spark, awkward_dir, tmp_pa
     assert_same_rows(ledger_again, ledger)
 
 
+@pytest.mark.parametrize("name", "duplicates unbilled rating_errors downgrades faults".split())
+def test_planted_tables_are_inputs_to_the_audits(spark, small_dir, tmp_path, name):
+    getattr(faults, f"plant_{name}")(spark, small_dir, str(tmp_path))
+    (planted,) = map(str, (tmp_path / CONTROL_TESTS).iterdir())
+    for audit in (quality.ledger_audit, audits.duplicate_line_refunds):
+        assert_same_rows(records(audit(spark, planted)), defined_rows(planted, audit.__name__))
+
+
+def test_planting_in_the_affected_lines_equals_planting_in_all(spark, medium_dir):
+    inputs = Inputs(spark, medium_dir)
+    bills = planting.plant_unbilled(planting.plant_duplicates(inputs.billing).billing).billing
+    bills = planting.plant_rating_errors(bills, inputs.plans).billing
+    bills = planting.plant_downgrades(bills, inputs.customers, inputs.plans).billing
+    run = planting.plant_faults(inputs.billing, inputs.customers, inputs.plans)
+    assert_same_rows(records(run.billing), records(bills))
+
+
 def test_the_control_detects_what_it_should(spark, medium_dir):
     pairs = records(faults.control_test(spark, medium_dir))
     clean = defined_rows(medium_dir, "bill_run")

@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
@@ -16,10 +17,11 @@ from tests.support import (
     records,
     run_sql,
 )
-from tollgauge.models import backtest, selection
+from tollgauge.definitions import sql_definition
+from tollgauge.models import backtest, drift, selection
 from tollgauge.models.churn import CHURN, held_out, score_churn, train_churn_model
 from tollgauge.operators import features
-from tollgauge.plans import churn, leakage, retention
+from tollgauge.plans import churn, leakage, period_close, retention, warehouse
 from tollgauge.plans.churn_store import ChurnStore
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.warehouse import EXPORTS, MODELS
@@ -74,16 +76,83 @@ def test_null_and_unseen_values_get_a_score(trained, scores):
     assert 0 <= row["churn_probability"] <= 1
 
 
-@pytest.mark.parametrize("label", [False, True, None])
-def test_training_survives_a_few_rows_of_a_single_class_or_none(trained, scores, label):
+@pytest.mark.parametrize("label", [False, True])
+def test_training_survives_a_few_rows_of_a_single_class(trained, scores, label):
     rows = ChurnStore(*trained).features.where("customer_key < 6")
     rows = rows.withColumn("churn_flag", F.lit(label).cast("boolean"))
     model = train_churn_model(rows)
     (probability,) = {row["churn_probability"] for row in records(score_churn(model, rows))}
-    assert probability == pytest.approx(0.5 if label is None else float(label), abs=0.1)
+    assert probability == pytest.approx(float(label), abs=0.1)
     assert {row["importance"] for row in records(CHURN.importance(model, rows.sparkSession))} == {0}
 
 
+def test_unlabelled_rows_raise_and_leave_the_stored_model(trained, scores):
+    store = ChurnStore(*trained)
+    stored = store.model.uid
+    store.features = store.features.withColumn("churn_flag", F.lit(None).cast("boolean"))
+    with pytest.raises(ValueError, match="no row has a churn_flag"):
+        store.retrain()
+    assert ChurnStore(*trained).model.uid == stored
+
+
+@pytest.mark.parametrize("size", [50, 5_000])
+def test_forty_regions_get_forty_encodings_at_any_size(spark, size):
+    constants = dict.fromkeys(CHURN.features, F.lit(0)) | {"churn_flag": F.lit(True)}
+    rows = spark.range(size).toDF("customer_key").withColumns(constants)
+    _, examples = CHURN.examples(rows.withColumn("region", F.col("customer_key") % 40))
+    assert len({row.features for row in examples.collect()}) == 40
+
+
+def test_drift_is_close_to_the_exact_distances(trained, scores):
+    baseline = ChurnStore(*trained).features
+    current = baseline.where("complaint_count > 1").withColumn("region", F.lit(None).cast("string"))
+    measured = by_key(drift.feature_drift(CHURN, baseline, current), "feature")
+    tables = [side.toArrow().to_pandas() for side in (baseline, current)]
+    assert measured.pop("region")["distance"] is None and len(measured) == 19
+    for name, row in measured.items():
+        old, new = (table[name].dropna() for table in tables)
+        if name in CHURN.text_features:
+            shares = old.value_counts(normalize=True), new.value_counts(normalize=True)
+            exact = shares[0].sub(shares[1], fill_value=0).abs().sum() / 2
+        else:
+            below = [np.sort(side).searchsorted(old, "right") / len(side) for side in (old, new)]
+            exact = np.abs(below[0] - below[1]).max()
+        assert (row["baseline_values"], row["current_values"]) == (len(old), len(new))
+        assert row["distance"] == pytest.approx(exact, abs=0.003)
+
+
+def test_watch_list_changes_compare_two_weekly_lists(trained, scores):
+    changes = by_key(period_close.closing_watch_list_changes(*trained), "customer_key")
+    earlier = retention.weekly_churn_monitor(*trained, report_date=date(2023, 6, 26))
+    known = {key: row for key, row in changes.items() if row["movement"] != "ENTERED"}
+    before = {key: row["previous_probability"] for key, row in known.items()}
+    assert before == probabilities(records(earlier))
+    later = run_sql(
+        trained[1],
+        f"""SELECT customer_key FROM ({sql_definition("merge_customer_updates")})
+        JOIN dim_plan ON plan_id = base_plan_id
+        WHERE NOT churn_flag AND tenure_months <= 6 AND complaint_count >= 2""",
+    )
+    listed = {key for key, row in changes.items() if row["movement"] != "LEFT"}
+    assert listed == {row["customer_key"] for row in later}
+    critical = {k for k in listed if changes[k]["churn_probability"] >= 0.8 > before.get(k, 0)}
+    alerts = pq.read_table(f"{trained[2]}/marts/critical_alerts.parquet/run_date=2023-07-03")
+    assert set(alerts["customer_key"].to_pylist()) == critical
+    assert {key for key, row in changes.items() if row["new_critical"]} == critical
+
+
+def test_the_view_and_the_features_follow_new_inputs(spark, small_dir, medium_dir, tmp_path):
+    out_dir = str(tmp_path)
+    retention.weekly_churn_monitor(spark, small_dir, out_dir)
+    stored = records(ChurnStore(spark, medium_dir, out_dir).features)
+    assert_matches_definition(stored, medium_dir, "churn_features")
+    warehouse.mart_dimensions(spark, medium_dir, out_dir)
+    warehouse.mart_daily_usage(spark, medium_dir, out_dir)
+    watched = records(spark.sql("SELECT * FROM weekly_churn_monitor"))
+    assert_matches_definition(watched, medium_dir, "watch_list_members")
+    assert all((date.today() - row["report_date"]).days <= 1 for row in watched)
+
+
 def test_reports_agree_with_the_stored_models_scores(trained, scores):
     tested = [row for row in scores.values() if row["held_out"]]
     metrics = by_key(churn.churn_model_metrics(*trained), "churn_class")
@@ -145,12 +214,12 @@ def test_a_model_trained_on_the_marts_is_the_same_model(spark, large_dir, scores
 
 
 def test_repeating_a_week_replaces_only_its_own_alert(trained, scores):
-    first = by_key(retention.weekly_alert_log(*trained), "alert_date")
-    again = retention.weekly_alert_log(*trained, run_dates=[retention.REPORT_DATE])
+    first = by_key(period_close.closing_alert_log(*trained), "alert_date")
+    again = retention.weekly_alert_log(*trained, run_dates=[date(2023, 7, 3)])
     assert by_key(again, "alert_date") == first
     assert set(first) == {date(2023, 6, 26), date(2023, 7, 3)}
-    risks = [row["churn_probability"] for row in records(retention.weekly_churn_monitor(*trained))]
-    latest = first[retention.REPORT_DATE]
+    risks = probabilities(records(period_close.closing_watch_list(*trained))).values()
+    latest = first[date(2023, 7, 3)]
     assert latest["critical_count"] == sum(risk >= 0.8 for risk in risks)
     assert latest["high_count"] == sum(0.5 <= risk < 0.8 for risk in risks)
 
@@ -185,7 +254,7 @@ def test_the_selected_model_is_stored_and_does_well_on_the_holdout(spark, medium
 
 
 def test_a_linear_winner_can_be_stored_too(trained, scores):
-    store, linear = ChurnStore(*trained), selection.default_candidates(CHURN)[:1]
+    store, linear = ChurnStore(*trained), selection.default_candidates()[:1]
     best, _ = selection.select_model(CHURN, store.features.where(~held_out()), linear, folds=2)
     stored = PipelineModel.load(store.save(best, "linear"))
     scored = records(score_churn(stored, store.features.where(held_out())))

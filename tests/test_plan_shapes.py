@@ -1,11 +1,21 @@
 """The physical plans keep the properties that let them scale."""
 
 import re
+from collections import Counter
 from datetime import date
 
-from tests.support import assert_same_rows, defined_rows, physical_plan, records, session_settings
+import pytest
+
+from tests.support import (
+    assert_same_rows,
+    defined_rows,
+    executed_plans,
+    physical_plan,
+    records,
+    session_settings,
+)
 from tollgauge.operators.rowsets import distinct_events
-from tollgauge.plans import audits, leakage, pricing, trends
+from tollgauge.plans import audits, churn, faults, leakage, pricing, quality, trends, warehouse
 from tollgauge.sources.inputs import Inputs
 
 
@@ -60,3 +70,29 @@ def test_rank_limits_apply_before_the_shuffle(spark, small_dir):
 
 def test_an_exact_sample_is_a_plain_filter(spark, small_dir):
     assert not re.search("Exchange|Sort", physical_plan(audits.audit_sample(spark, small_dir)))
+
+
+def test_a_sample_is_narrowed_before_it_is_reconciled_at_any_size(spark, as_if_huge, small_dir):
+    plan = physical_plan(leakage.sampled_leakage_estimate(spark, small_dir))
+    assert len(re.findall(r"Join \[customer_id#.*LeftSemi", plan)) == 2
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (warehouse.mart_usage_fact, {"fact_usage": 1}),
+        (warehouse.mart_billing_fact, {"fact_billing": 1}),
+        (quality.pre_load_gate, {"fact_usage": 1, "fact_billing": 1}),
+        (churn.churn_features, {"fact_usage": 1, "fact_billing": 1}),
+        (faults.plant_faults, {"fact_billing": 4}),
+    ],
+)
+def test_scans_of_the_facts_with_customers_too_large_to_broadcast(spark, large_dir, job, scans):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "16k",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.maxMetadataStringLength": "1000",
+    }
+    with session_settings(spark, settings):
+        plans = executed_plans(spark, lambda: job(spark, large_dir))
+    assert Counter(re.findall(rf"FileScan.*{large_dir}/(fact_\w+)", "".join(plans))) == scans

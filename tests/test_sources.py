@@ -153,4 +153,38 @@ def test_compaction_changes_no_row_even_if_its_version_is_replayed(spark, tmp_pa
         entries.upsert(version, ("shared", 0, str(version)), (str(version), 0, "own"))
     assert (tmp_path / "snapshot-2" / storage.SUCCESS_MARKER).exists()
     assert entries.values() == {"shared": "3", **dict.fromkeys("0123", "own")}
-    assert all("-0/" not in file for file in entries.table.read().inputFiles())
+    live = {Path(file).parent.name for file in entries.table.read().inputFiles()}
+    assert live == {"snapshot-2", "changes-3"}
+
+
+def test_small_upserts_leave_few_live_folders_and_the_snapshot_alone(spark, tmp_path):
+    entries = Entries(spark, tmp_path, min_changes_to_compact=3)
+    expected = {str(number): "old" for number in range(20_000)}
+    entries.upsert(0, *[(key, 0, value) for key, value in expected.items()])
+    for version in (1, 2, 3, 3, 4, 5, 6):
+        entries.upsert(version, (str(version % 4), 0, str(version)))
+        expected[str(version % 4)] = str(version)
+    live = {Path(file).parent.name for file in entries.table.read().inputFiles()}
+    assert live == {"snapshot-0", "merged-5", "changes-6"}
+    assert entries.values() == expected
+
+
+def test_a_lookup_reads_only_the_parts_of_its_keys(spark, tmp_path):
+    entries = Entries(spark, tmp_path, part="length(key)")
+    entries.upsert(0, ("a", 0, "old"), ("bb", 0, "old"), ("cc", 0, "old"))
+    entries.upsert(1, ("bb", 0, "new"), ("ddd", 0, "new"))
+    found = KeyedTable.open(spark, str(tmp_path)).rows_for(entries.rows(("bb",), ("eeee",)))
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"table_part=2"}
+    assert [row["value"] for row in records(found)] == ["new"]
+
+
+@pytest.mark.parametrize("names", ["ab", "ba"])
+def test_files_with_other_columns_order_and_case_lose_no_value(spark, tmp_path, names):
+    folder = tmp_path / "fact_usage.parquet"
+    folder.mkdir()
+    files = [{"usage_id": [1], "plan_id": ["P"]}, {"Expected_Charge": [2.5], "USAGE_ID": [2]}]
+    for name, columns in zip(names, files):
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    rows = records(Inputs(spark, str(tmp_path)).conformed("fact_usage"))
+    found = {row["usage_id"]: (row["plan_id"], row["expected_charge"]) for row in rows}
+    assert found == {1: ("P", None), 2: (None, 2.5)}

@@ -1,6 +1,6 @@
 """Loads, refreshes and merges can be repeated and resumed."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,9 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, by_key, defined_rows, records, run_sql, write_inputs
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    defined_rows,
+    physical_plan,
+    records,
+    run_sql,
+    write_inputs,
+)
 from tollgauge.plans import layers, merges
 from tollgauge.plans.churn import churn_features
+from tollgauge.plans.leakage import reconcile_usage_billing
 from tollgauge.plans.warehouse import load_raw_tables, staging_views, warehouse_refresh
 from tollgauge.sources.schemas import RAW_TABLES
 from tollgauge.sources.warehouse import MARTS, MONTH_FOLDER, QA, RAW, REPORTS, Warehouse
@@ -85,8 +94,12 @@ def test_a_stopped_refresh_resumes_without_the_files(spark, awkward_dir, tmp_pat
         stored = warehouse.read(*table).drop(MONTH_FOLDER)
         assert_same_rows(records(stored), defined_rows(awkward_dir, name))
     assert Path(warehouse.path(MARTS, "fact_usage"), f"{MONTH_FOLDER}=2023-06-01").is_dir()
-    from_marts = records(churn_features(spark, gone, out_dir))
+    from_marts = records(churn_features(spark, warehouse.folder(RAW), out_dir))
     assert_same_rows(from_marts, defined_rows(awkward_dir, "churn_features"))
+    june = reconcile_usage_billing(spark, gone, since=date(2023, 6, 9), from_marts=out_dir)
+    assert physical_plan(june).count(f"PartitionFilters: [isnotnull({MONTH_FOLDER}") == 2
+    verdicts = defined_rows(awkward_dir, "reconcile_usage_billing")
+    assert_same_rows(records(june), [row for row in verdicts if row["m"] >= date(2023, 6, 1)])
     ledger = run_sql(awkward_dir, "FROM anomaly_ledger")
     assert_same_rows(records(warehouse.read(QA, "anomaly_ledger")), ledger)
 

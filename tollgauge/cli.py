@@ -19,9 +19,11 @@ from tollgauge.plans import (
     faults,
     leakage,
     merges,
+    period_close,
     pricing,
     quality,
     reports,
+    restatement,
     retention,
     trends,
     warehouse,
@@ -39,6 +41,7 @@ _JOB_MODULES = (
     billing,
     merges,
     warehouse,
+    restatement,
     quality,
     leakage,
     audits,
@@ -48,6 +51,7 @@ _JOB_MODULES = (
     reports,
     churn,
     retention,
+    period_close,
     usage_streams,
     billing_streams,
     churn_streams,

@@ -1,26 +1,22 @@
 """Binary classification over text and numeric columns, repeatable in any row order."""
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.functions.draws import DEFAULT_SEED, draw_below
 from tollgauge.operators.rowsets import literal_rows
 
-_log = logging.getLogger(__name__)
-
 _HOLDOUT_ONE_IN = 5
-_CATEGORIES = 32
-# Trees refuse more categories than rows, so on a tiny table they split the index as a number.
-_MIN_ROWS_FOR_CATEGORIES = 8 * _CATEGORIES
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _MISSING_NUMBER = -1.0
 _MIN_PARTITIONS = 4
 _ROWS_PER_PARTITION = 500_000
@@ -37,11 +33,6 @@ def laid_out_by_key(rows: DataFrame, keys: Sequence[str], size: int) -> DataFram
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
-def input_column(feature: str) -> str:
-    """The column that holds a feature in the form that learners take."""
-    return f"{feature}_input"
-
-
 def forest(
     trees: int, depth: int, min_leaf: int = 3, feature_share: float = 0.7, seed: int = DEFAULT_SEED
 ) -> RandomForestRegressor:
@@ -56,7 +47,6 @@ def forest(
         numTrees=trees,
         maxDepth=depth,
         minInstancesPerNode=min_leaf,
-        maxBins=_CATEGORIES,
         featureSubsetStrategy=str(feature_share),
         seed=seed,
     )
@@ -70,11 +60,6 @@ def with_probability(model: Model, encoded: DataFrame, name: str) -> DataFrame:
     return scored.withColumn(name, F.col("prediction"))
 
 
-def _categorical(index: Column, name: str, categories: int) -> Column:
-    declared = {"ml_attr": {"type": "nominal", "num_vals": categories}}
-    return index.cast("double").alias(name, metadata=declared)
-
-
 @dataclass(frozen=True)
 class Classification:
     """What is learnt: a boolean `label`, from features, on rows identified by `keys`."""
@@ -90,56 +75,64 @@ class Classification:
         """The features in the order of the model's vector."""
         return [*self.text_features, *self.numeric_features]
 
-    def fit(self, rows: DataFrame, learner: Estimator) -> Model:
-        """Train on the labelled rows."""
-        return learner.fit(self.examples(rows))
+    def fit(self, rows: DataFrame, learner: Estimator) -> PipelineModel:
+        """Train on the labelled rows. The model carries its own encoding of the features."""
+        encoding, examples = self.examples(rows)
+        return PipelineModel([*encoding.stages, learner.fit(examples)])
 
-    def score(self, model: Model, rows: DataFrame) -> DataFrame:
+    def score(self, model: PipelineModel, rows: DataFrame) -> DataFrame:
         """Add the model's probability of a true label."""
-        scored = with_probability(model, self._encoded(rows), self.probability)
+        scored = with_probability(model, rows.withColumns(self._inputs()), self.probability)
         return scored.select(*rows.columns, self.probability)
 
-    def examples(self, rows: DataFrame) -> DataFrame:
-        """The labelled rows with the `features` and `label` columns that learners take."""
+    def examples(self, rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
+        """The fitted encoding, and the labelled rows' keys, `features` and `label`.
+
+        Every text value seen here gets an indicator of its own, and one seen later gets none.
+        Raises `ValueError` if no row is labelled.
+        """
         labelled = rows.dropna(subset=self.label).select(*self.keys, self.label, *self.features)
         size = labelled.count()
         if size == 0:
-            _log.warning("no row has a %s to learn from; scores will mean nothing", self.label)
-            labelled = self._uninformative(labelled)
-        encoded = self._encoded(laid_out_by_key(labelled, self.keys, size))
-        if size < _MIN_ROWS_FOR_CATEGORIES:
-            encoded = encoded.withMetadata("features", {})
-        return encoded.select("*", _categorical(F.col(self.label), "label", 2)).drop(*self.features)
-
-    def importance(self, model: RandomForestRegressionModel, spark: SparkSession) -> DataFrame:
+            raise ValueError(f"no row has a {self.label} to learn from")
+        labelled = labelled.withColumns(self._inputs())
+        encoding = self._encoder().fit(labelled)
+        # Without metadata, trees split an indicator as a number, which works on any number of rows.
+        return encoding, encoding.transform(laid_out_by_key(labelled, self.keys, size)).select(
+            *self.keys,
+            F.col("features").alias("features", metadata={"ml_attr": {}}),
+            F.col(self.label).cast("double").alias("label", metadata=_TWO_CLASSES),
+        )
+
+    def importance(self, model: PipelineModel, spark: SparkSession) -> DataFrame:
         """The features ranked by their share of the forest's total gain."""
-        shares = zip(self.features, model.featureImportances.toArray().tolist())
+        widths = [*map(len, model.stages[0].labelsArray), *[1] * len(self.numeric_features)]
+        gains = iter(model.stages[-1].featureImportances.toArray().tolist())
+        shares = zip(self.features, [sum(islice(gains, width)) for width in widths])
         ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
         rows = [(*share, rank) for rank, share in enumerate(ranked, 1)]
         return literal_rows(spark, rows, "feature string, importance double, importance_rank long")
 
-    def _encoded(self, rows: DataFrame) -> DataFrame:
-        """Add the `features` vector, by rules that need no fitting.
+    def _inputs(self) -> dict[str, Column]:
+        """The features without nulls.
 
-        Text is hashed to a fixed number of categories, so null, unseen and garbled labels need no
-        vocabulary. Numbers are cut to single precision, which hides the last bits in which sums
-        of doubles vary between runs.
+        Texts get a prefix, since MLlib refuses an empty one. Numbers are cut to single precision,
+        which hides the last bits in which sums of doubles vary between runs.
         """
-        categories = [
-            _categorical(F.pmod(F.xxhash64(name), _CATEGORIES), input_column(name), _CATEGORIES)
-            for name in self.text_features
-        ]
+        texts = [F.nvl(F.concat(F.lit("="), name), F.lit("null")) for name in self.text_features]
         missing = F.lit(_MISSING_NUMBER)
-        numbers = [
-            F.nvl(F.col(name).cast("float"), missing).alias(input_column(name))
-            for name in self.numeric_features
-        ]
-        inputs = [input_column(name) for name in self.features]
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-        return assembler.transform(rows.select("*", *categories, *numbers))
-
-    def _uninformative(self, labelled: DataFrame) -> DataFrame:
-        """Featureless rows of both classes, since MLlib cannot fit an empty table."""
-        blank = [F.lit(None).cast(field.dataType).alias(field.name) for field in labelled.schema]
-        rows = labelled.sparkSession.range(_CATEGORIES).select("id", *blank)
-        return rows.withColumn(self.label, F.col("id") % 2 == 0).drop("id")
+        numbers = [F.nvl(F.col(name).cast("float"), missing) for name in self.numeric_features]
+        return {f"{name}_input": value for name, value in zip(self.features, texts + numbers)}
+
+    def _encoder(self) -> Pipeline:
+        texts, indexes, indicators = (
+            [f"{name}_{step}" for name in self.text_features]
+            for step in ("input", "index", "indicators")
+        )
+        numbers = [f"{name}_input" for name in self.numeric_features]
+        indexer = StringIndexer(
+            inputCols=texts, outputCols=indexes, stringOrderType="alphabetAsc", handleInvalid="keep"
+        )
+        one_hot = OneHotEncoder(inputCols=indexes, outputCols=indicators)
+        assembler = VectorAssembler(inputCols=[*indicators, *numbers], outputCol="features")
+        return Pipeline(stages=[indexer, one_hot, assembler])

@@ -6,15 +6,14 @@ from dataclasses import dataclass
 from statistics import fmean, pstdev
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.draws import DEFAULT_SEED, draw_below
-from tollgauge.models.classifier import Classification, forest, input_column, with_probability
+from tollgauge.models.classifier import Classification, forest, with_probability
 from tollgauge.operators.rowsets import literal_rows
 from tollgauge.sources.storage import cached
 
@@ -28,25 +27,12 @@ class Candidate:
     learner: Estimator
 
 
-def _logistic(task: Classification, regularization: float) -> Estimator:
-    """A linear model needs a column per category, where trees can split on the index."""
-    indexes = [input_column(name) for name in task.text_features]
-    indicators = [f"{name}_indicators" for name in task.text_features]
-    numbers = [input_column(name) for name in task.numeric_features]
-    return Pipeline(
-        stages=[
-            OneHotEncoder(inputCols=indexes, outputCols=indicators, dropLast=False),
-            VectorAssembler(inputCols=[*indicators, *numbers], outputCol="linear_features"),
-            LogisticRegression(featuresCol="linear_features", regParam=regularization, maxIter=20),
-        ]
-    )
-
-
-def default_candidates(task: Classification, seed: int = DEFAULT_SEED) -> list[Candidate]:
+def default_candidates(seed: int = DEFAULT_SEED) -> list[Candidate]:
     """A linear baseline, a shallow and a deep forest, and boosted trees."""
+    linear = LogisticRegression(regParam=0.01, maxIter=20)
     boosted = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=seed)
     return [
-        Candidate("logistic_regression", "regularization=0.01", _logistic(task, 0.01)),
+        Candidate("logistic_regression", "regularization=0.01", linear),
         Candidate("random_forest", "trees=20, depth=3", forest(trees=20, depth=3, seed=seed)),
         Candidate("random_forest", "trees=20, depth=8", forest(trees=20, depth=8, seed=seed)),
         Candidate("gradient_boosting", "trees=8, depth=3", boosted),
@@ -64,7 +50,7 @@ def select_model(
 
     All fits share one cached encoding of the rows and run side by side.
     """
-    examples = task.examples(rows)
+    encoding, examples = task.examples(rows)
     fold = draw_below(folds, F.struct(*task.keys), seed, "fold")
 
     def validate(learner: Estimator, left_out: int) -> float:
@@ -93,4 +79,4 @@ def select_model(
         "model_rank bigint, model_kind string, settings string, folds bigint, "
         "mean_auc double, auc_spread double, selected boolean"
     )
-    return PipelineModel([best]), literal_rows(rows.sparkSession, ranking, columns)
+    return PipelineModel([*encoding.stages, best]), literal_rows(rows.sparkSession, ranking, columns)

@@ -22,8 +22,9 @@ def date_dimension(
     if months < 1:
         raise ValueError(f"a calendar needs at least one month, not {months}")
     first = F.col("first")
-    day_numbers = F.sequence(F.unix_date(first), F.unix_date(F.add_months(first, months)) - 1)
-    period = spark.range(1, numPartitions=1).select(month_of(F.lit(start)).alias("first"))
+    day_numbers = F.sequence(F.unix_date(first), F.unix_date(F.last_day(first)))
+    month_start = F.add_months(month_of(F.lit(start)), F.col("id").cast("int"))
+    period = spark.range(months).select(month_start.alias("first"))
     day = F.date_from_unix_date("day_number")
     columns = {
         "date_key": F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day),

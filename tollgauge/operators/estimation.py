@@ -11,22 +11,19 @@ from tollgauge.operators.catalogue import with_base_plan
 from tollgauge.operators.customers import current_customers
 from tollgauge.operators.joins import lookup
 from tollgauge.operators.leakage import misbilled_totals
-from tollgauge.operators.rowsets import overall
 
 
 def stratified_customers(
     customers: DataFrame,
     plans: DataFrame,
     rate: float,
-    target_size: int,
     min_per_stratum: int = 30,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Sample customer ids within strata of equal segment and rental, a proxy for bill size.
 
-    `rate` is lowered if it would draw more than `target_size`. Small strata are sampled more
-    densely, up to taking them whole. That is where the few very large accounts are, which would
-    otherwise dominate the error.
+    Small strata are sampled more densely than `rate`, up to taking them whole. That is where the
+    few very large accounts are, which would otherwise dominate the error.
     """
     if not 0 < rate <= 1:
         raise ValueError(f"the sampling rate must be above 0 and at most 1, not {rate}")
@@ -35,8 +32,7 @@ def stratified_customers(
         with_base_plan(customers, plans, "monthly_rental"), stratum.alias("stratum")
     )
     sizes = population.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
-    base_rate = F.least(F.lit(rate), target_size / overall(sizes, F.sum("stratum_size")))
-    chance = F.greatest(base_rate, min_per_stratum / F.col("stratum_size"))
+    chance = F.greatest(F.lit(rate), min_per_stratum / F.col("stratum_size"))
     is_drawn = draw_fraction("customer_id", seed, "leakage sample") < chance
     return lookup(population, sizes, "stratum").where(is_drawn)
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from tollgauge.functions.draws import DEFAULT_SEED, draw_below
 from tollgauge.functions.labels import USAGE, is_charge, label_key
-from tollgauge.functions.money import TOTAL, Number, exact, rescale, to_cents, total_if
+from tollgauge.functions.money import TOTAL, Number, exact, rescale, to_cents, total, total_if
 from tollgauge.operators.billing import last_rental_lines, rental_history, usage_lines
 from tollgauge.operators.catalogue import PlanRing, next_cheaper_plan, rate_factor
 from tollgauge.operators.customers import churner_ids
-from tollgauge.operators.joins import lookup
+from tollgauge.operators.joins import Pinned, lookup
 from tollgauge.operators.ordering import assign_keys
 from tollgauge.operators.reconciliation import DUPLICATE, UNBILLED
 from tollgauge.operators.rowsets import highest_key, summary_rows, union_all
@@ -53,6 +53,19 @@ class Planting:
     outcomes: DataFrame
 
 
+@dataclass(frozen=True)
+class FaultRun:
+    """All kinds of fault, planted one after another in the `affected` lines of a table.
+
+    `billing` is the whole table afterwards, and `clean_total` what it added up to before.
+    """
+
+    affected: DataFrame
+    plantings: Sequence[Planting]
+    billing: DataFrame
+    clean_total: Decimal
+
+
 def _entries(hit_lines: DataFrame, anomaly_type: str, detail: Column) -> DataFrame:
     return hit_lines.select(
         "customer_id",
@@ -66,10 +79,12 @@ def _entries(hit_lines: DataFrame, anomaly_type: str, detail: Column) -> DataFra
 
 
 def _pick_usage_lines(
-    billing: DataFrame, rate: Number, seed: int, anomaly_type: str
+    billing: DataFrame, rate: Number | Sample, seed: int, anomaly_type: str
 ) -> tuple[Sample, DataFrame]:
-    """Draw a sample of the usage lines, and mark it as `picked` on the whole table."""
-    sample = draw_sample(usage_lines(billing), "bill_id", rate, seed, anomaly_type)
+    """Draw a sample of the usage lines, unless one is given, and mark it as `picked`."""
+    sample = rate
+    if not isinstance(rate, Sample):
+        sample = draw_sample(usage_lines(billing), "bill_id", rate, seed, anomaly_type)
     return sample, billing.withColumn("picked", is_charge(USAGE).eqNullSafe(True) & sample.picked)
 
 
@@ -86,13 +101,17 @@ def _rebilled(lines: DataFrame, billing: DataFrame) -> DataFrame:
 
 
 def plant_duplicates(
-    billing: DataFrame, rate: Number = DUPLICATE_RATE, seed: int = DEFAULT_SEED
+    billing: DataFrame,
+    rate: Number | Sample = DUPLICATE_RATE,
+    seed: int = DEFAULT_SEED,
+    last_id: int | None = None,
 ) -> Planting:
     """Issue sampled usage lines a second time, under new ids but with the same fingerprint."""
     sample, lines = _pick_usage_lines(billing, rate, seed, DUPLICATE)
     impact = F.zeroifnull(F.when(F.col("picked"), F.col("billed_amount"))).cast(TOTAL)
     lines = lines.withColumn("amount_impact", impact)
-    last_id = highest_key(billing, "bill_id")
+    if last_id is None:
+        last_id = highest_key(billing, "bill_id")
     copied = assign_keys(lines.where("picked"), "copy_bill_id", ["bill_id"], last_id)
     copies = copied.withColumn("bill_id", F.col("copy_bill_id")).select(billing.columns)
     outcomes = union_all([usage_lines(lines).where(~F.col("picked")), copied]).select(
@@ -109,7 +128,10 @@ def plant_duplicates(
 
 
 def plant_unbilled(
-    billing: DataFrame, rate: Number = UNBILLED_RATE, seed: int = DEFAULT_SEED, fraction: Number = 1
+    billing: DataFrame,
+    rate: Number | Sample = UNBILLED_RATE,
+    seed: int = DEFAULT_SEED,
+    fraction: Number = 1,
 ) -> Planting:
     """Leave `fraction` of the amount of sampled usage lines unbilled; the lines stay."""
     if not 0 < Decimal(str(fraction)) <= 1:
@@ -132,7 +154,10 @@ def plant_unbilled(
 
 
 def plant_rating_errors(
-    billing: DataFrame, plans: DataFrame, rate: Number = RATING_ERROR_RATE, seed: int = DEFAULT_SEED
+    billing: DataFrame,
+    plans: DataFrame,
+    rate: Number | Sample = RATING_ERROR_RATE,
+    seed: int = DEFAULT_SEED,
 ) -> Planting:
     """Rescale sampled usage lines as if another plan's rates had applied; `plan_id` stays."""
     sample, lines = _pick_usage_lines(billing, rate, seed, RATING_ERROR)
@@ -156,12 +181,14 @@ def plant_downgrades(
     billing: DataFrame,
     customers: DataFrame,
     plans: DataFrame,
-    rate: Number = DOWNGRADE_RATE,
+    rate: Number | Sample = DOWNGRADE_RATE,
     seed: int = DEFAULT_SEED,
 ) -> Planting:
     """Move the last one or two rental lines of sampled churners to the next cheaper plan."""
     churners = churner_ids(customers)
-    sample = draw_sample(churners, "customer_id", rate, seed, DOWNGRADE)
+    sample = rate
+    if not isinstance(rate, Sample):
+        sample = draw_sample(churners, "customer_id", rate, seed, DOWNGRADE)
     drawn = 1 + draw_below(_MAX_DOWNGRADED_LINES, "customer_id", seed, "downgraded lines")
     rentals = lookup(rental_history(billing), churners, "customer_id", "left_semi").withColumn(
         "lines_drawn", F.when(sample.picked, drawn).otherwise(0)
@@ -195,16 +222,37 @@ def plant_downgrades(
 
 def plant_faults(
     billing: DataFrame, customers: DataFrame, plans: DataFrame, seed: int = DEFAULT_SEED
-) -> list[Planting]:
+) -> FaultRun:
     """Plant all four kinds, each in the result of the one before, so that faults can pile up.
 
-    Only the copies and the moves are checkpointed. The table itself stays one lazy pass.
+    The copies' ids are known beforehand, so all samples are drawn from one narrow, pinned
+    projection. The steps then work on just the lines that some sample has picked.
     """
-    duplicated = plant_duplicates(billing, seed=seed)
-    zeroed = plant_unbilled(duplicated.billing, seed=seed)
-    misrated = plant_rating_errors(zeroed.billing, plans, seed=seed)
-    downgraded = plant_downgrades(misrated.billing, customers, plans, seed=seed)
-    return [duplicated, zeroed, misrated, downgraded]
+    narrow = checkpoint(billing.select("bill_id", is_charge(USAGE).alias("used"), "billed_amount"))
+    extent = narrow.agg(F.zeroifnull(F.max("bill_id")), total("billed_amount"))
+    last_id, clean_total = extent.first()
+    ids = narrow.where("used").select("bill_id")
+    to_copy = draw_sample(ids, "bill_id", DUPLICATE_RATE, seed, DUPLICATE)
+    ids = ids.union(billing.sparkSession.range(last_id + 1, last_id + 1 + to_copy.size))
+    to_zero = draw_sample(ids, "bill_id", UNBILLED_RATE, seed, UNBILLED)
+    to_misrate = draw_sample(ids, "bill_id", RATING_ERROR_RATE, seed, RATING_ERROR)
+    churners = churner_ids(customers)
+    to_move = draw_sample(churners, "customer_id", DOWNGRADE_RATE, seed, DOWNGRADE)
+
+    is_picked = to_copy.picked | to_zero.picked | to_misrate.picked
+    is_hit = (is_charge(USAGE) & is_picked).eqNullSafe(True)
+    of_movers = billing.where(to_move.picked).join(churners, "customer_id", "left_semi")
+    movable = checkpoint(last_rental_lines(of_movers, _MAX_DOWNGRADED_LINES).drop("recency"))
+    affected = checkpoint(billing.where(is_hit)).unionByName(movable)
+
+    duplicated = plant_duplicates(affected, to_copy, seed, last_id)
+    zeroed = plant_unbilled(duplicated.billing, to_zero, seed)
+    misrated = plant_rating_errors(zeroed.billing, plans, to_misrate, seed)
+    downgraded = plant_downgrades(checkpoint(misrated.billing), customers, plans, to_move, seed)
+    movable_ids = Pinned.of(movable.select("bill_id")).join_side
+    others = billing.where(~is_hit).join(movable_ids, "bill_id", "left_anti")
+    plantings = [duplicated, zeroed, misrated, downgraded]
+    return FaultRun(affected, plantings, downgraded.billing.unionByName(others), clean_total)
 
 
 def fault_ledger(plantings: Sequence[Planting]) -> DataFrame:
@@ -212,19 +260,17 @@ def fault_ledger(plantings: Sequence[Planting]) -> DataFrame:
     entries = union_all(
         planting.entries.withColumn("step", F.lit(step)) for step, planting in enumerate(plantings)
     )
-    # Numbering reads its input twice, and finding these few rows takes passes over all the bills.
+    # Numbering reads its input twice, and finding these few rows takes a pass over the bills.
     numbered = assign_keys(checkpoint(entries), "ledger_id", ["step", "bill_id"])
     return numbered.select(*schemas.LEDGER)
 
 
-def planting_summary(
-    billing: DataFrame, plantings: Sequence[Planting], faulty: DataFrame, ledger: DataFrame
-) -> DataFrame:
+def planting_summary(run: FaultRun, faulty: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per planting, the billed total as measured before and after, beside the ledger's account.
 
     `faulty` and `ledger` are the delivered tables, so the summary vouches for what was stored.
     """
-    states = [billing, *[planting.billing for planting in plantings[:-1]], faulty]
+    states = [run.affected, *[planting.billing for planting in run.plantings[:-1]], faulty]
     amounts = [
         state.select(F.lit(steps).alias("steps"), F.col("billed_amount").alias("amount"))
         for steps, state in enumerate(states)
@@ -236,6 +282,10 @@ def planting_summary(
         .agg(F.count("*").alias("rows"), F.sum("amount").alias("amount"))
     )
 
+    def whole_total(steps: int) -> Column:
+        first, own = (total_if(F.col("steps") == n, F.col("amount")) for n in (0, steps))
+        return own if steps == len(run.plantings) else (own - first + run.clean_total).cast(TOTAL)
+
     def account(step: int, planting: Planting) -> dict[str, Column]:
         amount, is_ledgered = F.col("amount"), F.col("anomaly_type") == planting.anomaly_type
         return {
@@ -243,9 +293,9 @@ def planting_summary(
             "candidates": F.lit(planting.sample.candidates).cast("bigint"),
             "picked": F.lit(planting.sample.size).cast("bigint"),
             "ledger_rows": total_if(is_ledgered, F.col("rows"), "bigint"),
-            "total_before": total_if(F.col("steps") == step, amount),
-            "total_after": total_if(F.col("steps") == step + 1, amount),
+            "total_before": whole_total(step),
+            "total_after": whole_total(step + 1),
             "amount_impact": total_if(is_ledgered, amount),
         }
 
-    return summary_rows(sums, starmap(account, enumerate(plantings)))
+    return summary_rows(sums, starmap(account, enumerate(run.plantings)))

@@ -12,6 +12,7 @@ from tollgauge.operators.joins import salted_join
 from tollgauge.operators.marts import BILLING_FACT, admitted, daily_charges
 from tollgauge.operators.rowsets import overall
 from tollgauge.operators.staging import stage
+from tollgauge.sources.storage import checkpoint
 
 RECENT_MONTHS = 3
 
@@ -128,10 +129,10 @@ def churn_features_from_raw(
     as_of: date | None = None,
 ) -> DataFrame:
     """The `churn_features` that the marts would give, without building the marts."""
+    daily = daily_charges(usage)
     if as_of is None:
-        last_days = usage.groupBy("customer_id").agg(F.max("usage_date").alias("usage_date"))
-        known = last_days.join(customers.select("customer_id").distinct(), "customer_id")
-        as_of = overall(known, F.max("usage_date"))
+        daily = checkpoint(daily.join(customers.select("customer_id").distinct(), "customer_id"))
+        as_of = overall(daily, F.max("usage_date"))
     lines = admitted(billing, BILLING_FACT, plans, dates)
-    measures = activity(daily_charges(usage), lines, as_of, by="customer_id")
+    measures = activity(daily, lines, as_of, by="customer_id")
     return with_features(customers, plans, measures, by="customer_id").select(FEATURE_TABLE)

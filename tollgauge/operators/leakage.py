@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.functions.dates import months_apart
+from tollgauge.functions.fingerprint import bill_line_hash
 from tollgauge.functions.labels import tidy
 from tollgauge.functions.money import TOTAL, Number, exact, ratio, total, total_if
+from tollgauge.operators.billing import CUSTOMER_MONTH, billed_months, usage_lines
 from tollgauge.operators.calendar import PERIOD_END
 from tollgauge.operators.customers import current_customers
-from tollgauge.operators.reconciliation import CLEAN, DUPLICATE, TOLERANCE, UNBILLED
+from tollgauge.operators.reconciliation import CLEAN, TOLERANCE, UNBILLED
 
 
 def is_flagged() -> Column:
@@ -33,9 +35,7 @@ def misbilled_totals() -> list[Column]:
 
 def leakage_rollup(reconciled: DataFrame, customers: DataFrame) -> DataFrame:
     """Leakage by month, region and segment, with subtotals told apart by `grain`."""
-    profiles = current_customers(
-        customers, tidy("region"), tidy("segment")
-    )
+    profiles = current_customers(customers, tidy("region"), tidy("segment"))
     grains = F.lit(["SEGMENT", "REGION", "MONTH", "TOTAL"])
     groups = reconciled.join(profiles, "customer_id", "left").rollup("m", "region", "segment")
     totals = groups.agg(
@@ -88,13 +88,21 @@ def leakage_streaks(reconciled: DataFrame, min_months: int = 2) -> DataFrame:
     return streaks.where(F.col("streak_months") >= min_months).drop("run")
 
 
-def leakage_recovery(reconciled: DataFrame, period_end: date = PERIOD_END) -> DataFrame:
+def leakage_recovery(
+    reconciled: DataFrame, billing: DataFrame, period_end: date = PERIOD_END
+) -> DataFrame:
     """Split each leak into what later bills caught up on, and what is still outstanding.
 
-    An excess that is no duplicate pays off the customer's earlier leaks, oldest first, and never
-    a later one. What remains open is therefore the largest shortfall from any month to the end,
-    and it belongs to the newest leaks.
+    A leak is a shortfall beyond the tolerance. A catch-up is an excess of any size that nothing
+    else explains: no duplicate, no `logged_fault`, and no usage line altered since its issue.
+    It pays off the customer's earlier leaks, oldest first, and never a later one. What remains
+    open is therefore the largest shortfall from any month to the end, and it belongs to the
+    newest leaks.
     """
+    altered = usage_lines(billing).where(F.col("bill_line_hash") != bill_line_hash())
+    altered_months = billed_months(altered).distinct().withColumn("altered", F.lit(True))
+    is_explained = (F.col("dup_lines") > 0) | F.col("logged_fault") | F.col("altered").isNotNull()
+    counts = F.when(F.col("gap") < 0, is_flagged()).otherwise(~is_explained)
     newest_first = Window.partitionBy("customer_id").orderBy(F.desc("m"))
     whole_history = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     leaked, outstanding = F.col("leaked_amt"), F.col("outstanding_amt")
@@ -102,7 +110,8 @@ def leakage_recovery(reconciled: DataFrame, period_end: date = PERIOD_END) -> Da
     newer_leaks = F.sum(leaked).over(newest_first) - leaked
     own_share = F.least(leaked, F.greatest(still_open - newer_leaks, F.lit(0)))
     return (
-        reconciled.where(is_flagged() & (F.col("leakage_category") != DUPLICATE))
+        reconciled.join(altered_months, CUSTOMER_MONTH, "left")
+        .where(counts)
         .withColumn("leaked_amt", F.greatest(-F.col("gap"), F.lit(0)).cast(TOTAL))
         .withColumn("shortfall", F.sum(-F.col("gap")).over(newest_first))
         .withColumn("outstanding_amt", own_share.cast(TOTAL))

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.dates import month_of
-from tollgauge.functions.labels import label_key
-from tollgauge.functions.money import total, total_if
+from tollgauge.functions.labels import USAGE, is_charge, label_key
+from tollgauge.functions.money import TOTAL, total, total_if
 from tollgauge.operators.customers import registration_counts
 from tollgauge.operators.joins import count_matches
 from tollgauge.operators.marts import Fact
+from tollgauge.operators.quality import TIE_OUT_MARGIN
+from tollgauge.operators.rowsets import union_all
 
 
 def _match_plan_and_date(
@@ -101,3 +103,62 @@ def monthly_tie_out(
         total(amount * copies).alias("mart_amt"),
     )
     return months.withColumn("passed", F.col("dropped_rows") + F.col("extra_rows") == 0)
+
+
+def multiplied_lines(
+    billing: DataFrame, customers: DataFrame, plans: DataFrame, dates: DataFrame
+) -> DataFrame:
+    """Each bill line once for every join in which it has several partners, from one pass."""
+    joins = {
+        "plan_id": ("plan_id", plans),
+        "date": ("bill_month", dates),
+        "month_start": ("bill_month", dates),
+        "customer_id": ("customer_id", customers),
+    }
+    lines, outcomes = billing.drop("charge_type", "bill_line_hash"), []
+    for key, (column, dimension) in joins.items():
+        lines = count_matches(lines, column, dimension.select(key), f"{key}_matches")
+        matches = F.col(f"{key}_matches").alias("match_count")
+        outcomes.append(F.struct(F.lit(key).alias("joined_on"), matches))
+    excess = (F.col("billed_amount") * (F.col("match_count") - 1)).cast(TOTAL)
+    return (
+        lines.select("*", F.inline(F.array(*outcomes)))
+        .where(F.col("match_count") > 1)
+        .select("bill_id", "joined_on", "customer_id", "bill_month", "billed_amount", "match_count")
+        .withColumn("excess_amt", excess)
+    )
+
+
+def money_trail(
+    usage: DataFrame, clean: DataFrame, final: DataFrame, ledger: DataFrame
+) -> DataFrame:
+    """Each customer-month's money in all four tables, and whether the steps between them add up.
+
+    A null id or month is a value of its own. The tables are stacked and summed, not joined.
+    """
+
+    def amounts(rows: DataFrame, day: str, **columns: Column) -> DataFrame:
+        named = [amount.alias(name) for name, amount in columns.items()]
+        return rows.select("customer_id", month_of(day).alias("m"), *named)
+
+    billed = F.col("billed_amount")
+    for_usage = F.when(is_charge(USAGE), billed)
+    stacked = union_all(
+        [
+            amounts(usage, "usage_date", usage_amt=F.col("expected_charge")),
+            amounts(clean, "bill_month", clean_usage_amt=for_usage, clean_amt=billed),
+            amounts(final, "bill_month", final_amt=billed),
+            amounts(ledger, "bill_month", ledger_amt=F.col("amount_impact")),
+        ]
+    )
+    sums = [total(name).alias(name) for name in stacked.columns[2:]]
+    differences = {
+        "billing_gap": F.col("clean_usage_amt") - F.col("usage_amt"),
+        "unexplained_amt": F.col("final_amt") - F.col("clean_amt") - F.col("ledger_amt"),
+    }
+    return (
+        stacked.groupBy("customer_id", "m")
+        .agg(*sums)
+        .withColumns({name: amount.cast(TOTAL) for name, amount in differences.items()})
+        .withColumn("passed", F.greatest(*map(F.abs, differences)) < TIE_OUT_MARGIN)
+    )

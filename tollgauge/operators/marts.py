@@ -50,7 +50,8 @@ def _with_surrogate_keys(
 ) -> DataFrame:
     keyed = lookup(rows, plans_by_id(plans, "plan_key"), "plan_id")
     keyed = lookup(keyed, calendar_days(dates, fact.date, "date_key"), fact.date)
-    return lookup(keyed, customers.select("customer_id", "customer_key"), "customer_id")
+    # Both sides are plain shuffles, whose hot keys adaptive execution splits without a probe.
+    return keyed.join(customers.select("customer_id", "customer_key"), "customer_id")
 
 
 def usage_fact(

@@ -45,6 +45,20 @@ def customer_changes(
     )
 
 
+def merged_customers(
+    stored: DataFrame, feed: DataFrame, period_end: date = PERIOD_END
+) -> DataFrame:
+    """The whole dimension after its `customer_changes`."""
+    changes = customer_changes(stored, feed, period_end).drop("origin")
+    return changes.unionByName(stored.join(changes, "customer_key", "left_anti"))
+
+
+def merged_usage(usage: DataFrame, rated: DataFrame) -> DataFrame:
+    """The usage after each rated event has replaced all rows of its id; other copies stay."""
+    events = rated.select(*schemas.USAGE)
+    return events.unionByName(usage.join(events.select("usage_id"), "usage_id", "left_anti"))
+
+
 def usage_adjustments(usage: DataFrame, rated: DataFrame) -> DataFrame:
     """How merging `rated` would move what each customer owes for each month.
 

@@ -132,6 +132,24 @@ def watch_list(scored: DataFrame, report_date: date) -> DataFrame:
     return listed.orderBy(riskiest_first())
 
 
+def watch_list_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Everyone on either list, with their movement and whether they are newly critical."""
+    before, now = F.col("previous_probability"), F.col("churn_probability")
+    earlier = previous.select("customer_key", "customer_id", "churn_probability").toDF(
+        "customer_key", "previous_id", "previous_probability"
+    )
+    movement = F.when(before.isNull(), "ENTERED").when(now.isNull(), "LEFT").otherwise("STAYED")
+    new_critical = _reaches(CRITICAL) & (F.zeroifnull(before) < CRITICAL.floor)
+    return earlier.join(current, "customer_key", "full").select(
+        "customer_key",
+        F.coalesce("customer_id", "previous_id").alias("customer_id"),
+        movement.alias("movement"),
+        before,
+        now,
+        new_critical.eqNullSafe(True).alias("new_critical"),
+    )
+
+
 def _group_profile(probability_name: str) -> list[Column]:
     return [
         F.count("*").alias("customers"),

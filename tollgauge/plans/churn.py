@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollgauge.models import backtest, churn, evaluation, selection
-from tollgauge.operators import retention
+from tollgauge.models import backtest, churn, drift, evaluation, selection
+from tollgauge.operators import features, merges, rating, retention
 from tollgauge.plans.churn_store import ChurnStore
 from tollgauge.sources.inputs import Inputs
 
@@ -83,7 +83,7 @@ def churn_model_selection(
     """
     store = ChurnStore(spark, data_dir, out_dir)
     training = store.features.where(~churn.held_out())
-    candidates = selection.default_candidates(churn.CHURN)
+    candidates = selection.default_candidates()
     best, ranking = selection.select_model(churn.CHURN, training, candidates, folds)
     store.save(best, "churn_challenger")
     return ranking
@@ -97,3 +97,17 @@ def churn_forward_backtest(
     return backtest.forward_backtest(
         inputs.usage, inputs.billing, inputs.customers, inputs.plans, cutoff
     )
+
+
+def churn_feature_drift(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date | None = None
+) -> DataFrame:
+    """Measure how far today's features, after both feeds, have moved from the stored ones."""
+    store = ChurnStore(spark, data_dir, out_dir)
+    raw = store.inputs
+    usage = merges.merged_usage(raw.usage, rating.rate_feed(raw.read("usage_feed"), raw.plans))
+    customers = merges.merged_customers(raw.customers, raw.read("customer_feed"))
+    current = features.churn_features_from_raw(
+        usage, raw.billing, customers, raw.plans, raw.dates, run_date or date.today()
+    )
+    return drift.feature_drift(churn.CHURN, store.features, current)

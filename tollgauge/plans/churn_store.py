@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,51 +21,54 @@ _MODEL = "churn_classifier"
 class ChurnStore:
     """Gives scoring jobs the stored marts, features and model, and builds any that is missing.
 
-    Jobs that share an `out_dir` therefore share one model, until `churn_classifier` replaces it.
+    Marts and features that came from other input files are rebuilt too. The model is not: jobs
+    that share an `out_dir` share one model, until `churn_classifier` replaces it.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.inputs = Inputs(spark, data_dir)
         self.warehouse = Warehouse(spark, out_dir)
+        self.version = self.inputs.version(*layers.MART_INPUTS)
 
     @cached_property
     def marts(self) -> list[DataFrame]:
         """The stored customer, plan, daily usage and billing marts."""
-        return layers.stored_marts(self.inputs, self.warehouse, _SOURCE_MARTS)
+        stale = layers.stale_marts(self.inputs, self.warehouse, _SOURCE_MARTS)
+        layers.store_marts(self.inputs, self.warehouse, stale)
+        return [self.warehouse.read(MARTS, table) for table in _SOURCE_MARTS]
 
     @cached_property
     def features(self) -> DataFrame:
         """The stored feature table."""
-        if self.warehouse.has(MARTS, _FEATURES):
+        if self.warehouse.is_built_from(MARTS, _FEATURES, self.version):
             return self.warehouse.read(MARTS, _FEATURES)
         return self.rebuild_features()
 
     @cached_property
-    def model(self) -> RandomForestRegressionModel:
+    def model(self) -> PipelineModel:
         """The stored model."""
         path = self.warehouse.folder(MODELS, _MODEL)
         if is_complete(self.inputs.spark, path):
-            return RandomForestRegressionModel.load(path)
+            return PipelineModel.load(path)
         return self.retrain()
 
     def rebuild_features(self) -> DataFrame:
-        """Replace the feature table: from the marts if they are stored, else from the inputs."""
+        """Replace the feature table: from the marts if those are current, else the inputs."""
         inputs = self.inputs
-        if all(self.warehouse.has(MARTS, table) for table in _SOURCE_MARTS):
+        if not layers.stale_marts(inputs, self.warehouse, _SOURCE_MARTS):
             rows = features.churn_features(*self.marts)
         else:
             rows = features.churn_features_from_raw(
                 inputs.usage, inputs.billing, inputs.customers, inputs.plans, inputs.dates
             )
         self.features = self.warehouse.write(MARTS, _FEATURES, rows)
+        self.warehouse.mark_built_from(MARTS, _FEATURES, self.version)
         return self.features
 
-    def retrain(
-        self, trees: int = churn.TREES, depth: int = churn.DEPTH
-    ) -> RandomForestRegressionModel:
+    def retrain(self, trees: int = churn.TREES, depth: int = churn.DEPTH) -> PipelineModel:
         """Replace the model from the feature table, and load it back."""
         path = self.save(churn.train_churn_model(self.features, trees, depth), _MODEL)
-        self.model = RandomForestRegressionModel.load(path)
+        self.model = PipelineModel.load(path)
         return self.model
 
     def save(self, model: MLWritable, name: str) -> str:

@@ -13,17 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from tollgauge.functions.draws import DEFAULT_SEED
 from tollgauge.operators import billing, faults, quality, reconciliation, scorecards
 from tollgauge.operators.billing import CUSTOMER_MONTH
+from tollgauge.sources import schemas
+from tollgauge.sources.conform import amount_type, conform_schema
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.warehouse import CONTROL_TESTS, Warehouse
 
 
 def _deliver(
-    warehouse: Warehouse, name: str, plantings: Sequence[faults.Planting]
+    warehouse: Warehouse, name: str, bills: DataFrame, plantings: Sequence[faults.Planting]
 ) -> tuple[DataFrame, DataFrame]:
-    """Store the bills after the last planting and the ledger of all, and return both."""
+    """Store the faulty bills and their ledger in the types of input tables, and return both.
+
+    Only a rating error beyond the declared range of money makes them take a wider type for it.
+    """
+    ledger = faults.fault_ledger(plantings)
+    amounts = ledger.select("amount_impact")
+    for planting in plantings:
+        if planting.anomaly_type == faults.RATING_ERROR:
+            amounts = amounts.union(planting.outcomes.where("picked").select("new_amount"))
+    money = amount_type(amounts)
     tables = {
-        "fact_billing": plantings[-1].billing,
-        "anomaly_ledger": faults.fault_ledger(plantings),
+        "fact_billing": conform_schema(bills, {**schemas.BILLING, "billed_amount": money}),
+        "anomaly_ledger": conform_schema(ledger, {**schemas.LEDGER, "amount_impact": money}),
     }
     stored = warehouse.write_all(f"{CONTROL_TESTS}/{name}", tables)
     return stored["fact_billing"], stored["anomaly_ledger"]
@@ -39,7 +50,7 @@ def plant_duplicates(
 ) -> DataFrame:
     """Plant duplicate usage charges, and show for each usage line whether it was copied."""
     planting = faults.plant_duplicates(Inputs(spark, data_dir).billing, rate, seed)
-    _deliver(Warehouse(spark, out_dir), "duplicates", [planting])
+    _deliver(Warehouse(spark, out_dir), "duplicates", planting.billing, [planting])
     return planting.outcomes
 
 
@@ -54,7 +65,7 @@ def plant_unbilled(
 ) -> DataFrame:
     """Plant unbilled usage, and show each usage line's old and new amount."""
     planting = faults.plant_unbilled(Inputs(spark, data_dir).billing, rate, seed, fraction)
-    _deliver(Warehouse(spark, out_dir), "unbilled", [planting])
+    _deliver(Warehouse(spark, out_dir), "unbilled", planting.billing, [planting])
     return planting.outcomes
 
 
@@ -69,7 +80,7 @@ def plant_rating_errors(
     """Plant charges at another plan's rates, and show each usage line's old and new amount."""
     inputs = Inputs(spark, data_dir)
     planting = faults.plant_rating_errors(inputs.billing, inputs.plans, rate, seed)
-    _deliver(Warehouse(spark, out_dir), "rating_errors", [planting])
+    _deliver(Warehouse(spark, out_dir), "rating_errors", planting.billing, [planting])
     return planting.outcomes
 
 
@@ -84,7 +95,7 @@ def plant_downgrades(
     """Plant downgrades just before churn, and show what became of each churner's rental lines."""
     inputs = Inputs(spark, data_dir)
     planting = faults.plant_downgrades(inputs.billing, inputs.customers, inputs.plans, rate, seed)
-    _deliver(Warehouse(spark, out_dir), "downgrades", [planting])
+    _deliver(Warehouse(spark, out_dir), "downgrades", planting.billing, [planting])
     return planting.outcomes
 
 
@@ -93,9 +104,9 @@ def plant_faults(
 ) -> DataFrame:
     """Plant all four kinds of fault, and account for every cent that each step moved."""
     inputs = Inputs(spark, data_dir)
-    plantings = faults.plant_faults(inputs.billing, inputs.customers, inputs.plans, seed)
-    faulty, ledger = _deliver(Warehouse(spark, out_dir), "all_faults", plantings)
-    return faults.planting_summary(inputs.billing, plantings, faulty, ledger)
+    run = faults.plant_faults(inputs.billing, inputs.customers, inputs.plans, seed)
+    faulty, ledger = _deliver(Warehouse(spark, out_dir), "all_faults", run.billing, run.plantings)
+    return faults.planting_summary(run, faulty, ledger)
 
 
 def control_test(
@@ -108,8 +119,8 @@ def control_test(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     bills = billing.bill_run(billing.monthly_usage(inputs.usage), inputs.customers, inputs.plans)
     clean = warehouse.write(f"{CONTROL_TESTS}/end_to_end", "fact_billing_clean", bills)
-    plantings = faults.plant_faults(clean, inputs.customers, inputs.plans, seed)
-    faulty, ledger = _deliver(warehouse, "end_to_end", plantings)
+    run = faults.plant_faults(clean, inputs.customers, inputs.plans, seed)
+    faulty, ledger = _deliver(warehouse, "end_to_end", run.billing, run.plantings)
     quality.require_passed(quality.check_ledger_tie_out(clean, faulty, ledger, operator.eq))
 
     charged = billing.billed_months(billing.usage_lines(clean))

@@ -1,6 +1,7 @@
 """The warehouse's layers. Each is built from the stored layers before it, and from nothing else."""
 
 from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tollgauge.functions.dates import month_of
 from tollgauge.operators import billing, marts, quality, reconciliation, staging, trends
 from tollgauge.operators.calendar import PERIOD_MONTHS
+from tollgauge.operators.joins import fits_broadcast
 from tollgauge.operators.rowsets import union_all
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.schemas import RAW_TABLES
@@ -17,6 +19,9 @@ from tollgauge.sources.warehouse import MARTS, MONTH_FOLDER, QA, RAW, REPORTS, W
 STAGING_VIEWS = {table: f"staging_{table}" for table in staging.LABEL_COLUMNS}
 DIMENSIONS = ("dim_customer", "dim_plan", "dim_date")
 FACTS = ("fact_usage", "fact_billing", "fact_usage_daily")
+MART_INPUTS = (*DIMENSIONS, "fact_usage", "fact_billing")
+LEAKAGE_REPORT = "reconcile_usage_billing"
+WATCH_LIST_VIEW = "weekly_churn_monitor"
 
 
 def load_raw(landed: Inputs, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -50,12 +55,41 @@ def mart_definition(raw: Inputs, table: str) -> DataFrame:
         "fact_billing": (marts.billing_fact, "bill_month"),
     }[table]
     rows = with_keys(staged(raw, table), raw.customers, raw.plans, raw.dates)
-    return rows.withColumn(MONTH_FOLDER, month_of(day))
+    rows = rows.withColumn(MONTH_FOLDER, month_of(day))
+    # After a shuffle by customer, every task would write a small file for every month.
+    return rows if fits_broadcast(raw.customers) else rows.hint("rebalance", MONTH_FOLDER)
 
 
 def store_marts(raw: Inputs, warehouse: Warehouse, tables: Collection[str]) -> dict[str, DataFrame]:
     """Replace the named mart tables."""
-    return warehouse.write_all(MARTS, {table: mart_definition(raw, table) for table in tables})
+    if not tables:
+        return {}
+    version = raw.version(*MART_INPUTS)
+    stored = warehouse.write_all(MARTS, {table: mart_definition(raw, table) for table in tables})
+    announce_marts(warehouse, tables, version)
+    return stored
+
+
+def announce_marts(warehouse: Warehouse, tables: Collection[str], version: str) -> None:
+    """Record which inputs some new marts came from, and let the watch list see their files."""
+    for table in tables:
+        warehouse.mark_built_from(MARTS, table, version)
+    if warehouse.spark.catalog.tableExists(WATCH_LIST_VIEW):
+        warehouse.spark.catalog.refreshTable(WATCH_LIST_VIEW)
+
+
+def stale_marts(raw: Inputs, warehouse: Warehouse, tables: Collection[str]) -> list[str]:
+    """Those of the mart tables that are missing, or were built from other files than these."""
+    version = raw.version(*MART_INPUTS)
+    return [table for table in tables if not warehouse.is_built_from(MARTS, table, version)]
+
+
+def mart_facts(warehouse: Warehouse, since: date | None = None) -> list[DataFrame]:
+    """The stored usage and billing facts; with `since`, earlier months' folders are not read."""
+    facts = [warehouse.read(MARTS, table) for table in ("fact_usage", "fact_billing")]
+    if since is None:
+        return facts
+    return [rows.where(F.col(MONTH_FOLDER) >= since.replace(day=1)) for rows in facts]
 
 
 def stored_marts(raw: Inputs, warehouse: Warehouse, tables: Collection[str]) -> list[DataFrame]:
@@ -92,7 +126,7 @@ def store_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the leakage and trend reports from the stored marts."""
     usage, bills, daily = (warehouse.read(MARTS, table) for table in FACTS)
     reports = {
-        "reconcile_usage_billing": reconciliation.reconcile(usage, bills),
+        LEAKAGE_REPORT: reconciliation.reconcile(usage, bills),
         "revenue_drops": trends.revenue_drops(billing.monthly_revenue(bills)),
         "rolling_usage_rows": trends.rolling_usage_rows(daily),
     }

@@ -1,4 +1,7 @@
-"""Jobs that find revenue leakage, report on it, and measure how well it is found."""
+"""Jobs that find revenue leakage, report on it, and measure how well it is found.
+
+Where a job takes `from_marts`, naming a warehouse makes it read the facts stored there.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -16,6 +19,7 @@ from tollgauge.operators.joins import lookup
 from tollgauge.operators.marts import BILLING_FACT, USAGE_FACT, admitted
 from tollgauge.operators.reconciliation import TOLERANCE
 from tollgauge.operators.scorecards import SWEPT_TOLERANCES
+from tollgauge.plans import layers
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.storage import checkpoint
 from tollgauge.sources.warehouse import QA, Warehouse
@@ -30,8 +34,13 @@ def _admitted_facts(inputs: Inputs, since: date | None = None) -> list[DataFrame
     return facts
 
 
-def _reconcile(inputs: Inputs, tolerance: Decimal = TOLERANCE) -> DataFrame:
-    """Reconcile raw facts by the rules of the marts, without building the marts."""
+def _reconcile(
+    inputs: Inputs, tolerance: Decimal = TOLERANCE, from_marts: str | None = None
+) -> DataFrame:
+    """Reconcile the marts of the warehouse `from_marts`, or else raw facts by the marts' rules."""
+    if from_marts:
+        facts = layers.mart_facts(Warehouse(inputs.spark, from_marts))
+        return reconciliation.reconcile(*facts, tolerance)
     return reconciliation.reconcile(*_admitted_facts(inputs), tolerance, customers=inputs.customers)
 
 
@@ -42,12 +51,16 @@ def reconcile_usage_billing(
     tolerance: Decimal = TOLERANCE,
     since: date | None = None,
     missing_as_zero: bool = False,
+    from_marts: str | None = None,
 ) -> DataFrame:
     """Compare billed with owed usage per customer-month, and classify each gap.
 
     For a monthly close, `since` skips the files of earlier months. With `missing_as_zero`, a
     month that has no usage line at all counts as unbilled usage instead of as a variance.
     """
+    if from_marts:
+        facts = layers.mart_facts(Warehouse(spark, from_marts), since)
+        return reconciliation.reconcile(*facts, tolerance, missing_as_zero=missing_as_zero)
     inputs = Inputs(spark, data_dir)
     usage, bills = _admitted_facts(inputs, since)
     return reconciliation.reconcile(
@@ -78,26 +91,41 @@ def two_sided_reconciliation(
 
 
 def leakage_rollup(
-    spark: SparkSession, data_dir: str, *, tolerance: Decimal = TOLERANCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tolerance: Decimal = TOLERANCE,
+    from_marts: str | None = None,
 ) -> DataFrame:
     """Report leakage by month, region and segment, with subtotals."""
     inputs = Inputs(spark, data_dir)
-    return leakage.leakage_rollup(_reconcile(inputs, tolerance), inputs.customers)
+    return leakage.leakage_rollup(_reconcile(inputs, tolerance, from_marts), inputs.customers)
 
 
 def top_leakage_customers(
-    spark: SparkSession, data_dir: str, *, per_month: int = 100, tolerance: Decimal = TOLERANCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    per_month: int = 100,
+    tolerance: Decimal = TOLERANCE,
+    from_marts: str | None = None,
 ) -> DataFrame:
     """List each month's customers with the most unbilled usage, for recovery."""
-    leaks = checkpoint(leakage.leaks(_reconcile(Inputs(spark, data_dir), tolerance)))
+    leaks = checkpoint(leakage.leaks(_reconcile(Inputs(spark, data_dir), tolerance, from_marts)))
     return leakage.top_leaks(leaks, per_month)
 
 
 def leakage_streaks(
-    spark: SparkSession, data_dir: str, *, min_months: int = 2, tolerance: Decimal = TOLERANCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_months: int = 2,
+    tolerance: Decimal = TOLERANCE,
+    from_marts: str | None = None,
 ) -> DataFrame:
     """Find customers billed wrongly several months in a row, which points to a standing fault."""
-    return leakage.leakage_streaks(_reconcile(Inputs(spark, data_dir), tolerance), min_months)
+    reconciled = _reconcile(Inputs(spark, data_dir), tolerance, from_marts)
+    return leakage.leakage_streaks(reconciled, min_months)
 
 
 def leakage_recovery(
@@ -108,15 +136,22 @@ def leakage_recovery(
     period_end: date = PERIOD_END,
 ) -> DataFrame:
     """Tell usage that was merely billed late from leakage that is still open, with its age."""
-    reconciled = two_sided_reconciliation(spark, data_dir, tolerance=tolerance)
-    return leakage.leakage_recovery(reconciled, period_end)
+    inputs = Inputs(spark, data_dir)
+    reconciled = reconciliation.reconcile_both_ways(inputs.usage, inputs.billing, tolerance)
+    logged = scorecards.with_logged_fault(reconciled, inputs.ledger)
+    return leakage.leakage_recovery(logged, inputs.billing, period_end)
 
 
 def gap_carry_forward(
-    spark: SparkSession, data_dir: str, *, tolerance: Decimal = TOLERANCE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tolerance: Decimal = TOLERANCE,
+    from_marts: str | None = None,
 ) -> DataFrame:
     """Carry tolerated gaps forward, and raise an adjustment once they exceed the tolerance."""
-    return leakage.carry_gaps_forward(_reconcile(Inputs(spark, data_dir), tolerance), tolerance)
+    reconciled = _reconcile(Inputs(spark, data_dir), tolerance, from_marts)
+    return leakage.carry_gaps_forward(reconciled, tolerance)
 
 
 def sampled_leakage_estimate(
@@ -125,19 +160,16 @@ def sampled_leakage_estimate(
     out_dir: str | None = None,
     *,
     rate: float = 0.1,
-    target_size: int = 200_000,
     confidence: float = 0.95,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Estimate total under- and over-billing by reconciling a stratified sample of customers.
 
-    Precision depends on a sample's size and not on its share, so on a large base the rate falls
-    until about `target_size` are drawn. The sample is kept in the QA layer as evidence.
+    Precision depends on a sample's size and not on its share, so a large base needs only a small
+    `rate`. The sample is kept in the QA layer as evidence.
     """
     inputs = Inputs(spark, data_dir)
-    drawn = estimation.stratified_customers(
-        inputs.customers, inputs.plans, rate, target_size, seed=seed
-    )
+    drawn = estimation.stratified_customers(inputs.customers, inputs.plans, rate, seed=seed)
     sample = Warehouse(spark, out_dir).write(QA, "leakage_sample", drawn)
     usage, bills = (
         lookup(rows, sample.select("customer_id"), "customer_id", "left_semi")

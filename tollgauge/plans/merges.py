@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgauge.operators import merges, rating
+from tollgauge.operators import history, merges, rating
 from tollgauge.operators.calendar import PERIOD_END
 from tollgauge.operators.rowsets import without_copies
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.keyed_table import VERSION, KeyedTable
-from tollgauge.sources.warehouse import MERGED, Warehouse
+from tollgauge.sources.warehouse import MARTS, MERGED, Warehouse
 
 
 def _merge(
@@ -62,3 +62,10 @@ def late_usage_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     rated = rating.rate_feed(inputs.read("usage_feed"), inputs.plans)
     return merges.usage_adjustments(inputs.usage, rated)
+
+
+def customer_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each customer's dated versions of region, segment, plan and churn, for past reports."""
+    inputs = Inputs(spark, data_dir)
+    versions = history.customer_versions(inputs.customers, inputs.read("customer_feed"))
+    return Warehouse(spark, out_dir).write(MARTS, "customer_history", versions)

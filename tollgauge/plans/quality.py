@@ -2,15 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollgauge.functions.dates import month_of
+from tollgauge.functions.money import total
 from tollgauge.operators import billing, load_audits, quality, record_audits, scorecards
 from tollgauge.operators.calendar import PERIOD_END, PERIOD_MONTHS
 from tollgauge.operators.marts import BILLING_FACT, USAGE_FACT
 from tollgauge.operators.rowsets import union_all
 from tollgauge.plans import layers
 from tollgauge.sources.inputs import Inputs
+from tollgauge.sources.storage import checkpoint
 from tollgauge.sources.warehouse import QA, Warehouse
 
 
@@ -28,21 +31,28 @@ def pre_load_gate(
     `enforce`, a failed check then raises `FailedChecks`, so that the load can be called off.
     """
     landed = Inputs(spark, data_dir)
-    facts = {
-        table: landed.conformed(table) for table in ("fact_usage", "fact_billing", "anomaly_ledger")
-    }
-    usage, bills, ledger = facts.values()
-    clean = billing.bill_lines(
-        billing.monthly_usage(usage), landed.conformed("dim_customer"), landed.conformed("dim_plan")
+    usage, bills, ledger, customers, plans = map(
+        landed.conformed,
+        ["fact_usage", "fact_billing", "anomaly_ledger", "dim_customer", "dim_plan"],
     )
+    # Every check holds for subtotals as it does for rows, so each fact is read just once.
+    month = month_of("usage_date").alias("usage_date")
+    usage = _subtotals(usage, "expected_charge", "customer_id", month)
+    bills = _subtotals(bills, "billed_amount", "bill_month")
+    clean = billing.bill_lines(billing.monthly_usage(usage), customers, plans)
+    clean = _subtotals(clean, "billed_amount", "charge_type")
     checks = [
         quality.check_usage_tie_out(usage, clean),
         quality.check_ledger_tie_out(clean, bills, ledger),
         quality.check_billing_period(bills, months),
     ]
+    row_counts = [
+        rows.agg(F.lit(table).alias("table_name"), total("rows", "bigint").alias("row_count"))
+        for table, rows in (("fact_usage", usage), ("fact_billing", bills))
+    ]
     findings = {
         "gate_checks": union_all(checks),
-        "gate_row_counts": layers.row_counts(facts),
+        "gate_row_counts": union_all([*row_counts, layers.row_counts({"anomaly_ledger": ledger})]),
         "gate_faults": scorecards.ledger_summary(ledger),
     }
     report = Warehouse(spark, out_dir).write_all(QA, findings)["gate_checks"]
@@ -52,6 +62,30 @@ def pre_load_gate(
     return report
 
 
+def _subtotals(rows: DataFrame, amount: str, *by: Column | str) -> DataFrame:
+    groups = rows.groupBy(*by)
+    return checkpoint(groups.agg(F.sum(amount).alias(amount), F.count("*").alias("rows")))
+
+
+def issued_bills_gate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, enforce: bool = False
+) -> DataFrame:
+    """Trace each customer-month from usage through the stored clean bills to the final ones.
+
+    The grand totals' checks and the number of failing months are stored in the QA layer. With
+    `enforce`, any failure then raises `FailedChecks`, so that the load can be called off.
+    """
+    landed, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+    tables = ["fact_usage", "fact_billing_clean", "fact_billing", "anomaly_ledger"]
+    trail = load_audits.money_trail(*map(landed.conformed, tables))
+    months = warehouse.write(QA, "issued_bills", trail)
+    report = warehouse.write(QA, "issued_bills_checks", quality.check_money_trail(months))
+    if enforce:
+        quality.require_passed(report)
+    quality.log_verdict(report, "the issued bills")
+    return months
+
+
 def load_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, months: int = PERIOD_MONTHS
 ) -> DataFrame:
@@ -108,6 +142,13 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fanned_out_bill_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each bill line that a star-schema join would multiply, with the money it would add."""
+    inputs = Inputs(spark, data_dir)
+    dimensions = inputs.customers, inputs.plans, inputs.dates
+    return load_audits.multiplied_lines(inputs.billing, *dimensions)
+
+
 def monthly_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie raw to mart rows and money month by month, to catch what grand totals hide."""
     inputs = Inputs(spark, data_dir)

@@ -6,28 +6,35 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.models import churn
-from tollgauge.operators import features, retention
-from tollgauge.operators.joins import Pinned, narrowed_to
+from tollgauge.operators import features, merges, retention
+from tollgauge.operators.joins import Pinned, lookup, narrowed_to
 from tollgauge.plans.churn_store import ChurnStore
-from tollgauge.sources.storage import replace_partitions
+from tollgauge.plans.layers import WATCH_LIST_VIEW
+from tollgauge.sources.storage import (
+    SUCCESS_MARKER,
+    checkpoint,
+    file_sizes,
+    replace_partitions,
+    write_table,
+)
 from tollgauge.sources.warehouse import EXPORTS, MARTS
 
-REPORT_DATE = date(2023, 7, 3)
-# The two Mondays around the period's end, the second one run again as after a restart.
-ALERT_DATES = (date(2023, 6, 26), REPORT_DATE, REPORT_DATE)
-WATCH_LIST_VIEW = "weekly_churn_monitor"
-
 _CAMPAIGN = "retention_campaign"
 
 
-def _watch_list(store: ChurnStore, report_date: date) -> DataFrame:
-    """Score the early-warning cohort on features rebuilt from the marts as of `report_date`."""
-    customers, plans, *facts = store.marts
-    cohort = retention.early_warning_cohort(customers)
-    keys = Pinned.of(cohort.select("customer_key"))
-    daily, bills = (narrowed_to(rows, keys) for rows in facts)
-    rows = features.with_features(cohort, plans, features.activity(daily, bills, report_date))
-    return retention.watch_list(churn.score_churn(store.model, rows), report_date)
+def _cohort_activity(store: ChurnStore) -> list[DataFrame]:
+    """The early-warning cohort's daily usage and billing measures, which hold for any date."""
+    customers, _, daily, bills = store.marts
+    keys = Pinned.of(retention.early_warning_cohort(customers).select("customer_key"))
+    return [narrowed_to(daily, keys), features.billing_stats(narrowed_to(bills, keys))]
+
+
+def _watch_list(store: ChurnStore, daily: DataFrame, billed: DataFrame, day: date) -> DataFrame:
+    """Score the early-warning cohort on features as of `day`."""
+    customers, plans, *_ = store.marts
+    measures = features.usage_stats(daily, day).join(billed, "customer_key", "full")
+    rows = features.with_features(retention.early_warning_cohort(customers), plans, measures)
+    return retention.watch_list(churn.score_churn(store.model, rows), day)
 
 
 def weekly_churn_monitor(
@@ -35,12 +42,20 @@ def weekly_churn_monitor(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    report_date: date = REPORT_DATE,
+    report_date: date | None = None,
 ) -> DataFrame:
-    """Publish new, complaining, active customers as a view, each with a score and an action."""
-    watched = _watch_list(ChurnStore(spark, data_dir, out_dir), report_date)
-    watched.createOrReplaceTempView(WATCH_LIST_VIEW)
-    return spark.table(WATCH_LIST_VIEW)
+    """Publish new, complaining, active customers as a view, each with a score and an action.
+
+    The date is today's unless given. The view pins nothing, and so follows the marts whenever this
+    session rebuilds them.
+    """
+    store, day = ChurnStore(spark, data_dir, out_dir), report_date or date.today()
+    customers, _, *facts = store.marts
+    cohort = retention.early_warning_cohort(customers)
+    daily, bills = (rows.join(cohort, "customer_key", "left_semi") for rows in facts)
+    live = _watch_list(store, daily, features.billing_stats(bills), day)
+    live.createOrReplaceTempView(WATCH_LIST_VIEW)
+    return _watch_list(store, *_cohort_activity(store), day)
 
 
 def monitor_summary(
@@ -48,10 +63,11 @@ def monitor_summary(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    report_date: date = REPORT_DATE,
+    report_date: date | None = None,
 ) -> DataFrame:
-    """Sum up the weekly watch list by recommended action."""
-    return retention.monitor_summary(_watch_list(ChurnStore(spark, data_dir, out_dir), report_date))
+    """Sum up the weekly watch list, by default today's, by recommended action."""
+    store, day = ChurnStore(spark, data_dir, out_dir), report_date or date.today()
+    return retention.monitor_summary(_watch_list(store, *_cohort_activity(store), day))
 
 
 def weekly_alert_log(
@@ -59,31 +75,71 @@ def weekly_alert_log(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    run_dates: Sequence[date] = ALERT_DATES,
+    run_dates: Sequence[date] = (),
 ) -> DataFrame:
-    """Log the critical and high risks of each run date, and return the whole log.
+    """Log the critical and high risks of today or of the run dates, and return the whole log.
 
     Running a date again replaces its own row and keeps the others.
     """
-    if not run_dates:
-        raise ValueError("name at least one run date")
     store = ChurnStore(spark, data_dir, out_dir)
     path = store.warehouse.path(MARTS, "churn_alert_log")
-    for run_date in run_dates:
-        counts = retention.alert_counts(_watch_list(store, run_date), run_date)
+    daily, billed = map(checkpoint, _cohort_activity(store))
+    for day in run_dates or [date.today()]:
+        counts = retention.alert_counts(_watch_list(store, daily, billed, day), day)
         log = replace_partitions(counts, path, "alert_date")
     return log
 
 
+def watch_list_changes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date | None = None,
+    apply_feed: bool = True,
+) -> DataFrame:
+    """Store today's watch list, and tell who entered, left or became critical since the last.
+
+    With `apply_feed`, the customers are those after the care updates. The list and its newly
+    critical cases are kept by date, and running a date again replaces only its own.
+    """
+    store, day = ChurnStore(spark, data_dir, out_dir), run_date or date.today()
+    inputs, customers = store.inputs, store.inputs.customers
+    if apply_feed:
+        customers = merges.merged_customers(customers, inputs.read("customer_feed"))
+    cohort = store.warehouse.write(MARTS, "watch_cohort", retention.early_warning_cohort(customers))
+    usage, bills = (
+        lookup(rows, cohort.select("customer_id").distinct(), "customer_id", "left_semi")
+        for rows in (inputs.usage, inputs.billing)
+    )
+    rows = features.churn_features_from_raw(usage, bills, cohort, inputs.plans, inputs.dates, day)
+    scored = churn.score_churn(store.model, rows.dropna(subset="monthly_rental"))
+    listed = cohort.select("customer_key", "customer_id").join(
+        scored.select("customer_key", "churn_probability"), "customer_key"
+    )
+
+    lists, dated = store.warehouse.path(MARTS, "watch_lists"), f"run_date={day}"
+    current = write_table(listed, f"{lists}/{dated}")
+    stored = [marker.split("/")[-2] for marker in file_sizes(spark, f"{lists}/*/{SUCCESS_MARKER}")]
+    last = max((folder for folder in stored if folder < dated), default=None)
+    previous = spark.read.parquet(f"{lists}/{last}") if last else current.limit(0)
+    changes = retention.watch_list_changes(previous, current)
+    alerts = store.warehouse.path(MARTS, "critical_alerts")
+    write_table(changes.where("new_critical"), f"{alerts}/{dated}")
+    return changes
+
+
 def _build_campaign(store: ChurnStore, segment: str = "Consumer", tier: str = "S") -> DataFrame:
     cohort = retention.campaign_cohort(store.features, segment, tier)
     scored = churn.score_churn(store.model, cohort)
     campaign = retention.retention_campaign(scored, store.inputs.customers, datetime.now(UTC))
-    return store.warehouse.write(MARTS, _CAMPAIGN, campaign)
+    stored = store.warehouse.write(MARTS, _CAMPAIGN, campaign)
+    store.warehouse.mark_built_from(MARTS, _CAMPAIGN, store.version)
+    return stored
 
 
 def _stored_campaign(store: ChurnStore) -> DataFrame:
-    if store.warehouse.has(MARTS, _CAMPAIGN):
+    if store.warehouse.is_built_from(MARTS, _CAMPAIGN, store.version):
         return store.warehouse.read(MARTS, _CAMPAIGN)
     return _build_campaign(store)
 

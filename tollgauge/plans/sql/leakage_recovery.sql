@@ -1,5 +1,13 @@
 -- Each customer's leaks and catch-ups walked in order, and all that was paid applied oldest first.
-WITH RECURSIVE months AS (
+WITH RECURSIVE faulty AS (
+    SELECT customer_id, m, true AS explained FROM $logged_leakage
+    UNION
+    SELECT customer_id, date_trunc('month', bill_month)::DATE, true
+    FROM $staged_billing
+    WHERE charge_type = 'Usage'
+        AND bill_id IN (SELECT bill_id FROM $bill_hash_audit WHERE finding = 'CHANGED')
+),
+months AS (
     SELECT
         customer_id,
         m,
@@ -7,7 +15,8 @@ WITH RECURSIVE months AS (
         row_number() OVER history AS place,
         sum(greatest(-gap, 0)) OVER history AS leaked_so_far
     FROM $two_sided_reconciliation
-    WHERE leakage_category NOT IN ('CLEAN', 'OVER_BILLING_DUPLICATE')
+    LEFT JOIN faulty USING (customer_id, m)
+    WHERE gap < -5 OR (gap > 0 AND dup_lines = 0 AND explained IS NULL)
     WINDOW history AS (PARTITION BY customer_id ORDER BY m)
 ),
 walk AS (

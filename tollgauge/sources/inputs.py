@@ -1,5 +1,6 @@
 """The folder of input tables that every job starts from."""
 
+import hashlib
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.sources.conform import conform_schema
 from tollgauge.sources.schemas import INPUT_TABLES, ddl
-from tollgauge.sources.storage import is_emptied
+from tollgauge.sources.storage import describe, is_emptied
 
 
 @dataclass
@@ -28,8 +29,16 @@ class Inputs:
         return self.spark.read.schema(ddl(INPUT_TABLES[table])).parquet(self.path(table))
 
     def landed(self, table: str) -> DataFrame:
-        """Read a table with whatever columns and types its files have."""
-        return self.spark.read.parquet(self.path(table))
+        """Read a table with whatever columns and types its files have, matched by name.
+
+        A file that lacks a column gives nulls. Files that disagree on a type raise an error.
+        """
+        return self.spark.read.option("mergeSchema", True).parquet(self.path(table))
+
+    def version(self, *tables: str) -> str:
+        """A fingerprint of the tables' place and files, by which what is built from them dates."""
+        states = [describe(self.spark, self.path(table)) for table in tables]
+        return hashlib.sha256(repr(states).encode()).hexdigest()[:16]
 
     def conformed(self, table: str) -> DataFrame:
         """Read a landed table and convert it to its declared schema."""

@@ -6,7 +6,8 @@ A table is a snapshot plus numbered sets of changed rows, each in a folder of it
 
 An upsert writes only its own rows, and reading lets them replace the earlier rows with their
 keys. A folder counts once Spark has marked it complete, so a write that is cut short stays
-invisible, and writing a version again gives the same table.
+invisible, and writing a version again gives the same table. Small changes are merged with each
+other, so only a few folders are ever live.
 """
 
 import re
@@ -18,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollgauge.sources.storage import SUCCESS_MARKER, file_sizes, write_table
+from tollgauge.sources.storage import SUCCESS_MARKER, describe, file_sizes, write_table
 
 VERSION = "table_version"
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
-_COMPLETE_FOLDER = re.compile(rf"/({_SNAPSHOT}|{_CHANGES})-(\d+)/{SUCCESS_MARKER}$")
+_MERGED = "merged"
+_PART = "table_part"
+_COMPLETE_FOLDER = re.compile(rf"/({_SNAPSHOT}|{_CHANGES}|{_MERGED})-(\d+)/{SUCCESS_MARKER}$")
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,9 @@ class KeyedTable:
     """A stored table with one current row per key, for one writer at a time.
 
     Null is a key value like any other. The row of the latest version wins, unless `newest_by`
-    names columns that rank a key's rows whatever order they arrive in.
+    names columns that rank a key's rows whatever order they arrive in. `part` is a SQL
+    expression of the keys with a few integer values; rows are stored by it, and `rows_for` reads
+    only the parts that it needs.
     """
 
     spark: SparkSession
@@ -40,15 +45,17 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
+    part: str | None = None
     min_changes_to_compact: int = 8
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """An existing table, with the schema and keys that it was written with."""
-        markers = file_sizes(spark, f"{path}/{_SNAPSHOT}-*/{SUCCESS_MARKER}")
+        markers = file_sizes(spark, f"{path}/*/{SUCCESS_MARKER}")
         if not markers:
             raise FileNotFoundError(f"{path} holds no table")
-        snapshot = spark.read.parquet(min(markers).removesuffix(SUCCESS_MARKER))
+        folders = [marker.removesuffix(SUCCESS_MARKER) for marker in markers]
+        snapshot = spark.read.parquet(*folders, recursiveFileLookup=True)
         return cls(spark, path, snapshot.drop(VERSION).schema, **snapshot.schema[VERSION].metadata)
 
     def latest_version(self) -> int | None:
@@ -61,11 +68,13 @@ class KeyedTable:
 
     def read_versioned(self, before: int | None = None) -> DataFrame:
         """Like `read`, with the version that wrote each row in `table_version`."""
-        folders = self._live_folders(before)
-        snapshot = self._scan(folders[:1])
+        return self._current(self._live_folders(before))
+
+    def _current(self, folders: Sequence[str], parts: Sequence[int] | None = None) -> DataFrame:
+        snapshot = self._scan(folders[:1], parts)
         if len(folders) < 2:
             return snapshot
-        changes = self._scan(folders[1:])
+        changes = self._scan(folders[1:], parts)
         untouched = self._match(snapshot, changes, "left_anti")
         if self.newest_by:
             changes = changes.unionByName(self._match(snapshot, changes, "left_semi"))
@@ -75,7 +84,10 @@ class KeyedTable:
 
     def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The part of `read` whose keys occur in `wanted`."""
-        return self._match(self.read(before), wanted, "left_semi")
+        folders, parts = self._live_folders(before), None
+        if self.part and folders:
+            parts = [row[0] for row in wanted.selectExpr(self.part).distinct().collect()]
+        return self._match(self._current(folders, parts), wanted, "left_semi")
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Store `rows`, at most one per key, as `version`; repeating the last one is harmless."""
@@ -85,8 +97,14 @@ class KeyedTable:
         folder = self._folder(_CHANGES if earlier else _SNAPSHOT, version)
         stamp = F.lit(version).cast("bigint").alias(VERSION)
         self._write(rows.select(*self.schema.names, stamp), folder)
-        if earlier and self._outweigh([*earlier[1:], folder], snapshot=earlier[0]):
+        snapshot, *changes = self._live_folders()
+        if len(changes) < max(self.min_changes_to_compact, 2):
+            return
+        # Waiting until the changes are as large as the snapshot keeps its rewriting linear.
+        if sum(map(self._size, changes)) >= self._size(snapshot):
             self.compact()
+        else:
+            self._write(self._current(changes), self._folder(_MERGED, version))
 
     def compact(self) -> None:
         """Fold the changes into a new snapshot. Older folders are left for readers under way."""
@@ -94,22 +112,21 @@ class KeyedTable:
             self._write(self.read_versioned(), self._folder(_SNAPSHOT, self.latest_version()))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        layout = {"keys": list(self.keys), "newest_by": list(self.newest_by)}
-        write_table(rows.withMetadata(VERSION, layout), folder)
+        layout = {"keys": list(self.keys), "newest_by": list(self.newest_by), "part": self.part}
+        rows = rows.withMetadata(VERSION, layout)
+        if self.part:
+            parted = rows.withColumn(_PART, F.expr(self.part)).hint("rebalance", _PART)
+            write_table(parted, folder, [_PART])
+        else:
+            write_table(rows, folder)
 
     def _match(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         other_keys = others.select([F.col(key).alias(f"other_{key}") for key in self.keys])
         same_key = [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in self.keys]
         return rows.join(other_keys, same_key, how)
 
-    def _outweigh(self, changes: Sequence[str], snapshot: str) -> bool:
-        """Waiting until the changes are as large as the snapshot keeps rewriting linear."""
-
-        def size(folder: str) -> int:
-            return sum(file_sizes(self.spark, f"{folder}/*.parquet").values())
-
-        enough = len(changes) >= self.min_changes_to_compact
-        return enough and sum(map(size, changes)) >= size(snapshot)
+    def _size(self, folder: str) -> int:
+        return describe(self.spark, folder)[-1]
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version}"
@@ -125,12 +142,18 @@ class KeyedTable:
         base = max((n for kind, n in complete if kind == _SNAPSHOT), default=None)
         if base is None:
             return []
-        later = sorted(n for kind, n in complete if kind == _CHANGES and n > base)
-        return [self._folder(_SNAPSHOT, base), *[self._folder(_CHANGES, n) for n in later]]
+        merged = sorted(n for kind, n in complete if kind == _MERGED and n > base)[-1:]
+        later = sorted(n for kind, n in complete if kind == _CHANGES and n > max([base, *merged]))
+        live = [(_SNAPSHOT, base), *[(_MERGED, n) for n in merged], *[(_CHANGES, n) for n in later]]
+        return [self._folder(kind, n) for kind, n in live]
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], parts: Sequence[int] | None) -> DataFrame:
         schema = StructType(list(self.schema)).add(VERSION, "long")
+        if parts is not None:
+            wanted = tuple(f"/{_PART}={part}" for part in parts)
+            stored = [path for folder in folders for path in file_sizes(self.spark, f"{folder}/*")]
+            folders = [path for path in stored if path.endswith(wanted)]
         if folders:
-            return self.spark.read.schema(schema).parquet(*folders)
+            return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
         return self.spark.range(0).limit(0).select(nulls)

@@ -66,6 +66,8 @@ BILLING: Schema = {
     "bill_line_hash": "string",
 }
 
+CLEAN_BILLING: Schema = {name: kind for name, kind in BILLING.items() if name != "bill_line_hash"}
+
 LEDGER: Schema = {
     "ledger_id": "bigint",
     "customer_id": "string",
@@ -123,6 +125,7 @@ RAW_TABLES: Mapping[str, Schema] = {
 
 INPUT_TABLES: Mapping[str, Schema] = {
     **RAW_TABLES,
+    "fact_billing_clean": CLEAN_BILLING,
     "tariff_sheet": TARIFF_SHEET,
     "usage_feed": USAGE_FEED,
     "customer_feed": CUSTOMER_FEED,

@@ -118,16 +118,26 @@ def is_emptied(spark: SparkSession, folder: str) -> bool:
     return True
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
+def describe(spark: SparkSession, location: str) -> tuple[str, int, int, int] | None:
+    """A file's or folder's full path, time of change, number of files and bytes, if it exists."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return None
+    status, content = file_system.getFileStatus(path), file_system.getContentSummary(path)
+    name = status.getPath().toString()
+    return name, status.getModificationTime(), content.getFileCount(), content.getLength()
+
+
+def is_complete(spark: SparkSession, folder: str, marker: str = SUCCESS_MARKER) -> bool:
     """Whether a write to the folder ran to its end."""
-    file_system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    return file_system.exists(marker)
+    file_system, path = _locate(spark, f"{folder}/{marker}")
+    return file_system.exists(path)
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Mark a folder whose writer, like that of a model, leaves no marker of its own."""
-    file_system, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    file_system.create(marker).close()
+def mark_complete(spark: SparkSession, folder: str, marker: str = SUCCESS_MARKER) -> None:
+    """Mark a folder whose writer, like that of a model, leaves no such marker of its own."""
+    file_system, path = _locate(spark, f"{folder}/{marker}")
+    file_system.create(path).close()
 
 
 def replace_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:

@@ -12,6 +12,7 @@ from tollgauge.sources.storage import (
     SUCCESS_MARKER,
     file_sizes,
     is_complete,
+    mark_complete,
     publish_view,
     scratch_folder,
     write_table,
@@ -63,6 +64,14 @@ class Warehouse:
         """Whether the table is stored in full."""
         return is_complete(self.spark, self.path(layer, table))
 
+    def is_built_from(self, layer: str, table: str, version: str) -> bool:
+        """Whether the table is stored, and was built from this version of its inputs."""
+        return is_complete(self.spark, self.path(layer, table), f"_FROM-{version}")
+
+    def mark_built_from(self, layer: str, table: str, version: str) -> None:
+        """Record the version of a table's inputs, until the table is next replaced."""
+        mark_complete(self.spark, self.path(layer, table), f"_FROM-{version}")
+
     def read(self, layer: str, table: str) -> DataFrame:
         """Read a stored table, refusing one whose write was cut short."""
         path = self.path(layer, table)

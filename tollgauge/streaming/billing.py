@@ -91,7 +91,7 @@ def stream_reconciliation(
     A bill that comes before its usage is stored at once, and gets a verdict when that follows.
     """
     job = StreamJob(spark, data_dir, out_dir, "reconciliation")
-    table = job.table(_VERDICTS | _RUNNING_COUNTS, CUSTOMER_MONTH)
+    table = job.table(_VERDICTS | _RUNNING_COUNTS, CUSTOMER_MONTH, part="year(m) * 100 + month(m)")
     verdict = F.when(F.col("event_count") > 0, reconciliation.leakage_category(tolerance))
 
     def revise(batch: DataFrame, batch_id: int) -> None:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tollgauge.models import churn
 from tollgauge.operators import customers, features, retention
 from tollgauge.operators.calendar import PERIOD_END
+from tollgauge.operators.joins import lookup
 from tollgauge.plans.churn_store import ChurnStore
+from tollgauge.sources.storage import checkpoint
 from tollgauge.streaming.runner import StreamJob
 
 _ALERTS = {
@@ -37,11 +39,13 @@ def stream_churn_alerts(
     current_keys = job.inputs.customers.groupBy("customer_id").agg(
         F.max("customer_key").alias("customer_key")
     )
-    activity = store.features.join(current_keys, "customer_key")
+    current = store.features.join(current_keys, "customer_key")
+    activity = checkpoint(current.select("customer_id", *features.ACTIVITY_FEATURES))
 
     def rescore(records: DataFrame, batch_id: int) -> None:
         states = customers.customer_state(customers.latest_care_records(records), period_end)
-        rows = features.with_features(states, job.inputs.plans, activity, by="customer_id")
+        measures = lookup(activity, states.select("customer_id"), "customer_id", "left_semi")
+        rows = features.with_features(states, job.inputs.plans, measures, by="customer_id")
         is_listed = retention.is_early_warning() & F.col("monthly_rental").isNotNull()
         scored = churn.score_churn(model, rows).withColumn(
             "churn_probability", F.when(is_listed, F.col("churn_probability"))

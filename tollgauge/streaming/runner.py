@@ -59,11 +59,15 @@ class StreamJob:
         return self.inputs.stream(table, int(batch_bytes))
 
     def table(
-        self, schema: Schema, keys: Sequence[str], newest_by: Sequence[str] = ()
+        self,
+        schema: Schema,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        part: str | None = None,
     ) -> KeyedTable:
         """The table that the job keeps current."""
         struct = StructType.fromDDL(ddl(schema))
-        return KeyedTable(self.spark, f"{self.folder}/table", struct, keys, newest_by)
+        return KeyedTable(self.spark, f"{self.folder}/table", struct, keys, newest_by, part)
 
     def run(self, stream: DataFrame, apply_batch: Callable[[DataFrame, int], None]) -> None:
         """Pass each micro-batch's new or changed rows to `apply_batch`."""

@@ -26,6 +26,7 @@ _ROLLING_SPEND = {
     "rolling_90d_charge": TOTAL,
     "days": f"array<struct<usage_date: date, expected_charge: {TOTAL}>>",
 }
+_CUSTOMER_BUCKET = "pmod(xxhash64(customer_id), 16)"
 _SENDER_DAY = {"received_date": "date", "switch_name": "string"}
 _FEED_COUNTS = ["record_count", "bad_time_count", "late_count", "early_count", "orphan_count"]
 
@@ -75,7 +76,7 @@ def stream_rolling_spend(
     day that has left it is never needed again.
     """
     job = StreamJob(spark, data_dir, out_dir, "rolling_spend")
-    table = job.table(_ROLLING_SPEND, ["customer_id"])
+    table = job.table(_ROLLING_SPEND, ["customer_id"], part=_CUSTOMER_BUCKET)
 
     def advance(events: DataFrame, batch_id: int) -> None:
         new_charges = job.first_sightings(events, batch_id, ["usage_id"]).drop("usage_id")
