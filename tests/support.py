@@ -148,7 +148,8 @@ def executed_plans(spark, action):
     first = last_query() + 1
     action()
     queries = [store.execution(number).get() for number in range(first, last_query())]
-    return [query.physicalPlanDescription().partition("Initial Plan")[0] for query in queries]
+    plans = [query.physicalPlanDescription() for query in queries]
+    return [plan.partition("\n+- == Initial Plan")[0] for plan in plans]
 
 
 @contextmanager

@@ -1,5 +1,6 @@
 """Reports against small cases that were worked out by hand."""
 
+import hashlib
 from datetime import date
 
 import pytest
@@ -37,6 +38,9 @@ def test_only_an_unexplained_later_excess_recovers_a_leak(run):
     months = [(name, *month) for name, amounts in billed.items() for month in zip(MONTHS, amounts)]
     numbered = [(number, *month) for number, month in enumerate(months)]
     lines = rows(LINE, *numbered, charge_type="USAGE")
+    for line in lines:
+        content = "{customer_id}|{bill_month}|USAGE|nan|{billed_amount}.0".format(**line)
+        line["bill_line_hash"] = hashlib.sha1(content.encode()).hexdigest()
     lines[5]["bill_line_hash"] = "that of another amount"
     recovery = run(
         leakage.leakage_recovery,

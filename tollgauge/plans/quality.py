@@ -44,7 +44,7 @@ def pre_load_gate(
     checks = [
         quality.check_usage_tie_out(usage, clean),
         quality.check_ledger_tie_out(clean, bills, ledger),
-        quality.check_billing_period(bills, months),
+        quality.check_billing_period(bills, months, F.col("rows")),
     ]
     row_counts = [
         rows.agg(F.lit(table).alias("table_name"), total("rows", "bigint").alias("row_count"))
