@@ -69,7 +69,7 @@ def select_model(
             ]
         areas = [[run.result() for run in candidate_runs] for candidate_runs in runs]
         ranked = sorted(zip(candidates, areas), key=lambda outcome: -fmean(outcome[1]))
-        best = ranked[0][0].learner.fit(examples)
+        best = PipelineModel([*encoding.stages, ranked[0][0].learner.fit(examples)])
 
     ranking = [
         (rank, candidate.kind, candidate.settings, folds, fmean(auc), pstdev(auc), rank == 1)
@@ -79,4 +79,4 @@ def select_model(
         "model_rank bigint, model_kind string, settings string, folds bigint, "
         "mean_auc double, auc_spread double, selected boolean"
     )
-    return PipelineModel([*encoding.stages, best]), literal_rows(rows.sparkSession, ranking, columns)
+    return best, literal_rows(rows.sparkSession, ranking, columns)
