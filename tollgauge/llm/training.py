@@ -1,9 +1,10 @@
 """The bounded samples of labelled documents that classifiers learn from."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.llm.batches import ids_and_texts, whole_text
+from tollgauge.operators.rowsets import union_all
 from tollgauge.sources.storage import checkpoint
 
 MAX_LABELS = 32
@@ -22,16 +23,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_per_label: int) -> D
     totals = dict(known.groupBy("label").count().take(MAX_LABELS + 1))
     if len(totals) > MAX_LABELS:
         raise ValueError(f"there are more than {MAX_LABELS} different labels")
-    weight = F.lit(1.0)
+    weight, draws = F.lit(1.0), [known.limit(0)]
+    place = F.xxhash64("doc_id") / 2.0**64 + 0.5
     for label, total in totals.items():
-        weight = F.when(F.col("label") == label, max(1.0, total / max_per_label)).otherwise(weight)
-
-    # Spark applies the rank limit in each task, before the shuffle.
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = known.withColumn("place", place).where(F.col("place") <= max_per_label)
+        has_label = F.col("label") == label
+        weight = F.when(has_label, max(1.0, total / max_per_label)).otherwise(weight)
+        # Thinning first keeps the final merge small, however many tasks take part in it.
+        thinned = known.where(has_label & (place * total <= 2 * max_per_label + 32))
+        draws.append(thinned.orderBy(place, "doc_id").limit(max_per_label))
     texts = (
         ids_and_texts(docs)
-        .join(F.broadcast(drawn), "doc_id")
+        .join(F.broadcast(union_all(draws)), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max(whole_text("text")).alias("text"))
     )
