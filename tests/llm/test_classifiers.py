@@ -14,7 +14,7 @@ from tollgauge.llm import jobs
 from tollgauge.llm.ordinal import fit_cumulative_link
 from tollgauge.llm.quality import drop_low_quality, fit_quality_model, grade_documents
 from tollgauge.llm.ragged import Ragged
-from tollgauge.llm.toxicity import drop_toxic, score_toxicity
+from tollgauge.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tollgauge.llm.training import labelled_sample
 
 # Nonsense words that stand in for abuse.
@@ -93,6 +93,20 @@ def test_toxic_sample_documents_are_found_when_unseen(spark, large_dir):
     assert np.mean([row["predicted"] for row in tested if not row["toxic"]]) < 0.005
 
 
+def test_texts_full_of_abuse_do_not_hide_a_few_insults_in_a_long_one(spark):
+    def text(number):
+        if number % 5:
+            return prose(number, 400)
+        if number % 100:
+            return laced(number, ABUSE, 2) + " zork" * (300 if number % 50 == 0 else 0)
+        return f"{prose(number, 1_000)} {' '.join(ABUSE)}"
+
+    docs = documents(spark, [(number, text(number)) for number in range(1_500)])
+    labels = labels_of(spark, [(number, int(number % 5 == 0)) for number in range(1_000)])
+    unseen = records(score_toxicity(docs, fit_toxicity_model(docs, labels)))[1_000:]
+    assert [row["doc_id"] for row in unseen if row["predicted"]] == list(range(1_000, 1_500, 5))
+
+
 @pytest.fixture(scope="module")
 def abuse_model(spark):
     """The held-out labels are all wrong, which would spoil a model that learnt from them."""

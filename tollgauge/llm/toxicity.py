@@ -31,6 +31,8 @@ _SHARED_BITS = 18
 # A telling word is this many times likelier in toxic text, with at least this G statistic.
 _MIN_RATIO = 8.0
 _MIN_EVIDENCE = 12.0
+# However alike the ordinary training texts are, so many nats per word are still noise.
+_MIN_SPREAD = 1e-3
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,26 @@ class _Table:
         return values_of(keys, self.keys, self.values, default)
 
 
+@dataclass(frozen=True)
+class _Calibration:
+    """A logistic curve over how far a difference of log-likelihoods lies from an ordinary one.
+
+    The distance grows only logarithmically. Texts full of abuse lie a thousand times further out
+    than those with a few insults, and would otherwise pull the threshold past the latter.
+    """
+
+    centre: float = 0.0
+    spread: float = _MIN_SPREAD
+    slope: float = 0.0
+    threshold: float = np.inf
+
+    def distances(self, differences: np.ndarray) -> np.ndarray:
+        return np.arcsinh((differences - self.centre) / self.spread)
+
+    def scores(self, differences: np.ndarray) -> np.ndarray:
+        return sigmoid(self.slope * self.distances(differences) - self.threshold)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The discounted probabilities of both classes, their shared backoff and the calibration."""
@@ -52,8 +74,7 @@ class ToxicityModel:
     backoffs: _Table
     words: _Table
     shared: np.ndarray
-    slope: float = 0.0
-    intercept: float = -np.inf
+    calibration: _Calibration = _Calibration()
 
     def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """P(word | context), in one column for ordinary and one for toxic text."""
@@ -68,9 +89,8 @@ class ToxicityModel:
             words = bare_words(texts)
             logs = np.log(self.probabilities(preceding(words), words.values))
             ordinary, toxic = (words.reduce(np.add, each) / words.sizes.clip(1) for each in logs.T)
-            scores = sigmoid(self.slope * (toxic - ordinary) + self.intercept)
             return {
-                "score": np.where(words.sizes > 0, scores, 0),
+                "score": np.where(words.sizes > 0, self.calibration.scores(toxic - ordinary), 0),
                 "toxic_log_likelihood": toxic,
                 "ordinary_log_likelihood": ordinary,
             }
@@ -113,7 +133,7 @@ def fit_toxicity_model(
         words=_table(_hashes(telling["word"]), own_counts / [totals[name] for name in _CLASSES]),
         shared=_shared_distribution(words, _hashes(telling["word"]), own_counts),
     )
-    return _calibrated(model, sample)
+    return replace(model, calibration=_calibrate(model, sample))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -201,7 +221,7 @@ def _shared_distribution(words: DataFrame, telling: np.ndarray, own: np.ndarray)
     return counts / counts.sum()
 
 
-def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
+def _calibrate(model: ToxicityModel, sample: DataFrame) -> _Calibration:
     """Fit the logistic curve from the difference of log-likelihoods to the label."""
     judged = sample.select("label", "weight", model.judge("text").alias("judged"))
     difference = F.col("judged.toxic_log_likelihood") - F.col("judged.ordinary_log_likelihood")
@@ -209,11 +229,14 @@ def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     rows = rows.sort_by([("difference", "ascending"), ("label", "ascending")])
     labels, weights, differences = (column.to_numpy() for column in rows.columns)
     if len(set(labels)) < 2:
-        return replace(model, intercept=np.inf if labels.any() else -np.inf)
-    scale = differences.std() or 1.0
+        return _Calibration(threshold=-np.inf if labels.any() else np.inf)
+    ordinary = differences[labels == 0]
+    centre = np.median(ordinary)
+    scale = _Calibration(centre, max(np.abs(ordinary - centre).mean(), _MIN_SPREAD))
+    distances = scale.distances(differences)
     single = Ragged(np.zeros(len(labels), np.intp), np.ones(len(labels), np.intp))
-    slope, threshold = fit_cumulative_link(single, differences / scale, labels, weights, 1, 1e-5)
-    return replace(model, slope=slope[0] / scale, intercept=-threshold[0])
+    slope, threshold = fit_cumulative_link(single, distances, labels, weights, 1, 1e-5)
+    return replace(scale, slope=slope[0], threshold=threshold[0])
 
 
 def _hashes(column: pa.ChunkedArray) -> np.ndarray:
