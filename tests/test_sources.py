@@ -169,6 +169,17 @@ def test_small_upserts_leave_few_live_folders_and_the_snapshot_alone(spark, tmp_
     assert entries.values() == expected
 
 
+def test_live_folders_stay_bounded_over_fifty_upserts(spark, tmp_path):
+    entries, expected = Entries(spark, tmp_path), {}
+    for version in range(51):
+        keys = [str(version % 7)] if version else list(map(str, range(20_000)))
+        entries.upsert(version, *[(key, 0, str(version)) for key in keys])
+        expected |= dict.fromkeys(keys, str(version))
+        live = {Path(file).parent.name for file in entries.table.read().inputFiles()}
+        assert len(live) <= entries.table.min_changes_to_compact
+    assert entries.values() == expected
+
+
 def test_a_lookup_reads_only_the_parts_of_its_keys(spark, tmp_path):
     entries = Entries(spark, tmp_path, part="length(key)")
     entries.upsert(0, ("a", 0, "old"), ("bb", 0, "old"), ("cc", 0, "old"))

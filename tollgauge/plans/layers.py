@@ -115,8 +115,7 @@ def validate_load(raw: Inputs, warehouse: Warehouse, months: int = PERIOD_MONTHS
         quality.check_unique_keys("customer_keys", customers, "customer_id"),
         quality.check_unique_keys("plan_keys", plans, "plan_id"),
         quality.check_date_grain(dates, months),
-        quality.check_join_fanout(raw.billing, dates),
-        quality.check_month_alignment(raw.billing),
+        quality.check_bill_dates(raw.billing, dates),
         quality.check_matched_months(usage, bills),
     ]
     return warehouse.write(QA, "load_validation", union_all(checks))
