@@ -18,6 +18,9 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 _PACKAGE = Path(__file__).parents[1]
 
 
@@ -35,6 +38,18 @@ def ship_package() -> None:
         context.addPyFile(str(archive))
 
 
+def _prepare_session() -> None:
+    """Send the code, and bound Arrow batches unless the session has a bound of its own.
+
+    A task holds several copies of a batch outside the heap, so with Spark's default of 64 MB
+    long texts would take much of an executor's memory overhead.
+    """
+    ship_package()
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _reuse_freed_memory() -> None:
     """Once glibc has freed one large block, it keeps smaller ones instead of mapping them anew."""
     np.empty(24 << 20, np.uint8)
@@ -55,7 +70,7 @@ def measure_texts(
     measure: Callable[..., Columns], fields: str, *texts: Column | str, max_bytes: int = SLICE_BYTES
 ) -> Column:
     """A struct column with the `fields` that `measure` computes from slices of whole texts."""
-    ship_package()
+    _prepare_session()
 
     def measures(*columns: pa.Array) -> pa.Array:
         _reuse_freed_memory()
@@ -70,7 +85,7 @@ def map_batches(
     rows: DataFrame, transform: Callable[[pa.RecordBatch], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """The rows with `fields` that `transform` yields, in any number, for each batch of `rows`."""
-    ship_package()
+    _prepare_session()
 
     def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _reuse_freed_memory()
