@@ -10,12 +10,11 @@ give the same results.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +27,9 @@ from tollgauge.llm.batches import (
     whole_text,
 )
 from tollgauge.llm.bloom import BloomFilter
-from tollgauge.llm.ragged import Ragged, ranges, run_starts, runs, values_of
-from tollgauge.llm.words import BOUNDARY, chain, preceding, spaced_words
+from tollgauge.llm.ngram_keys import KeySpace, is_word, pack, unpack_all
+from tollgauge.llm.ragged import Ragged, ranges, run_starts, values_of
+from tollgauge.llm.words import chain
 from tollgauge.sources.storage import checkpoint
 
 _PROBES = 4
@@ -49,14 +49,13 @@ _Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 class _Scorer:
     """All of a model but its filter."""
 
-    order: int
+    space: KeySpace
     prior_weight: float
-    segment_count: int
     tokens: int
     vocabulary: int
 
     def scores(self, texts: pa.Array, look_up: _Lookup) -> Columns:
-        tokens, ngrams = _ngrams(texts, self.order)
+        tokens, ngrams = self.space.ngrams(texts)
         distinct, places = np.unique(ngrams, return_inverse=True)
         levels, exact = look_up(distinct)
         levels, exact = levels[places], exact[places[0]]
@@ -65,7 +64,7 @@ class _Scorer:
 
         # The start of a text is as frequent as the end, which every text has as its last token.
         start_level, position = levels[0][-1], ranges(0, tokens.sizes)
-        for longer in range(1, self.order):
+        for longer in range(1, self.space.order):
             context = np.roll(levels[longer - 1], 1)
             context[tokens.starts] = start_level
             context[position < longer - 1] = 0
@@ -101,26 +100,29 @@ def fit_language_model(
     A null text is empty, and repeated rows count again.
     """
     texts = docs.select("text")
-    segment_count = _parts(texts, segment_bytes)
+    space = KeySpace.for_corpus(_text_bytes(texts), order, segment_bytes)
 
     def partial_counts(batch: pa.RecordBatch) -> Columns:
-        tokens, ngrams = _ngrams(batch["text"], order)
+        tokens, ngrams = space.ngrams(batch["text"])
         is_whole = ranges(0, tokens.sizes) >= np.arange(order)[:, None] - 1
         keys, counts = np.unique(ngrams[is_whole], return_counts=True)
-        segments, parts = zip(*_by_segment(keys, segment_count))
+        segments, parts = zip(*space.by_segment(keys))
         return {
             "segment": list(segments),
-            "keys": [_pack(keys[part]) for part in parts],
-            "counts": [_pack(counts[part]) for part in parts],
+            "keys": [space.pack(keys[part]) for part in parts],
+            "counts": [pack(counts[part]) for part in parts],
         }
 
+    def build(partial: pa.Table) -> pa.Table:
+        return _segment(partial, space)
+
     counted = map_texts(
         texts, partial_counts, "segment long, keys binary, counts binary", _COUNTED_BYTES
     )
-    segments = checkpoint(counted.groupBy("segment").applyInArrow(_segment, _SEGMENT_FIELDS))
+    segments = checkpoint(counted.groupBy("segment").applyInArrow(build, _SEGMENT_FIELDS))
     totals = segments.agg(*map(F.sum, [F.length("bits"), F.length("words"), "tokens"])).first()
     filter_bytes, word_bytes, tokens = (total or 0 for total in totals)
-    scorer = _Scorer(order, prior_weight, segment_count, tokens, word_bytes // 8)
+    scorer = _Scorer(space, prior_weight, tokens, word_bytes // 8)
     return LanguageModel(segments, filter_bytes + 2 * word_bytes, scorer)
 
 
@@ -148,7 +150,7 @@ def _by_broadcast(docs: DataFrame, model: LanguageModel) -> DataFrame:
     segments = docs.sparkSession.sparkContext.broadcast({row.segment: row.asDict() for row in rows})
 
     def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        parts = _by_segment(keys, scorer.segment_count)
+        parts = scorer.space.by_segment(keys)
         answers = [_probe(segments.value.get(segment), keys[part]) for segment, part in parts]
         return tuple(map(np.concatenate, zip(*answers)))
 
@@ -163,24 +165,27 @@ def _by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Blocks of texts ask each segment about their distinct n-grams, so no n-gram is a hot key."""
     scorer = model.scorer
     texts = ids_and_texts(docs).withColumn("text", whole_text("text"))
-    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(_parts(texts, _BLOCK_BYTES)))
+    block_count = max(1, math.ceil(_text_bytes(texts) / _BLOCK_BYTES))
+    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(block_count))
     blocks = checkpoint(texts.withColumn("block", block))
 
     def ask(rows: pa.Table) -> pa.Table:
-        keys = np.unique(_ngrams(rows["text"].combine_chunks(), scorer.order)[1])
-        segments, parts = zip(*_by_segment(keys, scorer.segment_count))
+        keys = np.unique(scorer.space.ngrams(rows["text"].combine_chunks())[1])
+        segments, parts = zip(*scorer.space.by_segment(keys))
         asker = pa.repeat(rows["block"][0], len(parts))
-        packed = [_pack(keys[part]) for part in parts]
+        packed = [scorer.space.pack(keys[part]) for part in parts]
         return pa.table({"asker": asker, "asked": list(segments), "keys": packed})
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-        keys, sizes = _unpack_all(questions["keys"]), pc.binary_length(questions["keys"]).to_numpy()
+        asked = [scorer.space.unpack(row.as_py()) for row in questions["keys"]]
+        keys = np.concatenate([np.zeros(0, np.uint64), *asked])
         levels, counts = _probe(next(iter(stored.to_pylist()), None), keys)
-        replies = pa.array(map(_pack, Ragged(counts << 8 | levels, sizes // 8)), pa.binary())
+        found = Ragged(counts << 8 | levels, np.fromiter(map(len, asked), np.intp))
+        replies = pa.array(map(pack, found), pa.binary())
         return questions.drop("keys").append_column("reply", replies)
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        replies = _unpack_all(answers.sort_by("asked")["reply"])
+        replies = unpack_all(answers.sort_by("asked")["reply"])
         found = replies.astype(np.uint8), replies >> 8
         scores = scorer.scores(rows["text"].combine_chunks(), lambda _: found)
         return pa.table({"doc_id": rows["doc_id"], **scores})
@@ -192,39 +197,20 @@ def _by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return answered.applyInArrow(score, f"doc_id long, {_SCORE_FIELDS}")
 
 
-def _parts(texts: DataFrame, part_bytes: int) -> int:
-    size = F.zeroifnull(F.octet_length("text")) + 8
-    return max(1, math.ceil((texts.agg(F.sum(size)).first()[0] or 0) / part_bytes))
-
-
-def _ngrams(texts: pa.Array, order: int) -> tuple[Ragged, np.ndarray]:
-    """The tokens, and for each order a row with the hash of the n-gram that ends in each token.
-
-    The hashes of single tokens are odd and all others even.
-    """
-    words = spaced_words(texts)
-    tokens = Ragged(np.insert(words.values, words.offsets[1:], BOUNDARY) | 1, words.sizes + 1)
-    ngrams = [tokens.values]
-    for _ in range(1, order):
-        ngrams.append(chain(preceding(Ragged(ngrams[-1], tokens.sizes)), tokens.values) << 1)
-    return tokens, np.stack(ngrams)
-
-
-def _by_segment(keys: np.ndarray, segment_count: int) -> Iterator[tuple[int, slice]]:
-    """The segments that some ascending hashes fall into, each with its run of them."""
-    segments = (keys >> 32) * np.uint64(segment_count) >> 32
-    return ((int(segments[part.start]), part) for part in runs(segments))
+def _text_bytes(texts: DataFrame) -> int:
+    """The bytes of all texts, with eight for each one's end token."""
+    return texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).first()[0] or 0
 
 
-def _segment(partial: pa.Table) -> pa.Table:
+def _segment(partial: pa.Table, space: KeySpace) -> pa.Table:
     """Add up the partial counts of one range of hashes, and enter every level of each."""
-    keys = _unpack_all(partial["keys"])
+    keys = unpack_all(partial["keys"], space.unpack)
     order = np.argsort(keys, kind="stable")
     firsts = run_starts(keys[order])
     keys = keys[order[firsts]]
-    counts = np.add.reduceat(_unpack_all(partial["counts"])[order], firsts)
-    is_word = keys & 1 == 1
-    words, word_counts = keys[is_word], counts[is_word]
+    counts = np.add.reduceat(unpack_all(partial["counts"])[order], firsts)
+    single = is_word(keys)
+    words, word_counts = keys[single], counts[single]
     entries = []
     while len(keys):
         entries.append(chain(keys, len(entries)))
@@ -251,8 +237,8 @@ def _probe(segment: dict | None, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
             level += 1
             levels[present] = level
         words, counts = (np.frombuffer(segment[name], np.uint64) for name in ("words", "counts"))
-        is_word = keys & 1 == 1
-        exact[is_word] = values_of(keys[is_word], words, counts)
+        single = is_word(keys)
+        exact[single] = values_of(keys[single], words, counts)
     return levels, exact
 
 
@@ -260,16 +246,3 @@ def _count_at(levels: np.ndarray) -> np.ndarray:
     """The geometric middle of the counts that have each level."""
     lowest = 2.0 ** np.arange(255)
     return np.concatenate([[0], np.sqrt(lowest * (2 * lowest - 1))])[levels]
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """64-bit values with like bytes side by side, where Spark's compression can shrink them."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.ravel().view(np.uint64)
-
-
-def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
-    return np.concatenate(list(map(_unpack, [b"", *column.to_pylist()])))
