@@ -9,8 +9,7 @@ broadcast, and scoring shuffles nothing. Beyond it the probes travel to the segm
 give the same results.
 """
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,10 +20,10 @@ from pyspark.sql import functions as F
 from tollgauge.llm.batches import (
     Columns,
     ids_and_texts,
+    map_batches,
     map_texts,
     measure_texts,
     per_document,
-    whole_text,
 )
 from tollgauge.llm.bloom import BloomFilter
 from tollgauge.llm.ngram_keys import KeySpace, is_word, pack, unpack_all
@@ -162,41 +161,64 @@ def _by_broadcast(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Blocks of texts ask each segment about their distinct n-grams, so no n-gram is a hot key."""
+    """Blocks of texts ask each segment about their distinct n-grams, so no n-gram is a hot key.
+
+    A block is a run of rows as they are read. It is pinned as one compressed value, and in that
+    form it is shuffled once, to meet its answers.
+    """
     scorer = model.scorer
-    texts = ids_and_texts(docs).withColumn("text", whole_text("text"))
-    block_count = max(1, math.ceil(_text_bytes(texts) / _BLOCK_BYTES))
-    block = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(block_count))
-    blocks = checkpoint(texts.withColumn("block", block))
-
-    def ask(rows: pa.Table) -> pa.Table:
-        keys = np.unique(scorer.space.ngrams(rows["text"].combine_chunks())[1])
-        segments, parts = zip(*scorer.space.by_segment(keys))
-        asker = pa.repeat(rows["block"][0], len(parts))
-        packed = [scorer.space.pack(keys[part]) for part in parts]
-        return pa.table({"asker": asker, "asked": list(segments), "keys": packed})
+    bundled = map_texts(ids_and_texts(docs), _bundle, "rows binary", _BLOCK_BYTES)
+    blocks = checkpoint(bundled.withColumn("block", F.monotonically_increasing_id()))
+
+    def ask(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for block, rows in zip(batch["block"], batch["rows"]):
+            keys = np.sort(scorer.space.ngrams(_unbundle(rows)["text"])[1], axis=None)
+            keys = keys[run_starts(keys)]
+            segments, parts = zip(*scorer.space.by_segment(keys))
+            packed = [scorer.space.pack(keys[part]) for part in parts]
+            yield {"asker": pa.repeat(block, len(parts)), "asked": list(segments), "keys": packed}
 
     def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
         asked = [scorer.space.unpack(row.as_py()) for row in questions["keys"]]
         keys = np.concatenate([np.zeros(0, np.uint64), *asked])
-        levels, counts = _probe(next(iter(stored.to_pylist()), None), keys)
-        found = Ragged(counts << 8 | levels, np.fromiter(map(len, asked), np.intp))
-        replies = pa.array(map(pack, found), pa.binary())
-        return questions.drop("keys").append_column("reply", replies)
-
-    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        replies = unpack_all(answers.sort_by("asked")["reply"])
-        found = replies.astype(np.uint8), replies >> 8
-        scores = scorer.scores(rows["text"].combine_chunks(), lambda _: found)
-        return pa.table({"doc_id": rows["doc_id"], **scores})
-
-    questions = blocks.groupBy("block").applyInArrow(ask, "asker long, asked long, keys binary")
+        levels, exact = _probe(next(iter(stored.to_pylist()), None), keys)
+        levels, single = Ragged(levels, np.fromiter(map(len, asked), np.intp)), is_word(keys)
+        counts = Ragged(exact[single], levels.reduce(np.add, single))
+        return (
+            questions.drop("keys")
+            .append_column("levels", pa.array([row.tobytes() for row in levels], pa.binary()))
+            .append_column("counts", pa.array(map(pack, counts), pa.binary()))
+        )
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        rows, answers = _unbundle(block["rows"][0]), answers.sort_by("asked")
+
+        def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            exact = np.zeros(len(keys), np.uint64)
+            exact[is_word(keys)] = unpack_all(answers["counts"])
+            return np.frombuffer(b"".join(answers["levels"].to_pylist()), np.uint8), exact
+
+        return pa.table({"doc_id": rows["doc_id"], **scorer.scores(rows["text"], look_up)})
+
+    questions = map_batches(blocks, ask, "asker long, asked long, keys binary")
     meetings = questions.groupBy("asked").cogroup(model.segments.groupBy("segment"))
-    answers = meetings.applyInArrow(answer, "asker long, asked long, reply binary")
+    answers = meetings.applyInArrow(answer, "asker long, asked long, levels binary, counts binary")
     answered = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
     return answered.applyInArrow(score, f"doc_id long, {_SCORE_FIELDS}")
 
 
+def _bundle(rows: pa.RecordBatch) -> Columns:
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as stream:
+        stream.write_batch(rows)
+    return {"rows": [sink.getvalue().to_pybytes()]}
+
+
+def _unbundle(rows: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_py()).read_next_batch()
+
+
 def _text_bytes(texts: DataFrame) -> int:
     """The bytes of all texts, with eight for each one's end token."""
     return texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).first()[0] or 0
