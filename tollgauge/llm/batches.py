@@ -1,7 +1,10 @@
 """Running NumPy code over Arrow batches inside Spark tasks, in bounded memory."""
 
+import ctypes
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -50,9 +53,18 @@ def _prepare_session() -> None:
         settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
-def _reuse_freed_memory() -> None:
-    """Once glibc has freed one large block, it keeps smaller ones instead of mapping them anew."""
+@contextmanager
+def _working_memory() -> Iterator[None]:
+    """Reuse freed memory during some work, and hand it back to the system afterwards.
+
+    Spark keeps idle Python workers alive, and whatever they hold counts against their executor.
+    """
+    # Once glibc has freed one large block, it keeps smaller ones instead of mapping them anew.
     np.empty(24 << 20, np.uint8)
+    yield
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def whole_text(text: Column | str) -> Column:
@@ -73,10 +85,10 @@ def measure_texts(
     _prepare_session()
 
     def measures(*columns: pa.Array) -> pa.Array:
-        _reuse_freed_memory()
         parts = text_slices(*columns, max_bytes=max_bytes)
         results = (measure(*[column[part] for column in columns]) for part in parts)
-        return pa.concat_arrays([pa.record_batch(each).to_struct_array() for each in results])
+        with _working_memory():
+            return pa.concat_arrays([pa.record_batch(each).to_struct_array() for each in results])
 
     return F.arrow_udf(measures, fields)(*map(whole_text, texts))
 
@@ -88,9 +100,9 @@ def map_batches(
     _prepare_session()
 
     def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _reuse_freed_memory()
-        for batch in batches:
-            yield from filter(len, map(pa.record_batch, transform(batch)))
+        with _working_memory():
+            for batch in batches:
+                yield from filter(len, map(pa.record_batch, transform(batch)))
 
     return rows.mapInArrow(transformed, fields)
 

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from tollgauge.llm.transducer import CONTRACTIONS, STAND_INS, is_word_bpe
 
-_REMEMBERED_WORDS = 600_000
+# Some 40 MB, which every Python worker keeps for as long as the encoder is in use.
+_REMEMBERED_WORDS = 300_000
 _LONGEST_REMEMBERED = 32
 
 # The letters of Latin-1, which are in NFC and have one lower case in every version of Unicode.
