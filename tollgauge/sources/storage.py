@@ -46,6 +46,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, as compressed Parquet, which Spark can size and read by column."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block; lost parts are computed again."""
