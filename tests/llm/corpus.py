@@ -40,6 +40,13 @@ def documents(spark, rows):
     return spark.createDataFrame(pa.table(columns | extras)).coalesce(2)
 
 
+def sourced_documents(spark, rows):
+    """Triples of language, source and text as a table, with further columns whose names clash."""
+    names = ["term", "count", "phrase", "prefix", "seed", "rank", "p", "a"]
+    kinds = dict.fromkeys(["lang", "source", "text", *names], pa.string())
+    return table(spark, [(*row, *names) for row in rows], **kinds).repartition(3)
+
+
 def table(spark, rows, **types):
     """Tuples as a table with the given Arrow types."""
     columns = {

@@ -5,6 +5,7 @@ import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -93,20 +94,26 @@ def measure_texts(
     return F.arrow_udf(measures, fields)(*map(whole_text, texts))
 
 
-def map_batches(
-    rows: DataFrame, transform: Callable[[pa.RecordBatch], Iterable[Columns]], fields: str
+def map_partitions(
+    rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], fields: str
 ) -> DataFrame:
-    """The rows with `fields` that `transform` yields, in any number, for each batch of `rows`."""
+    """The rows with `fields` that `transform` yields from the batches of each partition."""
     _prepare_session()
 
     def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with _working_memory():
-            for batch in batches:
-                yield from filter(len, map(pa.record_batch, transform(batch)))
+            yield from filter(len, map(pa.record_batch, transform(batches)))
 
     return rows.mapInArrow(transformed, fields)
 
 
+def map_batches(
+    rows: DataFrame, transform: Callable[[pa.RecordBatch], Iterable[Columns]], fields: str
+) -> DataFrame:
+    """The rows with `fields` that `transform` yields, in any number, for each batch of `rows`."""
+    return map_partitions(rows, lambda each: chain.from_iterable(map(transform, each)), fields)
+
+
 def map_texts(
     rows: DataFrame,
     transform: Callable[[pa.RecordBatch], Columns],

@@ -5,10 +5,15 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tollgauge.llm.batches import Columns, map_batches
 from tollgauge.llm.words import mix
 
 MAX_BYTES = 1 << 29
+MAX_SCREEN_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -38,6 +43,24 @@ class BloomFilter:
         return found
 
 
+def screening_filter(keys: DataFrame, size: int, probes: int) -> BloomFilter:
+    """A filter of a table's column `key`, built by the executors, of at most `MAX_SCREEN_BYTES`.
+
+    It is for work that an exact step follows: an overfilled filter only lets more through.
+    """
+    size = min(size - size % 8 + 8, MAX_SCREEN_BYTES)
+
+    def bits(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for positions in bit_positions(batch["key"].to_numpy().view(np.uint64), size, probes):
+            yield {"word": positions >> 6, "bit": 1 << (positions & 63)}
+
+    set_bits = map_batches(keys.select("key"), bits, "word long, bit long")
+    filled = set_bits.groupBy("word").agg(F.bit_or("bit")).toArrow()
+    words = np.zeros(size // 8, "<i8")
+    words[filled[0].to_numpy()] = filled[1].to_numpy()
+    return BloomFilter(words.view(np.uint8), probes)
+
+
 def bit_positions(keys: np.ndarray, size: int, probes: int) -> Iterator[np.ndarray]:
     """For each probe, the bit that each key sets in a filter of `size` bytes."""
     if not 0 < size <= MAX_BYTES:

@@ -10,3 +10,5 @@ def _statement(name: str) -> str:
 NEAR_DUPLICATES = _statement("near_duplicates")
 BENCHMARK_CONTAMINATION = _statement("benchmark_contamination")
 WORD_COUNT_SCORES = _statement("word_count_scores")
+PHRASE_COLLOCATIONS = _statement("phrase_collocations")
+SOURCE_DIVERGENCE = _statement("source_divergence")

@@ -1,7 +1,7 @@
 """The corpus jobs: each applies an operator to whole tables in a folder of Parquet inputs.
 
-The tables are `documents` (doc_id, text), `labels` (doc_id, quality, toxic), `benchmark`
-(item_id, text), `embeddings` (vec_id, embedding) and `pages` (page_id, url, html).
+The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic),
+`benchmark` (item_id, text), `embeddings` (vec_id, embedding) and `pages` (page_id, url, html).
 """
 
 import os
@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.llm import warc
+from tollgauge.llm.collocations import mine_collocations
+from tollgauge.llm.concatenation import WINDOW, concatenate_and_cut
 from tollgauge.llm.decontamination import contamination_report
+from tollgauge.llm.divergence import audit_sources
 from tollgauge.llm.language_model import fit_language_model, score_texts
 from tollgauge.llm.near_duplicates import near_duplicate_groups
 from tollgauge.llm.neighbours import build_index, nearest_neighbours
@@ -148,3 +151,27 @@ def archived_pages(
         F.when(fault.isNull(), F.col("record_type")).otherwise(damage).alias("record_type"),
         fields[warc.REFERS_TO_FIELD.lower()].cast("long").alias("refers_to"),
     )
+
+
+def phrase_collocations(
+    spark: SparkSession, data_dir: str, *, min_count: int = 100, top: int = 2_000
+) -> DataFrame:
+    """Rank each language's phrases by how much more often they occur than their parts suggest."""
+    return mine_collocations(read_table(spark, data_dir, "documents"), min_count, top=top)
+
+
+def source_divergence(
+    spark: SparkSession, data_dir: str, *, min_documents: int = 3, top_terms: int = 200
+) -> DataFrame:
+    """Measure how far the sources of a language differ in wording, and by which terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_documents, top_terms)
+
+
+def window_pieces(
+    spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None, window: int = WINDOW
+) -> DataFrame:
+    """Lay all documents end to end, and list their pieces in fixed windows, with checksums."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = concatenate_and_cut(docs, tokenizer_file or default_tokenizer(), window)
+    checked = pieces.withColumn("token_ids", F.crc32("token_ids"))
+    return checked.withColumnRenamed("token_ids", "ids_crc32")

@@ -33,6 +33,11 @@ def slices(weights: np.ndarray, limit: int) -> list[slice]:
     return runs((np.cumsum(weights, dtype=np.int64) - weights) // limit)
 
 
+def numbered(values: np.ndarray | pa.Array) -> np.ndarray:
+    """A number from 0 for each value, the same for equal ones, in order of first appearance."""
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
+
+
 def values_of(keys: np.ndarray, known: np.ndarray, values: np.ndarray, default=0) -> np.ndarray:
     """For each key, the row of `values` at its place in the sorted array `known`, or `default`."""
     found = np.full((len(keys), *values.shape[1:]), default, values.dtype)

@@ -44,14 +44,14 @@ def chain(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
 class Spans:
     """Stretches of bytes, with `counts` of them for each text of a batch."""
 
-    data: bytes
+    data: bytes | pa.Buffer
     starts: np.ndarray
     lengths: np.ndarray
     counts: np.ndarray
 
     def bytes_at(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Up to eight bytes from each start, as one number."""
-        overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+        overlapping = np.ndarray(max(len(self.data) - 7, 0), "<u8", self.data, strides=1)
         return overlapping[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
     def hashes(self) -> Ragged:
@@ -68,6 +68,34 @@ class Spans:
         hashes[long] = chain(hashes[long], rest)
         return Ragged(hashes, self.counts)
 
+    def strings(self, chosen: np.ndarray) -> pa.Array:
+        """The text of the chosen stretches."""
+        bounds = np.column_stack([self.starts, self.starts + self.lengths])
+        edges = np.append(bounds, len(self.data))
+        buffers = map(pa.py_buffer, (edges, self.data))
+        with_gaps = pa.LargeStringArray.from_buffers(len(edges) - 1, *buffers)
+        return with_gaps.take(2 * chosen).cast(pa.string())
+
+
+def is_one_of(data: bytes | pa.Buffer, members: bytes) -> np.ndarray:
+    """For each byte, whether it is one of the members."""
+    return np.frombuffer(bytes(data).translate(bytes(code in members for code in range(256))), bool)
+
+
+def point_into(texts: pa.Array, separators: bytes) -> Spans:
+    """Like `split`, as pointers into an Arrow buffer that still has its separators.
+
+    Every text is followed there by line feeds, which always separate.
+    """
+    texts = texts.cast(pa.string())
+    ended = pc.binary_join_element_wise(texts, "\n" * 8, "")
+    ends = np.cumsum(pc.binary_length(ended).to_numpy(), dtype=np.int64)
+    data = ended.buffers()[2].slice(0, ends.max(initial=0))
+    outside = is_one_of(data, separators + b"\n")
+    edges = np.flatnonzero(np.diff(outside, prepend=True))
+    starts = edges[::2].copy()
+    return Spans(data, starts, edges[1::2] - starts, np.diff(starts.searchsorted(ends), prepend=0))
+
 
 def split(texts: pa.Array, separators: bytes = _WHITE_SPACE) -> Spans:
     """The stretches between separators, in texts that are not null."""
