@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from tests.support import records, write_inputs
-from tollgauge.plans import leakage, pricing, quality, reports
+from tollgauge.plans import leakage, merges, pricing, quality, reports
 
 JAN, FEB, MAR = MONTHS = [date(2023, month, 1) for month in (1, 2, 3)]
 CALENDAR = [{"date_key": key, "date": day, "month_start": day} for key, day in enumerate(MONTHS)]
@@ -133,3 +133,36 @@ def test_a_cohort_shrinks_while_its_revenue_adds_up(run):
         dim_customer=rows("customer_key customer_id churn_date", *members, signup_date=FEB),
         fact_billing=rows(LINE, (1, "stays", JAN, 1), (2, "stays", FEB, 10), (3, "leaves", MAR, 5)),
     ) == {(FEB, 0, 2, 1, 10), (FEB, 1, 1, 0.5, 15)}
+
+
+def test_a_version_opens_only_when_the_state_changes(run):
+    feed = rows(
+        "record_id region updated_at",
+        (1, " NORTH", "2023-06-01"),
+        (2, "west", "2023-06-02"),
+        (3, "south", "2023-06-02"),
+        (4, "east", None),
+        (5, "north", "2023-06-03"),
+        customer_id="C",
+    )
+    customers = rows("customer_key region", (1, "old"), (2, "north"), customer_id="C")
+    columns = "version_no region is_current valid_from valid_to"
+    versions = run(merges.customer_history, columns, dim_customer=customers, customer_feed=feed)
+    assert {(*row[:3], *[time and time.day for time in row[3:]]) for row in versions} == {
+        (1, "North", False, None, 2),
+        (2, "South", False, 2, 3),
+        (3, "North", True, 3, None),
+    }
+
+
+def test_a_line_is_listed_for_each_join_that_multiplies_it(run):
+    tables = {
+        "dim_customer": rows("customer_key customer_id", *enumerate([*"AAAB", None, None])),
+        "dim_date": [*CALENDAR, {"date_key": 9, "date": "2023-01-02", "month_start": JAN}],
+        "fact_billing": rows(LINE, (1, "A", JAN, 10), (2, "B", FEB, 10), (3, None, JAN, None)),
+    }
+    assert run(quality.fanned_out_bill_lines, "bill_id joined_on excess_amt", **tables) == {
+        (1, "customer_id", 20),
+        (1, "month_start", 10),
+        (3, "month_start", None),
+    }

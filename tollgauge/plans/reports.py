@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.functions.draws import DEFAULT_SEED
 from tollgauge.models import segments
-from tollgauge.operators import reports, sketches
+from tollgauge.operators import lifecycle, reports, sketches
 from tollgauge.sources.inputs import Inputs
 
 
@@ -56,3 +56,11 @@ def usage_segments(
     """Group customers by how much and how they use the network, to aim offers."""
     inputs = Inputs(spark, data_dir)
     return segments.usage_segments(segments.usage_profiles(inputs.usage, inputs.customers), k, seed)
+
+
+def customer_value_forecast(
+    spark: SparkSession, data_dir: str, *, horizon: int = lifecycle.VALUE_HORIZON_MONTHS
+) -> DataFrame:
+    """Estimate how long each remaining customer will stay, and what they will still pay."""
+    inputs = Inputs(spark, data_dir)
+    return lifecycle.value_forecast(inputs.customers, inputs.billing, inputs.dates, horizon)

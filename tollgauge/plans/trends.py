@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgauge.operators import billing, customers, marts, trends
+from tollgauge.operators import billing, customers, lifecycle, marts, trends
 from tollgauge.operators.reconciliation import DUPLICATE
 from tollgauge.operators.trends import DROP_THRESHOLD, ROLLING_DAYS
 from tollgauge.plans import leakage
@@ -73,3 +73,11 @@ def churn_signal_lift(spark: SparkSession, data_dir: str) -> DataFrame:
         "DUPLICATE_CHARGE": reconciled.where(F.col("leakage_category") == DUPLICATE),
     }
     return trends.signal_lift(signals, inputs.billing, inputs.customers, inputs.dates)
+
+
+def dormant_spells(
+    spark: SparkSession, data_dir: str, *, min_days: int = lifecycle.DORMANT_DAYS
+) -> DataFrame:
+    """Find long silences of registered customers, the churn that the churn flag misses."""
+    inputs = Inputs(spark, data_dir)
+    return lifecycle.dormant_spells(inputs.usage, inputs.customers, inputs.dates, min_days)
