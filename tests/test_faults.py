@@ -5,7 +5,15 @@ from fractions import Fraction
 
 import pytest
 
-from tests.support import assert_same_rows, by_key, defined_rows, frame, records, run_sql
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    defined_rows,
+    frame,
+    records,
+    run_sql,
+    write_inputs,
+)
 from tollgauge.operators import faults as planting
 from tollgauge.operators.faults import DOWNGRADE, RATING_ERROR
 from tollgauge.operators.reconciliation import CLEAN, DUPLICATE, UNBILLED
@@ -107,6 +115,23 @@ def test_rating_errors(spark, as_if_huge, awkward_dir, tmp_path, lines, plans):
     assert all(outcomes[entry["bill_id"]]["rated_plan_id"] in entry["detail"] for entry in ledger)
 
 
+def test_a_line_that_could_not_hold_its_new_amount_is_left_alone(spark, tmp_path):
+    rates = [{"plan_key": n, "plan_id": f"P{n}", "per_min_rate": n} for n in (1, 2)]
+    amounts = enumerate(["4999999999.99", "5000000000.00"])
+    tables = {
+        "dim_plan": [plan | {"per_gb_rate": 0, "per_sms_rate": 0} for plan in rates],
+        "fact_billing": [
+            {"bill_id": n, "plan_id": "P1", "charge_type": "USAGE", "billed_amount": amount}
+            for n, amount in amounts
+        ],
+    }
+    faults.plant_rating_errors(spark, write_inputs(tmp_path, tables), str(tmp_path), rate=1)
+    stored = Inputs(spark, f"{tmp_path}/{CONTROL_TESTS}/rating_errors")
+    billed = {row["bill_id"]: str(row["billed_amount"]) for row in records(stored.billing)}
+    assert billed == {0: "9999999999.98", 1: "5000000000.00"}
+    assert list(by_key(stored.ledger, "bill_id")) == [0]
+
+
 def test_a_lone_plan_has_no_wrong_plan(spark, awkward_dir, plans):
     lone = frame(spark, schemas.PLAN, [plans["PRE_S"]])
     planted = planting.plant_rating_errors(Inputs(spark, awkward_dir).billing, lone, rate=1)

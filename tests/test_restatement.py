@@ -7,6 +7,8 @@ from tests.support import assert_same_rows, defined_rows, records, run_sql, writ
 from tollgauge.operators.quality import FailedChecks
 from tollgauge.plans import restatement
 from tollgauge.plans.quality import issued_bills_gate
+from tollgauge.sources.feed_log import FeedLog
+from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.warehouse import MARTS, MONTH_FOLDER, REPAIRED, REPORTS, Warehouse
 
 EVENT = {"usage_id": 1, "customer_id": "C", "usage_date": "2023-01-09", "expected_charge": 20}
@@ -22,7 +24,7 @@ def test_a_stopped_refresh_ends_with_the_marts_of_the_merged_tables(
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(restatement, "replace_partitions", stop)
+        patch.setattr(FeedLog, "commit", stop)
         restatement.incremental_refresh(spark, awkward_dir, out_dir)
     resumed = records(restatement.incremental_refresh(spark, awkward_dir, out_dir))
     assert_same_rows(resumed, defined_rows(awkward_dir, "incremental_refresh"))
@@ -63,6 +65,21 @@ def test_corrected_bills_need_no_further_correction(spark, tmp_path):
     assert records(restatement.correction_bill_run(spark, data_dir)) == []
 
 
+@pytest.mark.parametrize("more, lines", [("0.99", 1), ("1.00", 0)])
+def test_a_gap_that_no_line_can_hold_is_held_back(spark, tmp_path, more, lines):
+    charges = enumerate(["9999999999", more])
+    tables = {
+        "dim_customer": [{"customer_key": 1, "customer_id": "C"}],
+        "dim_date": [{"date": "2023-01-01", "month_start": "2023-01-01"}],
+        "fact_usage": [EVENT | {"usage_id": n, "expected_charge": charge} for n, charge in charges],
+        "fact_billing": [],
+    }
+    warehouse, layer = Warehouse(spark), f"{REPAIRED}/corrections"
+    restatement.correction_bill_run(spark, write_inputs(tmp_path, tables), warehouse.root)
+    assert len(records(Inputs(spark, warehouse.folder(layer)).billing)) == lines
+    assert warehouse.read(layer, "held_back").count() == 1 - lines
+
+
 def test_the_gate_stops_on_a_broken_bill_run(spark, tmp_path):
     def land(amount):
         lines = [LINE | {"billed_amount": amount}]

@@ -43,4 +43,5 @@ def time_from_millis(millis: Column) -> Column:
 
 def utc_day(instant: Column) -> Column:
     """The UTC day of a timestamp with zone."""
-    return F.convert_timezone(None, F.lit("UTC"), instant).cast("date")
+    days = F.floor(F.unix_millis(instant) / _MILLIS_PER_DAY)
+    return F.date_from_unix_date(days.cast("int"))

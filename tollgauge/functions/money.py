@@ -39,6 +39,11 @@ def mean(amount: Column) -> Column:
     return ratio(F.sum(amount), F.count(amount))
 
 
+def fits_a_line(amount: Column) -> Column:
+    """Whether a bill line can hold the amount, as it can null."""
+    return amount.isNull() | amount.try_cast(AMOUNT).isNotNull()
+
+
 def to_cents(amount: Column, as_type: str = TOTAL) -> Column:
     """Round half to even to two places; null if the result does not fit the type."""
     return F.bround(amount, 2).try_cast(as_type)

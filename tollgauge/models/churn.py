@@ -1,12 +1,20 @@
 """The churn classifier, and the reasons behind its scores."""
 
+from datetime import date
+
 from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.functions.draws import DEFAULT_SEED
 from tollgauge.models.classifier import Classification, forest, is_held_out
-from tollgauge.operators.features import ACTIVITY_FEATURES
+from tollgauge.operators.features import (
+    ACTIVITY_FEATURES,
+    billing_stats,
+    usage_stats,
+    with_features,
+)
+from tollgauge.operators.retention import watch_list
 
 CHURN = Classification(
     keys=["customer_key"],
@@ -40,6 +48,27 @@ def score_churn(model: Model, features: DataFrame) -> DataFrame:
     return CHURN.score(model, features).withColumn("predicted_churn", predicted)
 
 
+def scored_watch_list(
+    model: Model,
+    cohort: DataFrame,
+    plans: DataFrame,
+    daily: DataFrame,
+    billed: DataFrame,
+    day: date,
+) -> DataFrame:
+    """Score a cohort on its features as of `day`, given its daily usage and its `billing_stats`."""
+    measures = usage_stats(daily, day).join(billed, "customer_key", "full")
+    return watch_list(score_churn(model, with_features(cohort, plans, measures)), day)
+
+
+def live_watch_list(
+    model: Model, cohort: DataFrame, plans: DataFrame, daily: DataFrame, bills: DataFrame, day: date
+) -> DataFrame:
+    """The `scored_watch_list` straight from whole marts. It pins nothing, and so can be a view."""
+    daily, bills = (rows.join(cohort, "customer_key", "left_semi") for rows in (daily, bills))
+    return scored_watch_list(model, cohort, plans, daily, billing_stats(bills), day)
+
+
 def _typical_stayer(features: DataFrame) -> dict[str, Column]:
     """Each feature's median or commonest value among the customers who have not left."""
     stayers = features.where(~F.col(CHURN.label))

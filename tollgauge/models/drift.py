@@ -1,9 +1,9 @@
-"""How far the distribution of each feature has moved between two tables."""
+"""How far the distribution of each feature has moved, from small profiles of two tables."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgauge.functions.money import ratio
+from tollgauge.functions.money import ratio, total_if
 from tollgauge.models.classifier import Classification
 from tollgauge.operators.rowsets import summary_rows, union_all
 from tollgauge.sources.storage import checkpoint
@@ -13,53 +13,59 @@ _ACCURACY = 4_000
 _SIDES = ("baseline", "current")
 
 
-def feature_drift(task: Classification, baseline: DataFrame, current: DataFrame) -> DataFrame:
-    """Per feature: each side's number of non-null values, and a `distance` from 0 to 1.
+def feature_profile(task: Classification, rows: DataFrame) -> DataFrame:
+    """What `profile_drift` needs to know of a table, which is small enough to keep with a model.
+
+    Each `feature` has a row with its number of non-null `values`. A numeric one also has a row of
+    `quantiles`, and a text feature a row for each `label`, with its `count`.
+    """
+    levels = ", ".join(str((index + 0.5) / _QUANTILES) for index in range(_QUANTILES))
+    sketch = F.expr(f"percentile_approx(value, array({levels}), {_ACCURACY})").alias("quantiles")
+    numbers = rows.select([F.col(name).cast("double") for name in task.numeric_features])
+    labels = rows.unpivot([], list(task.text_features), "feature", "label").dropna()
+    counts = ({"feature": F.lit(name), "values": F.count(name)} for name in task.features)
+    return union_all(
+        [
+            summary_rows(rows, counts),
+            numbers.unpivot([], None, "feature", "value").groupBy("feature").agg(sketch),
+            labels.groupBy("feature", "label").count(),
+        ]
+    )
+
+
+def profile_drift(baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """Per feature of two profiles: each side's number of values, and a `distance` from 0 to 1.
 
     For text it is the total variation distance, exactly. For numbers it is the Kolmogorov-Smirnov
     distance, to within 0.003, from quantile sketches. It is null if a side has no values.
     """
-    rows = checkpoint(
-        union_all(
-            table.select(F.lit(side).alias("side"), *task.features)
-            for side, table in zip(_SIDES, (baseline, current))
-        )
-    )
-    counts = summary_rows(
-        rows,
-        (
-            {"feature": F.lit(name)}
-            | {f"{side}_values": F.count(F.when(rows.side == side, rows[name])) for side in _SIDES}
-            for name in task.features
-        ),
-    )
-    labels = _tally(rows.unpivot("side", list(task.text_features), "feature", "value"))
+    sides = zip(_SIDES, (baseline, current))
+    rows = checkpoint(union_all(each.withColumn("side", F.lit(side)) for side, each in sides))
+    counts = rows.groupBy("feature").agg(*_by_side(F.col("values"), "{}_values"))
+    labels = rows.dropna(subset="label").groupBy("feature", "label").agg(*_by_side(F.col("count")))
     shares = [ratio(F.col(side), F.col(f"{side}_values")) for side in _SIDES]
     variation = (F.sum(F.abs(shares[0] - shares[1])) / 2).alias("distance")
     distances = labels.join(counts, "feature").groupBy("feature").agg(variation)
-    distances = distances.unionByName(_largest_gaps(rows, task))
+    measured = counts.join(distances.unionByName(_largest_gaps(rows)), "feature", "left")
     is_defined = F.least("baseline_values", "current_values") > 0
-    measured = counts.join(distances, "feature", "left")
     return measured.withColumn("distance", F.when(is_defined, F.least("distance", F.lit(1.0))))
 
 
-def _tally(values: DataFrame) -> DataFrame:
-    by_side = [F.count_if(F.col("side") == side).alias(side) for side in _SIDES]
-    return values.dropna(subset="value").groupBy("feature", "value").agg(*by_side)
+def feature_drift(task: Classification, baseline: DataFrame, current: DataFrame) -> DataFrame:
+    """The `profile_drift` between two tables of features."""
+    return profile_drift(feature_profile(task, baseline), feature_profile(task, current))
+
 
+def _by_side(count: Column, name: str = "{}") -> list[Column]:
+    sums = (total_if(F.col("side") == side, count, "bigint") for side in _SIDES)
+    return [summed.alias(name.format(side)) for side, summed in zip(_SIDES, sums)]
 
-def _largest_gaps(rows: DataFrame, task: Classification) -> DataFrame:
+
+def _largest_gaps(rows: DataFrame) -> DataFrame:
     """Equally many quantiles stand in for each side, so the running sum is over few rows."""
-    numbers = rows.select("side", *[F.col(name).cast("double") for name in task.numeric_features])
-    levels = ", ".join(str((index + 0.5) / _QUANTILES) for index in range(_QUANTILES))
-    sketch = F.expr(f"percentile_approx(value, array({levels}), {_ACCURACY})")
-    quantiles = (
-        numbers.unpivot("side", None, "feature", "value")
-        .groupBy("feature", "side")
-        .agg(sketch.alias("value"))
-        .withColumn("value", F.explode("value"))
-    )
+    points = rows.select("feature", "side", F.explode("quantiles").alias("value"))
+    tally = points.groupBy("feature", "value").agg(*_by_side(F.lit(1)))
     ascending = Window.partitionBy("feature").orderBy("value")
     lead = F.sum(F.col("baseline") - F.col("current")).over(ascending)
-    gaps = _tally(quantiles).withColumn("gap", F.abs(lead) / _QUANTILES)
+    gaps = tally.withColumn("gap", F.abs(lead) / _QUANTILES)
     return gaps.groupBy("feature").agg(F.max("gap").alias("distance"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tollgauge.functions.fingerprint import bill_line_hash
 from tollgauge.functions.labels import USAGE
+from tollgauge.functions.money import fits_a_line
 from tollgauge.operators.calendar import calendar_months
 from tollgauge.operators.customers import current_customers
 from tollgauge.operators.joins import count_matches
@@ -13,10 +14,13 @@ from tollgauge.operators.ordering import assign_keys
 
 
 def open_gaps(reconciled: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
-    """The flagged months, with `base_plan_id`; `billable` if customer and month are known."""
+    """The flagged months, with `base_plan_id`.
+
+    A gap is `billable` if its customer and month are known and a bill line can hold it.
+    """
     known = current_customers(customers, "base_plan_id", F.lit(True).alias("known"))
     flagged = reconciled.where(is_flagged()).join(known, "customer_id", "left")
-    billable = F.col("known").isNotNull() & (F.col("months") > 0)
+    billable = F.col("known").isNotNull() & (F.col("months") > 0) & fits_a_line(F.col("gap"))
     dated = count_matches(flagged, "m", calendar_months(dates), "months")
     return dated.select(*reconciled.columns, "base_plan_id", billable.alias("billable"))
 

@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 
 from tollgauge.functions.draws import DEFAULT_SEED, draw_below
 from tollgauge.functions.labels import USAGE, is_charge, label_key
-from tollgauge.functions.money import TOTAL, Number, exact, rescale, to_cents, total, total_if
+from tollgauge.functions.money import (
+    TOTAL,
+    Number,
+    exact,
+    fits_a_line,
+    rescale,
+    to_cents,
+    total,
+    total_if,
+)
 from tollgauge.operators.billing import last_rental_lines, rental_history, usage_lines
 from tollgauge.operators.catalogue import PlanRing, next_cheaper_plan, rate_factor
 from tollgauge.operators.customers import churner_ids
@@ -159,14 +168,21 @@ def plant_rating_errors(
     rate: Number | Sample = RATING_ERROR_RATE,
     seed: int = DEFAULT_SEED,
 ) -> Planting:
-    """Rescale sampled usage lines as if another plan's rates had applied; `plan_id` stays."""
+    """Rescale sampled usage lines as if another plan's rates had applied; `plan_id` stays.
+
+    A line that could not hold its new amount is left as it is.
+    """
     sample, lines = _pick_usage_lines(billing, rate, seed, RATING_ERROR)
     ring = PlanRing(plans)
     can_misrate = F.col("picked") & F.col("billed_amount").isNotNull() & F.lit(ring.size > 1)
     steps = F.when(can_misrate, 1 + draw_below(ring.size - 1, "bill_id", seed, "wrong plan"))
     lines = ring.with_other_plan(lines, steps).withColumnRenamed("other_plan_id", "rated_plan_id")
     misrated = rescale(F.col("billed_amount"), F.col("other_rate_sum"), F.nullifzero("rate_sum"))
-    lines = _with_new_amount(lines, misrated)
+    fits = fits_a_line(F.col("misrated"))
+    lines = lines.withColumn("misrated", misrated).withColumns(
+        {name: F.when(fits, F.col(name)) for name in ("misrated", "rated_plan_id")}
+    )
+    lines = _with_new_amount(lines, F.col("misrated"))
     outcomes = usage_lines(lines).select(
         "bill_id", "plan_id", "old_amount", "picked", "rated_plan_id", "new_amount", "amount_impact"
     )

@@ -111,6 +111,12 @@ def lookup(
     return salted_join(rows, table, on, how)
 
 
+def among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with some row of `wanted` in all its columns; null agrees with null."""
+    key = F.struct(*wanted.columns).alias("_key")
+    return lookup(rows.select("*", key), wanted.select(key), "_key", "left_semi").drop("_key")
+
+
 def count_matches(rows: DataFrame, column: str, values: DataFrame, name: str) -> DataFrame:
     """Add `name`: how many rows of the one-column table `values` equal each row's `column`."""
     counts = values.toDF(column).groupBy(column).agg(F.count("*").alias(name))

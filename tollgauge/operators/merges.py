@@ -1,5 +1,6 @@
 """What a feed changes in a stored table."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,15 @@ UPDATED = "UPDATED"
 KEPT = "KEPT"
 
 
+def newer_records(
+    arrived: DataFrame, known: DataFrame, key: str, order_by: Sequence[str]
+) -> DataFrame:
+    """The arrived rows that rank after their key's known row, or have none; null ranks first."""
+    rank = F.struct(*order_by)
+    compared = arrived.join(known.select(key, rank.alias("_known")), key, "left")
+    return compared.where(F.isnull("_known") | (rank > F.col("_known"))).select(arrived.columns)
+
+
 def usage_changes(stored: DataFrame, rated: DataFrame) -> DataFrame:
     """The rated events with their `origin`. Of the stored table, only the ids are read."""
     stored_ids = stored.select("usage_id", F.lit(UPDATED).alias("origin"))

@@ -51,13 +51,23 @@ def event_charge(plan_prices: Column, as_type: str = TOTAL) -> Column:
     return to_cents(F.col("units") * rate, as_type)
 
 
-def rate_card(plans: DataFrame) -> DataFrame:
-    """Each plan's `prices`. A rate column that the table lacks counts as zero."""
+def typed_plans(plans: DataFrame) -> DataFrame:
+    """Landed plans in their declared types. A rate column that the table lacks counts as zero."""
     present = {column.lower() for column in plans.columns}
     if "plan_id" not in present:
         raise ValueError(f"the plans have no plan_id column, only {plans.columns}")
     absent = {rate: F.lit(0).cast(RATE) for rate in RATES if rate not in present}
-    return plans_by_id(conform_schema(plans.withColumns(absent), schemas.PLAN), prices())
+    return conform_schema(plans.withColumns(absent), schemas.PLAN)
+
+
+def typed_records(feed: DataFrame) -> DataFrame:
+    """Landed network records as `record_id` and the usage columns; unusable values are null."""
+    return conform_leniently(feed, {"record_id": "bigint", **schemas.USAGE}).drop("cast_error")
+
+
+def rate_card(plans: DataFrame) -> DataFrame:
+    """The `prices` of each of the `typed_plans`."""
+    return plans_by_id(typed_plans(plans), prices())
 
 
 def rate_events(events: DataFrame, plans: DataFrame) -> DataFrame:
@@ -72,5 +82,4 @@ def rate_feed(feed: DataFrame, plans: DataFrame) -> DataFrame:
 
     The result has the usage table's columns, after the winning `record_id`.
     """
-    records = conform_leniently(feed, {"record_id": "bigint", **schemas.USAGE}).drop("cast_error")
-    return rate_events(latest_per_key(records, ["usage_id"], ["record_id"]), plans)
+    return rate_events(latest_per_key(typed_records(feed), ["usage_id"], ["record_id"]), plans)

@@ -57,6 +57,8 @@ OFFERS = (
 
 MAX_NEW_TENURE = 6
 MIN_COMPLAINTS = 2
+CAMPAIGN_SEGMENT = "Consumer"
+CAMPAIGN_TIER = "S"
 
 CONTACT_COLUMNS = [
     "customer_id",
@@ -173,10 +175,16 @@ def alert_counts(watched: DataFrame, alert_date: date) -> DataFrame:
     )
 
 
-def campaign_cohort(features: DataFrame, segment: str = "Consumer", tier: str = "S") -> DataFrame:
-    """The active customers of one segment and plan tier."""
-    targeted = is_label("segment", segment) & is_label("plan_tier", tier)
-    return features.where(~F.col("churn_flag") & targeted)
+def is_targeted(segment: str = CAMPAIGN_SEGMENT, tier: str = CAMPAIGN_TIER) -> Column:
+    """Whether a feature row is that of an active customer of one segment and plan tier."""
+    return ~F.col("churn_flag") & is_label("segment", segment) & is_label("plan_tier", tier)
+
+
+def campaign_cohort(
+    features: DataFrame, segment: str = CAMPAIGN_SEGMENT, tier: str = CAMPAIGN_TIER
+) -> DataFrame:
+    """The customers for whom `is_targeted` holds."""
+    return features.where(is_targeted(segment, tier))
 
 
 def _treatment(offer: Offer) -> Column:
@@ -222,8 +230,28 @@ def campaign_summary(campaign: DataFrame) -> DataFrame:
     return offers.orderBy(F.desc("avg_churn_prob"), "retention_offer")
 
 
-def contact_list(campaign: DataFrame) -> DataFrame:
-    """The campaign's contact columns, numbered and laid out from most to least urgent."""
+def ranked_contacts(campaign: DataFrame) -> DataFrame:
+    """The campaign's keys and contact columns, numbered and laid out from most to least urgent."""
     contacts = campaign.select("customer_key", *CONTACT_COLUMNS)
-    urgency = ["intervention_priority", *riskiest_first()]
-    return assign_keys(contacts, "contact_order", urgency).drop("customer_key")
+    return assign_keys(contacts, "contact_order", ["intervention_priority", *riskiest_first()])
+
+
+def contact_list(campaign: DataFrame) -> DataFrame:
+    """The `ranked_contacts` as customer care gets them, without the warehouse's keys."""
+    return ranked_contacts(campaign).drop("customer_key")
+
+
+def retention_overview(scores: DataFrame, watched: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each scored customer, with their place on the watch list and among the ranked contacts."""
+    listed = watched.select("customer_key", F.lit(True).alias("on_watch_list"))
+    placed = contacts.select("customer_key", "risk_tier", "contact_order")
+    joined = scores.join(listed, "customer_key", "left").join(placed, "customer_key", "left")
+    return joined.fillna(False).select(
+        "customer_key",
+        "customer_id",
+        "churn_probability",
+        "on_watch_list",
+        "campaign_eligible",
+        "risk_tier",
+        "contact_order",
+    )

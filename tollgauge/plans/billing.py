@@ -14,7 +14,8 @@ from tollgauge.sources.warehouse import PREPARED, QA, REPAIRED, Warehouse
 
 def conform_usage_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring network records to the usage schema, setting aside those with unconvertible values."""
-    records = conform_leniently(Inputs(spark, data_dir).landed("usage_feed"), schemas.USAGE)
+    inputs = Inputs(spark, data_dir)
+    records = inputs.landed("usage_feed", lambda rows: conform_leniently(rows, schemas.USAGE))
     failed = F.col("cast_error").isNotNull()
     warehouse = Warehouse(spark, out_dir)
     converted = warehouse.write(PREPARED, "conformed_usage", records.where(~failed))
@@ -24,7 +25,8 @@ def conform_usage_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
 def rate_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Price the latest version of each network event, and store the result as a usage table."""
     inputs = Inputs(spark, data_dir)
-    rated = rating.rate_feed(inputs.landed("usage_feed"), inputs.landed("dim_plan"))
+    records = inputs.landed("usage_feed", rating.typed_records)
+    rated = rating.rate_feed(records, inputs.landed("dim_plan", rating.typed_plans))
     return Warehouse(spark, out_dir).write(PREPARED, "fact_usage", rated.drop("record_id"))
 
 

@@ -8,13 +8,19 @@ from tollgauge.models import backtest, churn, drift, evaluation, selection
 from tollgauge.operators import features, merges, rating, retention
 from tollgauge.plans.churn_store import ChurnStore
 from tollgauge.sources.inputs import Inputs
+from tollgauge.sources.storage import checkpoint
 
 BACKTEST_CUTOFF = date(2023, 4, 1)
 
 
-def churn_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the feature table: every customer's profile, plan, usage and billing measures."""
-    return ChurnStore(spark, data_dir, out_dir).rebuild_features()
+def churn_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, from_marts: str | None = None
+) -> DataFrame:
+    """Store the feature table: every customer's profile, plan, usage and billing measures.
+
+    It is that of the input tables, or with `from_marts` of that warehouse's marts and their feeds.
+    """
+    return ChurnStore(spark, data_dir, out_dir, from_marts).rebuild_features()
 
 
 def churn_classifier(
@@ -102,7 +108,10 @@ def churn_forward_backtest(
 def churn_feature_drift(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, run_date: date | None = None
 ) -> DataFrame:
-    """Measure how far today's features, after both feeds, have moved from the stored ones."""
+    """Measure how far today's features, after both feeds, have moved from the model's own.
+
+    The baseline is the profile stored with the model, so only training again can change it.
+    """
     store = ChurnStore(spark, data_dir, out_dir)
     raw = store.inputs
     usage = merges.merged_usage(raw.usage, rating.rate_feed(raw.read("usage_feed"), raw.plans))
@@ -110,4 +119,5 @@ def churn_feature_drift(
     current = features.churn_features_from_raw(
         usage, raw.billing, customers, raw.plans, raw.dates, run_date or date.today()
     )
-    return drift.feature_drift(churn.CHURN, store.features, current)
+    profile = drift.feature_profile(churn.CHURN, checkpoint(current))
+    return drift.profile_drift(store.training_profile, profile)

@@ -6,78 +6,126 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
-from tollgauge.models import churn
+from tollgauge.models import churn, drift
 from tollgauge.operators import features
 from tollgauge.plans import layers
 from tollgauge.sources.inputs import Inputs
-from tollgauge.sources.storage import is_complete, mark_complete
+from tollgauge.sources.lineage import Lineage
+from tollgauge.sources.storage import mark_complete, write_table
 from tollgauge.sources.warehouse import MARTS, MODELS, Warehouse
 
-_SOURCE_MARTS = ("dim_customer", "dim_plan", "fact_usage_daily", "fact_billing")
+SOURCE_MARTS = ("dim_customer", "dim_plan", "fact_usage_daily", "fact_billing")
+MODEL = "churn_classifier"
+
 _FEATURES = "churn_features"
-_MODEL = "churn_classifier"
+_PROFILE = "training_profile"
 
 
 class ChurnStore:
     """Gives scoring jobs the stored marts, features and model, and builds any that is missing.
 
-    Marts and features that came from other input files are rebuilt too. The model is not: jobs
-    that share an `out_dir` share one model, until `churn_classifier` replaces it.
+    The marts are those of the tables in `data_dir`, without feeds, whatever ran before. Only with
+    `from_marts` are they that warehouse's as they stand, feeds included. Features of any other
+    state are rebuilt. The model is not: jobs that share an `out_dir` share one, until it is
+    trained again.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str | None = None,
+        from_marts: str | None = None,
+    ):
         self.inputs = Inputs(spark, data_dir)
         self.warehouse = Warehouse(spark, out_dir)
-        self.version = self.inputs.version(*layers.MART_INPUTS)
+        self._has_given_marts = bool(from_marts)
+        if from_marts:
+            state, self.marts = Warehouse(spark, from_marts).read_together(MARTS, SOURCE_MARTS)
+            self.customers = self.marts[0]
+        else:
+            state, self.customers = layers.mart_lineage(self.inputs), self.inputs.customers
+        self.lineage = Lineage.of(marts=state.version)
 
     @cached_property
     def marts(self) -> list[DataFrame]:
         """The stored customer, plan, daily usage and billing marts."""
-        stale = layers.stale_marts(self.inputs, self.warehouse, _SOURCE_MARTS)
-        layers.store_marts(self.inputs, self.warehouse, stale)
-        return [self.warehouse.read(MARTS, table) for table in _SOURCE_MARTS]
+        return layers.stored_marts(self.inputs, self.warehouse, SOURCE_MARTS)
 
     @cached_property
     def features(self) -> DataFrame:
         """The stored feature table."""
-        if self.warehouse.is_built_from(MARTS, _FEATURES, self.version):
-            return self.warehouse.read(MARTS, _FEATURES)
-        return self.rebuild_features()
+        return self.warehouse.provide(MARTS, _FEATURES, self.lineage, self._feature_rows)
 
     @cached_property
     def model(self) -> PipelineModel:
         """The stored model."""
-        path = self.warehouse.folder(MODELS, _MODEL)
-        if is_complete(self.inputs.spark, path):
-            return PipelineModel.load(path)
-        return self.retrain()
+        return stored_model(self.warehouse) if self._trained_on() else self.retrain()
+
+    @property
+    def scoring_lineage(self) -> Lineage:
+        """The state of the marts and the model from which scores stem."""
+        if not self._trained_on():
+            self.retrain()
+        return self.lineage.plus(model=self._trained_on().version)
+
+    @property
+    def training_profile(self) -> DataFrame:
+        """The profile of the features that the model learnt from, or without one, would."""
+        if not self._trained_on():
+            return drift.feature_profile(churn.CHURN, self.features)
+        return self.inputs.spark.read.parquet(self.warehouse.folder(MODELS, MODEL, _PROFILE))
 
     def rebuild_features(self) -> DataFrame:
-        """Replace the feature table: from the marts if those are current, else the inputs."""
-        inputs = self.inputs
-        if not layers.stale_marts(inputs, self.warehouse, _SOURCE_MARTS):
-            rows = features.churn_features(*self.marts)
-        else:
-            rows = features.churn_features_from_raw(
-                inputs.usage, inputs.billing, inputs.customers, inputs.plans, inputs.dates
-            )
-        self.features = self.warehouse.write(MARTS, _FEATURES, rows)
-        self.warehouse.mark_built_from(MARTS, _FEATURES, self.version)
+        """Replace the feature table."""
+        self.features = self.warehouse.write(MARTS, _FEATURES, self._feature_rows(), self.lineage)
         return self.features
 
     def retrain(self, trees: int = churn.TREES, depth: int = churn.DEPTH) -> PipelineModel:
         """Replace the model from the feature table, and load it back."""
-        path = self.save(churn.train_churn_model(self.features, trees, depth), _MODEL)
-        self.model = PipelineModel.load(path)
+        model = churn.train_churn_model(self.features, trees, depth)
+        self.save(model, MODEL, trees=trees, depth=depth)
+        self.model = stored_model(self.warehouse)
         return self.model
 
-    def save(self, model: MLWritable, name: str) -> str:
-        """Replace the named model, and return its path."""
-        path = self.warehouse.folder(MODELS, name)
+    def bring_up_to_date(self, trees: int = churn.TREES, depth: int = churn.DEPTH) -> None:
+        """Store the marts, their features and a model of those, except for what already is."""
+        marts = self.marts
+        self.features = self.warehouse.provide(
+            MARTS, _FEATURES, self.lineage, lambda: features.churn_features(*marts)
+        )
+        if self._trained_on() != self.lineage.plus(trees=trees, depth=depth):
+            self.retrain(trees, depth)
+
+    def save(self, model: MLWritable, name: str, **settings: object) -> str:
+        """Replace the named model, with the profile of its features, and return its path."""
+        spark, path = self.inputs.spark, self.warehouse.folder(MODELS, name)
         model.write().overwrite().save(path)
-        mark_complete(self.inputs.spark, path)
+        write_table(drift.feature_profile(churn.CHURN, self.features), f"{path}/{_PROFILE}")
+        mark_complete(spark, path)
+        self.lineage.plus(**settings).write(spark, path)
         return path
 
     def scored(self) -> DataFrame:
         """Every customer's features, `held_out` flag and score."""
         return churn.score_churn(self.model, self.features.withColumn("held_out", churn.held_out()))
+
+    def _feature_rows(self) -> DataFrame:
+        """From the marts if those are current, and else straight from the inputs."""
+        inputs = self.inputs
+        if self._has_given_marts or not layers.stale_marts(inputs, self.warehouse, SOURCE_MARTS):
+            return features.churn_features(*self.marts)
+        return features.churn_features_from_raw(
+            inputs.usage, inputs.billing, inputs.customers, inputs.plans, inputs.dates
+        )
+
+    def _trained_on(self) -> Lineage | None:
+        return Lineage.read(self.inputs.spark, self.warehouse.folder(MODELS, MODEL))
+
+
+def stored_model(warehouse: Warehouse, name: str = MODEL) -> PipelineModel:
+    """Load a model, refusing one whose write was cut short."""
+    path = warehouse.folder(MODELS, name)
+    if not Lineage.read(warehouse.spark, path):
+        raise FileNotFoundError(f"{path} is missing or incomplete; train the model again")
+    return PipelineModel.load(path)

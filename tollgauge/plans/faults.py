@@ -14,7 +14,7 @@ from tollgauge.functions.draws import DEFAULT_SEED
 from tollgauge.operators import billing, faults, quality, reconciliation, scorecards
 from tollgauge.operators.billing import CUSTOMER_MONTH
 from tollgauge.sources import schemas
-from tollgauge.sources.conform import amount_type, conform_schema
+from tollgauge.sources.conform import conform_schema
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.warehouse import CONTROL_TESTS, Warehouse
 
@@ -22,19 +22,10 @@ from tollgauge.sources.warehouse import CONTROL_TESTS, Warehouse
 def _deliver(
     warehouse: Warehouse, name: str, bills: DataFrame, plantings: Sequence[faults.Planting]
 ) -> tuple[DataFrame, DataFrame]:
-    """Store the faulty bills and their ledger in the types of input tables, and return both.
-
-    Only a rating error beyond the declared range of money makes them take a wider type for it.
-    """
-    ledger = faults.fault_ledger(plantings)
-    amounts = ledger.select("amount_impact")
-    for planting in plantings:
-        if planting.anomaly_type == faults.RATING_ERROR:
-            amounts = amounts.union(planting.outcomes.where("picked").select("new_amount"))
-    money = amount_type(amounts)
+    """Store the faulty bills and their ledger in the types of input tables, and return both."""
     tables = {
-        "fact_billing": conform_schema(bills, {**schemas.BILLING, "billed_amount": money}),
-        "anomaly_ledger": conform_schema(ledger, {**schemas.LEDGER, "amount_impact": money}),
+        "fact_billing": conform_schema(bills, schemas.BILLING),
+        "anomaly_ledger": conform_schema(faults.fault_ledger(plantings), schemas.LEDGER),
     }
     stored = warehouse.write_all(f"{CONTROL_TESTS}/{name}", tables)
     return stored["fact_billing"], stored["anomaly_ledger"]

@@ -12,6 +12,7 @@ from tollgauge.operators.calendar import PERIOD_MONTHS
 from tollgauge.operators.joins import fits_broadcast
 from tollgauge.operators.rowsets import union_all
 from tollgauge.sources.inputs import Inputs
+from tollgauge.sources.lineage import Lineage
 from tollgauge.sources.schemas import RAW_TABLES
 from tollgauge.sources.storage import publish_view
 from tollgauge.sources.warehouse import MARTS, MONTH_FOLDER, QA, RAW, REPORTS, Warehouse
@@ -26,7 +27,10 @@ WATCH_LIST_VIEW = "weekly_churn_monitor"
 
 def load_raw(landed: Inputs, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the raw tables with the landed files, typed but otherwise untouched."""
-    return warehouse.write_all(RAW, {table: landed.conformed(table) for table in RAW_TABLES})
+    versions = landed.lineage(*RAW_TABLES)
+    stored = warehouse.write_all(RAW, {table: landed.conformed(table) for table in RAW_TABLES})
+    warehouse.raw.mark_as_copy(versions)
+    return stored
 
 
 def staged(raw: Inputs, table: str) -> DataFrame:
@@ -60,42 +64,40 @@ def mart_definition(raw: Inputs, table: str) -> DataFrame:
     return rows if fits_broadcast(raw.customers) else rows.hint("rebalance", MONTH_FOLDER)
 
 
+def mart_lineage(raw: Inputs) -> Lineage:
+    """The lineage of marts built from these inputs; landed files and their raw copy share it."""
+    return raw.lineage(*MART_INPUTS)
+
+
 def store_marts(raw: Inputs, warehouse: Warehouse, tables: Collection[str]) -> dict[str, DataFrame]:
-    """Replace the named mart tables."""
+    """Replace the named mart tables, and let the session's watch list see their new files."""
     if not tables:
         return {}
-    version = raw.version(*MART_INPUTS)
-    stored = warehouse.write_all(MARTS, {table: mart_definition(raw, table) for table in tables})
-    announce_marts(warehouse, tables, version)
-    return stored
-
-
-def announce_marts(warehouse: Warehouse, tables: Collection[str], version: str) -> None:
-    """Record which inputs some new marts came from, and let the watch list see their files."""
-    for table in tables:
-        warehouse.mark_built_from(MARTS, table, version)
+    lineage = mart_lineage(raw)
+    definitions = {table: mart_definition(raw, table) for table in tables}
+    stored = warehouse.write_all(MARTS, definitions, lineage)
     if warehouse.spark.catalog.tableExists(WATCH_LIST_VIEW):
         warehouse.spark.catalog.refreshTable(WATCH_LIST_VIEW)
+    return stored
 
 
 def stale_marts(raw: Inputs, warehouse: Warehouse, tables: Collection[str]) -> list[str]:
     """Those of the mart tables that are missing, or were built from other files than these."""
-    version = raw.version(*MART_INPUTS)
-    return [table for table in tables if not warehouse.is_built_from(MARTS, table, version)]
+    return [table for table in tables if warehouse.lineage(MARTS, table) != mart_lineage(raw)]
 
 
 def mart_facts(warehouse: Warehouse, since: date | None = None) -> list[DataFrame]:
-    """The stored usage and billing facts; with `since`, earlier months' folders are not read."""
-    facts = [warehouse.read(MARTS, table) for table in ("fact_usage", "fact_billing")]
+    """The usage and billing facts as they stand; with `since`, earlier folders are not read."""
+    _, facts = warehouse.read_together(MARTS, ["fact_usage", "fact_billing"])
     if since is None:
         return facts
     return [rows.where(F.col(MONTH_FOLDER) >= since.replace(day=1)) for rows in facts]
 
 
 def stored_marts(raw: Inputs, warehouse: Warehouse, tables: Collection[str]) -> list[DataFrame]:
-    """The named mart tables as the warehouse holds them, after building any that it lacks."""
-    store_marts(raw, warehouse, [table for table in tables if not warehouse.has(MARTS, table)])
-    return [warehouse.read(MARTS, table) for table in tables]
+    """The named marts of exactly these inputs, without feeds, after building any stale one."""
+    store_marts(raw, warehouse, stale_marts(raw, warehouse, tables))
+    return [warehouse.read_as_built(MARTS, table) for table in tables]
 
 
 def snapshot_ledger(raw: Inputs, warehouse: Warehouse) -> DataFrame:
@@ -104,10 +106,14 @@ def snapshot_ledger(raw: Inputs, warehouse: Warehouse) -> DataFrame:
 
 
 def validate_load(raw: Inputs, warehouse: Warehouse, months: int = PERIOD_MONTHS) -> DataFrame:
-    """Compare the raw layer with the marts, and store every check's outcome."""
-    customers, plans, dates, usage, bills = stored_marts(
-        raw, warehouse, [*DIMENSIONS, "fact_usage", "fact_billing"]
-    )
+    """Compare the raw layer with the marts as they were built, and store every check's outcome.
+
+    Only missing marts are built first. Stale ones are what the checks are there to expose.
+    """
+    tables = [*DIMENSIONS, "fact_usage", "fact_billing"]
+    store_marts(raw, warehouse, [table for table in tables if not warehouse.has(MARTS, table)])
+    built = (warehouse.read_as_built(MARTS, table) for table in tables)
+    customers, plans, dates, usage, bills = built
     checks = [
         quality.check_row_counts("usage_rows", raw.usage, usage),
         quality.check_row_counts("billing_rows", raw.billing, bills),
@@ -122,14 +128,14 @@ def validate_load(raw: Inputs, warehouse: Warehouse, months: int = PERIOD_MONTHS
 
 
 def store_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the leakage and trend reports from the stored marts."""
-    usage, bills, daily = (warehouse.read(MARTS, table) for table in FACTS)
+    """Replace the leakage and trend reports from the marts as they were built."""
+    usage, bills, daily = (warehouse.read_as_built(MARTS, table) for table in FACTS)
     reports = {
         LEAKAGE_REPORT: reconciliation.reconcile(usage, bills),
         "revenue_drops": trends.revenue_drops(billing.monthly_revenue(bills)),
         "rolling_usage_rows": trends.rolling_usage_rows(daily),
     }
-    return warehouse.write_all(REPORTS, reports)
+    return warehouse.write_all(REPORTS, reports, warehouse.common_lineage(MARTS, FACTS))
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

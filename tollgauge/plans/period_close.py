@@ -5,8 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.operators.calendar import PERIOD_END
-from tollgauge.plans import churn, retention
-from tollgauge.sources.warehouse import Warehouse
+from tollgauge.operators.merges import merged_customers
+from tollgauge.plans import churn, layers, retention
+from tollgauge.plans.churn_store import SOURCE_MARTS, ChurnStore
+from tollgauge.plans.views import WatchListView
+from tollgauge.sources.inputs import Inputs
+from tollgauge.sources.warehouse import PREPARED, Warehouse
 
 _WEEK = timedelta(weeks=1)
 
@@ -56,3 +60,31 @@ def closing_feature_drift(
     """Measure the drift of the churn features as of the period's close."""
     monday = _first_monday(period_end)
     return churn.churn_feature_drift(spark, data_dir, out_dir, run_date=monday)
+
+
+def closing_retention_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, period_end: date = PERIOD_END
+) -> DataFrame:
+    """Refresh the model and every retention output as of the period's close."""
+    return retention.retention_refresh(spark, data_dir, out_dir, run_date=_first_monday(period_end))
+
+
+def closing_shared_watch_list(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, period_end: date = PERIOD_END
+) -> DataFrame:
+    """Publish the watch list at the close, and show what another session sees of it a week later.
+
+    By then the marts have been rebuilt with the care updates, while the model and the view have
+    stayed. All this happens in a warehouse of its own, the folder `shared`.
+    """
+    store = ChurnStore(spark, data_dir, Warehouse(spark, out_dir).folder("shared"))
+    shared, inputs = store.warehouse, store.inputs
+    store.bring_up_to_date()
+    WatchListView().publish(shared, layers.WATCH_LIST_VIEW)
+
+    customers = merged_customers(inputs.customers, inputs.read("customer_feed"), period_end)
+    shared.write(PREPARED, "dim_customer", customers)
+    updated = Inputs(spark, data_dir, {"dim_customer": shared.path(PREPARED, "dim_customer")})
+    layers.store_marts(updated, shared, SOURCE_MARTS)
+    next_monday = _first_monday(period_end) + _WEEK
+    return retention.read_watch_list(spark.newSession(), shared.root, report_date=next_monday)

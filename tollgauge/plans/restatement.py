@@ -6,24 +6,18 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgauge.functions.dates import month_of
-from tollgauge.operators import corrections, marts, merges, quality, rating, reconciliation
+from tollgauge.operators import corrections, quality, reconciliation
 from tollgauge.operators.billing import CUSTOMER_MONTH
 from tollgauge.operators.calendar import PERIOD_END
-from tollgauge.operators.joins import lookup
 from tollgauge.operators.reconciliation import TOLERANCE
-from tollgauge.operators.rowsets import highest_key, union_all
-from tollgauge.operators.staging import stage
-from tollgauge.plans import layers
+from tollgauge.operators.rowsets import highest_key
+from tollgauge.plans.feeds import apply_feeds
 from tollgauge.plans.layers import LEAKAGE_REPORT
 from tollgauge.sources import schemas
-from tollgauge.sources.conform import amount_type, conform_schema
+from tollgauge.sources.conform import conform_schema
 from tollgauge.sources.inputs import Inputs
-from tollgauge.sources.keyed_table import KeyedTable
-from tollgauge.sources.storage import checkpoint, replace_partitions
-from tollgauge.sources.warehouse import MARTS, MERGED, MONTH_FOLDER, REPAIRED, REPORTS, Warehouse
-
-_REFRESHED_MARTS = ("dim_customer", *layers.FACTS)
+from tollgauge.sources.storage import checkpoint
+from tollgauge.sources.warehouse import REPAIRED, REPORTS, Warehouse
 
 
 def correction_bill_run(
@@ -36,15 +30,15 @@ def correction_bill_run(
     """Issue a back-bill or a credit for every gap, and confirm that those months then reconcile.
 
     The old and new lines are stored as one table under `repaired/corrections`, beside the gaps
-    held back for an unknown customer or month. The input stays as it is, so a rerun is harmless.
+    held back for an unknown customer or month, or for an amount that no bill line can hold. The
+    input stays as it is, so a rerun is harmless.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
     reconciled = reconciliation.reconcile_both_ways(inputs.usage, inputs.billing, tolerance)
     gaps = checkpoint(corrections.open_gaps(reconciled, inputs.customers, inputs.dates))
     lines = corrections.correction_lines(gaps, highest_key(inputs.billing, "bill_id"))
-    schema = {**schemas.BILLING, "billed_amount": amount_type(lines.select("billed_amount"))}
     tables = {
-        "fact_billing": inputs.billing.unionByName(conform_schema(lines, schema)),
+        "fact_billing": inputs.billing.unionByName(conform_schema(lines, schemas.BILLING)),
         "held_back": gaps.where(~F.col("billable")).select(reconciled.columns),
     }
     stored = warehouse.write_all(f"{REPAIRED}/corrections", tables)
@@ -60,86 +54,12 @@ def incremental_refresh(
 ) -> DataFrame:
     """Apply both feeds to the stored marts and leakage report, and show each verdict's change.
 
-    Only the customers whom the feeds touch are worked out again, and of the two large facts only
-    the months in which their rows differ are rewritten. Their rows are always derived anew from
-    the inputs and all feeds so far, so a repeated or restarted refresh doubles nothing.
+    Only the events, days and months that the feeds touch are written, beside the built tables, and
+    they take effect together. A repeated or restarted refresh loses and doubles nothing.
     """
-    raw, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
-    version = raw.version(*layers.MART_INPUTS)
-    layers.store_marts(raw, warehouse, layers.stale_marts(raw, warehouse, _REFRESHED_MARTS))
-    if warehouse.is_built_from(REPORTS, LEAKAGE_REPORT, version):
-        before = checkpoint(warehouse.read(REPORTS, LEAKAGE_REPORT))
-    else:
-        before = checkpoint(reconciliation.reconcile(*layers.mart_facts(warehouse)))
-
-    stored_customers, feed = warehouse.read(MARTS, "dim_customer"), raw.read("customer_feed")
-    merged = stage("dim_customer", merges.merged_customers(stored_customers, feed, period_end))
-    customers = warehouse.write(MARTS, "dim_customer", checkpoint(merged))
-    rated = _rated_so_far(raw, warehouse, version)
-    touched = warehouse.write(MERGED, "touched_customers", _touched_ids(raw, customers, rated))
-
-    usage = checkpoint(merges.merged_usage(_of(raw.usage, touched), rated))
-    dimensions = customers, raw.plans, raw.dates
-    events = marts.usage_fact(stage("fact_usage", usage), *dimensions)
-    lines = marts.billing_fact(stage("fact_billing", _of(raw.billing, touched)), *dimensions)
-    facts = [
-        _restate_months(warehouse, marts.USAGE_FACT, touched, events),
-        _restate_months(warehouse, marts.BILLING_FACT, touched, lines),
-    ]
-    daily = warehouse.read(MARTS, "fact_usage_daily")
-    daily = _restated(daily, touched, marts.daily_usage(usage, customers))
-    warehouse.write(MARTS, "fact_usage_daily", checkpoint(daily))
-    layers.announce_marts(warehouse, _REFRESHED_MARTS, version)
-
-    verdicts = reconciliation.reconcile(*[_of(rows, touched) for rows in facts])
-    after = warehouse.write(REPORTS, LEAKAGE_REPORT, _restated(before, touched, verdicts))
-    warehouse.mark_built_from(REPORTS, LEAKAGE_REPORT, version)
+    warehouse = Warehouse(spark, out_dir)
+    states = apply_feeds(Inputs(spark, data_dir), warehouse, period_end)
+    report = warehouse.read_as_built(REPORTS, LEAKAGE_REPORT)
+    before, after = (state.apply(LEAKAGE_REPORT, report) for state in states)
     previous = before.select(*CUSTOMER_MONTH, F.col("leakage_category").alias("previous_category"))
     return previous.join(after, CUSTOMER_MONTH, "full")
-
-
-def _rated_so_far(raw: Inputs, warehouse: Warehouse, version: str) -> DataFrame:
-    """The latest version of every event that a feed has brought since the inputs last changed."""
-    rated = rating.rate_feed(raw.read("usage_feed"), raw.plans)
-    path = warehouse.folder(MERGED, f"rated_since_{version}")
-    table = KeyedTable(raw.spark, path, rated.schema, ["usage_id"], newest_by=["record_id"])
-    table.upsert(rated, (table.latest_version() or 0) + 1)
-    return table.read()
-
-
-def _touched_ids(raw: Inputs, customers: DataFrame, rated: DataFrame) -> DataFrame:
-    """The customers who gain an event, lose one to a correction, or are new to the dimension."""
-    corrected = raw.usage.join(rated.select("usage_id"), "usage_id", "left_semi")
-    inserted = customers.join(raw.customers, "customer_key", "left_anti")
-    ids = union_all(rows.select("customer_id") for rows in (rated, corrected, inserted))
-    return ids.dropna().distinct()
-
-
-def _of(rows: DataFrame, touched: DataFrame) -> DataFrame:
-    return lookup(rows, touched, "customer_id", "left_semi").select(rows.columns)
-
-
-def _restated(stored: DataFrame, touched: DataFrame, fresh: DataFrame) -> DataFrame:
-    return fresh.unionByName(lookup(stored, touched, "customer_id", "left_anti"))
-
-
-def _restate_months(
-    warehouse: Warehouse, fact: marts.Fact, touched: DataFrame, fresh: DataFrame
-) -> DataFrame:
-    """Give the touched customers their fresh rows in a fact mart, and return the whole mart."""
-    month = month_of(fact.date)
-    fresh = checkpoint(fresh.withColumn(MONTH_FOLDER, month))
-    path = warehouse.path(MARTS, fact.table)
-    stored = warehouse.spark.read.schema(fresh.schema).parquet(path)
-    signed = fresh.withColumn("sign", F.lit(1)).unionByName(
-        _of(stored, touched).withColumn("sign", F.lit(-1))
-    )
-    differing = signed.groupBy(fresh.columns).agg(F.sum("sign").alias("net")).where("net <> 0")
-    months = [row[0] for row in differing.select(MONTH_FOLDER).distinct().collect()]
-    if not months:
-        return stored
-    rows = checkpoint(_restated(stored, touched, fresh).where(F.col(MONTH_FOLDER).isin(months)))
-    if rows.select(MONTH_FOLDER).distinct().count() == len(months):
-        return replace_partitions(rows, path, MONTH_FOLDER)
-    # Only replacing the whole table removes the folder of a month that has lost its last row.
-    return warehouse.write(MARTS, fact.table, checkpoint(_restated(stored, touched, fresh)))

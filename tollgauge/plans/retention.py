@@ -5,11 +5,13 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollgauge.models import churn
+from tollgauge.models import churn, evaluation
 from tollgauge.operators import features, merges, retention
 from tollgauge.operators.joins import Pinned, lookup, narrowed_to
+from tollgauge.operators.retention import CAMPAIGN_SEGMENT, CAMPAIGN_TIER
 from tollgauge.plans.churn_store import ChurnStore
 from tollgauge.plans.layers import WATCH_LIST_VIEW
+from tollgauge.plans.views import WatchListView, query_views
 from tollgauge.sources.storage import (
     SUCCESS_MARKER,
     checkpoint,
@@ -17,9 +19,10 @@ from tollgauge.sources.storage import (
     replace_partitions,
     write_table,
 )
-from tollgauge.sources.warehouse import EXPORTS, MARTS
+from tollgauge.sources.warehouse import EXPORTS, MARTS, REPORTS
 
 _CAMPAIGN = "retention_campaign"
+_EXPORT = "crm_contacts"
 
 
 def _cohort_activity(store: ChurnStore) -> list[DataFrame]:
@@ -32,9 +35,8 @@ def _cohort_activity(store: ChurnStore) -> list[DataFrame]:
 def _watch_list(store: ChurnStore, daily: DataFrame, billed: DataFrame, day: date) -> DataFrame:
     """Score the early-warning cohort on features as of `day`."""
     customers, plans, *_ = store.marts
-    measures = features.usage_stats(daily, day).join(billed, "customer_key", "full")
-    rows = features.with_features(retention.early_warning_cohort(customers), plans, measures)
-    return retention.watch_list(churn.score_churn(store.model, rows), day)
+    cohort = retention.early_warning_cohort(customers)
+    return churn.scored_watch_list(store.model, cohort, plans, daily, billed, day)
 
 
 def weekly_churn_monitor(
@@ -46,16 +48,27 @@ def weekly_churn_monitor(
 ) -> DataFrame:
     """Publish new, complaining, active customers as a view, each with a score and an action.
 
-    The date is today's unless given. The view pins nothing, and so follows the marts whenever this
-    session rebuilds them.
+    The date is today's unless given. In this session the view follows the marts whenever they are
+    rebuilt. Its definition is also stored, for other sessions to read with `read_watch_list`.
     """
     store, day = ChurnStore(spark, data_dir, out_dir), report_date or date.today()
-    customers, _, *facts = store.marts
+    customers, *others = store.marts
     cohort = retention.early_warning_cohort(customers)
-    daily, bills = (rows.join(cohort, "customer_key", "left_semi") for rows in facts)
-    live = _watch_list(store, daily, features.billing_stats(bills), day)
+    live = churn.live_watch_list(store.model, cohort, *others, day)
     live.createOrReplaceTempView(WATCH_LIST_VIEW)
-    return _watch_list(store, *_cohort_activity(store), day)
+    WatchListView().publish(store.warehouse, WATCH_LIST_VIEW)
+    return live
+
+
+def read_watch_list(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    view: str = WATCH_LIST_VIEW,
+    report_date: date | None = None,
+) -> DataFrame:
+    """Read a view that the warehouse in `data_dir` has published, by default as of today."""
+    return query_views(spark, data_dir, f"SELECT * FROM `{view.replace('`', '``')}`", report_date)
 
 
 def monitor_summary(
@@ -129,19 +142,25 @@ def watch_list_changes(
     return changes
 
 
-def _build_campaign(store: ChurnStore, segment: str = "Consumer", tier: str = "S") -> DataFrame:
+def _campaign(store: ChurnStore, segment: str, tier: str) -> DataFrame:
     cohort = retention.campaign_cohort(store.features, segment, tier)
     scored = churn.score_churn(store.model, cohort)
-    campaign = retention.retention_campaign(scored, store.inputs.customers, datetime.now(UTC))
-    stored = store.warehouse.write(MARTS, _CAMPAIGN, campaign)
-    store.warehouse.mark_built_from(MARTS, _CAMPAIGN, store.version)
-    return stored
+    return retention.retention_campaign(scored, store.customers, datetime.now(UTC))
+
+
+def _current_campaign(store: ChurnStore, segment: str, tier: str) -> DataFrame:
+    lineage = store.scoring_lineage.plus(segment=segment, tier=tier)
+    return store.warehouse.provide(
+        MARTS, _CAMPAIGN, lineage, lambda: _campaign(store, segment, tier)
+    )
 
 
 def _stored_campaign(store: ChurnStore) -> DataFrame:
-    if store.warehouse.is_built_from(MARTS, _CAMPAIGN, store.version):
-        return store.warehouse.read(MARTS, _CAMPAIGN)
-    return _build_campaign(store)
+    """The campaign for the cohort that was last stored, scored anew if marts or model changed."""
+    stored = store.warehouse.lineage(MARTS, _CAMPAIGN)
+    if stored:
+        return _current_campaign(store, stored.sources["segment"], stored.sources["tier"])
+    return _current_campaign(store, CAMPAIGN_SEGMENT, CAMPAIGN_TIER)
 
 
 def retention_campaign(
@@ -149,11 +168,13 @@ def retention_campaign(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    segment: str = "Consumer",
-    tier: str = "S",
+    segment: str = CAMPAIGN_SEGMENT,
+    tier: str = CAMPAIGN_TIER,
 ) -> DataFrame:
     """Store the at-risk customers of one segment and tier, with offer, priority and channel."""
-    return _build_campaign(ChurnStore(spark, data_dir, out_dir), segment, tier)
+    store = ChurnStore(spark, data_dir, out_dir)
+    lineage = store.scoring_lineage.plus(segment=segment, tier=tier)
+    return store.warehouse.write(MARTS, _CAMPAIGN, _campaign(store, segment, tier), lineage)
 
 
 def campaign_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -165,5 +186,53 @@ def crm_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     """Export the stored campaign's contact list for customer care, most urgent first."""
     store = ChurnStore(spark, data_dir, out_dir)
     contacts = retention.contact_list(_stored_campaign(store))
-    store.warehouse.write(EXPORTS, "crm_contacts", contacts)
+    store.warehouse.write(EXPORTS, _EXPORT, contacts, store.warehouse.lineage(MARTS, _CAMPAIGN))
     return contacts
+
+
+def _active_scores(store: ChurnStore, segment: str, tier: str) -> DataFrame:
+    eligible = retention.is_targeted(segment, tier).alias("campaign_eligible")
+    active = store.scored().where("NOT churn_flag")
+    ids = store.customers.select("customer_key", "customer_id")
+    return active.select("customer_key", "churn_probability", eligible).join(ids, "customer_key")
+
+
+def retention_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    run_date: date | None = None,
+    from_marts: str | None = None,
+    segment: str = CAMPAIGN_SEGMENT,
+    tier: str = CAMPAIGN_TIER,
+) -> DataFrame:
+    """Go from the marts through training to the watch list, the campaign and the contact export.
+
+    The marts are those of the input tables, or those of the warehouse `from_marts` with its feeds.
+    Each output records the state of the marts and the model that it stems from. A repeated or
+    resumed run keeps the outputs for which both still hold, and rebuilds the others. Returns every
+    active customer's score and standing, as stored.
+    """
+    store, day = ChurnStore(spark, data_dir, out_dir, from_marts), run_date or date.today()
+    store.bring_up_to_date()
+    scoring, provide = store.scoring_lineage, store.warehouse.provide
+    dated, targeted = scoring.plus(report_date=day), scoring.plus(segment=segment, tier=tier)
+
+    def metrics() -> DataFrame:
+        return evaluation.evaluation_metrics(store.scored().where("held_out"))
+
+    def importance() -> DataFrame:
+        return churn.CHURN.importance(store.model, spark)
+
+    def watch_list() -> DataFrame:
+        return _watch_list(store, *_cohort_activity(store), day)
+
+    provide(REPORTS, "churn_model_metrics", scoring, metrics)
+    provide(REPORTS, "churn_feature_importance", scoring, importance)
+    scores = provide(MARTS, "churn_scores", targeted, lambda: _active_scores(store, segment, tier))
+    watched = provide(MARTS, WATCH_LIST_VIEW, dated, watch_list)
+    campaign = _current_campaign(store, segment, tier)
+    ranked = provide(MARTS, "contacts", targeted, lambda: retention.ranked_contacts(campaign))
+    provide(EXPORTS, _EXPORT, targeted, lambda: ranked.sort("contact_order").drop("customer_key"))
+    return retention.retention_overview(scores, watched, ranked)

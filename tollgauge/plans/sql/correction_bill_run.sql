@@ -18,4 +18,4 @@ SELECT
     leakage_category AS reason
 FROM $two_sided_reconciliation
 JOIN $current_customers USING (customer_id)
-WHERE leakage_category <> 'CLEAN' AND m IN (SELECT month_start FROM dim_date)
+WHERE leakage_category <> 'CLEAN' AND m IN (SELECT month_start FROM dim_date) AND abs(gap) < 1e10

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgauge.functions.dates import day_from_millis, utc_day
-from tollgauge.functions.money import AMOUNT, TOTAL
 from tollgauge.sources.schemas import Schema
 
 
@@ -75,12 +74,6 @@ def conform_leniently(landed: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-def amount_type(amounts: DataFrame) -> str:
-    """The declared type of money if it holds all of a one-column table, and else a wider one."""
-    too_large = amounts[0].isNotNull() & amounts[0].try_cast(AMOUNT).isNull()
-    return TOTAL if amounts.where(too_large).count() else AMOUNT
-
-
 def normalize_dates(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Reduce the named timestamp or epoch-millisecond columns to UTC days."""
     conversions = _conversions(rows, dict.fromkeys(columns, "date"))

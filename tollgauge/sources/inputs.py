@@ -1,48 +1,68 @@
 """The folder of input tables that every job starts from."""
 
-import hashlib
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.sources.conform import conform_schema
+from tollgauge.sources.landing import file_versions, read_by_layout
+from tollgauge.sources.lineage import Lineage
 from tollgauge.sources.schemas import INPUT_TABLES, ddl
-from tollgauge.sources.storage import describe, is_emptied
+from tollgauge.sources.storage import is_emptied, is_folder
 
 
 @dataclass
 class Inputs:
-    """A folder that holds `<table>.parquet` for each table, as one file or a folder of files."""
+    """A folder that holds `<table>.parquet` for each table, as one file or a folder of files.
+
+    `elsewhere` has the paths of any tables that stand in for the folder's own.
+    """
 
     spark: SparkSession
     folder: str
+    elsewhere: Mapping[str, str] = field(default_factory=dict)
+    _versions: dict[str, str] = field(default_factory=dict, init=False)
 
     def path(self, table: str) -> str:
         """Where the table lies."""
-        return f"{self.folder}/{table}.parquet"
+        return self.elsewhere.get(table, f"{self.folder}/{table}.parquet")
 
     def read(self, table: str) -> DataFrame:
         """Read a table that already has its declared types."""
         if is_emptied(self.spark, self.path(table)):
             raise FileNotFoundError(f"{self.path(table)} holds no files; was its load cut short?")
-        return self.spark.read.schema(ddl(INPUT_TABLES[table])).parquet(self.path(table))
-
-    def landed(self, table: str) -> DataFrame:
-        """Read a table with whatever columns and types its files have, matched by name.
-
-        A file that lacks a column gives nulls. Files that disagree on a type raise an error.
-        """
-        return self.spark.read.option("mergeSchema", True).parquet(self.path(table))
+        schema = INPUT_TABLES[table]
+        return self.spark.read.schema(ddl(schema)).parquet(self.path(table)).select(*schema)
 
-    def version(self, *tables: str) -> str:
-        """A fingerprint of the tables' place and files, by which what is built from them dates."""
-        states = [describe(self.spark, self.path(table)) for table in tables]
-        return hashlib.sha256(repr(states).encode()).hexdigest()[:16]
+    def landed(self, table: str, convert: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Read a table whatever columns and types its files have, converting each layout apart."""
+        return reduce(DataFrame.union, map(convert, read_by_layout(self.spark, self.path(table))))
 
     def conformed(self, table: str) -> DataFrame:
         """Read a landed table and convert it to its declared schema."""
-        return conform_schema(self.landed(table), INPUT_TABLES[table])
+        return self.landed(table, lambda rows: conform_schema(rows, INPUT_TABLES[table]))
+
+    def lineage(self, *tables: str) -> Lineage:
+        """The tables' versions when this instance was first asked for them.
+
+        A raw copy has the version of the files that it was loaded from, while it stays untouched.
+        """
+        unknown = {table: self.path(table) for table in tables if table not in self._versions}
+        for table, version in file_versions(self.spark, unknown).items():
+            path = unknown[table]
+            copy = Lineage.read(self.spark, path) if is_folder(self.spark, path) else None
+            is_copy = copy and copy.includes(Lineage.of(stored_files=version))
+            self._versions[table] = copy.sources["landed_files"] if is_copy else version
+        return Lineage({table: self._versions[table] for table in tables})
+
+    def mark_as_copy(self, landed: Lineage) -> None:
+        """Record that tables here have just been loaded from those with the given versions."""
+        paths = {table: self.path(table) for table in landed.sources}
+        for table, version in file_versions(self.spark, paths).items():
+            copy = Lineage.of(landed_files=landed.sources[table], stored_files=version)
+            copy.write(self.spark, paths[table])
 
     def stream(self, table: str, batch_bytes: int) -> DataFrame:
         """Read a table's files as they land, about `batch_bytes` of them per micro-batch."""

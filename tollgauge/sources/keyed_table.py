@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollgauge.sources.storage import SUCCESS_MARKER, describe, file_sizes, write_table
+from tollgauge.sources.storage import SUCCESS_MARKER, file_sizes, folder_bytes, write_table
 
 VERSION = "table_version"
 
@@ -126,7 +126,7 @@ class KeyedTable:
         return rows.join(other_keys, same_key, how)
 
     def _size(self, folder: str) -> int:
-        return describe(self.spark, folder)[-1]
+        return folder_bytes(self.spark, folder)
 
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version}"

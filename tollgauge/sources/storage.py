@@ -1,9 +1,10 @@
 """Shared storage: Parquet tables, checkpoints and scratch folders that outlive any executor."""
 
+import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
@@ -105,6 +106,18 @@ def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at a location."""
+    file_system, path = _locate(spark, location)
+    return file_system.isDirectory(path)
+
+
 def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
     """The bytes of each file that matches a glob pattern."""
     file_system, path = _locate(spark, pattern)
@@ -125,28 +138,43 @@ def is_emptied(spark: SparkSession, folder: str) -> bool:
     return True
 
 
-def describe(spark: SparkSession, location: str) -> tuple[str, int, int, int] | None:
-    """A file's or folder's full path, time of change, number of files and bytes, if it exists."""
-    file_system, path = _locate(spark, location)
-    if not file_system.exists(path):
-        return None
-    status, content = file_system.getFileStatus(path), file_system.getContentSummary(path)
-    name = status.getPath().toString()
-    return name, status.getModificationTime(), content.getFileCount(), content.getLength()
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
-def is_complete(spark: SparkSession, folder: str, marker: str = SUCCESS_MARKER) -> bool:
+def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
-    file_system, path = _locate(spark, f"{folder}/{marker}")
-    return file_system.exists(path)
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
-def mark_complete(spark: SparkSession, folder: str, marker: str = SUCCESS_MARKER) -> None:
+def mark_complete(spark: SparkSession, folder: str) -> None:
     """Mark a folder whose writer, like that of a model, leaves no such marker of its own."""
-    file_system, path = _locate(spark, f"{folder}/{marker}")
+    file_system, path = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
     file_system.create(path).close()
 
 
+def write_record(spark: SparkSession, file: str, fields: Mapping[str, object]) -> None:
+    """Store a few fields as a JSON file, in place of any earlier one."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.create(path)) as stream:
+        stream.write(json.dumps(fields, indent=2, sort_keys=True).encode())
+
+
+def read_record(spark: SparkSession, file: str) -> dict | None:
+    """The fields of a JSON file, or None if it is missing or its write was cut short."""
+    file_system, path = _locate(spark, file)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        content = stream.readAllBytes()
+    try:
+        return json.loads(content)
+    except json.JSONDecodeError:
+        return None
+
+
 def replace_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the part files that Spark has just written to a folder another file extension."""
     file_system, pattern = _locate(spark, f"{folder}/part-*{old}")

@@ -1,18 +1,19 @@
 """The output folder, laid out as `<layer>/<table>.parquet`."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import PurePosixPath
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tollgauge.sources.feed_log import CHANGE_KEYS, FeedLog
 from tollgauge.sources.inputs import Inputs
+from tollgauge.sources.lineage import Lineage
 from tollgauge.sources.storage import (
     SUCCESS_MARKER,
     file_sizes,
     is_complete,
-    mark_complete,
     publish_view,
     scratch_folder,
     write_table,
@@ -22,11 +23,13 @@ PREPARED = "prepared"
 REPAIRED = "repaired"
 RAW = "raw"
 MARTS = "marts"
+FEEDS = "feeds"
 QA = "qa"
 REPORTS = "reports"
 EXPORTS = "exports"
 MERGED = "merged"
 MODELS = "models"
+VIEWS = "views"
 STREAMS = "streams"
 CONTROL_TESTS = "control_tests"
 RESULTS = "results"
@@ -64,16 +67,32 @@ class Warehouse:
         """Whether the table is stored in full."""
         return is_complete(self.spark, self.path(layer, table))
 
-    def is_built_from(self, layer: str, table: str, version: str) -> bool:
-        """Whether the table is stored, and was built from this version of its inputs."""
-        return is_complete(self.spark, self.path(layer, table), f"_FROM-{version}")
+    def lineage(self, layer: str, table: str) -> Lineage | None:
+        """What a table was built from, if it is stored in full and has that on record."""
+        return Lineage.read(self.spark, self.path(layer, table))
 
-    def mark_built_from(self, layer: str, table: str, version: str) -> None:
-        """Record the version of a table's inputs, until the table is next replaced."""
-        mark_complete(self.spark, self.path(layer, table), f"_FROM-{version}")
+    def common_lineage(self, layer: str, tables: Sequence[str]) -> Lineage:
+        """The lineage of tables that must have been built from the same inputs."""
+        built, *others = (self.lineage(layer, table) for table in tables)
+        if not built or any(other != built for other in others):
+            raise ValueError(f"{self.folder(layer)} stems from different inputs; rebuild it")
+        return built
+
+    def feeds(self, built: Lineage) -> FeedLog:
+        """The feeds applied so far to the tables with a lineage.
+
+        They belong to the inputs' version: a rebuild from the same files keeps them, and one from
+        new files starts without.
+        """
+        return FeedLog.open(self.spark, self.folder(FEEDS), built)
 
     def read(self, layer: str, table: str) -> DataFrame:
-        """Read a stored table, refusing one whose write was cut short."""
+        """Read a stored table as it stands, with the changes of all feeds."""
+        rows, feeds = self.read_as_built(layer, table), self._feeds_of(layer, table)
+        return feeds.apply(table, rows) if feeds else rows
+
+    def read_as_built(self, layer: str, table: str) -> DataFrame:
+        """Read a stored table without any feed, refusing one whose write was cut short."""
         path = self.path(layer, table)
         if path in self._written:
             return self._written[path]
@@ -81,28 +100,59 @@ class Warehouse:
             raise FileNotFoundError(f"{path} is missing or incomplete; rebuild the {layer} layer")
         return self.spark.read.parquet(path)
 
+    def read_together(self, layer: str, tables: Sequence[str]) -> tuple[Lineage, list[DataFrame]]:
+        """Like `read`, for tables that must stem from one state, and with that state's lineage."""
+        stored = {table: self.read_as_built(layer, table) for table in tables}
+        feeds = self.feeds(self.common_lineage(layer, tables))
+        return feeds.lineage, [feeds.apply(table, rows) for table, rows in stored.items()]
+
     def publish_views(self, layer: str) -> list[str]:
-        """Make each complete table of a layer the SQL view `<layer>_<table>`, and list those."""
+        """Make each complete table of a layer the SQL view `<layer>_<table>`, and list those.
+
+        The views have the feeds applied so far. Publish them again to see a later one.
+        """
         markers = file_sizes(self.spark, f"{self.path(layer, '*')}/{SUCCESS_MARKER}")
         tables = sorted(PurePosixPath(marker).parent.stem for marker in markers)
         for table in tables:
-            publish_view(self.spark, f"{layer}_{table}", self.path(layer, table))
+            if self._feeds_of(layer, table):
+                self.read(layer, table).createOrReplaceTempView(f"{layer}_{table}")
+            else:
+                publish_view(self.spark, f"{layer}_{table}", self.path(layer, table))
         return [f"{layer}_{table}" for table in tables]
 
-    def write(self, layer: str, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table and return its stored rows."""
+    def write(
+        self, layer: str, table: str, rows: DataFrame, lineage: Lineage | None = None
+    ) -> DataFrame:
+        """Replace a table, record any lineage with it, and return its stored rows."""
         path = self.path(layer, table)
         partition_by = [column for column in rows.columns if column == MONTH_FOLDER]
         self._written[path] = write_table(rows, path, partition_by)
+        if lineage:
+            lineage.write(self.spark, path)
         return self._written[path]
 
-    def write_all(self, layer: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_all(
+        self, layer: str, tables: Mapping[str, DataFrame], lineage: Lineage | None = None
+    ) -> dict[str, DataFrame]:
         """Replace independent tables side by side, so that small ones leave no cores idle."""
         with ThreadPoolExecutor() as pool:
             writes = {
                 table: pool.submit(
-                    inheritable_thread_target(self.spark)(self.write), layer, table, rows
+                    inheritable_thread_target(self.spark)(self.write), layer, table, rows, lineage
                 )
                 for table, rows in tables.items()
             }
         return {table: write.result() for table, write in writes.items()}
+
+    def provide(
+        self, layer: str, table: str, lineage: Lineage, build: Callable[[], DataFrame]
+    ) -> DataFrame:
+        """The stored table if it has this lineage, and else the one that `build` replaces it by."""
+        if self.lineage(layer, table) == lineage:
+            return self.read_as_built(layer, table)
+        return self.write(layer, table, build(), lineage)
+
+    def _feeds_of(self, layer: str, table: str) -> FeedLog | None:
+        built = self.lineage(layer, table) if table in CHANGE_KEYS else None
+        feeds = built and self.feeds(built)
+        return feeds if feeds and feeds.count else None
