@@ -1,20 +1,29 @@
 """Near-duplicate groups equal those of comparing all pairs."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, documents, prose, shingles, stated_rows, table
 from tests.support import assert_same_rows, records
-from tollgauge.llm import definitions, jobs
+from tollgauge.llm import crowds, definitions, jobs, near_duplicates
 from tollgauge.llm.components import connected_components
-from tollgauge.llm.near_duplicates import TensoredBanding, near_duplicate_groups
+from tollgauge.llm.near_duplicates import (
+    TensoredBanding,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
+from tollgauge.llm.similarity import LinkRule
 from tollgauge.llm.words import Shingling, spaced_words
+from tollgauge.operators.joins import Pinned
 
 
 def smallest_reachable(nodes, links):
@@ -81,6 +90,55 @@ def test_chains_crowds_boundaries_and_odd_rows(spark, as_if_huge):
     assert_same_rows(records(groups), all_pairs_groups(rows, 2))
 
 
+@pytest.mark.parametrize("vocabulary", [16, 24])
+def test_a_crowd_gets_exactly_the_links_of_all_pairs(spark, vocabulary):
+    draw, words = random.Random(vocabulary), numbered("w", 0, vocabulary).split()
+    own = (draw.sample(words, draw.randint(2, 9)) for _ in range(400))
+    rows = [(n, " ".join([numbered(f"form{n % 2}", 0, 6), *each])) for n, each in enumerate(own)]
+    unlinked = Pinned.of(table(spark, [], node=pa.int64(), root=pa.int64()))
+    rule, texts = LinkRule(Shingling(1, spaced_words), Fraction(4, 5)), documents(spark, rows)
+    roots = crowds.connect_crowds(texts.select("doc_id", "text"), unlinked, rule, 300)
+    groups = {row["doc_id"]: row["component_id"] for row in all_pairs_groups(rows, 1)}
+    assert 10 < len(set(groups.values())) < 350
+    assert dict(roots.rows.collect()) == {key: root for key, root in groups.items() if key != root}
+
+
+def test_doubling_a_crowd_about_doubles_its_comparisons(spark, monkeypatch):
+    def counting(compare):
+        def counted(candidates, *others):
+            compared[-1] += candidates.count()
+            return compare(candidates, *others)
+
+        return counted
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting(near_duplicates._confirmed))
+    monkeypatch.setattr(crowds, "_verified", counting(crowds._verified))
+    # Two texts of one template are linked if they add no more than 20 words between them.
+    added, compared = {"above": [10], "below": [11], "mixed": range(5, 25)}, []
+    for size in (200, 400):
+        texts = [
+            f"{numbered(form, 0, 81)} {numbered(f'{form}{n}x', 0, counts[n % len(counts)])}"
+            for form, counts in added.items()
+            for n in range(size)
+        ]
+        compared.append(0)
+        groups = near_duplicate_groups(documents(spark, list(enumerate(texts))), shingle_words=2)
+        assert groups.where("kept").count() == 1 + size + 1 + size * 9 // 20
+        assert compared[-1] < 2 * len(texts)
+    assert compared[1] < 2.4 * compared[0]
+
+
+def test_shared_ids_beside_columns_that_cannot_be_null(spark):
+    rows = [(1, prose("one")), (5, prose("one")), (5, prose("two")), (7, prose("two"))]
+    docs = documents(spark, rows + [(9, prose("twice"))] * 2).withColumn("a.source", F.lit("crawl"))
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((row["doc_id"], row["a.source"]) for row in records(kept)) == [
+        (1, "crawl"),
+        (9, "crawl"),
+    ]
+
+
 def test_components_span_tasks_on_long_paths_and_busy_nodes(spark):
     path = random.Random(1).sample(range(200), 200)
     links = [*zip(path, path[1:]), *[(999, leaf) for leaf in range(300, 400)], (7, 7), (500, 500)]

@@ -42,6 +42,18 @@ def connected_components(links: DataFrame, links_at_once: int = LINKS_AT_ONCE) -
     return edges
 
 
+def joined_by(roots: Pinned, links: DataFrame) -> Pinned:
+    """Some `connected_components` after further links."""
+    links = Pinned.of(links)
+    return Pinned.of(connected_components(roots.rows.union(links.rows))) if links.count else roots
+
+
+def with_component(rows: DataFrame, roots: Pinned) -> DataFrame:
+    """Set `component` to the root of each row's `doc_id`."""
+    rooted = rows.join(roots.join_side.toDF("doc_id", "root"), "doc_id", "left")
+    return rooted.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
+
+
 def _stars(ends: np.ndarray) -> pa.RecordBatch:
     """Link every node of a 2 x n array of links straight to the smallest that it reaches."""
     nodes, places = np.unique(ends, return_inverse=True)

@@ -5,36 +5,34 @@ of half-keys, and each pair of a left and a right half is the key of one table,
 minhashes fill 400 tables that would otherwise take 3,200.
 
 Large groups stay cheap. Equal sets collapse into one document first. Every document is then
-compared with a single likely partner, which connects most groups. Where a bucket still spans
-several groups, the members outside its largest serve as pivots, more of them in each pass, until
-no two members of different groups are left uncompared.
+compared with a single likely partner, which connects most groups. Where a small bucket still spans
+several groups, its members are compared with each other. The members of a large one are a crowd,
+whose links an exact prefix filter finds without pairing them.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgauge.llm.batches import Columns, map_batches, measure_texts, per_document
-from tollgauge.llm.components import connected_components
+from tollgauge.llm.batches import Columns, ids_and_texts, map_batches, measure_texts, per_document
+from tollgauge.llm.components import connected_components, joined_by, with_component
+from tollgauge.llm.crowds import connect_crowds
 from tollgauge.llm.ragged import Ragged, ranges, slices
+from tollgauge.llm.similarity import PARITY_WORDS, LinkRule, most_in_common, parity_sketches
 from tollgauge.llm.words import Shingling, chain, mix, permutable, permutations, spaced_words
 from tollgauge.operators.joins import Pinned
 from tollgauge.sources.storage import checkpoint
 
-_PARITY_WORDS = 16
-_OPENING_PIVOTS = 8
-_FIRST_PIVOTS = 64
-_TILE_SIDE = 256
+# A bucket has about so many pivots. One with more members than that holds a crowd.
+_PIVOTS = 8
+_TILE_MEMBERS = 256
 _PAIRS_AT_ONCE = 50_000
 
-_Counts = TypeVar("_Counts", Column, np.ndarray)
-
 
 @dataclass(frozen=True)
 class TensoredBanding:
@@ -77,16 +75,16 @@ def near_duplicate_groups(
     if not 0 < similarity <= 1:
         raise ValueError("similarity must lie above 0 and be at most 1")
     least = Fraction(similarity).limit_denominator()
-    rule = _LinkRule(Shingling(shingle_words, spaced_words), least)
+    rule = LinkRule(Shingling(shingle_words, spaced_words), least)
     signed = checkpoint(per_document(docs, _signature(rule.shingling, banding)))
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     distinct_sets = linkable.groupBy("digest", "half_keys").agg(F.min("doc_id").alias("doc_id"))
     sketches = linkable.select("doc_id", "n_shingles", "parity").distinct()
     members = _table_keys(distinct_sets, banding).join(sketches, "doc_id")
-    roots = _connect_buckets(members, docs.select("doc_id", "text"), rule)
+    roots = _connect_buckets(members, ids_and_texts(docs), rule)
 
     originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    components = checkpoint(_with_component(originals, roots).select("digest", "component"))
+    components = checkpoint(with_component(originals, roots).select("digest", "component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return signed.join(components, "digest", "left").select(
         "doc_id",
@@ -111,46 +109,7 @@ def drop_near_duplicates(
         repeated = docs.join(affected.join_side.where("kept"), "doc_id", "left_semi")
         row = F.max_by(F.struct("*"), F.struct("text")).alias("row")
         untouched = untouched.unionByName(repeated.groupBy("doc_id").agg(row).select("row.*"))
-    return untouched.to(docs.schema)
-
-
-@dataclass(frozen=True)
-class _LinkRule:
-    """When two documents are linked, in whole numbers so that the boundary is exact."""
-
-    shingling: Shingling
-    least: Fraction
-
-    def holds(self, left: _Counts, right: _Counts, common: _Counts) -> _Counts:
-        return common * self.least.denominator >= (left + right - common) * self.least.numerator
-
-    def confirmed(self, pairs: Pinned, texts: DataFrame) -> DataFrame:
-        """The pairs of `doc_id` and `pivot` whose full sets are similar enough."""
-        ends = pairs.join_side.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id"))
-        texts = texts.join(ends, "doc_id", "left_semi")
-        both = pairs.rows.join(texts, "doc_id").join(texts.toDF("pivot", "pivot_text"), "pivot")
-        sizes = self.shingling.overlap("text", "pivot_text")
-        linked = both.where(self.holds(sizes["left"], sizes["right"], sizes["common"]))
-        return linked.select("doc_id", "pivot")
-
-    def possible_pairs(self, tiles: pa.RecordBatch) -> Iterator[Columns]:
-        """Each tile's partners and pivots of different components that a sketch cannot rule out.
-
-        A class of shingles whose parity differs holds a shingle that only one set has. That bounds
-        the intersection from above, so no link is lost here.
-        """
-        partners, pivots = _TileSide(tiles["partners"]), _TileSide(tiles["pivots"])
-        starts, counts = pivots.ids.starts[partners.ids.rows], pivots.ids.sizes[partners.ids.rows]
-        for part in slices(counts, _PAIRS_AT_ONCE):
-            left = np.repeat(np.arange(part.start, part.stop), counts[part])
-            right = ranges(starts[part], counts[part])
-            apart = partners.components[left] != pivots.components[right]
-            left, right = left[apart], right[apart]
-            strays = np.bitwise_count(partners.parity[left] ^ pivots.parity[right]).sum(1, np.int64)
-            sizes = partners.sizes[left], pivots.sizes[right]
-            may_link = self.holds(*sizes, np.minimum.reduce([*sizes, (sum(sizes) - strays) // 2]))
-            left, right = left[may_link], right[may_link]
-            yield {"doc_id": partners.ids.values[left], "pivot": pivots.ids.values[right]}
+    return untouched.select([f"`{name.replace('`', '``')}`" for name in docs.columns])
 
 
 class _TileSide:
@@ -160,23 +119,21 @@ class _TileSide:
         ids, components, sizes, parity = lists.flatten().flatten()
         self.ids = Ragged(ids.to_numpy(), lists.value_lengths().to_numpy())
         self.components, self.sizes = components.to_numpy(), sizes.to_numpy()
-        self.parity = parity.flatten().to_numpy().view(np.uint64).reshape(-1, _PARITY_WORDS)
+        self.parity = parity.flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_WORDS)
 
 
 def _signature(shingling: Shingling, banding: TensoredBanding) -> Column:
-    """A set's size, 128-bit digest and half-keys, and its parity in 1,024 classes of shingles."""
+    """A set's size, 128-bit digest and half-keys, and its parity sketch."""
 
     def measure(texts: pa.Array) -> Columns:
         sets = shingling.sets(texts)
         sums = [sets.reduce(np.add, hashes) for hashes in (sets.values, mix(sets.values))]
-        parity = np.zeros(len(texts) * _PARITY_WORDS, np.uint64)
-        words = sets.rows * _PARITY_WORDS + (sets.values >> 40).astype(np.int64) % _PARITY_WORDS
-        np.bitwise_xor.at(parity, words, np.uint64(1) << (sets.values >> 58))
+        parity = Ragged(parity_sketches(sets).ravel(), np.full(len(texts), PARITY_WORDS))
         return {
             "n_shingles": sets.sizes,
             "digest": [pair.tobytes() for pair in np.column_stack(sums)],
             "half_keys": banding.half_keys(sets).to_arrow(),
-            "parity": Ragged(parity, np.full(len(texts), _PARITY_WORDS)).to_arrow(),
+            "parity": parity.to_arrow(),
         }
 
     fields = "n_shingles long, digest binary, half_keys array<long>, parity array<long>"
@@ -206,32 +163,45 @@ def _table_keys(signed: DataFrame, banding: TensoredBanding) -> DataFrame:
     )
 
 
-def _connect_buckets(members: DataFrame, texts: DataFrame, rule: _LinkRule) -> Pinned:
-    """The components that comparing every two members of each bucket would give."""
+def _connect_buckets(members: DataFrame, texts: DataFrame, rule: LinkRule) -> Pinned:
+    """Components that hold every link between two members of a bucket."""
     members = _contested(members.withColumn("component", F.col("doc_id")))
     suspects = Pinned.of(members.select("doc_id").distinct())
     texts = checkpoint(texts.join(suspects.join_side, "doc_id", "left_semi").distinct())
-    likely = _pivot_pairs(members, _OPENING_PIVOTS, rule)
-    one_each = Pinned.of(likely.groupBy("doc_id").agg(F.min("pivot").alias("pivot")))
-    roots = Pinned.of(connected_components(rule.confirmed(one_each, texts)))
-
-    pivots = _FIRST_PIVOTS
-    while most := _most_outsiders(members := _contested(_with_component(members, roots))):
-        ends = F.greatest("doc_id", "pivot"), F.least("doc_id", "pivot")
-        pairs = _pivot_pairs(members, pivots, rule).select(*ends).toDF("doc_id", "pivot")
-        links = Pinned.of(rule.confirmed(Pinned.of(pairs.distinct()), texts))
-        if links.count:
-            roots = Pinned.of(connected_components(roots.rows.union(links.rows)))
-        if most <= pivots:
-            break
-        members = members.where(~_is_pivot(pivots))
-        pivots *= _FIRST_PIVOTS
-    return roots
-
-
-def _with_component(rows: DataFrame, roots: Pinned) -> DataFrame:
-    rooted = rows.join(roots.join_side.toDF("doc_id", "root"), "doc_id", "left")
-    return rooted.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
+    one_each = _pivot_pairs(members, rule).groupBy("doc_id").agg(F.min("pivot").alias("pivot"))
+    roots = Pinned.of(connected_components(_confirmed(one_each, texts, rule)))
+
+    members = _contested(with_component(members, roots))
+    if members.isEmpty():
+        return roots
+    is_crowded = F.col("size") > _PIVOTS
+    crowded = Pinned.of(members.where(is_crowded).select("doc_id").distinct())
+    pairs = _not_both_in(_pivot_pairs(members.where(~is_crowded), rule), crowded)
+    roots = joined_by(roots, _confirmed(pairs, texts, rule))
+    if not crowded.count:
+        return roots
+    return connect_crowds(texts.join(crowded.join_side, "doc_id", "left_semi"), roots, rule)
+
+
+def _not_both_in(pairs: DataFrame, ids: Pinned) -> DataFrame:
+    """Each pair once that has an end outside some ids."""
+    ends = F.greatest("doc_id", "pivot"), F.least("doc_id", "pivot")
+    pairs = pairs.select(*ends).toDF("doc_id", "pivot").distinct()
+    for end in ("doc_id", "pivot"):
+        known = f"known_{end}"
+        pairs = pairs.join(ids.join_side.toDF(known), F.col(end) == F.col(known), "left")
+    return pairs.where("known_doc_id IS NULL OR known_pivot IS NULL").select("doc_id", "pivot")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, rule: LinkRule) -> DataFrame:
+    """The pairs of `doc_id` and `pivot` whose full sets are similar enough."""
+    pairs = Pinned.of(pairs)
+    ends = pairs.join_side.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id"))
+    texts = texts.join(ends, "doc_id", "left_semi")
+    both = pairs.rows.join(texts, "doc_id").join(texts.toDF("pivot", "pivot_text"), "pivot")
+    sizes = rule.shingling.overlap("text", "pivot_text")
+    linked = both.where(rule.holds(sizes["left"], sizes["right"], sizes["common"]))
+    return linked.select("doc_id", "pivot")
 
 
 def _contested(members: DataFrame) -> DataFrame:
@@ -253,36 +223,36 @@ def _contested(members: DataFrame) -> DataFrame:
     return checkpoint(members.join(Pinned.of(buckets.where("outsiders > 0")).join_side, "bucket"))
 
 
-def _most_outsiders(members: DataFrame) -> int | None:
-    return members.agg(F.max("outsiders")).first()[0]
-
+def _pivot_pairs(members: DataFrame, rule: LinkRule) -> DataFrame:
+    """The members that may link to a pivot of their bucket; a large bucket is cut into tiles.
 
-def _is_pivot(pivots: int) -> Column:
-    """Draws about so many of each bucket's outsiders, and all of them if there are no more."""
+    Pivots are drawn from a bucket's outsiders, and are all of them if there are few enough.
+    """
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(2**52)) / 2**52
-    return (F.col("component") != F.col("main")) & (draw * F.col("outsiders") <= pivots)
-
-
-def _pivot_pairs(members: DataFrame, pivots: int, rule: _LinkRule) -> DataFrame:
-    """The members that may link to a pivot of their bucket; a large bucket is cut into tiles."""
-    rows = F.ceil(F.col("size") / _TILE_SIDE)
-    columns = F.ceil(F.least("outsiders", F.lit(pivots)) / _TILE_SIDE)
+    is_pivot = (F.col("component") != F.col("main")) & (draw * F.col("outsiders") <= _PIVOTS)
+    count = F.ceil(F.col("size") / _TILE_MEMBERS)
     member = F.struct("doc_id", "component", "n_shingles", "parity")
-
-    def one_of(count: Column) -> Column:
-        return F.pmod(F.hash("doc_id"), count)
-
-    def each_of(count: Column) -> Column:
-        return F.explode(F.sequence(F.lit(0), count - 1))
-
-    partners = members.select("bucket", one_of(rows), each_of(columns), member, F.lit(None))
-    chosen = members.where(_is_pivot(pivots))
-    dealt = partners.union(
-        chosen.select("bucket", each_of(rows), one_of(columns), F.lit(None), member)
-    )
+    partners = members.select("bucket", F.pmod(F.hash("doc_id"), count), member, F.lit(None))
+    every_tile = F.explode(F.sequence(F.lit(0), count - 1))
     tiles = (
-        dealt.toDF("bucket", "row", "column", "partner", "pivot")
-        .groupBy("bucket", "row", "column")
+        partners.union(members.where(is_pivot).select("bucket", every_tile, F.lit(None), member))
+        .toDF("bucket", "tile", "partner", "pivot")
+        .groupBy("bucket", "tile")
         .agg(F.collect_list("partner").alias("partners"), F.collect_list("pivot").alias("pivots"))
     )
-    return map_batches(tiles, rule.possible_pairs, "doc_id long, pivot long")
+    return map_batches(tiles, lambda batch: _possible_pairs(batch, rule), "doc_id long, pivot long")
+
+
+def _possible_pairs(tiles: pa.RecordBatch, rule: LinkRule) -> Iterator[Columns]:
+    """Each tile's partners and pivots of different components that no sketch rules out."""
+    partners, pivots = _TileSide(tiles["partners"]), _TileSide(tiles["pivots"])
+    starts, counts = pivots.ids.starts[partners.ids.rows], pivots.ids.sizes[partners.ids.rows]
+    for part in slices(counts, _PAIRS_AT_ONCE):
+        left = np.repeat(np.arange(part.start, part.stop), counts[part])
+        right = ranges(starts[part], counts[part])
+        apart = partners.components[left] != pivots.components[right]
+        left, right = left[apart], right[apart]
+        sizes = partners.sizes[left], pivots.sizes[right]
+        bounds = most_in_common(*sizes, partners.parity[left] ^ pivots.parity[right])
+        left, right = (side[rule.holds(*sizes, bounds)] for side in (left, right))
+        yield {"doc_id": partners.ids.values[left], "pivot": pivots.ids.values[right]}
