@@ -44,9 +44,11 @@ def counted_collocations(rows, min_count, max_words=5, subsumed_at=1.0, top=2_00
     for (lang, words), a in candidates.items():
         if longer[lang, words] < subsumed_at * a:
             n = counts[lang, ()]
-            cuts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+            parts = [(words[:k], words[k:]) for k in range(1, len(words))]
+            cuts = [(counts[lang, first], counts[lang, rest]) for first, rest in parts]
             scores = [1000 * a * n // (left * right) for left, right in cuts]
-            scored.append((lang, " ".join(words), a, *cuts[scores.index(min(scores))], n, min(scores)))
+            lowest = min(scores)
+            scored.append((lang, " ".join(words), a, *cuts[scores.index(lowest)], n, lowest))
     ranks, ranked = Counter(), []
     for lang, *rest in sorted(scored, key=lambda row: (-row[-1], -row[2], row[1].encode())):
         ranks[lang] += 1
@@ -90,7 +92,8 @@ def test_scores_are_exact_beyond_64_bits(spark):
     totals = f"('en', '', {n}), ('en', 'x', {left}), ('en', 'y', {right})"
     prefixes = spark.sql(f"FROM VALUES {totals} AS prefixes (lang, phrase, total)")
     candidates = spark.sql(f"SELECT 'en' AS lang, 'x y' AS phrase, {a} AS a")
-    assert collocations._scored(candidates, prefixes).first().score == 1000 * a * n // (left * right)
+    scored = collocations._scored(candidates, prefixes).first()
+    assert scored.score == 1000 * a * n // (left * right)
 
 
 @pytest.mark.parametrize("texts", [[], [None, "", " .\n"]], ids=["no rows", "no words"])

@@ -17,6 +17,7 @@ from tollgauge.sources.storage import materialize
 UNKNOWN_LANGUAGE = "und"
 
 _SCALE = 1_000
+_SHARES_MERGED = 256
 
 
 def mine_collocations(
@@ -84,10 +85,12 @@ def _scored(candidates: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 
 def _best_per_language(scored: DataFrame, top: int) -> DataFrame:
-    """Rank within random shares of a language first, so that no task sorts all its phrases."""
+    """Rank within ever fewer random shares, so that no task sorts all of a language's phrases."""
     shares = int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    for group in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(shares))], ["lang"]):
-        best_first = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
-        ranked = scored.withColumn("rank", F.row_number().over(best_first))
-        scored = ranked.where(F.col("rank") <= top)
-    return scored.withColumn("rank", F.col("rank").cast("long"))
+    while True:
+        share = F.pmod(F.xxhash64("phrase"), F.lit(shares))
+        order = Window.partitionBy("lang", share).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        scored = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+        if shares == 1:
+            return scored.withColumn("rank", F.col("rank").cast("long"))
+        shares = -(-shares // _SHARES_MERGED)

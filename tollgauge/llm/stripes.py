@@ -8,8 +8,11 @@ Prefixes grow by one word per pass. A phrase can only be frequent if it is so wi
 word and without its last, so each pass screens by the frequent phrases of the one before, and
 counts every other next word under one blank entry. Hashes only screen and place: words are
 counted by their bytes.
+
+Most stripes of one task are tiny, so those bound for the same bucket travel as one compressed row.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollgauge.llm.batches import Columns, map_batches, map_partitions, map_texts
+from tollgauge.llm.batches import Columns, map_batches, map_texts
 from tollgauge.llm.bloom import BloomFilter, screening_filter
 from tollgauge.llm.ragged import Ragged, numbered, run_starts, values_of
 from tollgauge.llm.words import chain, is_one_of, point_into
@@ -30,11 +33,12 @@ from tollgauge.sources.storage import materialize
 _SPACES = b" \t"
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 
-_KEY = ("prefix", "shard", "lang")
 _BLOCK_BYTES = 4 << 20
 _FILTER_BYTES_PER_PHRASE = 4
 _PROBES = 2
 _SHARD_OCCURRENCES = 500_000
+_SHARDS_PER_BUCKET = 4
+_MIN_BUCKETS = 64
 _MAX_HOT_PREFIXES = 1 << 16
 
 
@@ -48,8 +52,8 @@ def frequent_stripes(
     highest count among those (`top`, else 0). A prefix that occurs over `shard_occurrences` times
     has several rows, which divide the next words among them. A few rare prefixes may have rows too.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    prefixes = _Prefixes(0, None, np.zeros(0, np.uint64), np.zeros(0, np.int64), partitions)
+    buckets = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_BUCKETS)
+    prefixes = _Prefixes(0, buckets, None, np.zeros(0, np.uint64), np.zeros(0, np.int64))
     levels = [_merged_stripes(texts, prefixes, min_count)]
     for width in range(1, max_words):
         prefixes = _frequent_prefixes(levels[-1], width, shard_occurrences)
@@ -68,16 +72,16 @@ def extended_phrases(stripes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Prefixes:
-    """Which prefixes of `width` words get stripes, and over how many shards each is spread."""
+    """Which prefixes of `width` words get stripes, and over how many buckets each is spread."""
 
     width: int
+    buckets: int
     frequent: BloomFilter | None
     hot_keys: np.ndarray
     hot_shards: np.ndarray
-    other_shards: int = 1
 
     def stripes(self, batch: pa.RecordBatch) -> Columns:
-        """The stripes of some texts, each with its words in one string, separated by spaces."""
+        """The stripes of some texts, bundled by bucket."""
         spans = point_into(pc.ascii_lower(batch["text"]), _SPACES + _BREAKS)
         hashes = spans.hashes()
         keys = _phrase_keys(batch["seed"].to_numpy()[hashes.rows], hashes.values, self.width)
@@ -95,9 +99,10 @@ class _Prefixes:
 
         following, shards = np.zeros((2, len(places)), np.int64)
         following[extends] = words[nexts]
-        spread = values_of(keys[places[extends]], self.hot_keys, self.hot_shards, self.other_shards)
+        usual = 1 if self.width else self.buckets
+        spread = values_of(keys[places[extends]], self.hot_keys, self.hot_shards, usual)
         shards[extends] = hashes.values[nexts].view(np.int64) % spread
-        stripes = numbered(shards * len(batch) + numbered(batch["lang"])[hashes.rows[places]])
+        stripes = numbered(shards * len(batch) + numbered(batch["tag"])[hashes.rows[places]])
         for shift in range(self.width):
             stripes = numbered(stripes * len(vocabulary) + words[places + shift])
         cells, counts = np.unique(stripes * len(vocabulary) + following, return_counts=True)
@@ -105,14 +110,16 @@ class _Prefixes:
 
         examples = np.zeros(len(edges) - 1, np.int64)
         examples[stripes] = np.arange(len(places))
-        prefix_words = words[places[examples, None] + np.arange(self.width)].ravel()
-        return {
-            "prefix": _spaced(vocabulary.take(prefix_words), self.width * np.arange(len(edges))),
-            "shard": shards[examples],
-            "lang": batch["lang"].take(hashes.rows[places[examples]]),
-            "words": _spaced(vocabulary.take(cells % len(vocabulary)), edges),
-            "counts": pa.ListArray.from_arrays(edges, counts.astype(np.int32)),
-        }
+        places, shards = places[examples], shards[examples]
+        prefix_words = words[places[:, None] + np.arange(self.width)].ravel()
+        lines = pc.binary_join_element_wise(
+            batch["tag"].take(hashes.rows[places]),
+            _spaced(vocabulary.take(prefix_words), self.width * np.arange(len(edges))),
+            _spaced(vocabulary.take(cells % len(vocabulary)), edges),
+            "\t",
+        )
+        buckets = (keys[places].view(np.int64) + shards) % self.buckets
+        return _bundled(buckets, lines, Ragged(counts.astype("<i4"), np.diff(edges)))
 
     def _occurrences(self, keys: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words at which a frequent prefix begins, and whether another begins at the next."""
@@ -156,59 +163,83 @@ def _frequent_prefixes(stripes: DataFrame, width: int, shard_occurrences: int) -
     hot_keys = hot["key"].to_numpy().view(np.uint64)
     order = np.argsort(hot_keys)
     frequent = screening_filter(keys, _FILTER_BYTES_PER_PHRASE * distinct, _PROBES)
-    return _Prefixes(width, frequent, hot_keys[order], hot["shards"].to_numpy()[order])
+    buckets = max(math.ceil(occurrences / shard_occurrences / _SHARDS_PER_BUCKET), _MIN_BUCKETS)
+    return _Prefixes(width, buckets, frequent, hot_keys[order], hot["shards"].to_numpy()[order])
 
 
 def _merged_stripes(texts: DataFrame, prefixes: _Prefixes, min_count: int) -> DataFrame:
-    """One pass over the texts. A task holds a batch of stripes and the sum of an unfinished one."""
+    """One pass over the texts. A task holds one batch of bundles, and its bucket's sums so far."""
     shared = texts.sparkSession.sparkContext.broadcast(prefixes)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        unfinished = []
-        for batch in batches:
-            words = pc.split_pattern(batch["words"], " ")
-            counts = batch["counts"].cast(pa.list_(pa.int64()))
-            stripes = pa.record_batch([*batch.columns[:-2], words, counts], batch.column_names)
-            summed = _add_up(pa.concat_batches([*unfinished, stripes]))
-            yield _summary(summed[:-1], min_count)
-            unfinished = [summed[-1:]]
-        yield from (_summary(last, min_count) for last in unfinished)
-
-    seeded = texts.select("lang", F.xxhash64("lang").alias("seed"), "text")
-    fields = "prefix string, shard long, lang string, words string, counts array<int>"
-    partial = map_texts(seeded, lambda batch: shared.value.stripes(batch), fields, _BLOCK_BYTES)
-    gathered = partial.repartition(*_KEY).sortWithinPartitions(*_KEY)
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summed = []
+        for bundles in batches:
+            summed = [_add_up(pa.concat_batches([*summed, _unbundled(bundles)]))]
+        yield from (pa.record_batch(_summary(stripes, min_count)) for stripes in summed)
+
+    tagged = texts.select(F.hex("lang").alias("tag"), F.xxhash64("lang").alias("seed"), "text")
+    fields = "bucket long, lines binary, counts binary"
+    partial = map_texts(tagged, lambda batch: shared.value.stripes(batch), fields, _BLOCK_BYTES)
     fields = "lang string, prefix string, total long, top long, extensions map<string, long>"
-    return materialize(map_partitions(gathered, merge, fields))
+    merged = partial.groupBy("bucket").applyInArrow(merge, fields)
+    return materialize(merged.withColumn("lang", F.unhex("lang").cast("string")))
+
+
+def _bundled(buckets: np.ndarray, lines: pa.Array, counts: Ragged) -> Columns:
+    """A stripe's line has its language in hex, its prefix and its words, separated by tabs."""
+    order = np.argsort(buckets, kind="stable")
+    buckets, counts = buckets[order], counts.take(order)
+    edges = np.append(run_starts(buckets), len(buckets))
+    texts = pc.binary_join(pa.ListArray.from_arrays(edges, lines.take(order)), "\n")
+    numbers = Ragged(counts.values, np.diff(counts.offsets[edges]))
+    return {
+        "bucket": buckets[edges[:-1]],
+        "lines": list(map(_compressed, texts.cast(pa.binary()).to_pylist())),
+        "counts": [_compressed(each.tobytes()) for each in numbers],
+    }
+
+
+def _unbundled(bundles: pa.RecordBatch) -> pa.RecordBatch:
+    """A row for each stripe: its `key` of language and prefix, its `words` and their `counts`."""
+    lines, counts = (map(_restored, bundles[name].to_pylist()) for name in ("lines", "counts"))
+    lines = pc.split_pattern(pa.array(lines, pa.string()), "\n").flatten()
+    halves = pc.split_pattern(lines, "\t", max_splits=1, reverse=True)
+    words = pc.split_pattern(pc.list_element(halves, 1), " ")
+    counts = np.frombuffer(b"".join(counts), "<i4").astype(np.int64)
+    columns = [pc.list_element(halves, 0), words, pa.ListArray.from_arrays(words.offsets, counts)]
+    return pa.record_batch(columns, ["key", "words", "counts"])
+
+
+def _compressed(data: bytes) -> bytes:
+    return len(data).to_bytes(4) + pa.compress(data, "zstd", asbytes=True)
+
+
+def _restored(data: bytes) -> bytes:
+    return pa.decompress(data[4:], int.from_bytes(data[:4]), "zstd", asbytes=True)
 
 
 def _add_up(stripes: pa.RecordBatch) -> pa.RecordBatch:
-    """Add the stripes of each key, which follow one another, element by element."""
-    is_first = np.zeros(len(stripes), bool)
-    for name in _KEY:
-        is_first[run_starts(numbered(stripes[name]))] = True
-    words = stripes["words"].flatten().dictionary_encode()
-    counts, size = Ragged.from_arrow(stripes["counts"]), len(words.dictionary)
-    cells = (np.cumsum(is_first) * size)[counts.rows] + words.indices.to_numpy()
+    """Add the stripes of each key, element by element."""
+    keys, words = stripes["key"].dictionary_encode(), stripes["words"].flatten().dictionary_encode()
+    counts, size = Ragged.from_arrow(stripes["counts"]), np.int64(len(words.dictionary))
+    cells = (keys.indices.to_numpy() * size)[counts.rows] + words.indices.to_numpy()
     order = np.argsort(cells)
     starts = run_starts(cells[order])
     cells, sums = cells[order[starts]], np.add.reduceat(counts.values[order], starts)
     edges = np.append(run_starts(cells // size), len(cells))
-    columns = [
-        *stripes.select(_KEY).filter(is_first).columns,
-        pa.ListArray.from_arrays(edges, words.dictionary.take(cells % size)),
-        pa.ListArray.from_arrays(edges, sums),
-    ]
-    return pa.record_batch(columns, stripes.column_names)
+    summed = [words.dictionary.take(cells % size), sums]
+    lists = [pa.ListArray.from_arrays(edges, values) for values in summed]
+    return pa.record_batch([keys.dictionary, *lists], stripes.column_names)
 
 
 def _summary(stripes: pa.RecordBatch, min_count: int) -> Columns:
     words, counts = stripes["words"].flatten(), Ragged.from_arrow(stripes["counts"])
     kept = (counts.values >= min_count) & (pc.binary_length(words).to_numpy() > 0)
     edges = np.append(0, np.cumsum(kept))[counts.offsets]
+    keys = pc.split_pattern(stripes["key"], "\t")
     return {
-        "lang": stripes["lang"],
-        "prefix": stripes["prefix"],
+        "lang": pc.list_element(keys, 0),
+        "prefix": pc.list_element(keys, 1),
         "total": counts.reduce(np.add, counts.values),
         "top": counts.reduce(np.maximum, counts.values * kept),
         "extensions": pa.MapArray.from_arrays(edges, words.filter(kept), counts.values[kept]),
