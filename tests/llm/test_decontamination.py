@@ -5,7 +5,7 @@ import pyarrow as pa
 from tests.llm import corpus
 from tests.llm.corpus import ODD_ROWS, bare_words, documents, prose, shingles, stated_rows, table
 from tests.support import assert_same_rows, records
-from tollgauge.llm import definitions, jobs
+from tollgauge.llm import decontamination, definitions, jobs
 from tollgauge.llm.decontamination import (
     contamination_report,
     drop_contaminated,
@@ -13,7 +13,7 @@ from tollgauge.llm.decontamination import (
 )
 
 ITEMS = [(size, prose(f"item {size}", size)) for size in (3, 5, 6, 9, 14, 19, 24, 60, 400)]
-ODD_ITEMS = [(-1, None), (-2, "?!"), ITEMS[4], (None, prose("unnamed item", 20))]
+ODD_ITEMS = [(-1, None), (-2, "?!"), ITEMS[4], (None, prose("unnamed item", 20)), (1, "Word!")]
 
 
 def benchmark(spark, rows):
@@ -34,18 +34,43 @@ def test_whole_cut_scattered_and_restyled_items(spark, as_if_huge):
         texts.append(" ".join([*words[: middle + 4], prose("gap", 3_000), *words[middle:]]))
         texts.append("“" + ",\n".join(words).upper() + "”")
     rows = [*enumerate(texts), *ODD_ROWS, (None, ITEMS[5][1])]
+    widths = {key: min(len(bare_words(text)), 5) for key, text in ITEMS + ODD_ITEMS}
     items = {key: shingles(bare_words(text), 5) for key, text in ITEMS + ODD_ITEMS}
     expected = [
         {"doc_id": doc_id, "item_id": item_id, "containment": len(item & own) / len(item)}
-        for doc_id, own in [(key, shingles(bare_words(text), 5)) for key, text in rows]
+        for width in (1, 3, 5)
+        for doc_id, own in [(key, shingles(bare_words(text), width)) for key, text in rows]
         for item_id, item in items.items()
-        if item and 5 * len(item & own) >= 4 * len(item)
+        if widths[item_id] == width and 5 * len(item & own) >= 4 * len(item)
     ]
     assert 0.8 in [row["containment"] for row in expected]
     found = find_contamination(documents(spark, rows), benchmark(spark, ITEMS + ODD_ITEMS))
     assert_same_rows(records(found), expected)
 
 
+def test_a_phrase_that_all_items_share_adds_no_candidates(spark, monkeypatch):
+    def counted(candidates, *others, verify=decontamination._verified):
+        compared.append(candidates.count())
+        return verify(candidates, *others)
+
+    compared, opening = [], "which of the following statements about the passage above is true"
+    monkeypatch.setattr(decontamination, "_verified", counted)
+    items = [(n, f"{opening} case{n} {prose(n + 2_000, 1 + n % 20)}") for n in range(200)]
+    rows = [(n, f"{prose(n)} {opening} {prose(n + 500)}") for n in range(500)]
+    rows += [(1_000 + n, f"{prose(n)} {items[n][1]}") for n in range(20)]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert sorted(found.collect()) == [(1_000 + n, n, 1) for n in range(20)]
+    assert compared == [20]
+
+
+def test_four_words_are_found_in_a_row_and_ties_go_to_the_smallest_item(spark):
+    items = benchmark(spark, [(8, "One two three four?"), (7, "one, two, three, four"), (9, "x y")])
+    rows = [(1, f"{prose(1)} one two three four {prose(2)}"), (2, "one two three x four y")]
+    report = contamination_report(documents(spark, rows), items)
+    assert sorted(report.collect()) == [(1, True, 2, 7, 1), (2, False, 0, None, 0)]
+    assert records(contamination_report(documents(spark, []), items)) == []
+
+
 def test_only_the_rows_with_an_item_are_dropped(spark):
     clean = [*ODD_ROWS[:4], (1, prose(1)), (None, prose(2))]
     docs = documents(spark, [*clean, (1, ITEMS[6][1]), (None, ITEMS[7][1])])

@@ -8,6 +8,10 @@ minhashes. Candidates are then verified on the full shingle sets.
 
 The corpus is read once. A Bloom filter of the items' minhashes lets only suspect documents reach
 the joins, so the benchmark may have any size.
+
+A phrase that many items share gives them a common minhash, which would pair each of them with every
+document that has the phrase. Such a hit therefore counts only if the document also has one of the
+item's rarest shingles. It may lack only so many of the item's, so taking one more loses nothing.
 """
 
 import math
@@ -17,21 +21,31 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollgauge.llm.batches import Columns, ids_and_texts, map_batches, map_texts
-from tollgauge.llm.bloom import BloomFilter, bit_positions
+from tollgauge.llm.batches import Columns, ids_and_texts, map_texts
+from tollgauge.llm.bloom import BloomFilter, screening_filter
 from tollgauge.llm.ragged import Ragged, ranges
-from tollgauge.llm.words import GOLDEN, Shingling, bare_words, permutable, permutations
+from tollgauge.llm.words import (
+    GOLDEN,
+    Shingling,
+    bare_words,
+    count_common,
+    permutable,
+    permutations,
+)
 from tollgauge.operators.joins import Pinned
 from tollgauge.sources.storage import checkpoint
 
 # Partition p holds the items with 2**p shingles or more, but not twice as many.
 _WINDOW_FACTOR = 4
 _FILTER_BYTES_PER_KEY = 32
-_MAX_FILTER_BYTES = 32 << 20
 _PROBES = 6
+_ITEMS_PER_KEY = 4
+_ITEMS_PER_ROW = 256
+_ITEMS_PER_TASK = 10_000
+_DOC = "struct<doc_id: long, text_hash: long>"
 
 
 @dataclass(frozen=True)
@@ -61,26 +75,34 @@ class ContainmentSearch:
         match = self.containment / (_WINDOW_FACTOR + 1)
         return math.ceil(math.log(self.miss_probability) / math.log1p(-match))
 
-    def item_keys(self, items: pa.RecordBatch) -> Columns:
-        """The size partition of each item that has words, with one key per minhash."""
-        sets = self.shingling.sets(items["text"])
-        hashes, filled = permutable(sets.values), np.flatnonzero(sets.sizes)
-        partitions = np.log2(sets.sizes[filled]).astype(np.int64)
+    @property
+    def least(self) -> Fraction:
+        """The containment in whole numbers, so that the boundary is exact."""
+        return Fraction(self.containment).limit_denominator()
+
+    def signatures(self, items: pa.RecordBatch) -> Columns:
+        """Each item's `shingles`, the `run` of words in one, and its partition's minhash `keys`."""
+        sets, words = self.shingling.sets(items["text"]), bare_words(items["text"])
+        hashes, partitions = permutable(sets.values), np.log2(sets.sizes.clip(1)).astype(np.int64)
         keys = [
-            _key(partitions, index, sets.reduce(np.minimum, hashes * by)[filled])
+            _key(partitions, index, sets.reduce(np.minimum, hashes * by))
             for index, by in enumerate(permutations(self.minhashes))
         ]
+        by_item = Ragged(np.column_stack(keys).ravel(), np.full(len(items), len(keys)))
         return {
-            "item_id": items["item_id"].take(np.tile(filled, len(keys))),
-            "partition": np.tile(partitions, len(keys)),
-            "key": np.concatenate(keys).view(np.int64),
+            "item_id": items["item_id"],
+            "run": np.minimum(words.sizes, self.shingle_words),
+            "shingles": sets.to_arrow(),
+            "partition": partitions,
+            "keys": by_item.to_arrow(),
         }
 
     def window_keys(
-        self, texts: pa.Array, partitions: list[int]
+        self, shingles: Ragged, partitions: list[int]
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each partition and minhash, the row and the key of every window of the texts."""
-        shingles = self.shingling.sequences(texts)
+        """For each partition and minhash, the row and the key of every window of some texts."""
+        if not partitions:
+            return
         width = _WINDOW_FACTOR << partitions[0]
         windows = Ragged(ranges(0, counts := -(-shingles.sizes // width)), counts)
         # A text's last window is filled up with its last shingle. Each column is one window.
@@ -104,9 +126,10 @@ def find_contamination(
     """`doc_id`, `item_id` and exact `containment` for every item that a document contains.
 
     `benchmark` has `item_id` and `text`. Null and wordless texts on either side match nothing.
-    An item shorter than a shingle is too weak as evidence, and matches only a document of just
-    its words. Long texts count in full. Rows that share an id, null included, are reported as
-    one, with their highest containment. Other columns are ignored; an empty side gives no rows.
+    An item shorter than a shingle is found wherever all its words stand in a row, so leave out any
+    too short to be evidence. Long texts count in full. Rows that share an id, null included, are
+    reported as one, with their highest containment. Other columns are ignored, and an empty side
+    gives no rows.
     """
     matches = _matches(docs, benchmark, search).rows
     return matches.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
@@ -155,58 +178,121 @@ def _key(partition: np.ndarray | int, index: np.ndarray | int, minima: np.ndarra
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -> Pinned:
     """`doc_id`, `text_hash`, `item_id` and `containment` of the verified candidates."""
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
-    index = checkpoint(map_texts(items, search.item_keys, "item_id long, partition long, key long"))
-    suspects = checkpoint(_suspects(docs, index, search))
+    texts = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").distinct()
+    fields = "item_id long, run long, shingles array<long>, partition long, keys array<long>"
+    signed = map_texts(texts, search.signatures, fields).where("run > 0")
+    items = Pinned.of(signed.withColumn("item", F.monotonically_increasing_id()), _ITEMS_PER_TASK)
+    index, screen = _index(items.rows, search)
+    shared = docs.sparkSession.sparkContext.broadcast(screen)
+
+    doc = F.struct("doc_id", F.xxhash64("text")).cast(_DOC).alias("doc")
+    texts = ids_and_texts(docs).select(doc, "text")
+    fields = f"doc {_DOC}, text string, keys array<long>"
+    found = map_texts(texts, lambda batch: shared.value.suspects(batch), fields)
+    suspects = checkpoint(found.distinct())
     hits = suspects.select("doc", F.explode("keys").alias("key"))
-    candidates = hits.join(index, "key").select("doc", F.struct("item_id").alias("item")).distinct()
-    item_texts = items.select(F.struct("item_id").alias("item"), F.col("text").alias("item_text"))
-    both = candidates.join(item_texts, "item").join(suspects.select("doc", "text"), "doc")
-    sizes = search.shingling.overlap("item_text", "text")
-    least = Fraction(search.containment).limit_denominator()
-    share = F.when(
-        sizes["common"] * least.denominator >= sizes["left"] * least.numerator,
-        F.try_divide(sizes["common"], sizes["left"]),
-    )
-    verified = checkpoint(both.select("doc.*", "item.*", share.alias("containment")))
-    return Pinned.of(verified.dropna(subset="containment"))
+    candidates = hits.join(index.join_side, "key").select("doc", "item").distinct()
+    return Pinned.of(_verified(candidates, suspects.drop("keys"), items.rows, search))
 
 
-def _suspects(docs: DataFrame, index: DataFrame, search: ContainmentSearch) -> DataFrame:
-    """The distinct documents with a window key that may be an item's, and those `keys`."""
-    key_counts = dict(index.groupBy("partition").count().collect())
-    partitions = sorted(key_counts) or [0]
-    context = docs.sparkSession.sparkContext
-    known = context.broadcast(_key_filter(index, sum(key_counts.values())))
+@dataclass(frozen=True)
+class _Screen:
+    """Filters of all the items' minhashes and of the index's keys, and the items' sizes."""
+
+    search: ContainmentSearch
+    partitions: list[int]
+    short_runs: list[int]
+    minhashes: BloomFilter
+    indexed: BloomFilter
 
-    def screen(batch: pa.RecordBatch) -> Columns:
+    def suspects(self, docs: pa.RecordBatch) -> Columns:
+        """The documents with keys that may be in the index, and those `keys`."""
         rows, keys = [], []
-        for window_rows, window_keys in search.window_keys(batch["text"], partitions):
-            found = known.value.find(window_keys)
-            rows.append(window_rows[found])
-            keys.append(window_keys[found])
+        for offered_rows, offered_keys in self._offered(docs["text"]):
+            found = self.indexed.find(offered_keys)
+            rows.append(offered_rows[found])
+            keys.append(offered_keys[found])
         rows, keys = np.concatenate(rows), np.concatenate(keys)
         suspect, counts = np.unique(rows, return_counts=True)
         distinct, _ = Ragged(keys[np.argsort(rows)], counts).tally()
-        chosen = batch.take(suspect)
+        chosen = docs.take(suspect)
         return {"doc": chosen["doc"], "text": chosen["text"], "keys": distinct.to_arrow()}
 
-    identity = "struct<doc_id: long, text_hash: long>"
-    doc = F.struct("doc_id", F.xxhash64("text")).cast(identity).alias("doc")
-    texts = ids_and_texts(docs).select(doc, "text")
-    return map_texts(texts, screen, f"doc {identity}, text string, keys array<long>").distinct()
-
-
-def _key_filter(index: DataFrame, key_count: int) -> BloomFilter:
-    """A filter of bounded size; overfilling it lets more suspects through but changes no result."""
-    size = min(_FILTER_BYTES_PER_KEY * (key_count + 1), _MAX_FILTER_BYTES)
-
-    def bits(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for positions in bit_positions(batch["key"].to_numpy().view(np.uint64), size, _PROBES):
-            yield {"word": positions >> 6, "bit": 1 << (positions & 63)}
+    def _offered(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Window keys that some item has, the shingles of texts with one, and all short runs."""
+        shingles, is_hit = self.search.shingling.sequences(texts), np.zeros(len(texts), bool)
+        for rows, keys in self.search.window_keys(shingles, self.partitions):
+            found = self.minhashes.find(keys)
+            is_hit[rows[found]] = True
+            yield rows[found], keys[found]
+        of_hits = is_hit[shingles.rows]
+        yield shingles.rows[of_hits], shingles.values[of_hits]
+        for run in self.short_runs:
+            runs = self.search.shingling.sequences(texts, run)
+            yield runs.rows, runs.values
+
+
+def _index(items: DataFrame, search: ContainmentSearch) -> tuple[Pinned, _Screen]:
+    """Rows of `key` and `item`, and the screen for them.
+
+    An item is listed under its minhashes that few others have. If it has any other, or too few
+    words to be met in a window, it is also listed under its rarest shingles.
+    """
+    is_short = F.col("run") < search.shingle_words
+    keyed = items.where(~is_short).select(F.explode("keys").alias("key"), "item")
+    minhashes = Pinned.of(keyed.groupBy("key").count())
+    keyed, is_common = keyed.join(minhashes.join_side, "key"), F.col("count") > _ITEMS_PER_KEY
+    unlisted = keyed.where(is_common).select("item").union(items.where(is_short).select("item"))
+    rarest = _rarest_shingles(items.join(unlisted, "item", "left_semi"), search.least)
+    index = Pinned.of(keyed.where(~is_common).drop("count").unionByName(rarest))
+
+    sizes = items.select("run", "partition").distinct().collect()
+    partitions = {partition for run, partition in sizes if run == search.shingle_words}
+    short_runs = {run for run, _ in sizes} - {search.shingle_words}
+    filters = [
+        screening_filter(keys.rows, _FILTER_BYTES_PER_KEY * keys.count, _PROBES)
+        for keys in (minhashes, index)
+    ]
+    return index, _Screen(search, sorted(partitions), sorted(short_runs), *filters)
+
+
+def _rarest_shingles(items: DataFrame, least: Fraction) -> DataFrame:
+    """As `key`, one more of each item's shingles than a document that contains it may lack."""
+    size = F.size("shingles").cast("long").alias("size")
+    held = Pinned.of(items.select(F.explode("shingles").alias("key"), "item", size)).rows
+    counted = held.join(Pinned.of(held.groupBy("key").count()).join_side, "key")
+    rarer = F.row_number().over(Window.partitionBy("item").orderBy("count", "key")) - 1
+    is_needed = (F.col("size") - rarer) * least.denominator >= F.col("size") * least.numerator
+    return counted.withColumn("is_needed", is_needed).where("is_needed").select("key", "item")
+
+
+def _verified(
+    candidates: DataFrame, texts: DataFrame, items: DataFrame, search: ContainmentSearch
+) -> DataFrame:
+    """Compare full sets. A text travels and is shingled once for a whole list of its items."""
+
+    def verify(docs: pa.RecordBatch) -> Columns:
+        item_ids, runs, shingles = docs["items"].flatten().flatten()
+        owners = np.repeat(np.arange(len(docs)), docs["items"].value_lengths().to_numpy())
+        runs = runs.to_pylist()
+        own = {run: list(search.shingling.sets(docs["text"], run)) for run in set(runs)}
+        wanted = Ragged.from_arrow(shingles)
+        pairs = zip(wanted, runs, owners)
+        common = np.array([count_common(item.view(np.uint64), own[n][at]) for item, n, at in pairs])
+        found = common * search.least.denominator >= wanted.sizes * search.least.numerator
+        return {
+            "doc": docs["doc"].take(owners[found]),
+            "item_id": item_ids.filter(found),
+            "containment": (common / wanted.sizes)[found],
+        }
 
-    set_bits = map_batches(index.select("key"), bits, "word long, bit long")
-    filled = set_bits.groupBy("word").agg(F.bit_or("bit")).toArrow()
-    words = np.zeros(size // 8, "<i8")
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return BloomFilter(words.view(np.uint8), _PROBES)
+    place = F.row_number().over(Window.partitionBy("doc").orderBy("item"))
+    listed = (
+        candidates.join(items, "item")
+        .withColumn("list", F.ceil(place / _ITEMS_PER_ROW))
+        .groupBy("doc", "list")
+        .agg(F.collect_list(F.struct("item_id", "run", "shingles")).alias("items"))
+    )
+    fields = f"doc {_DOC}, item_id long, containment double"
+    verified = map_texts(listed.join(texts, "doc"), verify, fields)
+    return verified.select("doc.*", "item_id", "containment")

@@ -1,4 +1,5 @@
--- Every document with the benchmark items of which it holds 80% of the five-word shingles.
+-- Every document with the benchmark items of which it holds 80% of the five-word shingles, or of a
+-- shorter item all words in a row.
 WITH texts AS (
     SELECT doc_id, item_id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
     FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
@@ -17,7 +18,7 @@ shingles AS (
         ) AS shingle
     FROM placed
     WINDOW run AS (PARTITION BY doc_id, item_id ORDER BY place)
-    QUALIFY place <= greatest(length - 5, 0)
+    QUALIFY place <= length - 5
 ),
 items AS (
     SELECT item_id, shingle, count(*) OVER (PARTITION BY item_id) AS size
@@ -30,6 +31,12 @@ found AS (
     JOIN shingles USING (shingle)
     GROUP BY doc_id, items.item_id, size
     HAVING 100 * count(*) >= 80 * size
+    UNION ALL
+    SELECT texts.doc_id, short.item_id, 1
+    FROM (FROM texts WHERE item_id IS NOT NULL AND len(words) BETWEEN 1 AND 4) AS short
+    JOIN texts ON contains(
+        ' ' || array_to_string(texts.words, ' ') || ' ', ' ' || array_to_string(short.words, ' ') || ' '
+    )
 )
 SELECT
     doc_id,

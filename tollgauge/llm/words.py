@@ -148,22 +148,26 @@ class Shingling:
         if self.width < 1:
             raise ValueError("a shingle needs at least one word")
 
-    def sequences(self, texts: pa.Array) -> Ragged:
-        """Each text's shingles in order, repeats included."""
-        words, overhang = self.words(texts), self.width - 1
+    def sequences(self, texts: pa.Array, run: int | None = None) -> Ragged:
+        """Each text's shingles in order, repeats included.
+
+        With `run`, they have only so many words, and hash as a whole text of those would.
+        """
+        run = run or self.width
+        words, overhang = self.words(texts), run - 1
         starts = words.starts + overhang * np.arange(len(texts))
         padded = np.zeros(len(words.values) + overhang * (len(texts) + 1), np.uint64)
         padded[ranges(starts, words.sizes)] = words.values
         hashes = np.zeros(len(padded) - overhang, np.uint64)
         for shift in range(self.width):
             hashes *= GOLDEN
-            hashes += padded[shift : shift + len(hashes)]
+            hashes += padded[shift : shift + len(hashes)] if shift < run else 0
         sizes = np.maximum(words.sizes - overhang, words.sizes > 0)
         return Ragged(mix(hashes[ranges(starts, sizes)]), sizes)
 
-    def sets(self, texts: pa.Array) -> Ragged:
+    def sets(self, texts: pa.Array, run: int | None = None) -> Ragged:
         """Each text's distinct shingles, in ascending order."""
-        return self.sequences(texts).tally()[0]
+        return self.sequences(texts, run).tally()[0]
 
     def overlap(self, left: Column | str, right: Column | str) -> Column:
         """A struct of the sizes of two texts' full sets, `left` and `right`, and of `common`."""
@@ -178,12 +182,13 @@ class Shingling:
             return {
                 "left": list(map(len, lefts)),
                 "right": list(map(len, rights)),
-                "common": list(map(_count_common, lefts, rights)),
+                "common": list(map(count_common, lefts, rights)),
             }
 
         return measure_texts(measure, "left long, right long, common long", left, right)
 
 
-def _count_common(left: np.ndarray, right: np.ndarray) -> int:
+def count_common(left: np.ndarray, right: np.ndarray) -> int:
+    """The size of the intersection of two ascending sets."""
     small, large = sorted((left, right), key=len)
     return int(np.count_nonzero(large.take(large.searchsorted(small), mode="clip") == small))
