@@ -1,21 +1,31 @@
 """The quality and toxicity models: their mathematics, held-out accuracy, and odd rows."""
 
+import math
 import random
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import corpus
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, stated_rows, table
 from tests.support import area_under_curve, by_key, physical_plan, records
 from tollgauge.llm import jobs
 from tollgauge.llm.ordinal import fit_cumulative_link
-from tollgauge.llm.quality import drop_low_quality, fit_quality_model, grade_documents
+from tollgauge.llm.quality import (
+    drop_low_quality,
+    fit_quality_model,
+    grade_documents,
+    hashed_features,
+)
 from tollgauge.llm.ragged import Ragged
 from tollgauge.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
-from tollgauge.llm.training import labelled_sample
+from tollgauge.llm.training import labelled_sample, thinned_to
+from tollgauge.llm.words import bare_words
 
 # Nonsense words that stand in for abuse.
 ABUSE = ["zork", "blarg", "snarf"]
@@ -54,6 +64,46 @@ def test_a_training_sample_is_bounded_weighted_and_free_of_copies(spark):
     assert sorted((row["label"], row["weight"]) for row in sample) == [(0, 10)] * 10 + [(1, 1)]
 
 
+def test_long_texts_thin_only_their_own_label(spark):
+    rows = [(prose(n, 200 if n % 2 else 2), n % 2, 1) for n in range(1_000)]
+    sample = table(spark, rows, text=pa.string(), label=pa.int32(), weight=pa.float64())
+    kept = records(thinned_to(sample, 100_000))
+    long = [row for row in kept if row["label"]]
+    assert len(kept) - len(long) == 500
+    assert sum(len(row["text"]) for row in long) == pytest.approx(100_000, rel=0.25)
+    assert sum(row["weight"] for row in long) == pytest.approx(500, rel=0.25)
+
+
+def test_grades_are_those_of_a_plainly_fitted_ordinal_regression(spark):
+    texts = [" ".join(random.Random(n).choices("abc", [1, 1, n % 3], k=6)) for n in range(60)]
+    texts = list(dict.fromkeys(texts))
+    grades = np.arange(len(texts)) % 3
+    features, values = hashed_features(pa.array(texts))
+    used, columns = np.unique(features.values, return_inverse=True)
+    dense = np.zeros((len(texts), len(used)))
+    dense[features.rows, columns] = values
+
+    def chances(point):
+        below = 1 / (1 + np.exp((dense @ point[2:])[:, None] - point[:2]))
+        return np.diff(below, prepend=0, append=1)
+
+    def loss(point):
+        own = chances(point)[np.arange(len(texts)), grades]
+        return 0.01 * point[2:] @ point[2:] / 2 - np.log(own).mean()
+
+    point, nudges = np.append([-1.0, 1.0], np.zeros(len(used))), 1e-6 * np.eye(len(used) + 2)
+    for _ in range(600):
+        point -= np.array([loss(point + nudge) - loss(point - nudge) for nudge in nudges]) / 2e-6
+
+    docs = documents(spark, list(enumerate(texts)))
+    model = fit_quality_model(docs, labels_of(spark, list(enumerate(grades))), penalty=0.01)
+    graded = grade_documents(docs, model, min_grade=2).toArrow()
+    plain = chances(point)
+    assert graded["expected_grade"].to_numpy() == pytest.approx(plain @ [0, 1, 2], abs=0.02)
+    assert graded["tail_probability"].to_numpy() == pytest.approx(plain[:, 2], abs=0.01)
+    assert records(grade_documents(documents(spark, []), model)) == []
+
+
 def test_four_grades_are_ordered_and_odd_rows_get_one(spark):
     def rated(seed):
         return laced(seed, ["###", "$$$", "!!"], 15 * (3 - seed % 4))
@@ -117,12 +167,57 @@ def abuse_model(spark):
 
 
 def test_each_class_model_is_a_probability_distribution(abuse_model):
-    cells = np.arange(len(abuse_model.shared), dtype=np.uint64) * (2**64 // len(abuse_model.shared))
-    cells[np.searchsorted(cells, abuse_model.words.keys) - 1] = abuse_model.words.keys
-    assert len(abuse_model.words.keys) == len(ABUSE) and len(abuse_model.bigrams.keys)
-    for context in [*abuse_model.backoffs.keys[:3], np.uint64(1)]:
-        totals = abuse_model.probabilities(np.full(len(cells), context), cells).sum(axis=0)
-        assert totals == pytest.approx([1, 1])
+    classes, words = abuse_model.classes.value, [*corpus.VOCABULARY, *ABUSE, "unknown"]
+    for context in ["", "ba", "zork", "unknown"]:
+        pairs = bare_words(pa.array([f"{context} {word}" for word in words]))
+        for probabilities in classes.probabilities(classes.counts(pairs)):
+            assert probabilities[pairs.offsets[1:] - 1].sum(axis=0) == pytest.approx([1, 1])
+
+
+def plain_log_likelihood(training, label, text):
+    """Interpolated Kneser-Ney over shared counts, from dictionaries."""
+
+    def bigrams(text):
+        return list(pairwise([None, *corpus.bare_words(text)]))
+
+    def interpolated(counts, word, lower):
+        if not counts:
+            return lower
+        return (max(counts[word] - 0.75, 0) + 0.75 * len(counts) * lower) / counts.total()
+
+    pairs = Counter(pair for own, each in training if own == label for pair in bigrams(each))
+    used = {(own, word) for own, each in training for word in corpus.bare_words(each)}
+    shared, contexts, logs = Counter(word for _, word in used), Counter(w for _, w in pairs), []
+    for before, word in bigrams(text):
+        alone = interpolated(contexts, word, (shared[word] + 1) / (len(used) + len(shared) + 1))
+        followers = Counter({after: n for (first, after), n in pairs.items() if first == before})
+        logs.append(math.log(interpolated(followers, word, alone)))
+    return np.mean(logs)
+
+
+def test_both_likelihoods_are_those_of_plain_kneser_ney_models(spark):
+    training = [(n % 3 // 2, laced(n, ABUSE, 3 * (n % 3 // 2)) + " ba ba ba") for n in range(30)]
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(training)])
+    labels = labels_of(spark, [(n, label) for n, (label, _) in enumerate(training)])
+    model, seen = fit_toxicity_model(docs, labels), training[0][1]
+    texts = [seen, " ".join(reversed(seen.split())), training[2][1], "Unheard of, zork!", prose(99)]
+    scored = records(score_toxicity(documents(spark, list(enumerate(texts))), model))
+    for label, name in enumerate(["ordinary_log_likelihood", "toxic_log_likelihood"]):
+        expected = [plain_log_likelihood(training, label, text) for text in texts]
+        assert [row[name] for row in scored] == pytest.approx(expected, rel=1e-12)
+        assert scored[0][name] != pytest.approx(scored[1][name])
+
+    words = bare_words(pa.array([training[2][1]]))
+    without = fit_toxicity_model(docs, labels.where("doc_id <> 2")).classes.value.counts(words)
+    assert np.array_equal(model.classes.value.counts(words).without_own(words, np.ones(1)), without)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_class_give_it_to_every_text(spark, label):
+    docs = documents(spark, [(1, prose(1)), (2, prose(2))])
+    model = fit_toxicity_model(docs, labels_of(spark, [(1, label)]))
+    assert [row["predicted"] for row in records(score_toxicity(docs, model))] == [label] * 2
+    assert records(score_toxicity(documents(spark, []), model)) == []
 
 
 def test_toxicity_of_odd_rows_and_at_the_end_of_a_long_text(spark, abuse_model):

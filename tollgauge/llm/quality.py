@@ -112,7 +112,8 @@ def grade_documents(
     A document is kept if its probability of `min_grade` or better is at least `min_probability`.
     Long texts count in full. A null or blank text has no features and is graded by the thresholds
     alone. Repeated rows and null ids are graded like any other, and other columns are ignored.
-    A model that saw one grade gives it to all; one that saw none keeps all, with a null grade.
+    No rows give no rows. A model that saw one grade gives it to all; one that saw none keeps all,
+    with a null grade.
     """
     judged = per_document(docs, model.judge("text", min_grade))
     return judged.withColumn("keep", F.col("tail_probability") >= min_probability)

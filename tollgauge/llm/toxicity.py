@@ -1,54 +1,38 @@
 """Toxicity from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
-For a class c, with the discount D:
-
-    P_c(w | v) = max(count_c(v w) - D, 0) / count_c(v)   + backoff_c(v) * P_c(w)
-    P_c(w)     = max(contexts_c(w) - D, 0) / bigrams_c   + backoff_c    * P_shared(w)
-
-`contexts_c(w)` is the number of distinct words that w follows. A word or bigram keeps its class
-counts only if they tell the classes apart beyond chance. Every other one hands them to the shared
-counts, from which both classes then predict it alike, so that the many rare words of a text add no
-noise. The score is the calibrated difference of the two log-likelihoods per word.
+The two log-likelihoods are compared word by word. Most of a toxic text is ordinary language, on
+which the models differ by topic and by chance far more than a few insults add. A word is therefore
+evidence only as far as the toxic model leads by more than a margin. It must lead both in context
+and at the continuation level, which copies of one toxic text cannot raise. The score is the
+calibrated evidence per word.
 """
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.llm.batches import Columns, map_texts, measure_texts, per_document
+from tollgauge.llm.kneser_ney import ClassModels, Counts
 from tollgauge.llm.ordinal import fit_cumulative_link, sigmoid
-from tollgauge.llm.ragged import Ragged, values_of
-from tollgauge.llm.training import labelled_sample
-from tollgauge.llm.words import bare_words, chain, preceding
-from tollgauge.sources.storage import checkpoint
+from tollgauge.llm.ragged import Ragged
+from tollgauge.llm.training import labelled_sample, thinned_to
+from tollgauge.llm.words import bare_words
+
+MARGIN = math.log(20)
 
-_CLASSES = ("ordinary", "toxic")
-_DISCOUNT = 0.75
-_SHARED_BITS = 18
-# A telling word is this many times likelier in toxic text, with at least this G statistic.
-_MIN_RATIO = 8.0
-_MIN_EVIDENCE = 12.0
 # However alike the ordinary training texts are, so many nats per word are still noise.
 _MIN_SPREAD = 1e-3
-
-
-@dataclass(frozen=True)
-class _Table:
-    """A value per class for each of some hashes, which are in ascending order."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    def at(self, keys: np.ndarray, default: float = 0) -> np.ndarray:
-        return values_of(keys, self.keys, self.values, default)
+_MEASURES = ("toxic_log_likelihood", "ordinary_log_likelihood", "evidence")
 
 
 @dataclass(frozen=True)
 class _Calibration:
-    """A logistic curve over how far a difference of log-likelihoods lies from an ordinary one.
+    """A logistic curve over how far a text's evidence lies from that of an ordinary one.
 
     The distance grows only logarithmically. Texts full of abuse lie a thousand times further out
     than those with a few insults, and would otherwise pull the threshold past the latter.
@@ -59,85 +43,64 @@ class _Calibration:
     slope: float = 0.0
     threshold: float = np.inf
 
-    def distances(self, differences: np.ndarray) -> np.ndarray:
-        return np.arcsinh((differences - self.centre) / self.spread)
+    def distances(self, evidence: np.ndarray) -> np.ndarray:
+        return np.arcsinh((evidence - self.centre) / self.spread)
 
-    def scores(self, differences: np.ndarray) -> np.ndarray:
-        return sigmoid(self.slope * self.distances(differences) - self.threshold)
+    def scores(self, evidence: np.ndarray) -> np.ndarray:
+        return sigmoid(self.slope * self.distances(evidence) - self.threshold)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The discounted probabilities of both classes, their shared backoff and the calibration."""
+    """The broadcast `ClassModels`, the margin in nats, and the calibration."""
 
-    bigrams: _Table
-    backoffs: _Table
-    words: _Table
-    shared: np.ndarray
+    classes: Broadcast
+    margin: float
     calibration: _Calibration = _Calibration()
 
-    def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """P(word | context), in one column for ordinary and one for toxic text."""
-        shared = self.shared[(words >> (64 - _SHARED_BITS)).astype(np.intp)]
-        alone = self.words.at(words) + np.outer(shared, 1 - self.words.values.sum(axis=0))
-        return self.bigrams.at(chain(contexts, words)) + self.backoffs.at(contexts, 1) * alone
+    def compare(self, words: Ragged, counts: Counts) -> dict[str, np.ndarray]:
+        """Each text's natural log-likelihood under both classes, and its evidence, per word."""
+        in_context, alone = map(np.log, self.classes.value.probabilities(counts))
+        lead = np.minimum(np.diff(in_context), np.diff(alone))[:, 0]
+        measures = in_context[:, 1], in_context[:, 0], (lead - self.margin).clip(0)
+        means = (words.reduce(np.add, each) / words.sizes.clip(1) for each in measures)
+        return dict(zip(_MEASURES, means))
 
     def judge(self, text: Column | str) -> Column:
-        """A struct of `score` and of each class's natural log-likelihood per word."""
+        """A struct of `score` and of what `compare` measures."""
 
         def measure(texts: pa.Array) -> Columns:
             words = bare_words(texts)
-            logs = np.log(self.probabilities(preceding(words), words.values))
-            ordinary, toxic = (words.reduce(np.add, each) / words.sizes.clip(1) for each in logs.T)
-            return {
-                "score": np.where(words.sizes > 0, self.calibration.scores(toxic - ordinary), 0),
-                "toxic_log_likelihood": toxic,
-                "ordinary_log_likelihood": ordinary,
-            }
+            measures = self.compare(words, self.classes.value.counts(words))
+            scores = self.calibration.scores(measures["evidence"])
+            return {"score": np.where(words.sizes > 0, scores, 0), **measures}
 
-        fields = "score double, toxic_log_likelihood double, ordinary_log_likelihood double"
+        fields = ", ".join(f"{name} double" for name in ("score", *_MEASURES))
         return measure_texts(measure, fields, text)
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_per_class: int = 5_000, max_expressions: int = 500_000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_per_class: int = 5_000,
+    max_class_bytes: int = 16 << 20,
+    margin: float = MARGIN,
 ) -> ToxicityModel:
     """Learn from `labels` (document id, 1 if toxic or else 0) on a bounded sample.
 
-    The sample has at most `max_per_class` documents of each class, and `labelled_sample` says how
-    nulls and repeats count. The `max_expressions` most telling words, and as many bigrams, keep
-    class counts. With labels of one class every text is given that class, and with none it is
-    ordinary.
+    The sample has at most `max_per_class` documents of each class, and fewer where those would
+    exceed about `max_class_bytes`. `labelled_sample` says how nulls and repeats count. With labels
+    of one class every text is given that class, and with none it is ordinary.
     """
     doc_id, label = labels.columns
     sample = labelled_sample(docs, labels.select(doc_id, labels[label] != 0), max_per_class)
-    fields = "label int, context long, word long, new boolean"
-    occurrences = map_texts(sample.select("text", "label"), _occurrences, fields)
-    bigrams = checkpoint(
-        occurrences.groupBy("word", "context").agg(
-            *_count_by_class("{}", F.lit(True)), *_count_by_class("{}_texts", F.col("new"))
-        )
-    )
-    words = checkpoint(
-        bigrams.groupBy("word").agg(
-            *[F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES],
-            *[F.sum(f"{name}_texts").alias(f"{name}_texts") for name in _CLASSES],
-        )
-    )
-    totals = words.agg(*[F.sum(name).alias(name) for name in words.columns[1:]]).first().asDict()
-    totals = {name: total or 1 for name, total in totals.items()}
-    telling = _telling_words(words, totals, max_expressions)
-    own_counts = _discounted(telling)
-    model = ToxicityModel(
-        *_bigram_tables(bigrams, telling, max_expressions),
-        words=_table(_hashes(telling["word"]), own_counts / [totals[name] for name in _CLASSES]),
-        shared=_shared_distribution(words, _hashes(telling["word"]), own_counts),
-    )
+    sample = thinned_to(sample, max_class_bytes)
+    model = ToxicityModel(docs.sparkSession.sparkContext.broadcast(ClassModels.fit(sample)), margin)
     return replace(model, calibration=_calibrate(model, sample))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row: `doc_id`, `score` from 0 to 1, `predicted` (1 from 0.5) and both log-likelihoods.
+    """Per row: `doc_id`, `score`, `predicted` (1 from 0.5), both log-likelihoods and `evidence`.
 
     Long texts count in full. A text that is null or has no words scores 0. Repeated rows and null
     ids are scored like any other, other columns are ignored, and no rows give no rows.
@@ -152,105 +115,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.where(model.judge("text")["score"] < 0.5)
 
 
-def _occurrences(batch: pa.RecordBatch) -> Columns:
-    """Every word with its context and its text's label; `new` marks its first use in that text."""
-    words = bare_words(batch["text"])
-    new = np.zeros(len(words.values), bool)
-    new[np.unique(chain(words.values, words.rows.astype(np.uint64)), return_index=True)[1]] = True
-    return {
-        "label": batch["label"].to_numpy()[words.rows],
-        "context": preceding(words).view(np.int64),
-        "word": words.values.view(np.int64),
-        "new": new,
-    }
-
-
-def _count_by_class(pattern: str, counts: Column) -> list[Column]:
-    return [
-        F.count_if(counts & (F.col("label") == label)).alias(pattern.format(name))
-        for label, name in enumerate(_CLASSES)
-    ]
-
-
-def _telling_words(words: DataFrame, totals: dict[str, int], limit: int) -> pa.Table:
-    """The words that toxic text favours both by their contexts and by the texts that use them.
-
-    Near copies add texts but no contexts, and one long text adds contexts but only one text.
-    """
-
-    def evidence(ordinary: str, toxic: str) -> Column:
-        rates = {name: F.col(name) / totals[name] for name in (ordinary, toxic)}
-        pooled = (F.col(ordinary) + F.col(toxic)) / (totals[ordinary] + totals[toxic])
-        terms = [F.zeroifnull(F.col(name) * F.log(rate / pooled)) for name, rate in rates.items()]
-        return F.when(rates[toxic] >= _MIN_RATIO * rates[ordinary], 2 * sum(terms)).otherwise(0)
-
-    weakest = F.least(evidence(*_CLASSES), evidence("ordinary_texts", "toxic_texts"))
-    strongest = words.where(weakest >= _MIN_EVIDENCE).orderBy(weakest.desc(), "word").limit(limit)
-    return strongest.select("word", *_CLASSES).toArrow()
-
-
-def _bigram_tables(bigrams: DataFrame, telling: pa.Table, limit: int) -> tuple[_Table, _Table]:
-    """Probabilities of the recurring bigrams that end in a telling word, and backoff weights."""
-    endings = F.broadcast(bigrams.sparkSession.createDataFrame(telling.select(["word"])))
-    texts = F.col("ordinary_texts") + F.col("toxic_texts")
-    recurring = bigrams.join(endings, "word").where(texts > 1)
-    kept = recurring.orderBy(texts.desc(), "word", "context").limit(limit).toArrow()
-    wanted = bigrams.sparkSession.createDataFrame(kept.select(["context"]))
-    seen = (
-        bigrams.join(F.broadcast(wanted), "context", "left_semi")
-        .groupBy("context")
-        .agg(*[F.sum(name).alias(name) for name in _CLASSES])
-        .toArrow()
-    )
-    context_counts = _table(_hashes(seen["context"]), _by_class(seen))
-    contexts = _hashes(kept["context"])
-    probabilities = _discounted(kept) / context_counts.at(contexts).clip(1)
-    left_over = np.ones_like(context_counts.values)
-    np.subtract.at(left_over, np.searchsorted(context_counts.keys, contexts), probabilities)
-    keys = chain(contexts, _hashes(kept["word"]))
-    return _table(keys, probabilities), _Table(context_counts.keys, left_over)
-
-
-def _shared_distribution(words: DataFrame, telling: np.ndarray, own: np.ndarray) -> np.ndarray:
-    """The counts that no class keeps, pooled in a fixed number of hash cells, as probabilities."""
-    cell = F.shiftrightunsigned("word", 64 - _SHARED_BITS).alias("cell")
-    pooled = words.groupBy(cell).agg(F.sum(F.col("ordinary") + F.col("toxic"))).toArrow()
-    counts = np.full(1 << _SHARED_BITS, _DISCOUNT)
-    counts[pooled[0].to_numpy()] += pooled[1].to_numpy()
-    np.subtract.at(counts, (telling >> (64 - _SHARED_BITS)).astype(np.intp), own.sum(axis=1))
-    return counts / counts.sum()
+def _calibrate(model: ToxicityModel, sample: DataFrame) -> _Calibration:
+    """Fit the logistic curve to the evidence that each training text gets from all the others."""
 
+    def left_out(batch: pa.RecordBatch) -> Columns:
+        words = bare_words(batch["text"])
+        counts = model.classes.value.counts(words).without_own(words, batch["label"].to_numpy())
+        evidence = model.compare(words, counts)["evidence"]
+        return {"label": batch["label"], "weight": batch["weight"], "evidence": evidence}
 
-def _calibrate(model: ToxicityModel, sample: DataFrame) -> _Calibration:
-    """Fit the logistic curve from the difference of log-likelihoods to the label."""
-    judged = sample.select("label", "weight", model.judge("text").alias("judged"))
-    difference = F.col("judged.toxic_log_likelihood") - F.col("judged.ordinary_log_likelihood")
-    rows = judged.select("label", "weight", difference.alias("difference")).toArrow()
-    rows = rows.sort_by([("difference", "ascending"), ("label", "ascending")])
-    labels, weights, differences = (column.to_numpy() for column in rows.columns)
+    rows = map_texts(sample, left_out, "label int, weight double, evidence double").toArrow()
+    rows = rows.sort_by([("evidence", "ascending"), ("label", "ascending")])
+    labels, weights, evidence = (column.to_numpy() for column in rows.columns)
     if len(set(labels)) < 2:
         return _Calibration(threshold=-np.inf if labels.any() else np.inf)
-    ordinary = differences[labels == 0]
+    ordinary = evidence[labels == 0]
     centre = np.median(ordinary)
     scale = _Calibration(centre, max(np.abs(ordinary - centre).mean(), _MIN_SPREAD))
-    distances = scale.distances(differences)
+    distances = scale.distances(evidence)
     single = Ragged(np.zeros(len(labels), np.intp), np.ones(len(labels), np.intp))
     slope, threshold = fit_cumulative_link(single, distances, labels, weights, 1, 1e-5)
     return replace(scale, slope=slope[0], threshold=threshold[0])
-
-
-def _hashes(column: pa.ChunkedArray) -> np.ndarray:
-    return column.to_numpy().view(np.uint64)
-
-
-def _by_class(rows: pa.Table) -> np.ndarray:
-    return np.column_stack([rows[name].to_numpy() for name in _CLASSES]).astype(float)
-
-
-def _discounted(rows: pa.Table) -> np.ndarray:
-    return (_by_class(rows) - _DISCOUNT).clip(0)
-
-
-def _table(keys: np.ndarray, values: np.ndarray) -> _Table:
-    order = np.argsort(keys)
-    return _Table(keys[order], values[order])

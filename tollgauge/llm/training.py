@@ -38,3 +38,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_per_label: int) -> D
         .agg(F.max(whole_text("text")).alias("text"))
     )
     return checkpoint(texts.select("text", "label").distinct().withColumn("weight", weight))
+
+
+def thinned_to(sample: DataFrame, max_label_bytes: int) -> DataFrame:
+    """A `labelled_sample` with whole texts of each label drawn to about so many bytes."""
+    sizes = sample.groupBy("label").agg(F.sum(F.octet_length("text"))).collect()
+    share = F.lit(1.0)
+    for label, size in sizes:
+        if size > max_label_bytes:
+            share = F.when(F.col("label") == label, max_label_bytes / size).otherwise(share)
+    drawn = sample.where(F.xxhash64("text") / 2.0**64 + 0.5 <= share)
+    return drawn.withColumn("weight", F.col("weight") / share)
