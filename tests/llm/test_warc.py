@@ -3,33 +3,39 @@
 import base64
 import gzip
 import hashlib
+import io
+import tracemalloc
+import zlib
+from bisect import bisect
 from itertools import accumulate
 
 import pyarrow as pa
 import pytest
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
 
 from tests.llm.corpus import prose, stated_rows, table
 from tests.support import assert_same_rows, records
-from tollgauge.llm import jobs
+from tollgauge.llm import archive_files, jobs
 from tollgauge.llm.warc import salvage_archives, scan_archives, write_archives
 from tollgauge.llm.warc_format import gzip_member, salvage
 
 PAYLOADS = [prose(seed, 20).encode() + b"WARC/1.0\r\n\x1f\x8b\x08" for seed in range(3)]
 
 
-def stored(payload, plain):
+def stored(payload, plain, **more):
     fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:test>", "WARC-Date": "2020-01-01"}
-    member = gzip_member(fields, payload, level=6)
+    member = gzip_member(fields | more, payload, level=6)
     return gzip.decompress(member) if plain else member
 
 
 def recovered(data):
     """The payloads and the gaps, once the stretches are seen to cover every byte."""
-    stretches = list(salvage(data))
-    bounds = list(accumulate((stretch.length for stretch in stretches), initial=0))
-    assert bounds == [*[stretch.offset for stretch in stretches], len(data)]
-    payloads = [record.payload for stretch in stretches for record in stretch.records]
+    stretches = list(salvage(io.BytesIO(data)))
+    of_file = [stretch for stretch in stretches if stretch.member is None]
+    bounds = list(accumulate((stretch.length for stretch in of_file), initial=0))
+    assert bounds == [*[stretch.offset for stretch in of_file], len(data)]
+    payloads = [stretch.record.payload for stretch in stretches if stretch.record]
     return payloads, [(gap.offset, gap.length) for gap in stretches if gap.fault]
 
 
@@ -57,6 +63,43 @@ def test_noise_mixed_forms_and_one_member_for_a_whole_file():
     assert recovered(b"") == ([], [])
 
 
+def test_a_member_of_many_records_loses_only_the_damaged_one():
+    payloads = [prose(seed, 200).encode() for seed in range(100)]
+    plain = [stored(payload, True) for payload in payloads]
+    starts, whole = list(accumulate(map(len, plain), initial=0)), b"".join(plain)
+    for damaged in (0, 50, 99):
+        flipped = bytearray(whole)
+        flipped[starts[damaged] + 300] ^= 1
+        sound = payloads[:damaged] + payloads[damaged + 1 :]
+        gap = starts[damaged], len(plain[damaged])
+        assert recovered(gzip.compress(flipped)) == (sound, [gap])
+
+    member, following = gzip.compress(whole), stored(PAYLOADS[0], False)
+    assert recovered(member[:-8]) == (payloads, [(len(member) - 8, 0)])
+    assert recovered(member[:-8] + bytes(8) + following)[0] == [*payloads, PAYLOADS[0]]
+    for cut in range(2_000, len(member), 499):
+        readable = len(zlib.decompressobj(31).decompress(member[:cut]))
+        sound = payloads[: bisect(starts, readable) - 1]
+        assert recovered(member[:cut])[0] == sound
+        assert recovered(member[:cut] + following + member)[0] == [*sound, PAYLOADS[0], *payloads]
+
+
+def test_a_large_member_with_a_wild_length_is_read_in_little_memory():
+    record = stored(prose("large", 20_000).encode(), True)
+    wild = record.replace(b"Content-Length: ", b"Content-Length: 99999")
+    member = gzip.compress(record + wild + record * 600, compresslevel=1)
+    tracemalloc.start()
+    found = sum(bool(stretch.record) for stretch in salvage(io.BytesIO(member)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == 601 and peak < 20 * len(record)
+
+
+def test_a_header_may_be_of_any_length():
+    long_header = stored(b"payload", False, Note="x" * (17 << 20))
+    assert recovered(long_header) == ([b"payload"], [])
+
+
 def test_sample_pages_come_back_with_their_digests(spark, medium_dir):
     rows = stated_rows(medium_dir, "FROM pages")
     payloads = {row["page_id"]: row["html"].encode() for row in rows}
@@ -93,10 +136,16 @@ def test_equal_payloads_revisit_the_largest_id(spark, as_if_huge, tmp_path):
     ]
 
 
-def test_written_files_are_plain_gzip_and_their_damage_is_logged(spark, tmp_path):
-    folder, rows = tmp_path / "archives", [(n, "http://a.example/", "tiny") for n in range(20)]
-    write_archives(pages(spark, rows), str(folder), min_revisit_bytes=5, records_per_file=5)
+@pytest.mark.parametrize("by_tasks", [True, False])
+def test_written_files_are_plain_gzip_and_their_damage_is_logged(
+    spark, tmp_path, monkeypatch, by_tasks
+):
+    if not by_tasks:
+        monkeypatch.setattr(archive_files, "locate", lambda _: FileSystem.from_uri("unknown:/"))
+    folder, rows = tmp_path / "archives 5%", [(n, "http://a.example/", "tiny") for n in range(20)]
+    write_archives(pages(spark, rows), str(folder), min_revisit_bytes=5, file_bytes=1_900)
     files = sorted(folder.glob("*.warc.gz"))
+    assert max(file.stat().st_size for file in files) <= 1_900
     assert sum(gzip.decompress(file.read_bytes()).count(b"\r\ntiny\r\n") for file in files) == 20
     with pytest.raises(AnalysisException, match="already exists"):
         write_archives(pages(spark, rows), str(folder))
@@ -107,6 +156,8 @@ def test_written_files_are_plain_gzip_and_their_damage_is_logged(spark, tmp_path
     (gap,) = records(gaps)
     assert gap["file"].endswith("headless.warc.gz")
     assert (gap["offset"], gap["fault"]) == (0, "no version line")
+    in_ranges = scan_archives(spark, str(folder), whole_bytes=0).where("fault IS NULL")
+    assert_same_rows(records(in_ranges.drop("fault")), records(sound))
 
 
 def test_no_pages_give_no_records(spark, tmp_path):

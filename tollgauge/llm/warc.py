@@ -1,9 +1,11 @@
 """Writing web pages as WARC archives, and reading archives back even where they are damaged."""
 
+import io
 import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -11,16 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tollgauge.llm.batches import SLICE_BYTES, Columns, map_batches, map_texts, whole_text
+from tollgauge.llm.archive_files import locate, rename_parts, tasks_can_open
+from tollgauge.llm.batches import SLICE_BYTES, Columns, map_batches, map_partitions, whole_text
 from tollgauge.llm.warc_format import Record, gzip_member, salvage, sha1_base32
 from tollgauge.operators.joins import Pinned
-from tollgauge.sources.storage import replace_suffix, write_table
+from tollgauge.sources.storage import write_table
 
 RESPONSE = "response"
 REVISIT = "revisit"
 PAGE_ID_FIELD = "Page-ID"
 REFERS_TO_FIELD = "Refers-To-Page-ID"
 
+_FILE_BYTES = 32 << 20
+_RANGE_BYTES = 4 << 20
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEADER = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
@@ -29,6 +34,7 @@ _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]|(?<=WARC)/")
 _SCAN_SCHEMA = pa.schema(
     {
         "file": pa.string(),
+        "member": pa.int64(),
         "offset": pa.int64(),
         "length": pa.int64(),
         "fault": pa.string(),
@@ -45,7 +51,7 @@ def write_archives(
     folder: str,
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
-    records_per_file: int = 10_000,
+    file_bytes: int = _FILE_BYTES,
     level: int = 3,
 ) -> None:
     """Write a record for each row of `page_id`, `url` and `html` to `*.warc.gz` in a new folder.
@@ -53,10 +59,12 @@ def write_archives(
     Among pages with equal payloads of at least `min_revisit_bytes`, that with the largest id is
     the response and the others revisit it. Null html is an empty payload and a null URL is
     `about:blank`. Rows that share the largest id are all responses, and a row without an id is a
-    response only if no row with an id has its payload. Other columns are ignored.
+    response only if no row with an id has its payload. Other columns are ignored, and no rows give
+    no records.
 
-    Each record is a gzip member. Spark's own writer stores them, so any file system that Spark
-    reaches will do, and a task that is run twice leaves one file.
+    Each record is a gzip member. A file ends before it would exceed `file_bytes`, and a page longer
+    than that gets a file to itself. Spark's own writer stores the files, so any file system that
+    Spark reaches will do, and a task that is run twice leaves each once.
     """
     url, payload = whole_text("url").alias("url"), whole_text("html").alias("text")
     keyed = pages.select("page_id", url, payload).withColumn(
@@ -72,51 +80,78 @@ def write_archives(
     planned = keyed.join(repeated.join_side, "payload_key", "left")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def encode(batch: pa.RecordBatch) -> Columns:
-        members = [gzip_member(*_record(date, **page), level) for page in batch.to_pylist()]
-        return {"member": [member[:-1] for member in members]}
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (page for batch in batches for page in batch.to_pylist())
+        members = (gzip_member(*_record(date, **page), level) for page in rows)
+        return ({"file": [content[:-1]]} for content in _filled_files(members, file_bytes))
 
     # The text writer copies a row's bytes as they are, and its separator is each member's last.
-    members = map_texts(planned.drop("payload_key"), encode, "member binary")
-    writer = members.select(F.col("member").cast("string")).write
-    writer.option("maxRecordsPerFile", records_per_file).text(folder, "none", lineSep="\0")
-    replace_suffix(pages.sparkSession, folder, ".txt", ".warc.gz")
+    files = map_partitions(planned.drop("payload_key"), encode, "file binary")
+    writer = files.select(F.col("file").cast("string")).write
+    writer.option("maxRecordsPerFile", 1).text(folder, "none", lineSep="\0")
+    rename_parts(pages.sparkSession, folder, ".txt", ".warc.gz")
 
 
-def scan_archives(spark: SparkSession, path: str) -> DataFrame:
+def scan_archives(spark: SparkSession, path: str, whole_bytes: int = _FILE_BYTES) -> DataFrame:
     """A row for each sound record and for each quarantined gap in the files under `path`.
 
-    Both have `file`, `offset` and `length`. A gap has the `fault` found at its start, and a record
-    its `record_type`, header `fields` by lower-case name, `http_header` and `payload`. Files may
-    be plain or gzipped; an empty one gives no rows, and one that is no archive is a single gap.
-    A task holds one file at a time, which Spark limits to 2 GB. Nothing is shuffled.
+    Both have `file`, `offset` and `length`. Inside a gzip member of several records those count
+    inflated bytes, and `member` is that member's offset. A gap has the `fault` found at its start,
+    and a record its `record_type`, header `fields` by lower-case name, `http_header` and `payload`.
+    Files may be plain or gzipped; an empty one gives no rows, and one that is no archive is a gap.
+
+    Nothing is shuffled. Spark hands over files of up to `whole_bytes` whole, and tasks read larger
+    ones in ranges. On a file system that only Spark can open all are handed over, and Spark then
+    refuses any above 2 GB.
     """
 
     def scan(files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for name, content in zip(files["path"].to_pylist(), files["content"]):
-            for offset, length, records, fault in salvage(content.as_py()):
-                place = {"file": name, "offset": offset, "length": length, "fault": fault}
-                rows += [place] if fault else [place | _columns(record) for record in records]
-                held += length + sum(len(record.payload) for record in records)
-                if held >= 4 * SLICE_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _SCAN_SCHEMA)
-                    rows, held = [], 0
+            with _opened(name, content) as file:
+                for stretch in salvage(file):
+                    if stretch.record or stretch.fault:
+                        rows.append({"file": name, **stretch._asdict(), **_columns(stretch.record)})
+                        held += stretch.length + len(rows[-1].get("payload", b""))
+                    if held >= 4 * SLICE_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, _SCAN_SCHEMA)
+                        rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, _SCAN_SCHEMA)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    fields = from_arrow_schema(_SCAN_SCHEMA).toDDL()
-    return map_batches(files.select("path", "content"), scan, fields)
+    contents, large = files.select("path", "content"), files.where(F.col("length") > whole_bytes)
+    if tasks_can_open(large.select("path")):
+        small = files.where(F.col("length") <= whole_bytes).select("path", "content")
+        contents = small.unionByName(large.select("path"), allowMissingColumns=True)
+    return map_batches(contents, scan, from_arrow_schema(_SCAN_SCHEMA).toDDL())
 
 
 def salvage_archives(spark: SparkSession, path: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Read the archives once, and store and return their records and the log of their gaps."""
     kind = F.when(F.col("fault").isNull(), "records").otherwise("gaps")
     stored = write_table(scan_archives(spark, path).withColumn("kind", kind), out_dir, ["kind"])
-    gaps = stored.where("kind = 'gaps'").select("file", "offset", "length", "fault")
+    gaps = stored.where("kind = 'gaps'").select("file", "member", "offset", "length", "fault")
     return stored.where("kind = 'records'").drop("kind", "fault"), gaps
 
 
+def _filled_files(members: Iterator[bytes], file_bytes: int) -> Iterator[bytes]:
+    content = bytearray()
+    for member in members:
+        if content and len(content) + len(member) > file_bytes:
+            yield bytes(content)
+            content.clear()
+        content += member
+    if content:
+        yield bytes(content)
+
+
+def _opened(name: str, content: pa.BinaryScalar) -> BinaryIO:
+    if content.is_valid:
+        return io.BytesIO(content.as_py())
+    file_system, path = locate(name)
+    return io.BufferedReader(file_system.open_input_file(path), _RANGE_BYTES)
+
+
 def _record(
     date: str, page_id: int | None, url: str, text: str, response_id: int | None
 ) -> tuple[dict[str, str], bytes]:
@@ -144,7 +179,9 @@ def _record(
     return fields, _HTTP_HEADER % len(payload) + (b"" if is_revisit else payload)
 
 
-def _columns(record: Record) -> dict:
+def _columns(record: Record | None) -> dict:
+    if record is None:
+        return {}
     return {
         "record_type": record.fields["warc-type"],
         "fields": record.fields,

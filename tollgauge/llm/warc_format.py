@@ -5,21 +5,23 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from itertools import chain, islice
+from typing import BinaryIO, NamedTuple
 
-MAX_MEMBER_BYTES = 1 << 30
+from tollgauge.llm.byte_streams import GZIP_FORMAT, GZIP_MAGIC, FileBytes, MemberBytes, search
 
 _BLANK_LINE = b"\r\n\r\n"
-_GZIP_MAGIC = b"\x1f\x8b\x08"
-_GZIP = 16 + zlib.MAX_WBITS
-_VERSION_LINE = re.compile(rb"WARC/\d\.\d+\r\n")
-_POSSIBLE_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
+_VERSION_LINE = re.compile(rb"WARC/\d\.\d{1,9}\r\n")
+_MEMBER_START = re.compile(GZIP_MAGIC)
+_POSSIBLE_START = re.compile(GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _FIELD = re.compile(r"([\w-]+):(.*)", re.DOTALL)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _MANDATORY = ("warc-record-id", "warc-type", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
-_MAX_HEADER_BYTES = 1 << 24
-_INFLATE_STEP = 1 << 14
+_NOISE = "no version line"
+_USUAL_HEADER_BYTES = 1 << 10
+# How far an inflater may be ahead of the last record that it gave, and so into a next member.
+_READ_AHEAD = 1 << 15
 
 
 class Record(NamedTuple):
@@ -31,12 +33,17 @@ class Record(NamedTuple):
 
 
 class Stretch(NamedTuple):
-    """Bytes of a file with the records they hold, or else the check that failed at their start."""
+    """Bytes with the record that they hold, or else with the check that failed at their start.
+
+    They are bytes of the file, or with `member` of the content of the gzip member at that offset.
+    A member that is listed by its content has no record itself.
+    """
 
     offset: int
     length: int
-    records: list[Record]
+    record: Record | None = None
     fault: str | None = None
+    member: int | None = None
 
 
 class _FailedCheck(Exception):
@@ -53,77 +60,127 @@ def gzip_member(fields: Mapping[str, str], block: bytes, level: int) -> bytes:
     checks = {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
     lines = ["WARC/1.1", *[f"{name}: {value}" for name, value in {**fields, **checks}.items()]]
     record = _BLANK_LINE.join(["\r\n".join(lines).encode(), block, b""])
-    member = zlib.compress(record, level, _GZIP)
+    member = zlib.compress(record, level, GZIP_FORMAT)
     # The last byte is the highest of the record's size; from 16 MiB an empty member restores it.
-    return member + zlib.compress(b"", level, _GZIP) if member[-1] else member
+    return member + zlib.compress(b"", level, GZIP_FORMAT) if member[-1] else member
 
 
-def salvage(data: bytes) -> Iterator[Stretch]:
+def salvage(file: BinaryIO) -> Iterator[Stretch]:
     """Cut a file, plain or gzipped, into sound stretches and gaps that together cover every byte.
 
     After a failed check, every later gzip magic or version line is tried until one passes all
     checks: the member's CRC, the header's syntax and mandatory fields, the length and the digests.
+    The content of a member with several records is cut up in the same way as it is inflated. Each
+    of those stands on its own checks, and a fault of the member itself is a gap that follows it.
+    Only a few records are held at a time.
     """
-    position, gap_start, fault = 0, 0, None
-    while position < len(data):
+    source, position, gap = FileBytes(file), 0, None
+    while position < source.end:
+        stretches = _stretches_at(source, position)
         try:
-            records, end = _records_at(data, position)
+            first = next(stretches)
         except _FailedCheck as failure:
-            if fault is None:
-                gap_start, fault = position, str(failure)
-            candidate = _POSSIBLE_START.search(data, position + 1)
-            position = candidate.start() if candidate else len(data)
+            gap = gap or Stretch(position, 0, fault=str(failure))
+            position = search(source, _POSSIBLE_START, position + 1)
             continue
-        if fault is not None:
-            yield Stretch(gap_start, position - gap_start, [], fault)
-        yield Stretch(position, end - position, records)
-        position, fault = end, None
-    if fault is not None:
-        yield Stretch(gap_start, len(data) - gap_start, [], fault)
-
-
-def _records_at(data: bytes, start: int) -> tuple[list[Record], int]:
-    """The records of the gzip member or the plain record that begins at `start`, and its end."""
-    if not data.startswith(_GZIP_MAGIC, start):
-        record, end = _parse(data, start)
-        return [record], end
-    inflated, end = _inflate(data, start)
-    records, position = [], 0
-    while position < len(inflated):
-        record, position = _parse(inflated, position)
-        records.append(record)
-    return records, end
-
-
-def _inflate(data: bytes, start: int) -> tuple[bytes, int]:
-    inflater, inflated, position = zlib.decompressobj(_GZIP), bytearray(), start
-    while not inflater.eof:
-        step = data[position : position + _INFLATE_STEP]
-        if not step:
-            raise _FailedCheck("truncated gzip member")
+        if gap:
+            yield gap._replace(length=position - gap.offset)
+        for stretch in chain([first], stretches):
+            gap = stretch if stretch.fault and stretch.member is None else None
+            if not gap:
+                yield stretch
+        position = stretch.offset + stretch.length
+    if gap:
+        yield gap._replace(length=source.end - gap.offset)
+
+
+def _stretches_at(file: FileBytes, start: int) -> Iterator[Stretch]:
+    """The record or member at `start`, and the opening of any gap that it breaks off with.
+
+    Fails before its first stretch if there is nothing to recover.
+    """
+    if file.read(start, len(GZIP_MAGIC)) != GZIP_MAGIC:
+        record, end = _parse(file, start)
+        yield Stretch(start, end - start, record)
+        return
+    content = MemberBytes(file, start)
+    inside = _plain_stretches(content)
+    opening = list(islice(inside, 3))
+    # An inflater that runs past a cut makes noise of whatever follows, which is no second record.
+    ends_in_noise = content.fault and [each.fault for each in opening[1:]] == [_NOISE]
+    if len(opening) < 2 or ends_in_noise:
+        only = next(iter(opening), Stretch(0, 0))
+        if fault := content.fault or only.fault:
+            raise _FailedCheck(fault)
+        yield Stretch(start, content.position - start, only.record)
+        return
+    sound_until = start
+    yield from (stretch._replace(member=start) for stretch in opening)
+    for stretch in inside:
+        sound_until = content.position if stretch.record else sound_until
+        yield stretch._replace(member=start)
+    end = content.position
+    if content.fault:
+        end = _next_member(file, max(sound_until - _READ_AHEAD, start + 1), end)
+    yield Stretch(start, end - start)
+    if content.fault:
+        yield Stretch(end, 0, fault=content.fault)
+
+
+def _next_member(file: FileBytes, start: int, stop: int) -> int:
+    """The first member of records that a cut one's inflater has run into, or else `stop`."""
+    while (start := search(file, _MEMBER_START, start)) < stop:
+        if _VERSION_LINE.match(MemberBytes(file, start).read(0, _USUAL_HEADER_BYTES)):
+            return start
+        start += 1
+    return stop
+
+
+def _plain_stretches(content: MemberBytes) -> Iterator[Stretch]:
+    position, gap = 0, None
+    while content.read(position, 1):
         try:
-            inflated += inflater.decompress(step)
-        except zlib.error as error:
-            raise _FailedCheck("damaged gzip member") from error
-        if len(inflated) > MAX_MEMBER_BYTES:
-            raise _FailedCheck("oversized gzip member")
-        position += len(step)
-    return bytes(inflated), position - len(inflater.unused_data)
-
-
-def _parse(data: bytes, start: int) -> tuple[Record, int]:
-    version = _VERSION_LINE.match(data, start)
-    if not version:
-        raise _FailedCheck("no version line")
-    header_end = data.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    if header_end < 0:
-        raise _FailedCheck("truncated header")
-    fields = _header_fields(data[version.end() : header_end])
-    block_start = header_end + len(_BLANK_LINE)
+            record, end = _parse(content, position)
+        except _FailedCheck as failure:
+            gap = gap or Stretch(position, 0, fault=str(failure))
+            position = search(content, _VERSION_LINE, position + 1)
+            continue
+        if gap:
+            yield gap._replace(length=position - gap.offset)
+        yield Stretch(position, end - position, record)
+        content.release(end)
+        position, gap = end, None
+    if gap:
+        yield gap._replace(length=position - gap.offset)
+
+
+def _header(source: FileBytes | MemberBytes, start: int) -> tuple[dict[str, str], int]:
+    """The fields at `start`, and where the block begins. A header is read on while it is sound."""
+    size = _USUAL_HEADER_BYTES
+    while True:
+        header, blank_line, _ = source.read(start, size).partition(_BLANK_LINE)
+        version = _VERSION_LINE.match(header)
+        if not version:
+            raise _FailedCheck(_NOISE)
+        if blank_line:
+            return _header_fields(header[version.end() :]), start + len(header) + len(blank_line)
+        if len(header) < size:
+            raise _FailedCheck("truncated header")
+        if whole_lines := header[version.end() :].rpartition(b"\r\n")[0]:
+            _header_fields(whole_lines)
+        size *= 2
+
+
+def _parse(source: FileBytes | MemberBytes, start: int) -> tuple[Record, int]:
+    fields, block_start = _header(source, start)
+    if not all(map(fields.get, _MANDATORY)):
+        raise _FailedCheck("missing mandatory field")
+    if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
+        raise _FailedCheck("wrong content length")
     block_end = block_start + int(fields["content-length"])
-    if not data.startswith(_BLANK_LINE, block_end):
+    if source.read(block_end, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _FailedCheck("wrong content length")
-    block = data[block_start:block_end]
+    block = source.read(block_start, block_end - block_start)
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _FailedCheck("wrong block digest")
     http_header, payload = b"", block
@@ -142,12 +199,7 @@ def _header_fields(header: bytes) -> dict[str, str]:
     # A version line inside a header means that its record was cut off and the next one follows.
     if not all(matches) or _VERSION_LINE.search(header):
         raise _FailedCheck("malformed header")
-    fields = {match[1].lower(): match[2].strip(" \t") for match in matches}
-    if not all(map(fields.get, _MANDATORY)):
-        raise _FailedCheck("missing mandatory field")
-    if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
-        raise _FailedCheck("wrong content length")
-    return fields
+    return {match[1].lower(): match[2].strip(" \t") for match in matches}
 
 
 def _has_digest(data: bytes, labelled: str) -> bool:
