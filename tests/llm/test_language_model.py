@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, spaced_words, stated_rows
-from tests.support import assert_same_rows, physical_plan, records
+from tests.support import assert_same_rows, physical_plan, records, session_settings
 from tollgauge.llm import definitions, jobs
 from tollgauge.llm.bloom import BloomFilter
 from tollgauge.llm.language_model import fit_language_model, score_texts
@@ -17,10 +17,10 @@ from tollgauge.llm.language_model import fit_language_model, score_texts
 TRAINING = [prose(seed % 150) for seed in range(200)] + [None, ""]
 
 
-def ngrams_by_token(text):
+def ngrams_by_token(text, order):
     tokens = ["start", *spaced_words(text), "end"]
     return [
-        [tuple(tokens[last - back : last + 1]) for back in range(min(3, last + 1))]
+        [tuple(tokens[last - back : last + 1]) for back in range(min(order, last + 1))]
         for last in range(1, len(tokens))
     ]
 
@@ -30,10 +30,10 @@ def quantised(count):
     return math.sqrt(lowest * (2 * lowest - 1))
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+@pytest.fixture(scope="module", params=[2, 3], ids=["bigrams", "trigrams"])
+def model(spark, request):
     docs = documents(spark, list(enumerate(TRAINING)))
-    return fit_language_model(docs, order=3, prior_weight=10, segment_bytes=10_000)
+    return fit_language_model(docs, order=request.param, prior_weight=10, segment_bytes=10_000)
 
 
 def test_a_bloom_filter_misses_nothing_and_errs_rarely():
@@ -43,14 +43,16 @@ def test_a_bloom_filter_misses_nothing_and_errs_rarely():
 
 
 def test_scores_are_close_to_those_of_exactly_stored_quantised_counts(spark, model):
-    counts = Counter(gram for text in TRAINING for each in ngrams_by_token(text) for gram in each)
+    order = model.scorer.space.order
+    tokens = (each for text in TRAINING for each in ngrams_by_token(text, order))
+    counts = Counter(gram for each in tokens for gram in each)
     words = [count for gram, count in counts.items() if len(gram) == 1]
     counts["start",] = len(TRAINING)
     texts = [*TRAINING[::20], prose("unseen", 500)]
     scored = records(score_texts(documents(spark, list(enumerate(texts))), model))
     for text, row in zip(texts, scored):
         expected = 0
-        for word, *longer in ngrams_by_token(text):
+        for word, *longer in ngrams_by_token(text, order):
             chance = (quantised(counts[word]) + 0.1) / (sum(words) + 0.1 * (len(words) + 1))
             for gram in longer:
                 seen, context = quantised(counts[gram]), quantised(counts[gram[:-1]])
@@ -65,7 +67,14 @@ def test_probing_by_shuffle_gives_the_scores_of_the_broadcast(spark, model):
     assert "Exchange" not in physical_plan(broadcast)
     scored = records(broadcast)
     assert [row["n_tokens"] for row in scored[:5]] == [1, 1, 1, 2, 300_001]
-    assert_same_rows(records(score_texts(docs, model, max_broadcast_bytes=0)), scored)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
+        assert_same_rows(records(score_texts(docs, model, max_broadcast_bytes=0)), scored)
+
+
+def test_merging_in_two_levels_gives_the_same_filter(spark, model):
+    docs = documents(spark, list(enumerate(TRAINING))).repartition(9)
+    merged_twice = fit_language_model(docs, model.scorer.space.order, 10, 10_000, fan_in=2)
+    assert_same_rows(records(merged_twice.segments), records(model.segments))
 
 
 @pytest.mark.parametrize("max_broadcast_bytes", [-1, 2**20])

@@ -7,6 +7,9 @@ level until one is missing recovers its quantised count, which errs only upwards
 The filter is built in segments, one for each range of hashes. Within a size bound all segments are
 broadcast, and scoring shuffles nothing. Beyond it the probes travel to the segments instead, and
 give the same results.
+
+Every block of text has something to tell and to ask the segments of common words. Their counts are
+therefore merged in two levels, and their questions are answered as a stream.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,14 +24,16 @@ from tollgauge.llm.batches import (
     Columns,
     ids_and_texts,
     map_batches,
+    map_partitions,
     map_texts,
     measure_texts,
     per_document,
 )
 from tollgauge.llm.bloom import BloomFilter
 from tollgauge.llm.ngram_keys import KeySpace, is_word, pack, unpack_all
-from tollgauge.llm.ragged import Ragged, ranges, run_starts, values_of
+from tollgauge.llm.ragged import Ragged, ranges, run_starts, runs, values_of
 from tollgauge.llm.words import chain
+from tollgauge.operators.rowsets import union_all
 from tollgauge.sources.storage import checkpoint
 
 _PROBES = 4
@@ -37,6 +42,7 @@ _ADDED_COUNT = 0.1
 _BLOCK_BYTES = 2 << 20
 _COUNTED_BYTES = 8 << 20
 _FETCHED_BYTES = 16 << 20
+_COUNT_FIELDS = "segment long, salt long, keys binary, counts binary"
 _SEGMENT_FIELDS = "segment long, bits binary, words binary, counts binary, tokens long"
 _SCORE_FIELDS = "n_tokens long, n_known long, base_score double, score double"
 
@@ -89,35 +95,38 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 2, prior_weight: float = 1_000, segment_bytes: int = 8 << 20
+    docs: DataFrame,
+    order: int = 2,
+    prior_weight: float = 1_000,
+    segment_bytes: int = 8 << 20,
+    fan_in: int = 4_096,
 ) -> LanguageModel:
     """Count all n-grams up to `order` in the column `text`, and enter them in a filter.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and one end token
     per text. Each order is smoothed towards the next lower one, which weighs as much as
     `prior_weight` sightings of the context. There is a segment for every `segment_bytes` of text.
-    A null text is empty, and repeated rows count again.
+    A merge takes the counts of about `fan_in` blocks of text at most, and larger corpora are
+    merged in two levels, to the same model. A null text is empty, and repeated rows count again.
     """
     texts = docs.select("text")
     space = KeySpace.for_corpus(_text_bytes(texts), order, segment_bytes)
+    stride = -(-space.segment_count // fan_in)
 
     def partial_counts(batch: pa.RecordBatch) -> Columns:
         tokens, ngrams = space.ngrams(batch["text"])
         is_whole = ranges(0, tokens.sizes) >= np.arange(order)[:, None] - 1
-        keys, counts = np.unique(ngrams[is_whole], return_counts=True)
-        segments, parts = zip(*space.by_segment(keys))
-        return {
-            "segment": list(segments),
-            "keys": [space.pack(keys[part]) for part in parts],
-            "counts": [pack(counts[part]) for part in parts],
-        }
+        return _count_rows(*np.unique(ngrams[is_whole], return_counts=True), space, stride)
+
+    def merge(partial: pa.Table) -> pa.Table:
+        return pa.table(_count_rows(*_summed(partial, space), space, 1))
 
     def build(partial: pa.Table) -> pa.Table:
         return _segment(partial, space)
 
-    counted = map_texts(
-        texts, partial_counts, "segment long, keys binary, counts binary", _COUNTED_BYTES
-    )
+    counted = map_texts(texts, partial_counts, _COUNT_FIELDS, _COUNTED_BYTES)
+    if stride > 1:
+        counted = counted.groupBy("segment", "salt").applyInArrow(merge, _COUNT_FIELDS)
     segments = checkpoint(counted.groupBy("segment").applyInArrow(build, _SEGMENT_FIELDS))
     totals = segments.agg(*map(F.sum, [F.length("bits"), F.length("words"), "tokens"])).first()
     filter_bytes, word_bytes, tokens = (total or 0 for total in totals)
@@ -176,22 +185,32 @@ def _by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
             keys = keys[run_starts(keys)]
             segments, parts = zip(*scorer.space.by_segment(keys))
             packed = [scorer.space.pack(keys[part]) for part in parts]
-            yield {"asker": pa.repeat(block, len(parts)), "asked": list(segments), "keys": packed}
-
-    def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
+            yield {"asker": pa.repeat(block, len(parts)), "segment": list(segments), "keys": packed}
+
+    def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A segment comes just before the questions to it, which may fill many batches."""
+        stored = {}
+        for batch in batches:
+            for part in runs(batch["segment"].to_numpy()):
+                rows, number = batch[part], batch["segment"][part.start].as_py()
+                if rows["bits"][0].is_valid:
+                    stored, rows = {number: rows[:1].to_pylist()[0]}, rows[1:]
+                yield answer(rows.select(["asker", "segment", "keys"]), stored.get(number))
+
+    def answer(questions: pa.RecordBatch, segment: dict | None) -> pa.RecordBatch:
         asked = [scorer.space.unpack(row.as_py()) for row in questions["keys"]]
         keys = np.concatenate([np.zeros(0, np.uint64), *asked])
-        levels, exact = _probe(next(iter(stored.to_pylist()), None), keys)
+        levels, exact = _probe(segment, keys)
         levels, single = Ragged(levels, np.fromiter(map(len, asked), np.intp)), is_word(keys)
         counts = Ragged(exact[single], levels.reduce(np.add, single))
         return (
-            questions.drop("keys")
+            questions.drop_columns("keys")
             .append_column("levels", pa.array([row.tobytes() for row in levels], pa.binary()))
             .append_column("counts", pa.array(map(pack, counts), pa.binary()))
         )
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        rows, answers = _unbundle(block["rows"][0]), answers.sort_by("asked")
+        rows, answers = _unbundle(block["rows"][0]), answers.sort_by("segment")
 
         def look_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             exact = np.zeros(len(keys), np.uint64)
@@ -200,9 +219,10 @@ def _by_shuffle(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         return pa.table({"doc_id": rows["doc_id"], **scorer.scores(rows["text"], look_up)})
 
-    questions = map_batches(blocks, ask, "asker long, asked long, keys binary")
-    meetings = questions.groupBy("asked").cogroup(model.segments.groupBy("segment"))
-    answers = meetings.applyInArrow(answer, "asker long, asked long, levels binary, counts binary")
+    questions = map_batches(blocks, ask, "asker long, segment long, keys binary")
+    met = union_all([questions, model.segments]).repartition("segment")
+    fields = "asker long, segment long, levels binary, counts binary"
+    answers = map_partitions(met.sortWithinPartitions("segment", "asker"), answer_all, fields)
     answered = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
     return answered.applyInArrow(score, f"doc_id long, {_SCORE_FIELDS}")
 
@@ -224,13 +244,27 @@ def _text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 8)).first()[0] or 0
 
 
-def _segment(partial: pa.Table, space: KeySpace) -> pa.Table:
-    """Add up the partial counts of one range of hashes, and enter every level of each."""
+def _count_rows(keys: np.ndarray, counts: np.ndarray, space: KeySpace, stride: int) -> Columns:
+    """Counts by runs of `stride` segments, each of which is merged in as many salted parts."""
+    segments, parts = zip(*space.by_segment(keys, stride))
+    return {
+        "segment": list(segments),
+        "salt": [int(keys.sum()) % stride] * len(parts),
+        "keys": [space.pack(keys[part]) for part in parts],
+        "counts": [pack(counts[part]) for part in parts],
+    }
+
+
+def _summed(partial: pa.Table, space: KeySpace) -> tuple[np.ndarray, np.ndarray]:
     keys = unpack_all(partial["keys"], space.unpack)
     order = np.argsort(keys, kind="stable")
     firsts = run_starts(keys[order])
-    keys = keys[order[firsts]]
-    counts = np.add.reduceat(unpack_all(partial["counts"])[order], firsts)
+    return keys[order[firsts]], np.add.reduceat(unpack_all(partial["counts"])[order], firsts)
+
+
+def _segment(partial: pa.Table, space: KeySpace) -> pa.Table:
+    """Add up the partial counts of one range of hashes, and enter every level of each."""
+    keys, counts = _summed(partial, space)
     single = is_word(keys)
     words, word_counts = keys[single], counts[single]
     entries = []

@@ -47,9 +47,12 @@ class KeySpace:
         keys[1:] <<= self.spare_bits
         return tokens, keys
 
-    def by_segment(self, keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-        """The segments that some ascending keys fall into, each with its run of them."""
-        segments = (keys >> 32) * np.uint64(self.segment_count) >> 32
+    def by_segment(self, keys: np.ndarray, stride: int = 1) -> Iterator[tuple[int, slice]]:
+        """The segments that some ascending keys fall into, each with its run of them.
+
+        With `stride`, so many neighbouring segments count as one.
+        """
+        segments = ((keys >> 32) * np.uint64(self.segment_count) >> 32) // np.uint64(stride)
         return ((int(segments[part.start]), part) for part in runs(segments))
 
     def pack(self, keys: np.ndarray) -> bytes:
