@@ -44,7 +44,7 @@ def counted_audit(rows, min_documents=3, top_terms=200, smoothing=1):
         p, q = shares(lang, own), shares(lang, sum(others.values(), Counter()))
         del others[source]
         parts = {
-            "pair": {key: sum(apart(p, shares(lang, each)).values()) for key, each in others.items()},
+            "pair": {key: sum(apart(p, shares(lang, others[key])).values()) for key in others},
             "term": {key: far for key, far in apart(p, q).items() if own[key] and p[key] > q[key]},
         }
         for part, values in parts.items():

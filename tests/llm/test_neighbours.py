@@ -78,13 +78,33 @@ def test_few_lists_are_read_and_a_hot_vector_is_spread(spark, as_if_huge):
 
 def test_unusable_vectors_take_no_part(spark):
     usable = [(0, [1e300, 0]), (1, [1, 1]), (1, [1, 1]), (2, [-1e-300, 0])]
-    broken = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 2, 3]]
+    broken = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
     rows = embeddings(spark, [*usable, *enumerate(broken, 3), (None, [1, 0])])
     found = records(neighbours.nearest_neighbours(neighbours.build_index(rows), rows))
     assert ranked_ids(found) == {0: [1, 2], 1: [0, 2], 2: [1, 0]}
 
 
+def test_each_length_is_searched_among_its_own(spark):
+    rows = embeddings(spark, enumerate([[1, 0], [1, 1], [0, 1], [1, 2, 3], [3, 2, 1]]))
+    found = records(neighbours.search_embeddings(rows, rows.where("vec_id IN (0, 3)")))
+    assert ranked_ids(found) == {0: [1, 2], 3: [4]}
+    with pytest.raises(ValueError, match="differ in length"):
+        neighbours.build_index(rows)
+    with pytest.raises(Exception, match="index's length of 2"):
+        neighbours.nearest_neighbours(neighbours.build_index(rows.where("vec_id < 3")), rows)
+
+
+def test_exact_search_answers_every_query_and_overfull_lists_lose_none(spark):
+    vectors = clustered(600)
+    rows = embeddings(spark, list(enumerate(vectors)))
+    index = neighbours.build_index(rows, neighbours.IndexSettings(max_lists=4, block_rows=64))
+    exact = neighbours.exact_neighbours(index, rows)
+    listed = records(exact)
+    assert len(listed) == 5 * 600 and checked_recall(listed, vectors) == 1
+    assert neighbours.recall(neighbours.nearest_neighbours(index, rows), exact) >= 0.9
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1, 2])]], ids=["none", "one"])
 def test_too_few_rows_have_no_neighbours(spark, rows):
     rows = embeddings(spark, rows)
-    assert records(neighbours.nearest_neighbours(neighbours.build_index(rows), rows)) == []
+    assert records(neighbours.search_embeddings(rows, rows)) == []

@@ -90,3 +90,12 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     pieces = table(spark, [(1, 0, length)], doc_id=pa.int64(), piece=pa.int32(), length=pa.int64())
     with pytest.raises(ValueError, match="from 1 to 10"):
         pack(pieces, 10)
+
+
+def test_columns_with_the_names_of_the_result_are_replaced(spark):
+    pieces = spark.range(3).selectExpr(
+        "id AS doc_id", "0 AS piece", "5 AS length", "'old' AS sequence_id", "NULL AS offset"
+    )
+    placed = pack(pieces, 10)
+    assert sorted(placed.collect()) == [(0, 0, 5, 0, 0), (1, 0, 5, 0, 5), (2, 0, 5, 1, 0)]
+    assert records(pack(pieces.limit(0), 10)) == []

@@ -1,13 +1,17 @@
 """Each stage of the pipeline removes what was planted for it, and nothing else."""
 
 import random
+import struct
+from collections import defaultdict
 
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, documents, prose, table
+from tests.llm.corpus import ODD_ROWS, documents, prose, table, tokenizer_file
 from tests.support import records
+from tollgauge.llm.quality import drop_low_quality
 
 ITEM = prose("item", 30)
 
@@ -29,7 +33,24 @@ def write_corpus(spark, folder, rows, labels):
     return str(folder)
 
 
-def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
+def unpacked_documents(sequences):
+    pieces = defaultdict(dict)
+    for row in sequences:
+        ids = struct.unpack(f"<{len(row['token_ids']) // 4}I", row["token_ids"])
+        assert len(ids) <= 2048
+        bounds = zip(row["offsets"], [*row["offsets"][1:], len(ids)])
+        for doc_id, start, (first, end) in zip(row["doc_ids"], row["starts"], bounds):
+            assert start not in pieces[doc_id]
+            pieces[doc_id][start] = ids[first:end]
+    return {key: [each for at in sorted(own) for each in own[at]] for key, own in pieces.items()}
+
+
+def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, monkeypatch):
+    def on_three_grades(docs, model):
+        assert model.grades.tolist() == [0, 1, 2]
+        return drop_low_quality(docs, model)
+
+    monkeypatch.setattr(corpus_pipeline, "drop_low_quality", on_three_grades)
     planted = {
         "toxicity": {n: abusive(n) for n in range(200, 260)},
         "quality": {n: prose(n).upper().replace(" ", "!! ") for n in range(300, 360)},
@@ -40,7 +61,7 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     rows = clean + [row for texts in planted.values() for row in texts.items()]
     labels = [(n, int(n < 300), int(200 <= n < 300)) for n in range(-4, 360, 2)]
     data_dir = write_corpus(spark, tmp_path, rows, [*labels, (1, None, None), (None, 0, 1)])
-    pieces = records(corpus_pipeline.run(spark, data_dir, str(tmp_path / "out")))
+    sequences = records(corpus_pipeline.run(spark, data_dir, str(tmp_path / "out")))
 
     left = {doc_id for doc_id, _ in rows}
     for stage, removed in planted.items():
@@ -48,11 +69,13 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         left -= set(removed)
         assert kept.columns == documents(spark, []).columns
         assert {row["doc_id"] for row in records(kept.select("doc_id"))} == left
-    first_pieces = [piece["doc_id"] for piece in pieces if piece["piece"] == 0]
-    assert len(first_pieces) == len(left) and set(first_pieces) == left
+    encode = Tokenizer.from_file(tokenizer_file()).encode
+    assert unpacked_documents(sequences) == {
+        doc_id: [*encode(text or "", add_special_tokens=False).ids, 0] for doc_id, text in clean
+    }
 
 
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[:3]], ids=["no documents", "only empty texts"])
 def test_a_corpus_without_words_or_labels_passes_through(spark, tmp_path, rows):
-    pieces = records(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [])))
-    assert [piece["length"] for piece in pieces] == [1] * len(rows)
+    sequences = records(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [])))
+    assert unpacked_documents(sequences) == {doc_id: [0] for doc_id, _ in rows}

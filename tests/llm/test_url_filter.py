@@ -1,10 +1,12 @@
 """URL rules and the learnt verdicts. All hosts are made up."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import VOCABULARY, table
 from tests.support import physical_plan, records
+from tollgauge.llm import jobs
 from tollgauge.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, fit_url_model, judge_urls
 
 RULES = [
@@ -35,8 +37,14 @@ def examples(spark, rows):
     return table(spark, rows, url=pa.string(), blocked=pa.bool_())
 
 
-def test_parts_and_the_longest_fitting_rule(spark):
-    judged = records(judge_urls(pages(spark, CASES), UrlModel(0.0), RULES))
+def rule_table(spark, rules):
+    return table(spark, rules, verdict=pa.string(), host=pa.string(), path=pa.string())
+
+
+@pytest.mark.parametrize("as_table", [False, True])
+def test_parts_and_the_longest_fitting_rule(spark, as_table):
+    rules = rule_table(spark, [*RULES, RULES[0], (BLOCK, None, "/")]) if as_table else RULES
+    judged = records(judge_urls(pages(spark, CASES), UrlModel(0.0), rules))
     found = [(row["host"], row["path"], row["rule"], row["verdict"]) for row in judged]
     assert found == list(CASES.values())
 
@@ -59,6 +67,53 @@ def test_the_model_blocks_unseen_urls_by_host_or_by_path(spark):
     assert records(judge_urls(pages(spark, []), model)) == []
 
 
+def test_the_job_applies_a_long_rule_table_as_trying_every_rule_does(spark, as_if_huge, tmp_path):
+    rules = [Rule(BLOCK, f"{word}.example", "/") for word in VOCABULARY[::2]]
+    rules += [Rule(ALLOW if word[2:] else BLOCK, "example", f"/{word}") for word in VOCABULARY]
+    parts = [(f"www.{word}.example", f"/{VOCABULARY[-n]}") for n, word in enumerate(VOCABULARY)]
+    parts += [("ba.example", "/")] * 100 + [("other.test", "/ba")]
+    tables = {
+        "pages": pages(spark, [f"https://{host}{path}" for host, path in parts]),
+        "labelled_urls": examples(spark, []),
+        "url_rules": rule_table(spark, rules),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    def ruling(host, path):
+        fitting = [
+            (len(suffix + prefix), len(suffix), suffix + prefix, verdict)
+            for verdict, suffix, prefix in rules
+            if f".{host}".endswith(f".{suffix}") and path.startswith(prefix)
+        ]
+        return host, path, *max(fitting, default=(None, ALLOW))[-2:]
+
+    judged = jobs.url_verdicts(spark, str(tmp_path)).select("host", "path", "rule", "verdict")
+    assert sorted(judged.collect()) == sorted(ruling(*each) for each in parts)
+
+
+def test_probabilities_are_those_of_a_plain_regression_on_the_n_grams(spark):
+    def grams(host, path):
+        framed = {"host": f"^{host}$", "path": f"^{path}$"}
+        sized = ((part, text, n) for part, text in framed.items() for n in (3, 4, 5))
+        return {(part, text[at:][:n]) for part, text, n in sized for at in range(len(text) - n + 1)}
+
+    parts = [(f"{word}.test", path) for word in ("bet", "beta", "news") for path in ("/", "/bet")]
+    blocked = np.array([1, 1, 0, 1, 0, 0])
+    known = sorted(set().union(*(grams(*each) for each in parts)))
+    dense = np.array([[1, *[gram in grams(*each) for gram in known]] for each in parts])
+    weights = np.zeros(len(known) + 1)
+    for _ in range(20_000):
+        chances = 1 / (1 + np.exp(-dense @ weights))
+        slope = (chances - blocked) @ dense / len(parts) + 0.1 * np.append(0, weights[1:])
+        weights -= slope / 10
+
+    urls = [f"https://{host}{path}" for host, path in parts]
+    model = fit_url_model(examples(spark, list(zip(urls, blocked == 1))), penalty=0.1)
+    judged = records(judge_urls(pages(spark, urls), model))
+    assert [row["block_probability"] for row in judged] == pytest.approx(chances, abs=0.01)
+
+
 @pytest.mark.parametrize(("labels", "probability"), [([], 0), ([False], 0), ([True, True], 1)])
 def test_examples_of_one_class_or_none(spark, labels, probability):
     rows = [("https://a.example/", label) for label in labels]

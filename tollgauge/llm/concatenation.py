@@ -46,7 +46,7 @@ def concatenate_and_cut(
     A document is its token ids and then `end_id`, `doc_tokens` in all. A piece has `length` of
     them from `start` on, as little-endian unsigned 32-bit `token_ids`, and lies at `offset` in the
     window `sequence_id`. Windows count from 0, and all but the last are full. Documents follow
-    the order of the partitions of `docs`; the first pass is stored, so a lost task cannot change it.
+    the order of the partitions of `docs`; the first pass is stored, so no lost task changes it.
 
     A null or empty text is the end id alone, and a long one spans as many windows as it needs.
     Repeated rows and null ids get pieces like any other, columns other than `doc_id` and `text`

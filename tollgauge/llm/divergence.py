@@ -109,8 +109,8 @@ def _group_totals(docs: DataFrame, counts: DataFrame) -> DataFrame:
         F.sum("count").alias("total"), F.count_if("is_first").alias("terms")
     )
     groups = docs.select(_groups()).distinct().join(sums, _GROUP, "left").fillna(0)
-    languages = groups.groupBy("lang").agg(F.sum("total"), F.sum("terms"), F.count("*"))
-    return groups.drop("terms").join(languages.toDF("lang", "lang_total", "terms", "sources"), "lang")
+    overall = groups.groupBy("lang").agg(F.sum("total"), F.sum("terms"), F.count("*"))
+    return groups.drop("terms").join(overall.toDF("lang", "lang_total", "terms", "sources"), "lang")
 
 
 def _share(count: str, total: str, smoothing: int) -> Column:

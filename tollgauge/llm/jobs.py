@@ -1,7 +1,8 @@
 """The corpus jobs: each applies an operator to whole tables in a folder of Parquet inputs.
 
 The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic),
-`benchmark` (item_id, text), `embeddings` (vec_id, embedding) and `pages` (page_id, url, html).
+`benchmark` (item_id, text), `embeddings` (vec_id, embedding), `pages` (page_id, url, html),
+`labelled_urls` (url, blocked) and `url_rules` (verdict, host, path).
 """
 
 import os
@@ -16,11 +17,12 @@ from tollgauge.llm.decontamination import contamination_report
 from tollgauge.llm.divergence import audit_sources
 from tollgauge.llm.language_model import fit_language_model, score_texts
 from tollgauge.llm.near_duplicates import near_duplicate_groups
-from tollgauge.llm.neighbours import build_index, nearest_neighbours
+from tollgauge.llm.neighbours import search_embeddings
 from tollgauge.llm.packing import CAPACITY, pack, tokenized_pieces
 from tollgauge.llm.quality import QualityModel, fit_quality_model, grade_documents
 from tollgauge.llm.token_counts import count_tokens
 from tollgauge.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
+from tollgauge.llm.url_filter import fit_url_model, judge_urls
 from tollgauge.sources.storage import scratch_folder
 
 _TOKENIZER = "word_bpe_49k.json"
@@ -60,14 +62,6 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return fit_quality_model(docs, labels.where(~held_out()).select("doc_id", grade))
 
 
-def packing_plan(
-    docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY
-) -> DataFrame:
-    """Where each piece goes, with the CRC-32 of its token ids in place of the ids themselves."""
-    pieces = tokenized_pieces(docs, tokenizer_file or default_tokenizer(), capacity)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), capacity)
-
-
 def quality_grades(spark: SparkSession, data_dir: str, *, min_grade: int = 1) -> DataFrame:
     """Grade every document, and keep those that more likely than not reach `min_grade`."""
     docs = read_table(spark, data_dir, "documents")
@@ -97,8 +91,13 @@ def packed_pieces(
     tokenizer_file: str | None = None,
     capacity: int = CAPACITY,
 ) -> DataFrame:
-    """Pack all documents into as few training sequences as best-two-fit can."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_file, capacity)
+    """Pack all documents into as few training sequences as best-two-fit can.
+
+    Lists where each piece goes, with the CRC-32 of its token ids in place of the ids themselves.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    pieces = tokenized_pieces(docs, tokenizer_file or default_tokenizer(), capacity)
+    return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), capacity)
 
 
 def similar_embeddings(
@@ -107,7 +106,7 @@ def similar_embeddings(
     """Find, among all embeddings, the nearest of each one whose id `query_every` divides."""
     embeddings = read_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % query_every == 0)
-    return nearest_neighbours(build_index(embeddings), queries, k)
+    return search_embeddings(embeddings, queries, k)
 
 
 def token_counts(
@@ -118,6 +117,12 @@ def token_counts(
     return count_tokens(docs, tokenizer_file or default_tokenizer(), limit)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every page's URL by the rules, and where none fits by a model of the labelled URLs."""
+    pages, rules = (read_table(spark, data_dir, table) for table in ("pages", "url_rules"))
+    return judge_urls(pages, fit_url_model(read_table(spark, data_dir, "labelled_urls")), rules)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str, *, order: int = 2) -> DataFrame:
     """Score every document under an n-gram model of nine tenths of the corpus."""
     docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(_LANGUAGE_MODEL_FOLDS)

@@ -18,13 +18,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollgauge.llm.batches import Columns, map_batches
 from tollgauge.llm.centroids import CentroidGraph, balanced_centroids, in_blocks, unit_length
 from tollgauge.llm.ragged import Ragged, ranges, run_starts, runs
 from tollgauge.operators.joins import lookup
+from tollgauge.operators.rowsets import union_all
 from tollgauge.sources.storage import checkpoint
 
 _log = logging.getLogger(__name__)
@@ -87,17 +88,31 @@ class VectorIndex:
         return self.layout.value.graph.centroids.shape[1]
 
 
+def search_embeddings(
+    embeddings: DataFrame, queries: DataFrame, k: int = 5, settings: IndexSettings = IndexSettings()
+) -> DataFrame:
+    """Index the embeddings and return the `nearest_neighbours` of every usable query.
+
+    Vectors of different lengths have no cosine, so each length gets an index of its own.
+    """
+    length = F.size("embedding")
+    lengths = queries.where(_is_usable()).select(length).distinct().collect() or [(0,)]
+    sides = ((embeddings.where(length == n), queries.where(length == n)) for (n,) in lengths)
+    return union_all(nearest_neighbours(build_index(rows, settings), own, k) for rows, own in sides)
+
+
 def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
     """Index every usable row of `vec_id` and `embedding`.
 
-    A row takes no part if its id or vector is null, or if the vector is zero, holds a null or a
-    number that is not finite, or has another length than most. Rows that share an id count once,
-    with the greatest vector. Other columns are ignored, and no rows give an empty index.
+    A row takes no part if its id or vector is null, or if the vector is zero or holds a null or a
+    number that is not finite. Vectors of different lengths are refused. Rows that share an id count
+    once, with the greatest vector. Other columns are ignored, and no rows give an empty index.
     """
-    usable = checkpoint(_usable(embeddings))
-    lengths = usable.groupBy(F.size("vector").alias("length")).count()
-    dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    vectors = usable.where(F.size("vector") == dimension)
+    vectors = checkpoint(_usable(embeddings))
+    lengths = vectors.groupBy(F.size("vector")).count().take(2)
+    if len(lengths) > 1:
+        raise ValueError("the vectors differ in length; search_embeddings indexes each length")
+    dimension, count = lengths[0] if lengths else (1, 0)
 
     sample = _draw(vectors, max(1, settings.max_sample_values // dimension))
     lists = min(math.ceil(count / settings.vectors_per_list), settings.max_lists)
@@ -130,12 +145,15 @@ def nearest_neighbours(
 ) -> DataFrame:
     """`query_id`, `rank`, `vec_id` and `score` of the `k` nearest rows found for each query.
 
-    `queries` has `vec_id` and `embedding`, and is cleaned as in `build_index`. The row with a
-    query's own id is never returned. `score` is the cosine in double precision, and ties go to
-    the smaller id. Without `reach`, `tune_reach` chooses it.
+    `queries` has `vec_id` and `embedding`, and is cleaned as in `build_index`; one of another
+    length than the index's is an error. The row with a query's own id is never returned. `score`
+    is the cosine in double precision, and ties go to the smaller id. Without `reach`, `tune_reach`
+    chooses it.
     """
     reach = reach or tune_reach(index, queries, k)
-    layout, asking = index.layout, _usable(queries).where(F.size("vector") == index.dimension)
+    # Routing costs far more than the queries' size suggests, so they are spread by number.
+    tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    layout, asking = index.layout, _asking(index, queries.repartition(tasks, "vec_id"))
 
     def route(batch: pa.RecordBatch) -> Iterator[Columns]:
         plan = layout.value
@@ -148,32 +166,18 @@ def nearest_neighbours(
             yield _by_block(batch[part], rows, blocks, numbers)
 
     fields = asking.schema.toDDL()
-    probes = checkpoint(map_batches(asking, route, f"{fields}, block long, lists array<long>"))
-    tiles = F.ceil(F.count("*") / index.settings.block_rows).alias("tiles")
-    demand = checkpoint(probes.groupBy("block").agg(tiles))
-    dealt = lookup(probes, demand, "block").withColumn("tile", F.pmod(F.hash("vec_id"), "tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    copied = index.postings.join(demand, "block").withColumn("tile", every_tile).drop("tiles")
-
-    def scan(asked: pa.Table, posted: pa.Table) -> pa.Table:
-        return pa.table(_scan_lists(asked, posted, k))
-
-    meetings = dealt.groupBy("block", "tile").cogroup(copied.groupBy("block", "tile"))
-    return _ranked(meetings.applyInArrow(scan, _PAIR_FIELDS), k)
-
-
-def exact_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int = 5, max_queries: int = 256, seed: int = 0
-) -> DataFrame:
-    """Like `nearest_neighbours`, by brute force over all rows, for a draw of the queries."""
-    asking = _usable(queries).where(F.size("vector") == index.dimension)
-    one_list = F.array(F.lit(0)).alias("lists")
-    drawn = _draw(asking.select("*", one_list), max_queries, seed)
+    probes = map_batches(asking, route, f"{fields}, block long, lists array<long>")
+    return _scan_blocks(probes, index.postings, index.settings.block_rows, k)
 
-    def scan(batch: pa.RecordBatch) -> Iterator[Columns]:
-        yield _scan_lists(drawn, batch, k)
 
-    return _ranked(map_batches(index.vectors.select("*", one_list), scan, _PAIR_FIELDS), k)
+def exact_neighbours(index: VectorIndex, queries: DataFrame, k: int = 5) -> DataFrame:
+    """Like `nearest_neighbours`, by comparing every query with all rows, block by block."""
+    block_rows, one_list = index.settings.block_rows, F.array(F.lit(0)).alias("lists")
+    blocks = int(index.layout.value.own_sizes.sum()) // block_rows + 1
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+    own_block = F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block")
+    probes = _asking(index, queries).select("*", every_block, one_list)
+    return _scan_blocks(probes, index.vectors.select("*", own_block, one_list), block_rows, k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -188,7 +192,11 @@ def tune_reach(
     index: VectorIndex, queries: DataFrame, k: int = 5, target: float = 0.97, max_queries: int = 256
 ) -> Reach:
     """The least reach at which a draw of the queries finds `target` of its true neighbours."""
-    truth = exact_neighbours(index, queries, k, max_queries).select("query_id", "vec_id")
+    one_list = F.array(F.lit(0)).alias("lists")
+    drawn = _draw(_asking(index, queries).select("*", one_list), max_queries)
+    rows = index.vectors.select("*", one_list)
+    scanned = map_batches(rows, lambda batch: [_scan_lists(drawn, batch, k)], _PAIR_FIELDS)
+    truth = _ranked(scanned, k).select("query_id", "vec_id")
     asking = _usable(queries).toDF("query_id", "query")
     pairs = asking.join(F.broadcast(index.vectors.join(F.broadcast(truth), "vec_id")), "query_id")
     pairs = pairs.toArrow()
@@ -211,12 +219,37 @@ def tune_reach(
         width *= 2
 
 
+def _is_usable() -> Column:
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    return is_finite & F.exists("embedding", lambda value: value != 0) & F.isnotnull("vec_id")
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
-    vector = F.col("embedding")
-    is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    usable = embeddings.where(is_finite & F.exists(vector, lambda value: value != 0))
     ids = F.col("vec_id").cast("long").alias("vec_id")
-    return usable.groupBy(ids).agg(F.max(vector).alias("vector")).where("vec_id IS NOT NULL")
+    return embeddings.where(_is_usable()).groupBy(ids).agg(F.max("embedding").alias("vector"))
+
+
+def _asking(index: VectorIndex, queries: DataFrame) -> DataFrame:
+    if not index.layout.value.own_sizes.any():
+        return _usable(queries).limit(0)
+    refusal = F.raise_error(f"a query does not have the index's length of {index.dimension}")
+    vector = F.when(F.size("vector") == index.dimension, F.col("vector")).otherwise(refusal)
+    return _usable(queries).withColumn("vector", vector)
+
+
+def _scan_blocks(probes: DataFrame, postings: DataFrame, block_rows: int, k: int) -> DataFrame:
+    """Let the probes meet the postings of their blocks, with a copy for each tile of probes."""
+    probes, tiles = checkpoint(probes), F.ceil(F.count("*") / block_rows).alias("tiles")
+    demand = checkpoint(probes.groupBy("block").agg(tiles))
+    dealt = lookup(probes, demand, "block").withColumn("tile", F.pmod(F.hash("vec_id"), "tiles"))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    copied = postings.join(demand, "block").withColumn("tile", every_tile).drop("tiles")
+
+    def scan(asked: pa.Table, posted: pa.Table) -> pa.Table:
+        return pa.table(_scan_lists(asked, posted, k))
+
+    meetings = dealt.groupBy("block", "tile").cogroup(copied.groupBy("block", "tile"))
+    return _ranked(meetings.applyInArrow(scan, _PAIR_FIELDS), k)
 
 
 def _draw(vectors: DataFrame, count: int, seed: int = 0) -> pa.Table:

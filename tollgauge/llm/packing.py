@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tollgauge.llm.batches import Columns, ids_and_texts, map_texts
 from tollgauge.llm.ragged import Ragged, ranges
 from tollgauge.llm.token_ids import Encoder
+from tollgauge.operators.joins import Pinned
 from tollgauge.operators.ordering import assign_keys
-from tollgauge.sources.storage import checkpoint
+from tollgauge.sources.storage import checkpoint, materialize
 
 CAPACITY = 2048
 
@@ -106,7 +107,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     `pieces` has `length`, and `doc_id` and `piece`, which order the pieces of equal length. Other
     columns are carried along, and any with a name of the result's is replaced. A length that is
-    null or outside 1 to `capacity` is refused.
+    null or outside 1 to `capacity` is refused, and no pieces give no rows.
     """
     rank = "_" + max(pieces.columns, key=len)
     ranked = assign_keys(checkpoint(pieces), rank, ["length", "doc_id", "piece"], after=-1)
@@ -144,16 +145,27 @@ def _slots(histogram: np.ndarray) -> np.ndarray:
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:
-    """Per `sequence_id`: its `token_ids`, and the `doc_ids` and `offsets` of its pieces."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    """Per `sequence_id`: its `token_ids`, and its pieces' `doc_ids`, `offsets` and `starts`."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "start", "token_ids")))
+    # A sequence's pieces come from all over, so gathering them before the shuffle would be wasted.
     return (
-        packed.groupBy("sequence_id")
+        packed.repartition("sequence_id")
+        .groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
             F.aggregate("pieces.token_ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)),
             "pieces.doc_id",
             "pieces.offset",
+            "pieces.start",
         )
-        .toDF("sequence_id", "token_ids", "doc_ids", "offsets")
+        .toDF("sequence_id", "token_ids", "doc_ids", "offsets", "starts")
     )
+
+
+def packed_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+    """The `training_sequences` of some `tokenized_pieces`, whose ids stay out of the ranking."""
+    stored = materialize(pieces.withColumn("piece_key", F.monotonically_increasing_id()))
+    plan = pack(stored.select("piece_key", "doc_id", "piece", "length"), capacity)
+    places = Pinned.of(plan.select("piece_key", "sequence_id", "offset"))
+    return training_sequences(stored.join(places.join_side, "piece_key"))

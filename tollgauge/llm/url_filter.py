@@ -1,7 +1,8 @@
 """Allowing or blocking URLs: by explicit rules first, and otherwise by a learnt classifier.
 
 The classifier is a logistic regression on hashed character n-grams of host and path, so it also
-recognises hosts that merely resemble the labelled ones. Judging needs no shuffle and no Python.
+recognises hosts that merely resemble the labelled ones. Judging needs no Python, and with a
+handful of rules no shuffle.
 """
 
 import string
@@ -15,7 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgauge.sources.storage import cached
+from tollgauge.operators.joins import lookup
+from tollgauge.sources.storage import cached, materialize
 
 ALLOW = "allow"
 BLOCK = "block"
@@ -68,9 +70,14 @@ def fit_url_model(examples: DataFrame, penalty: float = 1e-3) -> UrlModel:
         return UrlModel(trainer.fit(_hashed(labelled.coalesce(count // _EXAMPLES_PER_TASK + 1))))
 
 
-def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, model: UrlModel, rules: Sequence[Rule] | DataFrame = ()
+) -> DataFrame:
     """Per row of `page_id` and `url`: `host`, `path`, `rule`, `verdict` and `block_probability`.
 
+    `rules` is a short list, or a table of any size with `verdict`, `host` and `path`, whose rows
+    with a null are ignored.
+
     Of the rules that fit, the longest decides; between equally long ones the longer host does, and
     then blocking. Without a rule, a probability of 0.5 or more blocks. A URL that is null or has
     no `://` has an empty host and path, and is left to the model. Long URLs count in full.
@@ -78,12 +85,16 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
     give no rows.
     """
     located = pages.select("page_id", *_parts("url"))
+    if isinstance(rules, DataFrame):
+        located = lookup(located, _rulings(located, rules), ["host", "path"], "left")
+    else:
+        located = located.withColumn("ruling", _ruling(rules))
     if isinstance(model.regression, float):
         probability = F.lit(model.regression)
     else:
         located = model.regression.transform(_hashed(located))
         probability = vector_to_array(F.col("probability"))[1]
-    ruling = _ruling(rules)
+    ruling = F.col("ruling")
     learnt = F.when(F.col("block_probability") >= 0.5, BLOCK).otherwise(ALLOW)
     return located.withColumn("block_probability", probability).select(
         "page_id",
@@ -115,6 +126,33 @@ def _ruling(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*rulings, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
+def _rulings(located: DataFrame, rules: DataFrame) -> DataFrame:
+    """The `ruling` for each host and path that has one, by equi-joins only.
+
+    A URL asks with each suffix of its host, and each length of path that the suffix has rules for.
+    """
+    rules = rules.select("verdict", "host", "path").dropna().toDF("verdict", "suffix", "prefix")
+    lengths = rules.groupBy("suffix").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    lengths = materialize(lengths)
+    most_labels = lengths.agg(F.zeroifnull(F.max(_labels("suffix")))).first()[0]
+    kept_labels = F.sequence(F.lit(1), F.least(_labels("host"), F.lit(most_labels)))
+    suffixes = F.transform(
+        kept_labels, lambda count: F.call_function("substring_index", "host", F.lit("."), -count)
+    )
+    asking = located.select("host", "path", F.explode(suffixes).alias("suffix"))
+    asking = lookup(asking, lengths, "suffix").withColumn("length", F.explode("lengths"))
+    asking = asking.withColumn("prefix", F.left("path", "length"))
+    fitting = lookup(asking, rules, ["suffix", "prefix"])
+    rule = F.concat("suffix", "prefix")
+    precedence = F.struct(F.length(rule), F.length("suffix"), F.col("verdict") == BLOCK)
+    ruling = F.max_by(F.struct(rule.alias("rule"), "verdict"), precedence).alias("ruling")
+    return materialize(fitting.groupBy("host", "path").agg(ruling))
+
+
+def _labels(host: str) -> Column:
+    return F.size(F.split(host, r"\."))
+
+
 def _hashed(located: DataFrame) -> DataFrame:
     """Add `features`: which hashed n-grams occur in the host, and apart from those in the path."""
 
