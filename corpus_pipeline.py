@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tollgauge.llm import jobs
 from tollgauge.llm.decontamination import drop_contaminated
 from tollgauge.llm.near_duplicates import drop_near_duplicates
+from tollgauge.llm.packing import packed_sequences, tokenized_pieces
 from tollgauge.llm.quality import drop_low_quality
 from tollgauge.llm.toxicity import drop_toxic
 from tollgauge.sources.storage import scratch_folder, write_table
@@ -23,9 +24,12 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are probably junk. Without any labelled document, all stay."""
-    labels = jobs.read_table(spark, sf_dir, "labels")
-    return drop_low_quality(docs, jobs.quality_model(docs, labels))
+    """Drop the documents that are probably junk. Without any labelled document, all stay.
+
+    The model learns from the table `documents`, which still has its toxic middle grade.
+    """
+    rated, labels = (jobs.read_table(spark, sf_dir, table) for table in ("documents", "labels"))
+    return drop_low_quality(docs, jobs.quality_model(rated, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,13 +41,16 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 80% of the five-word shingles of a benchmark item."""
+    """Drop the documents that hold 80% of the five-word shingles of a benchmark item.
+
+    A shorter item counts where all its words stand in a row.
+    """
     return drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of 2,048 tokens."""
-    return jobs.packing_plan(docs)
+    """Pack all documents into sequences of up to 2,048 token ids, each with its pieces' places."""
+    return packed_sequences(tokenized_pieces(docs, jobs.default_tokenizer()))
 
 
 STAGES = [
