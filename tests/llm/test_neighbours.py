@@ -11,6 +11,7 @@ from tests.llm.corpus import stated_rows, table
 from tests.support import records
 from tollgauge.llm import jobs, neighbours
 from tollgauge.llm.centroids import CentroidGraph, balanced_centroids, unit_length
+from tollgauge.llm.tiles import meet_in_tiles
 
 
 def embeddings(spark, rows):
@@ -59,13 +60,21 @@ def test_recall_on_the_sample_embeddings(spark, large_dir):
     assert checked_recall(records(jobs.similar_embeddings(spark, large_dir)), vectors) >= 0.9
 
 
-def test_few_lists_are_read_and_a_hot_vector_is_spread(spark, as_if_huge):
+def test_few_lists_are_read_and_a_hot_vector_is_spread(spark, as_if_huge, monkeypatch):
+    def in_small_tiles(left, right, side_rows, meet, fields):
+        def checked(one, other):
+            if max(len(one), len(other)) >= 300:
+                raise ValueError("a tile is too large")
+            return meet(one, other)
+
+        return meet_in_tiles(left, right, side_rows, checked, fields)
+
+    monkeypatch.setattr(neighbours, "meet_in_tiles", in_small_tiles)
     vectors = clustered(6_000)
     vectors[::3] = vectors[0]
     rows = embeddings(spark, list(enumerate(vectors)))
     queries = rows.where("vec_id % 50 = 0")
     index = neighbours.build_index(rows, neighbours.IndexSettings(block_rows=32))
-    assert max(row["count"] for row in records(index.postings.groupBy("block").count())) < 300
     reach = neighbours.tune_reach(index, rows.where("vec_id % 50 > 0"))
     assert reach.width <= 32
     found = neighbours.nearest_neighbours(index, queries, reach=reach)
@@ -76,6 +85,23 @@ def test_few_lists_are_read_and_a_hot_vector_is_spread(spark, as_if_huge):
     assert measured == pytest.approx(checked_recall(listed, vectors)) and measured >= 0.9
 
 
+def test_the_share_read_keeps_falling_once_the_first_graph_is_full(spark):
+    def by_list(rows):
+        return rows.selectExpr("block", "explode(lists) AS list")
+
+    settings, shares = neighbours.IndexSettings(lists_per_graph=32, block_rows=128), []
+    for count in (1_000, 8_000):
+        vectors = np.random.default_rng(0).normal(size=(count, 5))
+        rows = embeddings(spark, list(enumerate(vectors)))
+        index, queries = neighbours.build_index(rows, settings), rows.where("vec_id % 50 = 0")
+        reach = neighbours.tune_reach(index, rows.where("vec_id % 50 > 0"))
+        found = records(neighbours.nearest_neighbours(index, queries, reach=reach))
+        assert checked_recall(found, vectors) >= 0.9
+        asked, posted = by_list(neighbours.route(index, queries, reach)), by_list(index.postings)
+        shares.append(asked.join(posted, asked.columns).count() / posted.count() / (count / 50))
+    assert shares[1] < shares[0] / 2
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(0, [1e300, 0]), (1, [1, 1]), (1, [1, 1]), (2, [-1e-300, 0])]
     broken = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1]]
@@ -97,7 +123,7 @@ def test_each_length_is_searched_among_its_own(spark):
 def test_exact_search_answers_every_query_and_overfull_lists_lose_none(spark):
     vectors = clustered(600)
     rows = embeddings(spark, list(enumerate(vectors)))
-    index = neighbours.build_index(rows, neighbours.IndexSettings(max_lists=4, block_rows=64))
+    index = neighbours.build_index(rows, neighbours.IndexSettings(lists_per_graph=4, block_rows=64))
     exact = neighbours.exact_neighbours(index, rows)
     listed = records(exact)
     assert len(listed) == 5 * 600 and checked_recall(listed, vectors) == 1

@@ -5,14 +5,17 @@ its nearest centroids in an in-memory graph and reads only the lists whose centr
 ratio of its least distance (Chen et al., 2021). How far to look depends on the data, so it is
 tuned on a bounded sample of the queries against brute force.
 
-Lists are laid out in blocks of bounded size, with a long list spread over many, and the queries
-of a busy block are dealt over tiles. No task sees more than one tile at a time.
+One graph holds only so many centroids. A list that outgrows a block is therefore divided in turn:
+it gets centroids and a graph of its own, fitted and kept on the executors, and its postings and
+queries go on through that graph to its sublists. So the centroids grow with the table, and what a
+query reads does not. Short lists share a block, and no task sees more than one tile of a block.
 """
 
 import logging
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+import pickle
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -23,8 +26,9 @@ from pyspark.sql import functions as F
 
 from tollgauge.llm.batches import Columns, map_batches
 from tollgauge.llm.centroids import CentroidGraph, balanced_centroids, in_blocks, unit_length
-from tollgauge.llm.ragged import Ragged, ranges, run_starts, runs
-from tollgauge.operators.joins import lookup
+from tollgauge.llm.ragged import Ragged, run_starts, runs
+from tollgauge.llm.tiles import meet_in_tiles
+from tollgauge.operators.joins import Pinned
 from tollgauge.operators.rowsets import union_all
 from tollgauge.sources.storage import checkpoint
 
@@ -32,14 +36,16 @@ _log = logging.getLogger(__name__)
 
 _PAIR_FIELDS = "query_id long, vec_id long, score double"
 _ROUNDING = 1e-12
+_SUBLISTS_PER_BLOCK = 8
+_SUBLIST_REPLICAS = 2
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The shape of an index. Centroids are fitted on at most `max_sample_values` numbers."""
+    """The shape of an index. A graph is fitted on at most `max_sample_values` numbers."""
 
     vectors_per_list: int = 32
-    max_lists: int = 16_384
+    lists_per_graph: int = 16_384
     replicas: int = 4
     boundary_ratio: float = 1.5
     block_rows: int = 4_096
@@ -48,39 +54,63 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class Reach:
-    """A query reads those of its `width` nearest lists within `ratio` times the least distance."""
+    """A query reads those of its `width` nearest lists within `ratio` times the least distance.
+
+    Of a divided list it reads its nearest `sublists`.
+    """
 
     width: int
     ratio: float
+    sublists: int = 2
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """The graph, and for each list its own vectors, its first block and its number of blocks."""
+    """A graph, and for each list its own vectors at least, and its block; negative if divided."""
 
     graph: CentroidGraph
     own_sizes: np.ndarray
-    first_blocks: np.ndarray
-    block_counts: np.ndarray
-
-    def lists_to_read(self, queries: np.ndarray, reach: Reach, k: int) -> Ragged:
+    blocks: np.ndarray
+
+    def probes(self, queries: pa.RecordBatch, reach: Reach, k: int) -> Iterator[Columns]:
+        """A copy of each query for each block that it has to read."""
+        list_count, dimension = self.graph.centroids.shape
+        for part in in_blocks(len(queries), list_count + reach.width * dimension):
+            lists = self._lists_to_read(_directions(queries["vector"][part]), reach, k)
+            yield self.by_block(queries[part], lists)
+
+    def by_block(self, rows: pa.RecordBatch, lists: Ragged) -> Columns:
+        """One copy of a row for each block of its lists, with its lists there."""
+        blocks = self.blocks[lists.values]
+        order = np.lexsort([lists.rows, blocks])
+        starts = np.union1d(run_starts(blocks[order]), run_starts(lists.rows[order]))
+        copies = rows.take(lists.rows[order[starts]])
+        return {
+            "vec_id": copies["vec_id"],
+            "vector": copies["vector"],
+            "block": blocks[order[starts]],
+            "lists": Ragged(lists.values[order], np.diff(starts, append=len(order))).to_arrow(),
+        }
+
+    def _lists_to_read(self, queries: np.ndarray, reach: Reach, k: int) -> Ragged:
         """The lists within reach, and as many more as it takes to hold over `k` vectors."""
         lists, distances = self.graph.search(queries, reach.width)
         held = np.cumsum(self.own_sizes[lists], axis=1)
         if held[:, -1].min() <= k and reach.width < len(self.own_sizes):
-            return self.lists_to_read(queries, Reach(2 * reach.width, reach.ratio), k)
+            return self._lists_to_read(queries, Reach(2 * reach.width, reach.ratio), k)
         wanted = (_ratios(distances) <= reach.ratio) | (held - self.own_sizes[lists] <= k)
         return Ragged(lists[wanted], wanted.sum(axis=1))
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The indexed vectors, their postings and the broadcast layout."""
+    """The vectors, their postings, the broadcast layout, and those of any `divided` lists."""
 
     vectors: DataFrame
     postings: DataFrame
     layout: Broadcast
     settings: IndexSettings
+    divided: DataFrame | None = None
 
     @property
     def dimension(self) -> int:
@@ -115,29 +145,31 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     dimension, count = lengths[0] if lengths else (1, 0)
 
     sample = _draw(vectors, max(1, settings.max_sample_values // dimension))
-    lists = min(math.ceil(count / settings.vectors_per_list), settings.max_lists)
+    lists = min(math.ceil(count / settings.vectors_per_list), settings.lists_per_graph)
     points = _directions(sample["vector"]) if count else np.ones((1, 1))
     graph = CentroidGraph.over(balanced_centroids(points, lists, np.random.default_rng(0)))
 
     def assign(batch: pa.RecordBatch) -> Iterator[Columns]:
-        directions = _directions(batch["vector"])
-        homes = graph.homes(directions, settings.replicas, settings.boundary_ratio)
-        used = Ragged(homes[homes >= 0], (homes >= 0).sum(axis=1))
-        yield {"vec_id": batch["vec_id"], "vector": batch["vector"], "lists": used.to_arrow()}
+        homes = _homes(graph, batch, settings.replicas, settings.boundary_ratio)
+        yield {"vec_id": batch["vec_id"], "vector": batch["vector"], "lists": homes.to_arrow()}
 
     fields = vectors.schema.toDDL()
     assigned = checkpoint(map_batches(vectors, assign, f"{fields}, lists array<long>"))
     layout = embeddings.sparkSession.sparkContext.broadcast(_lay_out(graph, assigned, settings))
 
     def post(batch: pa.RecordBatch) -> Iterator[Columns]:
-        homes = Ragged.from_arrow(batch["lists"])
-        spread = pd.util.hash_array(batch["vec_id"].to_numpy()).view(np.int64)[homes.rows]
-        blocks = layout.value.first_blocks[homes.values]
-        blocks += spread % layout.value.block_counts[homes.values]
-        yield _by_block(batch, homes.rows, blocks, homes.values)
+        yield layout.value.by_block(batch, Ragged.from_arrow(batch["lists"]))
+
+    def post_further(inner: _Layout, rows: pa.RecordBatch) -> Iterator[Columns]:
+        homes = _homes(inner.graph, rows, _SUBLIST_REPLICAS, settings.boundary_ratio)
+        yield inner.by_block(rows, homes)
 
     postings = map_batches(assigned, post, f"{fields}, block long, lists array<long>")
-    return VectorIndex(vectors, postings, layout, settings)
+    index = VectorIndex(vectors, postings, layout, settings)
+    if layout.value.blocks.min() >= 0:
+        return index
+    index = replace(index, divided=_divide(index))
+    return replace(index, postings=_through_divided(index, postings, post_further))
 
 
 def nearest_neighbours(
@@ -150,34 +182,26 @@ def nearest_neighbours(
     is the cosine in double precision, and ties go to the smaller id. Without `reach`, `tune_reach`
     chooses it.
     """
-    reach = reach or tune_reach(index, queries, k)
+    probes = route(index, queries, reach or tune_reach(index, queries, k), k)
+    return _scan_blocks(probes, index.postings, index.settings.block_rows, k)
+
+
+def route(index: VectorIndex, queries: DataFrame, reach: Reach, k: int = 5) -> DataFrame:
+    """A copy of each query for each `block` that it reads, with its `lists` there."""
     # Routing costs far more than the queries' size suggests, so they are spread by number.
     tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     layout, asking = index.layout, _asking(index, queries.repartition(tasks, "vec_id"))
-
-    def route(batch: pa.RecordBatch) -> Iterator[Columns]:
-        plan = layout.value
-        list_count, dimension = plan.graph.centroids.shape
-        for part in in_blocks(len(batch), list_count + reach.width * dimension):
-            lists = plan.lists_to_read(_directions(batch["vector"][part]), reach, k)
-            counts = plan.block_counts[lists.values]
-            blocks = ranges(plan.first_blocks[lists.values], counts)
-            rows, numbers = lists.rows.repeat(counts), lists.values.repeat(counts)
-            yield _by_block(batch[part], rows, blocks, numbers)
-
-    fields = asking.schema.toDDL()
-    probes = map_batches(asking, route, f"{fields}, block long, lists array<long>")
-    return _scan_blocks(probes, index.postings, index.settings.block_rows, k)
+    fields = f"{asking.schema.toDDL()}, block long, lists array<long>"
+    probes = map_batches(asking, lambda rows: layout.value.probes(rows, reach, k), fields)
+    probes, further = checkpoint(probes), Reach(reach.sublists, math.inf)
+    return _through_divided(index, probes, lambda inner, rows: inner.probes(rows, further, k))
 
 
 def exact_neighbours(index: VectorIndex, queries: DataFrame, k: int = 5) -> DataFrame:
-    """Like `nearest_neighbours`, by comparing every query with all rows, block by block."""
-    block_rows, one_list = index.settings.block_rows, F.array(F.lit(0)).alias("lists")
-    blocks = int(index.layout.value.own_sizes.sum()) // block_rows + 1
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    own_block = F.pmod(F.hash("vec_id"), F.lit(blocks)).alias("block")
-    probes = _asking(index, queries).select("*", every_block, one_list)
-    return _scan_blocks(probes, index.vectors.select("*", own_block, one_list), block_rows, k)
+    """Like `nearest_neighbours`, by comparing every query with all rows, tile by tile."""
+    one_list = {"block": F.lit(0), "lists": F.array(F.lit(0))}
+    sides = (rows.withColumns(one_list) for rows in (_asking(index, queries), index.vectors))
+    return _scan_blocks(*map(checkpoint, sides), index.settings.block_rows, k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -191,12 +215,27 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 def tune_reach(
     index: VectorIndex, queries: DataFrame, k: int = 5, target: float = 0.97, max_queries: int = 256
 ) -> Reach:
-    """The least reach at which a draw of the queries finds `target` of its true neighbours."""
+    """The least reach at which a draw of the queries finds `target` of its true neighbours.
+
+    With divided lists, it must find `target` of those again among the sublists.
+    """
     one_list = F.array(F.lit(0)).alias("lists")
     drawn = _draw(_asking(index, queries).select("*", one_list), max_queries)
     rows = index.vectors.select("*", one_list)
     scanned = map_batches(rows, lambda batch: [_scan_lists(drawn, batch, k)], _PAIR_FIELDS)
-    truth = _ranked(scanned, k).select("query_id", "vec_id")
+    truth = checkpoint(_ranked(scanned, k).select("query_id", "vec_id"))
+    sample = queries.sparkSession.createDataFrame(drawn).withColumnRenamed("vector", "embedding")
+    reach = _reach_of_lists(index, sample, truth, target)
+    while index.divided is not None and reach.sublists < index.settings.lists_per_graph:
+        if recall(nearest_neighbours(index, sample, k, reach), truth) >= target**2:
+            break
+        reach = replace(reach, sublists=2 * reach.sublists)
+    return reach
+
+
+def _reach_of_lists(
+    index: VectorIndex, queries: DataFrame, truth: DataFrame, target: float
+) -> Reach:
     asking = _usable(queries).toDF("query_id", "query")
     pairs = asking.join(F.broadcast(index.vectors.join(F.broadcast(truth), "vec_id")), "query_id")
     pairs = pairs.toArrow()
@@ -238,25 +277,20 @@ def _asking(index: VectorIndex, queries: DataFrame) -> DataFrame:
 
 
 def _scan_blocks(probes: DataFrame, postings: DataFrame, block_rows: int, k: int) -> DataFrame:
-    """Let the probes meet the postings of their blocks, with a copy for each tile of probes."""
-    probes, tiles = checkpoint(probes), F.ceil(F.count("*") / block_rows).alias("tiles")
-    demand = checkpoint(probes.groupBy("block").agg(tiles))
-    dealt = lookup(probes, demand, "block").withColumn("tile", F.pmod(F.hash("vec_id"), "tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    copied = postings.join(demand, "block").withColumn("tile", every_tile).drop("tiles")
+    def scan(asked: pa.Table, posted: pa.Table) -> Columns:
+        return _scan_lists(asked, posted, k)
 
-    def scan(asked: pa.Table, posted: pa.Table) -> pa.Table:
-        return pa.table(_scan_lists(asked, posted, k))
+    return _ranked(meet_in_tiles(probes, postings, block_rows, scan, _PAIR_FIELDS), k)
 
-    meetings = dealt.groupBy("block", "tile").cogroup(copied.groupBy("block", "tile"))
-    return _ranked(meetings.applyInArrow(scan, _PAIR_FIELDS), k)
 
+def _chance() -> Column:
+    return F.pmod(F.xxhash64("vec_id", F.lit(0)), F.lit(2**52)) / 2**52
 
-def _draw(vectors: DataFrame, count: int, seed: int = 0) -> pa.Table:
+
+def _draw(vectors: DataFrame, count: int) -> pa.Table:
     """A repeatable sample. A filter thins the rows first, so that the final merge stays small."""
-    draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(2**52)) / 2**52
-    thinned = vectors.where(draw * vectors.count() <= 2 * count + 32)
-    return thinned.orderBy(draw).limit(count).toArrow()
+    thinned = vectors.where(_chance() * vectors.count() <= 2 * count + 32)
+    return thinned.orderBy(_chance()).limit(count).toArrow()
 
 
 def _directions(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -267,8 +301,13 @@ def _ratios(distances: np.ndarray) -> np.ndarray:
     return distances / distances[:, :1].clip(_ROUNDING)
 
 
+def _homes(graph: CentroidGraph, rows: pa.RecordBatch, replicas: int, ratio: float) -> Ragged:
+    homes = graph.homes(_directions(rows["vector"]), replicas, ratio)
+    return Ragged(homes[homes >= 0], (homes >= 0).sum(axis=1))
+
+
 def _lay_out(graph: CentroidGraph, assigned: DataFrame, settings: IndexSettings) -> _Layout:
-    """Let short lists share a block, and give a long one as many as it fills."""
+    """Let short lists share a block, and mark the long ones for division."""
     counted = (
         assigned.select(F.posexplode("lists").alias("replica", "list"))
         .groupBy("list")
@@ -277,24 +316,47 @@ def _lay_out(graph: CentroidGraph, assigned: DataFrame, settings: IndexSettings)
     )
     sizes, own_sizes = np.zeros((2, len(graph.centroids)), np.int64)
     sizes[counted[0]], own_sizes[counted[0]] = counted[1], counted[2]
-    first_blocks = (np.cumsum(sizes) - sizes) // settings.block_rows
-    return _Layout(graph, own_sizes, first_blocks, -(-sizes // settings.block_rows))
-
-
-def _by_block(
-    batch: pa.RecordBatch, rows: np.ndarray, blocks: np.ndarray, lists: np.ndarray
-) -> Columns:
-    """One copy of a row for each of its blocks, with its lists there."""
-    keys = blocks * len(batch) + rows
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    copies = batch.take(rows[order[starts]])
-    return {
-        "vec_id": copies["vec_id"],
-        "vector": copies["vector"],
-        "block": blocks[order[starts]],
-        "lists": Ragged(lists[order], np.diff(starts, append=len(order))).to_arrow(),
-    }
+    is_long = sizes > settings.block_rows
+    shared = np.cumsum(sizes * ~is_long) // settings.block_rows
+    return _Layout(graph, own_sizes, np.where(is_long, -np.cumsum(is_long), shared))
+
+
+def _divide(index: VectorIndex) -> DataFrame:
+    """For each long list's `block`, the `layout` of its sublists, fitted on a sample of it."""
+    settings, long = index.settings, index.postings.where("block < 0")
+    per_list = max(settings.vectors_per_list, settings.block_rows // _SUBLISTS_PER_BLOCK)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        points = _directions(sample.sort_by("vec_id")["vector"])
+        block, size = sample["block"][0].as_py(), sample["size"][0].as_py()
+        count = min(math.ceil(size / per_list), settings.lists_per_graph)
+        graph = CentroidGraph.over(balanced_centroids(points, count, np.random.default_rng(0)))
+        numbers = np.arange(len(graph.centroids))
+        own_sizes = np.bincount(graph.homes(points, 1, 1)[:, 0], minlength=len(numbers))
+        layout = _Layout(graph, own_sizes, (-block << 32) + numbers)
+        return pa.table({"block": [block], "layout": [pickle.dumps(layout)]})
+
+    sizes = Pinned.of(long.groupBy("block").agg(F.count("*").alias("size"), F.min(_chance())))
+    sized = long.join(sizes.join_side.toDF("block", "size", "least"), "block")
+    sample_rows = settings.max_sample_values / index.dimension
+    drawn = sized.where((_chance() - F.col("least")) * F.col("size") <= sample_rows)
+    return checkpoint(drawn.groupBy("block").applyInArrow(fit, "block long, layout binary"))
+
+
+def _through_divided(
+    index: VectorIndex, rows: DataFrame, step: Callable[[_Layout, pa.Table], Iterator[Columns]]
+) -> DataFrame:
+    """Send the postings or probes of divided lists on to the blocks of their sublists."""
+
+    def onwards(arrived: pa.Table, layouts: pa.Table) -> pa.Table:
+        layout = pickle.loads(layouts["layout"][0].as_py())
+        return pa.concat_tables(map(pa.table, step(layout, arrived)))
+
+    if index.divided is None:
+        return rows
+    long, fields = rows.where("block < 0"), rows.schema.toDDL()
+    moved = meet_in_tiles(long, index.divided, index.settings.block_rows, onwards, fields)
+    return rows.where("block >= 0").union(checkpoint(moved))
 
 
 def _members(rows: pa.Table | pa.RecordBatch) -> dict[int, np.ndarray]:
