@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollgauge.sources.storage import exists, is_folder
+from tollgauge.sources.storage import file_state, is_folder
 
 _FAN_OUT = 16
 _PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -26,11 +26,11 @@ def landed_files(spark: SparkSession, path: str) -> DataFrame:
 
 def file_versions(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, str]:
     """For each named path, a fingerprint that changes when a file comes, goes or is rewritten."""
-    fingerprints = dict.fromkeys(paths, "none")
+    folders = {name: path for name, path in paths.items() if is_folder(spark, path)}
+    fingerprints = {name: file_state(spark, path) for name, path in paths.items()}
     listings = [
         landed_files(spark, path).select(F.lit(name).alias("name"), F.xxhash64("*").alias("state"))
-        for name, path in paths.items()
-        if exists(spark, path)
+        for name, path in folders.items()
     ]
     if listings:
         states = reduce(DataFrame.union, listings).groupBy("name").agg(F.hex(F.bit_xor("state")))

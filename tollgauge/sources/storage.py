@@ -106,10 +106,13 @@ def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at a location."""
-    file_system, path = _locate(spark, location)
-    return file_system.exists(path)
+def file_state(spark: SparkSession, file: str) -> str:
+    """A file's full path, size and time of change."""
+    file_system, path = _locate(spark, file)
+    if not file_system.exists(path):
+        return "missing"
+    status = file_system.getFileStatus(path)
+    return f"{status.getPath().toString()} {status.getLen()} {status.getModificationTime()}"
 
 
 def is_folder(spark: SparkSession, location: str) -> bool:
@@ -146,7 +149,8 @@ def folder_bytes(spark: SparkSession, folder: str) -> int:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+    file_system, path = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
+    return file_system.exists(path)
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
