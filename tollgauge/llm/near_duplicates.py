@@ -84,6 +84,7 @@ def near_duplicate_groups(
     roots = _connect_buckets(members, ids_and_texts(docs), rule)
 
     originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    roots = _across_shared_ids(roots, linkable.select("doc_id", "digest"), originals)
     components = checkpoint(with_component(originals, roots).select("digest", "component"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return signed.join(components, "digest", "left").select(
@@ -183,6 +184,17 @@ def _connect_buckets(members: DataFrame, texts: DataFrame, rule: LinkRule) -> Pi
     return connect_crowds(texts.join(crowded.join_side, "doc_id", "left_semi"), roots, rule)
 
 
+def _across_shared_ids(roots: Pinned, digests: DataFrame, originals: DataFrame) -> Pinned:
+    """Link each id that has several sets to the documents which stood for them."""
+    kind = F.xxhash64("digest")
+    ids = digests.groupBy("doc_id").agg((F.min(kind) < F.max(kind)).alias("has_several"))
+    shared = Pinned.of(ids.where("has_several"))
+    if not shared.count:
+        return roots
+    own = digests.join(shared.join_side, "doc_id", "left_semi").distinct()
+    return joined_by(roots, own.join(originals.toDF("digest", "original"), "digest").drop("digest"))
+
+
 def _not_both_in(pairs: DataFrame, ids: Pinned) -> DataFrame:
     """Each pair once that has an end outside some ids."""
     ends = F.greatest("doc_id", "pivot"), F.least("doc_id", "pivot")
