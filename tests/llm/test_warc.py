@@ -82,6 +82,15 @@ def test_a_member_of_many_records_loses_only_the_damaged_one():
         sound = payloads[: bisect(starts, readable) - 1]
         assert recovered(member[:cut])[0] == sound
         assert recovered(member[:cut] + following + member)[0] == [*sound, PAYLOADS[0], *payloads]
+        found, gaps = recovered(member[:cut] + bytes([member[cut] ^ 0x55]) + member[cut + 1 :])
+        assert gaps and set(sound) <= set(found) <= set(payloads)
+
+
+def test_records_without_digests_rest_on_their_members_checksum():
+    plain = b"".join(stored(payload, True) for payload in PAYLOADS)
+    member = gzip.compress(plain.replace(b"WARC-Block-Digest", b"Note"))
+    assert recovered(member)[0] == recovered(member[:-8])[0] == PAYLOADS
+    assert recovered(member[:-8] + bytes(8)) == ([], [(0, len(member))])
 
 
 def test_a_large_member_with_a_wild_length_is_read_in_little_memory():

@@ -3,12 +3,15 @@
 import copy
 import io
 import re
+import sys
 import zlib
-from typing import BinaryIO
+from functools import cached_property
+from typing import BinaryIO, Self
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
+_DAMAGED = "damaged gzip member"
 _INFLATE_STEP = 1 << 13
 _SEARCH_STEP = 1 << 14
 _LONGEST_MATCH = 32
@@ -18,6 +21,8 @@ _HELD_AHEAD = 1 << 24
 class FileBytes:
     """The bytes of a seekable file."""
 
+    may_be_garbled = False
+
     def __init__(self, file: BinaryIO):
         self._file = file
         self.end = file.seek(0, io.SEEK_END)
@@ -48,14 +53,16 @@ class MemberBytes:
         """How much has been inflated so far."""
         return self._begin + len(self._held)
 
+    @cached_property
+    def may_be_garbled(self) -> bool:
+        """Whether the member, read to its end, turns out damaged rather than sound or just cut."""
+        return self._scout(sys.maxsize).fault == _DAMAGED
+
     def read(self, offset: int, size: int) -> bytes:
         """So many bytes from an offset that has not been released, or those that there are."""
         if offset > self.end + _HELD_AHEAD:
             # A wrong length may point anywhere, so a copy looks there without keeping the way.
-            scout = copy.copy(self)
-            scout._inflater = self._inflater.copy()
-            scout._begin, scout._held = self.end, bytearray()
-            scout.release(offset)
+            scout = self._scout(offset)
             return scout.read(offset, size) if scout.end >= offset else b""
         while self.end < offset + size and self._inflate():
             pass
@@ -70,6 +77,12 @@ class MemberBytes:
             if self._begin == offset or not self._inflate():
                 return
 
+    def _scout(self, offset: int) -> Self:
+        scout = copy.copy(self)
+        scout._inflater, scout._begin, scout._held = self._inflater.copy(), self.end, bytearray()
+        scout.release(offset)
+        return scout
+
     def _inflate(self) -> bool:
         if self._inflater.eof or self.fault:
             return False
@@ -79,7 +92,7 @@ class MemberBytes:
             self.position += len(step) - len(self._inflater.unused_data)
             self.fault = None if step else "truncated gzip member"
         except zlib.error:
-            self._inflater, self.fault = before, "damaged gzip member"
+            self._inflater, self.fault = before, _DAMAGED
             self._inflate_up_to_error(step)
         return True
 

@@ -72,7 +72,8 @@ def salvage(file: BinaryIO) -> Iterator[Stretch]:
     checks: the member's CRC, the header's syntax and mandatory fields, the length and the digests.
     The content of a member with several records is cut up in the same way as it is inflated. Each
     of those stands on its own checks, and a fault of the member itself is a gap that follows it.
-    Only a few records are held at a time.
+    If the member is damaged and not just cut, only records with a digest count. Only a few records
+    are held at a time.
     """
     source, position, gap = FileBytes(file), 0, None
     while position < source.end:
@@ -181,15 +182,15 @@ def _parse(source: FileBytes | MemberBytes, start: int) -> tuple[Record, int]:
     if source.read(block_end, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _FailedCheck("wrong content length")
     block = source.read(block_start, block_end - block_start)
-    if not _has_digest(block, fields.get("warc-block-digest", "")):
-        raise _FailedCheck("wrong block digest")
+    is_verified = _check_digest(block, "block", fields)
     http_header, payload = b"", block
     if fields.get("content-type", "").startswith("application/http"):
         http_header, _, payload = block.partition(_BLANK_LINE)
     # A revisit states the digest of another record's payload, and writers disagree on chunked ones.
-    is_checkable = fields["warc-type"] != "revisit" and b"chunked" not in http_header.lower()
-    if is_checkable and not _has_digest(payload, fields.get("warc-payload-digest", "")):
-        raise _FailedCheck("wrong payload digest")
+    if fields["warc-type"] != "revisit" and b"chunked" not in http_header.lower():
+        is_verified |= _check_digest(payload, "payload", fields)
+    if not is_verified and source.may_be_garbled:
+        raise _FailedCheck("no digest in a damaged gzip member")
     return Record(fields, http_header, payload), block_end + len(_BLANK_LINE)
 
 
@@ -202,11 +203,13 @@ def _header_fields(header: bytes) -> dict[str, str]:
     return {match[1].lower(): match[2].strip(" \t") for match in matches}
 
 
-def _has_digest(data: bytes, labelled: str) -> bool:
-    """Whether a digest, in base32 or hex, is right. An absent or unknown kind passes."""
-    algorithm, _, value = labelled.lower().partition(":")
+def _check_digest(data: bytes, part: str, fields: Mapping[str, str]) -> bool:
+    """Fail on a wrong digest, in base32 or hex, and tell whether there is one of a known kind."""
+    algorithm, _, value = fields.get(f"warc-{part}-digest", "").lower().partition(":")
     if algorithm not in _DIGEST_ALGORITHMS:
-        return True
+        return False
     digest = hashlib.new(algorithm, data).digest()
     base32 = base64.b32encode(digest).decode().lower()
-    return value.rstrip("=") in (base32.rstrip("="), digest.hex())
+    if value.rstrip("=") not in (base32.rstrip("="), digest.hex()):
+        raise _FailedCheck(f"wrong {part} digest")
+    return True
