@@ -14,6 +14,7 @@ from tests.support import (
     records,
     session_settings,
 )
+from tollgauge.operators.joins import Bucketed
 from tollgauge.operators.rowsets import distinct_events
 from tollgauge.plans import audits, churn, faults, leakage, pricing, quality, trends, warehouse
 from tollgauge.sources.inputs import Inputs
@@ -68,6 +69,15 @@ def test_rank_limits_apply_before_the_shuffle(spark, small_dir):
         assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", physical_plan(rows))
 
 
+def test_a_lookup_of_one_key_reads_one_bucket(spark):
+    stored = Bucketed.of(spark.range(200).selectExpr("id", "-id AS value"), "id", 10)
+    found = stored.rows_for(spark.range(7, 8))
+    assert records(found) == [{"id": 7, "value": -7}]
+    assert re.search(r"PartitionFilters: \[.*key_bucket#\d+ = \d+", physical_plan(found))
+    assert len(stored.rows.inputFiles()) == 21
+    assert stored.rows_for(spark.range(500)).count() == 200
+
+
 def test_an_exact_sample_is_a_plain_filter(spark, small_dir):
     assert not re.search("Exchange|Sort", physical_plan(audits.audit_sample(spark, small_dir)))
 

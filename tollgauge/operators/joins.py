@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.operators.rowsets import overall
-from tollgauge.sources.storage import checkpoint
+from tollgauge.sources.storage import checkpoint, scratch_folder, write_table
 
 # A key with fewer rows than this is never worth treating as hot, whatever its share.
 HOT_KEY_ROWS_SETTING = "spark.tollgauge.hotKeyRows"
@@ -18,6 +18,7 @@ _SLOTS_PER_PARTITION = 4
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 1_024
 _SALT = "_salt"
+_BUCKET = "key_bucket"
 _MAX_BROADCAST_ROWS = 500_000
 _ROWS_PER_TASK = 100_000
 
@@ -128,3 +129,26 @@ def narrowed_to(facts: DataFrame, keys: Pinned) -> DataFrame:
     if keys.fits_broadcast:
         return facts.join(keys.join_side, keys.rows.columns, "left_semi")
     return salted_join(facts, keys.rows, keys.rows.columns, "left_semi")
+
+
+@dataclass(frozen=True)
+class Bucketed:
+    """A table stored in buckets of bounded size, so that a lookup of few keys reads few files."""
+
+    rows: DataFrame
+    key: str
+    bucket: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, rows_per_bucket: int = _ROWS_PER_TASK) -> Self:
+        """Store rows with distinct keys in the shared folder."""
+        pinned = Pinned.of(rows)
+        bucket = F.pmod(F.hash(key), F.lit(pinned.count // rows_per_bucket + 1))
+        placed = pinned.rows.withColumn(_BUCKET, bucket).repartition(_BUCKET)
+        return cls(write_table(placed, scratch_folder(rows.sparkSession), [_BUCKET]), key, bucket)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key occurs in another table."""
+        buckets = [row[0] for row in wanted.select(self.bucket).distinct().collect()]
+        near = self.rows.where(F.col(_BUCKET).isin(buckets)).drop(_BUCKET)
+        return near.join(wanted.select(self.key).distinct(), self.key, "left_semi")

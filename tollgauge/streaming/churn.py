@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tollgauge.models import churn
 from tollgauge.operators import customers, features, retention
 from tollgauge.operators.calendar import PERIOD_END
-from tollgauge.operators.joins import lookup
+from tollgauge.operators.joins import Bucketed
 from tollgauge.plans.churn_store import ChurnStore
-from tollgauge.sources.storage import checkpoint
 from tollgauge.streaming.runner import StreamJob
 
 _ALERTS = {
@@ -40,11 +39,12 @@ def stream_churn_alerts(
         F.max("customer_key").alias("customer_key")
     )
     current = store.features.join(current_keys, "customer_key")
-    activity = checkpoint(current.select("customer_id", *features.ACTIVITY_FEATURES))
+    measured = current.select("customer_id", *features.ACTIVITY_FEATURES)
+    activity = Bucketed.of(measured, "customer_id")
 
     def rescore(records: DataFrame, batch_id: int) -> None:
         states = customers.customer_state(customers.latest_care_records(records), period_end)
-        measures = lookup(activity, states.select("customer_id"), "customer_id", "left_semi")
+        measures = activity.rows_for(records)
         rows = features.with_features(states, job.inputs.plans, measures, by="customer_id")
         is_listed = retention.is_early_warning() & F.col("monthly_rental").isNotNull()
         scored = churn.score_churn(model, rows).withColumn(
