@@ -115,12 +115,12 @@ def test_a_moved_event_writes_only_its_own_days_and_months(spark, tmp_path):
     ]
     incremental_refresh(spark, data_dir, warehouse.root)
     changes = tmp_path.glob("warehouse/feeds/*/*/*.parquet")
-    written = [(table.stem, len(pq.read_table(table))) for table in changes]
-    assert sorted(each for each in written if each[1]) == [
-        ("fact_usage", 1),
-        ("fact_usage_daily", 2),
-        ("rated_events", 1),
-        ("reconcile_usage_billing", 2),
+    written = [(table.stem, pq.read_table(table)["removed"].to_pylist()) for table in changes]
+    assert sorted((name, rows.count(False), sum(rows)) for name, rows in written if rows) == [
+        ("fact_usage", 1, 1),
+        ("fact_usage_daily", 1, 2),
+        ("rated_events", 1, 0),
+        ("reconcile_usage_billing", 1, 2),
     ]
     warehouse.publish_views(MARTS)
     days = spark.sql("SELECT usage_date FROM marts_fact_usage_daily WHERE customer_id = 'M'")

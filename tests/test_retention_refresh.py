@@ -90,7 +90,6 @@ def test_a_refresh_resumes_and_redoes_only_what_is_out_of_date(
 
 def test_given_marts_bring_their_feeds_to_the_refresh_and_the_view(spark, awkward_dir, tmp_path):
     marts, out = str(tmp_path / "marts"), Warehouse(spark, str(tmp_path / "out"))
-    retention.weekly_churn_monitor(spark, awkward_dir, marts)
     incremental_refresh(spark, awkward_dir, marts)
     overview = retention.retention_refresh(spark, "unused", out.root, from_marts=marts)
     merged = defined_rows(awkward_dir, "merge_customer_updates")
@@ -99,7 +98,7 @@ def test_given_marts_bring_their_feeds_to_the_refresh_and_the_view(spark, awkwar
     state, _ = Warehouse(spark, marts).read_together(MARTS, ["dim_customer"])
     assert out.lineage(EXPORTS, "crm_contacts").sources["marts"] == state.version
 
-    seen = by_key(retention.read_watch_list(spark.newSession(), marts), "customer_key")
+    seen = by_key(retention.read_watch_list(spark.newSession(), out.root), "customer_key")
     assert set(seen) == {key for key, row in overview.items() if row["on_watch_list"]} != set()
     assert all((date.today() - row["report_date"]).days <= 1 for row in seen.values())
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.models import backtest, churn, drift, evaluation, selection
 from tollgauge.operators import features, merges, rating, retention
-from tollgauge.plans.churn_store import ChurnStore
+from tollgauge.plans.churn_store import ChurnStore, stored_model
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.storage import checkpoint
 
@@ -35,6 +35,7 @@ def churn_classifier(
     store = ChurnStore(spark, data_dir, out_dir)
     store.rebuild_features()
     store.retrain(trees, depth)
+    store.model = stored_model(store.warehouse)
     return store.scored().select(
         "customer_key", "churn_flag", "held_out", "churn_probability", "predicted_churn"
     )

@@ -1,6 +1,6 @@
 """The churn features and the churn model, as a warehouse keeps them."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.util import MLWritable
@@ -11,7 +11,7 @@ from tollgauge.operators import features
 from tollgauge.plans import layers
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.lineage import Lineage
-from tollgauge.sources.storage import mark_complete, write_table
+from tollgauge.sources.storage import checkpoint, mark_complete, side_by_side, write_table
 from tollgauge.sources.warehouse import MARTS, MODELS, Warehouse
 
 SOURCE_MARTS = ("dim_customer", "dim_plan", "fact_usage_daily", "fact_billing")
@@ -39,7 +39,7 @@ class ChurnStore:
     ):
         self.inputs = Inputs(spark, data_dir)
         self.warehouse = Warehouse(spark, out_dir)
-        self._has_given_marts = bool(from_marts)
+        self.from_marts = from_marts
         if from_marts:
             state, self.marts = Warehouse(spark, from_marts).read_together(MARTS, SOURCE_MARTS)
             self.customers = self.marts[0]
@@ -73,7 +73,7 @@ class ChurnStore:
     def training_profile(self) -> DataFrame:
         """The profile of the features that the model learnt from, or without one, would."""
         if not self._trained_on():
-            return drift.feature_profile(churn.CHURN, self.features)
+            return self._profile
         return self.inputs.spark.read.parquet(self.warehouse.folder(MODELS, MODEL, _PROFILE))
 
     def rebuild_features(self) -> DataFrame:
@@ -82,11 +82,12 @@ class ChurnStore:
         return self.features
 
     def retrain(self, trees: int = churn.TREES, depth: int = churn.DEPTH) -> PipelineModel:
-        """Replace the model from the feature table, and load it back."""
-        model = churn.train_churn_model(self.features, trees, depth)
+        """Replace the model from the feature table."""
+        train = partial(churn.train_churn_model, self.features, trees, depth)
+        model, _ = side_by_side(self.inputs.spark, train, lambda: self._profile)
         self.save(model, MODEL, trees=trees, depth=depth)
-        self.model = stored_model(self.warehouse)
-        return self.model
+        self.model = model
+        return model
 
     def bring_up_to_date(self, trees: int = churn.TREES, depth: int = churn.DEPTH) -> None:
         """Store the marts, their features and a model of those, except for what already is."""
@@ -101,7 +102,7 @@ class ChurnStore:
         """Replace the named model, with the profile of its features, and return its path."""
         spark, path = self.inputs.spark, self.warehouse.folder(MODELS, name)
         model.write().overwrite().save(path)
-        write_table(drift.feature_profile(churn.CHURN, self.features), f"{path}/{_PROFILE}")
+        write_table(self._profile, f"{path}/{_PROFILE}")
         mark_complete(spark, path)
         self.lineage.plus(**settings).write(spark, path)
         return path
@@ -110,10 +111,14 @@ class ChurnStore:
         """Every customer's features, `held_out` flag and score."""
         return churn.score_churn(self.model, self.features.withColumn("held_out", churn.held_out()))
 
+    @cached_property
+    def _profile(self) -> DataFrame:
+        return checkpoint(drift.feature_profile(churn.CHURN, self.features))
+
     def _feature_rows(self) -> DataFrame:
         """From the marts if those are current, and else straight from the inputs."""
         inputs = self.inputs
-        if self._has_given_marts or not layers.stale_marts(inputs, self.warehouse, SOURCE_MARTS):
+        if self.from_marts or not layers.stale_marts(inputs, self.warehouse, SOURCE_MARTS):
             return features.churn_features(*self.marts)
         return features.churn_features_from_raw(
             inputs.usage, inputs.billing, inputs.customers, inputs.plans, inputs.dates

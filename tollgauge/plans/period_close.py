@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.operators.calendar import PERIOD_END
 from tollgauge.operators.merges import merged_customers
+from tollgauge.operators.retention import riskiest_first
 from tollgauge.plans import churn, layers, retention
 from tollgauge.plans.churn_store import SOURCE_MARTS, ChurnStore
 from tollgauge.plans.views import WatchListView
 from tollgauge.sources.inputs import Inputs
-from tollgauge.sources.warehouse import PREPARED, Warehouse
+from tollgauge.sources.warehouse import PREPARED, RESULTS, Warehouse
 
 _WEEK = timedelta(weeks=1)
 
@@ -87,4 +88,6 @@ def closing_shared_watch_list(
     updated = Inputs(spark, data_dir, {"dim_customer": shared.path(PREPARED, "dim_customer")})
     layers.store_marts(updated, shared, SOURCE_MARTS)
     next_monday = _first_monday(period_end) + _WEEK
-    return retention.read_watch_list(spark.newSession(), shared.root, report_date=next_monday)
+    seen = retention.read_watch_list(spark.newSession(), shared.root, report_date=next_monday)
+    shared.write(RESULTS, "watch_list", seen)
+    return spark.read.parquet(shared.path(RESULTS, "watch_list")).orderBy(riskiest_first())

@@ -39,6 +39,15 @@ def _watch_list(store: ChurnStore, daily: DataFrame, billed: DataFrame, day: dat
     return churn.scored_watch_list(store.model, cohort, plans, daily, billed, day)
 
 
+def _publish_watch_list(store: ChurnStore, day: date) -> DataFrame:
+    customers, *others = store.marts
+    cohort = retention.early_warning_cohort(customers)
+    live = churn.live_watch_list(store.model, cohort, *others, day)
+    live.createOrReplaceTempView(WATCH_LIST_VIEW)
+    WatchListView(from_marts=store.from_marts).publish(store.warehouse, WATCH_LIST_VIEW)
+    return live
+
+
 def weekly_churn_monitor(
     spark: SparkSession,
     data_dir: str,
@@ -51,13 +60,7 @@ def weekly_churn_monitor(
     The date is today's unless given. In this session the view follows the marts whenever they are
     rebuilt. Its definition is also stored, for other sessions to read with `read_watch_list`.
     """
-    store, day = ChurnStore(spark, data_dir, out_dir), report_date or date.today()
-    customers, *others = store.marts
-    cohort = retention.early_warning_cohort(customers)
-    live = churn.live_watch_list(store.model, cohort, *others, day)
-    live.createOrReplaceTempView(WATCH_LIST_VIEW)
-    WatchListView().publish(store.warehouse, WATCH_LIST_VIEW)
-    return live
+    return _publish_watch_list(ChurnStore(spark, data_dir, out_dir), report_date or date.today())
 
 
 def read_watch_list(
@@ -225,13 +228,10 @@ def retention_refresh(
     def importance() -> DataFrame:
         return churn.CHURN.importance(store.model, spark)
 
-    def watch_list() -> DataFrame:
-        return _watch_list(store, *_cohort_activity(store), day)
-
     provide(REPORTS, "churn_model_metrics", scoring, metrics)
     provide(REPORTS, "churn_feature_importance", scoring, importance)
     scores = provide(MARTS, "churn_scores", targeted, lambda: _active_scores(store, segment, tier))
-    watched = provide(MARTS, WATCH_LIST_VIEW, dated, watch_list)
+    watched = provide(MARTS, WATCH_LIST_VIEW, dated, lambda: _publish_watch_list(store, day))
     campaign = _current_campaign(store, segment, tier)
     ranked = provide(MARTS, "contacts", targeted, lambda: retention.ranked_contacts(campaign))
     provide(EXPORTS, _EXPORT, targeted, lambda: ranked.sort("contact_order").drop("customer_key"))

@@ -20,11 +20,15 @@ from tollgauge.sources.warehouse import MARTS, VIEWS, Warehouse
 
 @dataclass(frozen=True)
 class WatchListView:
-    """The active customers within a tenure and with some complaints, scored by a stored model."""
+    """The active customers within a tenure and with some complaints, scored by a stored model.
+
+    `from_marts` names the warehouse with the marts, if that is not the one with view and model.
+    """
 
     model: str = MODEL
     max_tenure: int = retention.MAX_NEW_TENURE
     min_complaints: int = retention.MIN_COMPLAINTS
+    from_marts: str | None = None
 
     def publish(self, warehouse: Warehouse, name: str) -> None:
         """Store the view under a name, in place of any earlier one."""
@@ -34,7 +38,8 @@ class WatchListView:
 
     def rows(self, warehouse: Warehouse, report_date: date) -> DataFrame:
         """The list as of a date, from the marts as they stand, feeds included."""
-        _, (customers, *others) = warehouse.read_together(MARTS, SOURCE_MARTS)
+        source = Warehouse(warehouse.spark, self.from_marts or warehouse.root)
+        _, (customers, *others) = source.read_together(MARTS, SOURCE_MARTS)
         cohort = retention.early_warning_cohort(customers, self.max_tenure, self.min_complaints)
         model = stored_model(warehouse, self.model)
         return churn.live_watch_list(model, cohort, *others, report_date)

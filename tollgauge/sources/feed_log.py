@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,14 +79,14 @@ class FeedLog:
     def write(self, table: str, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
         """Store and return a table's new rows.
 
-        `touched` has each of their keys once, and further keys whose rows are to be removed.
+        The earlier rows of any keys in `touched` are removed, whether or not they get new ones.
         """
         if self.lineage:
             raise ValueError(f"feed {self.count} of {self.folder} is already committed")
-        changes, keys = rows.withColumn(_REMOVED, F.lit(False)), CHANGE_KEYS[table]
+        changes = rows.withColumn(_REMOVED, F.lit(False))
         if touched is not None:
-            joined = touched.select(*keys).join(_renamed(changes, keys), _same(keys), "left")
-            changes = joined.select(changes.columns).fillna({_REMOVED: True})
+            removals = touched.select(*CHANGE_KEYS[table], F.lit(True).alias(_REMOVED))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
         numbered = changes.withColumn(_FEED, F.lit(self.count))
         stored = write_table(numbered, self._path(self.count, table))
         return stored.where(~F.col(_REMOVED)).select(rows.columns)
@@ -100,13 +100,6 @@ class FeedLog:
         return f"{self.folder}/{number}/{table}.parquet"
 
 
-def _renamed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.withColumnsRenamed({key: f"other_{key}" for key in keys})
-
-
-def _same(keys: Sequence[str]) -> list[Column]:
-    return [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys]
-
-
 def _matching(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    return rows.join(_renamed(others.select(*keys), keys), _same(keys), how)
+    other_keys = others.select([F.col(key).alias(f"other_{key}") for key in keys])
+    return rows.join(other_keys, [F.expr(f"{key} <=> other_{key}") for key in keys], how)

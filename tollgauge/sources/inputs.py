@@ -10,7 +10,7 @@ from tollgauge.sources.conform import conform_schema
 from tollgauge.sources.landing import file_versions, read_by_layout
 from tollgauge.sources.lineage import Lineage
 from tollgauge.sources.schemas import INPUT_TABLES, ddl
-from tollgauge.sources.storage import is_emptied, is_folder
+from tollgauge.sources.storage import file_sizes, folder_bytes, is_emptied, is_folder
 
 
 @dataclass
@@ -49,20 +49,23 @@ class Inputs:
 
         A raw copy has the version of the files that it was loaded from, while it stays untouched.
         """
-        unknown = {table: self.path(table) for table in tables if table not in self._versions}
-        for table, version in file_versions(self.spark, unknown).items():
-            path = unknown[table]
+        for table in set(tables) - self._versions.keys():
+            path = self.path(table)
             copy = Lineage.read(self.spark, path) if is_folder(self.spark, path) else None
-            is_copy = copy and copy.includes(Lineage.of(stored_files=version))
-            self._versions[table] = copy.sources["landed_files"] if is_copy else version
+            if copy and copy.includes(self._extent(table)):
+                self._versions[table] = copy.sources["landed_files"]
+        unknown = {table: self.path(table) for table in tables if table not in self._versions}
+        self._versions |= file_versions(self.spark, unknown)
         return Lineage({table: self._versions[table] for table in tables})
 
     def mark_as_copy(self, landed: Lineage) -> None:
         """Record that tables here have just been loaded from those with the given versions."""
-        paths = {table: self.path(table) for table in landed.sources}
-        for table, version in file_versions(self.spark, paths).items():
-            copy = Lineage.of(landed_files=landed.sources[table], stored_files=version)
-            copy.write(self.spark, paths[table])
+        for table, version in landed.sources.items():
+            self._extent(table).plus(landed_files=version).write(self.spark, self.path(table))
+
+    def _extent(self, table: str) -> Lineage:
+        markers = sum(file_sizes(self.spark, f"{self.path(table)}/_*").values())
+        return Lineage.of(stored_bytes=folder_bytes(self.spark, self.path(table)) - markers)
 
     def stream(self, table: str, batch_bytes: int) -> DataFrame:
         """Read a table's files as they land, about `batch_bytes` of them per micro-batch."""

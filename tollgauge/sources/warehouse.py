@@ -1,10 +1,9 @@
 """The output folder, laid out as `<layer>/<table>.parquet`."""
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import PurePosixPath
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.sources.feed_log import CHANGE_KEYS, FeedLog
@@ -16,6 +15,7 @@ from tollgauge.sources.storage import (
     is_complete,
     publish_view,
     scratch_folder,
+    side_by_side,
     write_table,
 )
 
@@ -134,15 +134,9 @@ class Warehouse:
     def write_all(
         self, layer: str, tables: Mapping[str, DataFrame], lineage: Lineage | None = None
     ) -> dict[str, DataFrame]:
-        """Replace independent tables side by side, so that small ones leave no cores idle."""
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                table: pool.submit(
-                    inheritable_thread_target(self.spark)(self.write), layer, table, rows, lineage
-                )
-                for table, rows in tables.items()
-            }
-        return {table: write.result() for table, write in writes.items()}
+        """Replace independent tables side by side."""
+        writes = (partial(self.write, layer, name, rows, lineage) for name, rows in tables.items())
+        return dict(zip(tables, side_by_side(self.spark, *writes)))
 
     def provide(
         self, layer: str, table: str, lineage: Lineage, build: Callable[[], DataFrame]
