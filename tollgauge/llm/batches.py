@@ -55,7 +55,7 @@ def _prepare_session() -> None:
 
 
 @contextmanager
-def _working_memory() -> Iterator[None]:
+def working_memory() -> Iterator[None]:
     """Reuse freed memory during some work, and hand it back to the system afterwards.
 
     Spark keeps idle Python workers alive, and whatever they hold counts against their executor.
@@ -88,7 +88,7 @@ def measure_texts(
     def measures(*columns: pa.Array) -> pa.Array:
         parts = text_slices(*columns, max_bytes=max_bytes)
         results = (measure(*[column[part] for column in columns]) for part in parts)
-        with _working_memory():
+        with working_memory():
             return pa.concat_arrays([pa.record_batch(each).to_struct_array() for each in results])
 
     return F.arrow_udf(measures, fields)(*map(whole_text, texts))
@@ -101,7 +101,7 @@ def map_partitions(
     _prepare_session()
 
     def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with _working_memory():
+        with working_memory():
             yield from filter(len, map(pa.record_batch, transform(batches)))
 
     return rows.mapInArrow(transformed, fields)

@@ -29,14 +29,19 @@ _BLOCK_BYTES = 4 << 20
 
 
 def tokenized_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = CAPACITY,
+    end_id: int = 0,
+    block_bytes: int = _BLOCK_BYTES,
 ) -> DataFrame:
     """`doc_id`, `piece`, `start`, `length` and `token_ids` of each document's pieces.
 
     A document is its token ids and then `end_id`. Only one longer than `capacity` is cut, into
     full pieces and a last one. `token_ids` holds little-endian unsigned 32-bit numbers.
     A null or empty text is the end id alone. Repeated rows and null ids get pieces like any
-    other, other columns are ignored, and no rows give no rows.
+    other, other columns are ignored, and no rows give no rows. A task encodes `block_bytes` of
+    text at a time; less saves memory and costs time.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(definition))
@@ -60,7 +65,7 @@ def tokenized_pieces(
         }
 
     fields = "doc_id long, piece int, start long, length long, token_ids binary"
-    return map_texts(ids_and_texts(docs), cut, fields, _BLOCK_BYTES)
+    return map_texts(ids_and_texts(docs), cut, fields, block_bytes)
 
 
 def best_two_fit(histogram: np.ndarray) -> Iterator[tuple[Counter[int], int]]:
