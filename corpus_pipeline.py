@@ -10,6 +10,7 @@ name and hold nulls, and no documents give no rows.
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.llm import jobs
+from tollgauge.llm.batches import SLICE_BYTES, working_memory
 from tollgauge.llm.decontamination import drop_contaminated
 from tollgauge.llm.near_duplicates import drop_near_duplicates
 from tollgauge.llm.packing import packed_sequences, tokenized_pieces
@@ -20,7 +21,8 @@ from tollgauge.sources.storage import scratch_folder, write_table
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents predicted toxic. Empty texts stay, and repeated rows are judged alike."""
-    return drop_toxic(docs, jobs.toxicity_model(docs, jobs.read_table(spark, sf_dir, "labels")))
+    with working_memory():
+        return drop_toxic(docs, jobs.toxicity_model(docs, jobs.read_table(spark, sf_dir, "labels")))
 
 
 def remove_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,7 +31,8 @@ def remove_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The model learns from the table `documents`, which still has its toxic middle grade.
     """
     rated, labels = (jobs.read_table(spark, sf_dir, table) for table in ("documents", "labels"))
-    return drop_low_quality(docs, jobs.quality_model(rated, labels))
+    with working_memory():
+        return drop_low_quality(docs, jobs.quality_model(rated, labels))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +53,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of up to 2,048 token ids, each with its pieces' places."""
-    return packed_sequences(tokenized_pieces(docs, jobs.default_tokenizer()))
+    # The shuffles before have grown the executors' heaps, which leaves less room for Python.
+    pieces = tokenized_pieces(docs, jobs.default_tokenizer(), block_bytes=SLICE_BYTES)
+    return packed_sequences(pieces)
 
 
 STAGES = [
