@@ -1,14 +1,14 @@
 """Streams over network records and rated usage."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgauge.functions.dates import time_from_millis
-from tollgauge.functions.money import TOTAL, total
+from tollgauge.functions.money import TOTAL
 from tollgauge.operators import marts, rating
 from tollgauge.operators.joins import count_matches
-from tollgauge.operators.trends import ROLLING_DAYS
 from tollgauge.sources import schemas
+from tollgauge.streaming.rolling import rolling_spend
 from tollgauge.streaming.runner import StreamJob, running_totals
 
 LATE_AFTER_HOURS = 24
@@ -24,9 +24,7 @@ _ROLLING_SPEND = {
     "last_usage_date": "date",
     "usage_days": "bigint",
     "rolling_90d_charge": TOTAL,
-    "days": f"array<struct<usage_date: date, expected_charge: {TOTAL}>>",
 }
-_CUSTOMER_BUCKET = "pmod(xxhash64(customer_id), 16)"
 _SENDER_DAY = {"received_date": "date", "switch_name": "string"}
 _FEED_COUNTS = ["record_count", "bad_time_count", "late_count", "early_count", "orphan_count"]
 
@@ -52,41 +50,14 @@ def stream_daily_usage(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read()
 
 
-def _spend_windows(charges: DataFrame) -> DataFrame:
-    """Each customer's window of days up to their latest, with its totals."""
-    days = charges.groupBy("customer_id", "usage_date").agg(
-        total("expected_charge").alias("expected_charge")
-    )
-    age = F.datediff(F.max("usage_date").over(Window.partitionBy("customer_id")), "usage_date")
-    in_window = days.withColumn("age", age).where(F.col("age") < ROLLING_DAYS)
-    return in_window.groupBy("customer_id").agg(
-        F.max("usage_date").alias("last_usage_date"),
-        F.count("*").alias("usage_days"),
-        total("expected_charge").alias("rolling_90d_charge"),
-        F.collect_list(F.struct("usage_date", "expected_charge")).alias("days"),
-    )
-
-
 def stream_rolling_spend(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each customer's spend over the 90 days up to their latest usage current.
-
-    A window only ever moves forward, so a customer's row carries at most 90 daily sums, and a
-    day that has left it is never needed again.
-    """
+    """Keep each customer's spend over the 90 days up to their latest usage current."""
     job = StreamJob(spark, data_dir, out_dir, "rolling_spend")
-    table = job.table(_ROLLING_SPEND, ["customer_id"], part=_CUSTOMER_BUCKET)
-
-    def advance(events: DataFrame, batch_id: int) -> None:
-        new_charges = job.first_sightings(events, batch_id, ["usage_id"]).drop("usage_id")
-        touched = table.rows_for(events.select("customer_id").distinct(), before=batch_id)
-        kept_charges = touched.select("customer_id", F.inline("days"))
-        table.upsert(_spend_windows(new_charges.unionByName(kept_charges)), batch_id)
-
-    placed = job.source("fact_usage").dropna(subset=["customer_id", "usage_date"])
-    job.run(placed.select("usage_id", "customer_id", "usage_date", "expected_charge"), advance)
-    return table.read().drop("days")
+    table = job.table(_ROLLING_SPEND, ["customer_id"])
+    job.run(rolling_spend(job.source("fact_usage")).toDF(*_ROLLING_SPEND), table.upsert)
+    return table.read()
 
 
 def _feed_findings(records: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFrame:
