@@ -10,7 +10,7 @@ from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_rows, defined_rows, records, run_sql, write_inputs
 from tollgauge.plans import churn, layers
 from tollgauge.plans.leakage import reconcile_usage_billing
-from tollgauge.plans.restatement import incremental_refresh
+from tollgauge.plans.restatement import incremental_refresh, suspense_clearance
 from tollgauge.plans.warehouse import mart_dimensions, warehouse_refresh
 from tollgauge.sources import feed_log
 from tollgauge.sources.feed_log import FeedLog
@@ -127,6 +127,50 @@ def test_a_moved_event_writes_only_its_own_days_and_months(spark, tmp_path):
     assert days.collect() == [(date(2023, 6, 2),)]
 
 
+def test_suspense_clears_without_opening_the_raw_facts(spark, tmp_path, monkeypatch):
+    def event(usage_id, customer_id, charge, plan_id="LONER"):
+        placed = {"customer_id": customer_id, "usage_date": "2023-05-31", "plan_id": plan_id}
+        return {"usage_id": usage_id, "units": charge, "expected_charge": charge, **placed}
+
+    def record(*fields):
+        day = (date(2023, 5, 31) - date(1970, 1, 1)).days
+        return event(*fields) | {"record_id": fields[0], "usage_date": day * MILLIS_PER_DAY}
+
+    def read_no_fact(inputs, table, read=Inputs.read):
+        assert not table.startswith("fact_")
+        return read(inputs, table)
+
+    line = {"bill_id": 1, "customer_id": "new", "bill_month": "2023-05-01", "plan_id": "LONER"}
+    tables = awkward_tables(seed=3) | {
+        "dim_customer": [{"customer_key": key, "customer_id": "twice"} for key in (1, 2)],
+        "fact_usage": [
+            *[event(1, "twice", 1), event(2, "new", 2)] * 2,
+            event(3, "new", 8, "unknown"),
+            event(4, "twice", 16, "unknown"),
+            event(5, "mistyped", 32),
+        ],
+        "fact_billing": [line | {"charge_type": "USAGE", "billed_amount": 4}],
+    }
+    feeds = {
+        "usage_feed": [record(5, "twice", 32), record(6, "stranger", 64)],
+        "customer_feed": [{"record_id": 1, "customer_id": "new"}],
+    }
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    data_dir = write_inputs(tmp_path / "landing", tables | dict.fromkeys(feeds, []))
+    incremental_refresh(spark, data_dir, warehouse.root)
+    write_inputs(data_dir, feeds)
+    monkeypatch.setattr(Inputs, "read", read_no_fact)
+
+    assert sorted(suspense_clearance(spark, data_dir, warehouse.root).drop("m").collect()) == [
+        ("fact_billing", "NO_CUSTOMER", "RELEASED", 1, 4),
+        ("fact_usage", "NO_CUSTOMER", "ADDED", 1, 64),
+        ("fact_usage", "NO_CUSTOMER", "RELEASED", 2, 4),
+        ("fact_usage", "NO_CUSTOMER", "REPLACED", 1, 32),
+        ("fact_usage", "NO_PLAN", "HELD", 2, 24),
+    ]
+    assert_stands_as(warehouse, merged_inputs(tmp_path, tables | feeds))
+
+
 def test_versions_follow_the_files_through_the_raw_layer(spark, tmp_path):
     data_dir, warehouse = write_inputs(tmp_path, awkward_tables(seed=3)), Warehouse(spark)
     layers.load_raw(Inputs(spark, data_dir), warehouse)

@@ -20,13 +20,20 @@ def _match_plan_and_date(
     return count_matches(matched, fact.date, dates.select("date"), "dates")
 
 
+def match_dimensions(
+    rows: DataFrame, fact: Fact, customers: DataFrame, plans: DataFrame, dates: DataFrame
+) -> DataFrame:
+    """Add `customers`, `plans` and `dates`: how many rows of each dimension a fact row matches."""
+    matched = _match_plan_and_date(rows, fact, plans, dates)
+    return count_matches(matched, "customer_id", customers.select("customer_id"), "customers")
+
+
 def rejected_rows(
     rows: DataFrame, fact: Fact, customers: DataFrame, plans: DataFrame, dates: DataFrame
 ) -> DataFrame:
     """Each fact id that the mart drops, with every reason and the number of its copies."""
     needed = rows.select(fact.id, "customer_id", "plan_id", fact.date, fact.amount)
-    matched = _match_plan_and_date(needed, fact, plans, dates)
-    matched = count_matches(matched, "customer_id", customers.select("customer_id"), "customers")
+    matched = match_dimensions(needed, fact, customers, plans, dates)
     rejects = matched.where(F.least("customers", "plans", "dates") == 0)
     return rejects.groupBy(
         F.lit(fact.table).alias("source_table"),

@@ -45,6 +45,12 @@ def per_registration(totals: DataFrame, customers: DataFrame, *measures: str) ->
     return known.withColumns(weighed).select(totals.columns)
 
 
+def further_registrations(customers: DataFrame) -> DataFrame:
+    """Each id's keys but the lowest. Without their rows, a mart has every fact row once."""
+    lowest = customers.groupBy("customer_id").agg(F.min("customer_key").alias("customer_key"))
+    return customers.select("customer_key").join(lowest, "customer_key", "left_anti")
+
+
 def _with_surrogate_keys(
     rows: DataFrame, fact: Fact, customers: DataFrame, plans: DataFrame, dates: DataFrame
 ) -> DataFrame:

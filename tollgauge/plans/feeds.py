@@ -1,19 +1,21 @@
 """Keeping the marts and the leakage report current by what each feed changes.
 
 A feed touches some customers, events, customer-days and customer-months. Only their rows are worked
-out again, from the inputs and all feeds so far, and only those are written.
+out again, and only those are written. It never opens the raw facts: a new customer's rows wait in
+suspense, and other events are found in the usage mart, by their range of ids or their month.
 """
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.dates import month_of
 from tollgauge.operators import marts, merges, rating
 from tollgauge.operators.customers import CARE_RECORD_ORDER, latest_care_records
-from tollgauge.operators.joins import among
+from tollgauge.operators.joins import among, lookup
 from tollgauge.operators.reconciliation import reconcile
 from tollgauge.operators.staging import stage
 from tollgauge.plans import layers
@@ -21,20 +23,22 @@ from tollgauge.plans.layers import LEAKAGE_REPORT
 from tollgauge.sources.feed_log import FeedLog
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.storage import materialize
-from tollgauge.sources.warehouse import MARTS, MONTH_FOLDER, REPORTS, Warehouse
+from tollgauge.sources.warehouse import MARTS, MONTH_FOLDER, REPORTS, SUSPENSE, Warehouse
 
 _CUSTOMER_DAY = ["customer_id", "usage_date"]
+_CHARGE = ["usage_id", *_CUSTOMER_DAY, "expected_charge"]
 
 
 def apply_feeds(raw: Inputs, warehouse: Warehouse, period_end: date) -> tuple[FeedLog, FeedLog]:
     """Apply what is new in both feeds, and return the states before and after.
 
-    Marts and a report that the warehouse lacks for these inputs are built first. Feed files may
-    accumulate or be replaced by the next delivery; those applied last are not even read again.
+    Marts, suspense and a report that the warehouse lacks for these inputs are built first. Feed
+    files may accumulate or be replaced by the next delivery; those applied last are not read again.
     """
     built = layers.mart_lineage(raw)
     usage, bills, *_ = layers.stored_marts(raw, warehouse, (*layers.FACTS, *layers.DIMENSIONS))
     warehouse.provide(REPORTS, LEAKAGE_REPORT, built, lambda: reconcile(usage, bills))
+    layers.store_suspense(raw, warehouse)
 
     before = warehouse.feeds(built)
     feed = raw.lineage("usage_feed", "customer_feed").plus(period_end=period_end)
@@ -44,8 +48,9 @@ def apply_feeds(raw: Inputs, warehouse: Warehouse, period_end: date) -> tuple[Fe
     newcomers = step.restate_customers(period_end)
     step.restate_bills(newcomers)
     days = step.restate_events(newcomers)
-    step.restate_days(days)
-    step.restate_verdicts(days)
+    in_months = step.month_folders(days)
+    step.restate_days(days, in_months)
+    step.restate_verdicts(days, in_months)
     step.after.commit(feed)
     return before, step.after
 
@@ -70,7 +75,7 @@ class _FeedStep:
 
     def restate_bills(self, newcomers: DataFrame) -> None:
         """Bring in the lines that had no customer until now."""
-        lines = stage("fact_billing", among(self.raw.billing, newcomers))
+        lines = stage("fact_billing", among(self._suspense("bill_lines"), newcomers))
         rows = marts.billing_fact(lines, *self._dimensions())
         self.after.write("fact_billing", rows.withColumn(MONTH_FOLDER, month_of("bill_month")))
 
@@ -78,28 +83,33 @@ class _FeedStep:
         """Apply the network records, and return the customer-days that gain or lose an event."""
         arrived = rating.rate_feed(self.raw.read("usage_feed"), self.raw.plans)
         rated = self._take_newer("rated_events", arrived, "usage_id", "record_id")
-        events = materialize(merges.merged_usage(self._usage(self.before, newcomers), rated))
+        waiting = self._usage(self.before, self._suspense("events"), newcomers)
+        events = materialize(merges.merged_usage(waiting, rated))
         rows = marts.usage_fact(stage("fact_usage", events), *self._dimensions())
         rows = rows.withColumn(MONTH_FOLDER, month_of("usage_date"))
         self.after.write("fact_usage", rows, touched=events.select("usage_id").distinct())
-        replaced = self._usage(self.before, rated.select("usage_id"))
-        days = events.unionByName(replaced).select(_CUSTOMER_DAY).dropna(subset="customer_id")
-        return materialize(days.distinct())
-
-    def restate_days(self, days: DataFrame) -> None:
+        low, high = rated.agg(F.min("usage_id"), F.max("usage_id")).first()
+        nearby = self._loaded_charges(F.col("usage_id").between(low, high))
+        replaced = self._usage(self.before, nearby, rated.select("usage_id"))
+        days = events.select(_CUSTOMER_DAY).union(replaced.select(_CUSTOMER_DAY))
+        return materialize(days.dropna(subset="customer_id").distinct())
+
+    def month_folders(self, days: DataFrame) -> Column:
+        """A condition that picks the mart folders of some days; the calendar allows only a few."""
+        months = self._customer_months(days).select(MONTH_FOLDER).distinct().collect()
+        return F.col(MONTH_FOLDER).isin([month for (month,) in months])
+
+    def restate_days(self, days: DataFrame, in_months: Column) -> None:
         """Sum the charges of some customer-days again."""
         customers, *_ = self._dimensions()
-        rows = marts.daily_usage(materialize(self._usage(self.after, days)), customers)
-        self.after.write("fact_usage_daily", rows, touched=days)
-
-    def restate_verdicts(self, days: DataFrame) -> None:
-        """Reconcile the months of some customer-days again, reading only those months' folders."""
-        calendar = self.raw.dates.select(F.col("date").alias("usage_date"))
-        month = month_of("usage_date").alias(MONTH_FOLDER)
-        touched = materialize(among(days, calendar).select("customer_id", month).distinct())
-        months = [row[0] for row in touched.select(MONTH_FOLDER).distinct().collect()]
+        charges = materialize(self._usage(self.after, self._loaded_charges(in_months), days))
+        self.after.write("fact_usage_daily", marts.daily_usage(charges, customers), touched=days)
+
+    def restate_verdicts(self, days: DataFrame, in_months: Column) -> None:
+        """Reconcile the months of some customer-days again."""
+        touched = materialize(self._customer_months(days).distinct())
         facts = [
-            among(self._mart(self.after, table).where(F.col(MONTH_FOLDER).isin(months)), touched)
+            among(self._mart(self.after, table).where(in_months), touched)
             for table in ("fact_usage", "fact_billing")
         ]
         self.after.write(LEAKAGE_REPORT, reconcile(*facts), touched.toDF("customer_id", "m"))
@@ -109,10 +119,29 @@ class _FeedStep:
         known = self.before.apply(table, arrived.limit(0))
         return self.after.write(table, merges.newer_records(arrived, known, key, order_by))
 
-    def _usage(self, state: FeedLog, wanted: DataFrame) -> DataFrame:
-        """The events with some keys in a state, including those that the marts leave out."""
-        loaded = among(self.raw.usage, wanted)
-        return among(state.apply("rated_events", loaded), wanted) if state.count else loaded
+    def _customer_months(self, days: DataFrame) -> DataFrame:
+        dated = among(days, self.raw.dates.select(F.col("date").alias("usage_date")))
+        return dated.select("customer_id", month_of("usage_date").alias(MONTH_FOLDER))
+
+    def _usage(self, state: FeedLog, loaded: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The events with some keys in a state, given loaded ones that include all with those."""
+        found = among(loaded, wanted)
+        return among(state.apply("rated_events", found), wanted) if state.count else found
+
+    def _loaded_charges(self, near: Column) -> DataFrame:
+        """The loaded events in suspense, and those in the part of the mart that `near` picks."""
+        mart = self.warehouse.read_as_built(MARTS, "fact_usage").where(near)
+        keyed = mart.select("customer_key", *_CHARGE)
+        admitted = lookup(keyed, self._further_registrations, "customer_key", "left_anti")
+        return admitted.select(_CHARGE).union(self._suspense("events").select(_CHARGE))
+
+    @cached_property
+    def _further_registrations(self) -> DataFrame:
+        customers = self.warehouse.read_as_built(MARTS, "dim_customer")
+        return materialize(marts.further_registrations(customers))
+
+    def _suspense(self, table: str) -> DataFrame:
+        return self.warehouse.read_as_built(SUSPENSE, table).drop("reason")
 
     def _mart(self, state: FeedLog, table: str) -> DataFrame:
         return state.apply(table, self.warehouse.read_as_built(MARTS, table))

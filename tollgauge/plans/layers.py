@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.dates import month_of
-from tollgauge.operators import billing, marts, quality, reconciliation, staging, trends
+from tollgauge.operators import billing, marts, quality, reconciliation, staging, suspense, trends
 from tollgauge.operators.calendar import PERIOD_MONTHS
 from tollgauge.operators.joins import fits_broadcast
 from tollgauge.operators.rowsets import union_all
@@ -15,12 +15,13 @@ from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.lineage import Lineage
 from tollgauge.sources.schemas import RAW_TABLES
 from tollgauge.sources.storage import publish_view
-from tollgauge.sources.warehouse import MARTS, MONTH_FOLDER, QA, RAW, REPORTS, Warehouse
+from tollgauge.sources.warehouse import MARTS, MONTH_FOLDER, QA, RAW, REPORTS, SUSPENSE, Warehouse
 
 STAGING_VIEWS = {table: f"staging_{table}" for table in staging.LABEL_COLUMNS}
 DIMENSIONS = ("dim_customer", "dim_plan", "dim_date")
 FACTS = ("fact_usage", "fact_billing", "fact_usage_daily")
 MART_INPUTS = (*DIMENSIONS, "fact_usage", "fact_billing")
+SUSPENSE_TABLES = {"events": marts.USAGE_FACT, "bill_lines": marts.BILLING_FACT}
 LEAKAGE_REPORT = "reconcile_usage_billing"
 WATCH_LIST_VIEW = "weekly_churn_monitor"
 
@@ -100,6 +101,17 @@ def stored_marts(raw: Inputs, warehouse: Warehouse, tables: Collection[str]) ->
     return [warehouse.read_as_built(MARTS, table) for table in tables]
 
 
+def store_suspense(raw: Inputs, warehouse: Warehouse) -> None:
+    """Store the rows that the marts of these inputs leave out, unless that has been done."""
+    built, dimensions = mart_lineage(raw), (raw.customers, raw.plans, raw.dates)
+    tables = {
+        table: suspense.suspended(raw.read(fact.table), fact, *dimensions).hint("rebalance")
+        for table, fact in SUSPENSE_TABLES.items()
+        if warehouse.lineage(SUSPENSE, table) != built
+    }
+    warehouse.write_all(SUSPENSE, tables, built)
+
+
 def snapshot_ledger(raw: Inputs, warehouse: Warehouse) -> DataFrame:
     """Copy the fault ledger to the QA layer, out of reach of reports on the marts."""
     return warehouse.write(QA, "anomaly_ledger", raw.ledger)

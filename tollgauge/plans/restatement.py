@@ -6,18 +6,19 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgauge.operators import corrections, quality, reconciliation
+from tollgauge.operators import corrections, quality, reconciliation, suspense
 from tollgauge.operators.billing import CUSTOMER_MONTH
 from tollgauge.operators.calendar import PERIOD_END
+from tollgauge.operators.marts import BILLING_FACT, USAGE_FACT
 from tollgauge.operators.reconciliation import TOLERANCE
 from tollgauge.operators.rowsets import highest_key
 from tollgauge.plans.feeds import apply_feeds
-from tollgauge.plans.layers import LEAKAGE_REPORT
+from tollgauge.plans.layers import LEAKAGE_REPORT, SUSPENSE_TABLES
 from tollgauge.sources import schemas
 from tollgauge.sources.conform import conform_schema
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.storage import checkpoint
-from tollgauge.sources.warehouse import REPAIRED, REPORTS, Warehouse
+from tollgauge.sources.warehouse import MARTS, REPAIRED, REPORTS, SUSPENSE, Warehouse
 
 
 def correction_bill_run(
@@ -63,3 +64,21 @@ def incremental_refresh(
     before, after = (state.apply(LEAKAGE_REPORT, report) for state in states)
     previous = before.select(*CUSTOMER_MONTH, F.col("leakage_category").alias("previous_category"))
     return previous.join(after, CUSTOMER_MONTH, "full")
+
+
+def suspense_clearance(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, period_end: date = PERIOD_END
+) -> DataFrame:
+    """Show how much of what the marts left out the feeds have cleared, and how much they added.
+
+    Any feed that the warehouse has not seen is applied first, as by `incremental_refresh`.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, out_dir)
+    _, feeds = apply_feeds(inputs, warehouse, period_end)
+    customers = feeds.apply("dim_customer", warehouse.read_as_built(MARTS, "dim_customer"))
+    dimensions = customers, inputs.plans, inputs.dates
+    events, lines = (warehouse.read(SUSPENSE, table) for table in SUSPENSE_TABLES)
+    rated = feeds.apply("rated_events", events.drop("reason").limit(0))
+    return suspense.clearance(events, rated, USAGE_FACT, *dimensions).union(
+        suspense.clearance(lines, lines.drop("reason").limit(0), BILLING_FACT, *dimensions)
+    )

@@ -23,6 +23,7 @@ PREPARED = "prepared"
 REPAIRED = "repaired"
 RAW = "raw"
 MARTS = "marts"
+SUSPENSE = "suspense"
 FEEDS = "feeds"
 QA = "qa"
 REPORTS = "reports"
@@ -127,6 +128,9 @@ class Warehouse:
         path = self.path(layer, table)
         partition_by = [column for column in rows.columns if column == MONTH_FOLDER]
         self._written[path] = write_table(rows, path, partition_by)
+        if partition_by and not file_sizes(self.spark, f"{path}/{MONTH_FOLDER}=*"):
+            # No rows make no month folder, and a later job needs a file to learn the columns from.
+            self._written[path] = write_table(rows.limit(0), path)
         if lineage:
             lineage.write(self.spark, path)
         return self._written[path]
