@@ -7,9 +7,8 @@ suspense, and other events are found in the usage mart, by their range of ids or
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollgauge.functions.dates import month_of
@@ -48,13 +47,22 @@ def apply_feeds(raw: Inputs, warehouse: Warehouse, period_end: date) -> tuple[Fe
     newcomers = step.restate_customers(period_end)
     step.restate_bills(newcomers)
     days = step.restate_events(newcomers)
-    in_months = step.month_folders(days)
-    step.restate_days(days, in_months)
-    step.restate_verdicts(days, in_months)
+    months = step.months_of(days)
+    step.restate_days(days, months)
+    step.restate_verdicts(months)
     step.after.commit(feed)
     return before, step.after
 
 
+@dataclass(frozen=True)
+class _Months:
+    """Some customer-months, with the rows that the two fact marts were built with for them."""
+
+    keys: DataFrame
+    usage: DataFrame
+    bills: DataFrame
+
+
 @dataclass(frozen=True)
 class _FeedStep:
     """The way from one state to the next. A table can be read `after` once it is restated."""
@@ -89,62 +97,61 @@ class _FeedStep:
         rows = rows.withColumn(MONTH_FOLDER, month_of("usage_date"))
         self.after.write("fact_usage", rows, touched=events.select("usage_id").distinct())
         low, high = rated.agg(F.min("usage_id"), F.max("usage_id")).first()
-        nearby = self._loaded_charges(F.col("usage_id").between(low, high))
-        replaced = self._usage(self.before, nearby, rated.select("usage_id"))
+        nearby = self._built("fact_usage").where(F.col("usage_id").between(low, high))
+        replaced = self._usage(self.before, self._with_suspense(nearby), rated.select("usage_id"))
         days = events.select(_CUSTOMER_DAY).union(replaced.select(_CUSTOMER_DAY))
         return materialize(days.dropna(subset="customer_id").distinct())
 
-    def month_folders(self, days: DataFrame) -> Column:
-        """A condition that picks the mart folders of some days; the calendar allows only a few."""
-        months = self._customer_months(days).select(MONTH_FOLDER).distinct().collect()
-        return F.col(MONTH_FOLDER).isin([month for (month,) in months])
+    def months_of(self, days: DataFrame) -> _Months:
+        """The months of some customer-days, from one pass over only those months' folders."""
+        calendar = self.raw.dates.select(F.col("date").alias("usage_date"))
+        month = month_of("usage_date").alias(MONTH_FOLDER)
+        keys = materialize(among(days, calendar).select("customer_id", month).distinct())
+        folders = [row[0] for row in keys.select(MONTH_FOLDER).distinct().collect()]
+        usage, bills = (
+            among(self._built(table).where(F.col(MONTH_FOLDER).isin(folders)), keys)
+            for table in ("fact_usage", "fact_billing")
+        )
+        charges = materialize(usage.select("customer_key", MONTH_FOLDER, *_CHARGE))
+        return _Months(keys, charges, bills)
 
-    def restate_days(self, days: DataFrame, in_months: Column) -> None:
+    def restate_days(self, days: DataFrame, months: _Months) -> None:
         """Sum the charges of some customer-days again."""
         customers, *_ = self._dimensions()
-        charges = materialize(self._usage(self.after, self._loaded_charges(in_months), days))
-        self.after.write("fact_usage_daily", marts.daily_usage(charges, customers), touched=days)
-
-    def restate_verdicts(self, days: DataFrame, in_months: Column) -> None:
-        """Reconcile the months of some customer-days again."""
-        touched = materialize(self._customer_months(days).distinct())
-        facts = [
-            among(self._mart(self.after, table).where(in_months), touched)
-            for table in ("fact_usage", "fact_billing")
-        ]
-        self.after.write(LEAKAGE_REPORT, reconcile(*facts), touched.toDF("customer_id", "m"))
+        repeats = marts.further_registrations(self._built("dim_customer"))
+        loaded = self._with_suspense(lookup(months.usage, repeats, "customer_key", "left_anti"))
+        rows = marts.daily_usage(materialize(self._usage(self.after, loaded, days)), customers)
+        self.after.write("fact_usage_daily", rows, touched=days)
+
+    def restate_verdicts(self, months: _Months) -> None:
+        """Reconcile some customer-months again."""
+        usage = among(self.after.apply("fact_usage", months.usage), months.keys)
+        bills = among(self.after.apply("fact_billing", months.bills), months.keys)
+        touched = months.keys.toDF("customer_id", "m")
+        self.after.write(LEAKAGE_REPORT, reconcile(usage, bills), touched)
 
     def _take_newer(self, table: str, arrived: DataFrame, key: str, *order_by: str) -> DataFrame:
         """Store the records that no earlier feed has brought or overtaken."""
         known = self.before.apply(table, arrived.limit(0))
         return self.after.write(table, merges.newer_records(arrived, known, key, order_by))
 
-    def _customer_months(self, days: DataFrame) -> DataFrame:
-        dated = among(days, self.raw.dates.select(F.col("date").alias("usage_date")))
-        return dated.select("customer_id", month_of("usage_date").alias(MONTH_FOLDER))
-
     def _usage(self, state: FeedLog, loaded: DataFrame, wanted: DataFrame) -> DataFrame:
         """The events with some keys in a state, given loaded ones that include all with those."""
         found = among(loaded, wanted)
         return among(state.apply("rated_events", found), wanted) if state.count else found
 
-    def _loaded_charges(self, near: Column) -> DataFrame:
-        """The loaded events in suspense, and those in the part of the mart that `near` picks."""
-        mart = self.warehouse.read_as_built(MARTS, "fact_usage").where(near)
-        keyed = mart.select("customer_key", *_CHARGE)
-        admitted = lookup(keyed, self._further_registrations, "customer_key", "left_anti")
+    def _with_suspense(self, admitted: DataFrame) -> DataFrame:
+        """The charges of some events of the usage mart, and of all that it left out."""
         return admitted.select(_CHARGE).union(self._suspense("events").select(_CHARGE))
 
-    @cached_property
-    def _further_registrations(self) -> DataFrame:
-        customers = self.warehouse.read_as_built(MARTS, "dim_customer")
-        return materialize(marts.further_registrations(customers))
-
     def _suspense(self, table: str) -> DataFrame:
         return self.warehouse.read_as_built(SUSPENSE, table).drop("reason")
 
+    def _built(self, table: str) -> DataFrame:
+        return self.warehouse.read_as_built(MARTS, table)
+
     def _mart(self, state: FeedLog, table: str) -> DataFrame:
-        return state.apply(table, self.warehouse.read_as_built(MARTS, table))
+        return state.apply(table, self._built(table))
 
     def _dimensions(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self._mart(self.after, "dim_customer"), self.raw.plans, self.raw.dates
