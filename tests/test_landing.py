@@ -13,7 +13,7 @@ from tollgauge.plans.billing import rate_usage
 from tollgauge.plans.warehouse import load_new_files, load_raw_tables
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.landing import read_by_layout
-from tollgauge.sources.warehouse import Warehouse
+from tollgauge.sources.warehouse import QA, Warehouse
 
 DAY = date(2023, 3, 26)
 LAYOUTS = [
@@ -88,12 +88,41 @@ def test_each_file_is_loaded_once_through_failures_and_stops(spark, tmp_path, ca
     assert load() == expected(1, 2, 3, 3)
 
     (tmp_path / "warehouse/raw/fact_usage.parquet/load=2/_SUCCESS").unlink()
+    assert events(warehouse.raw.usage) == expected(1, 2)
     land(landing, "e.parquet", LAYOUTS[3])
     land(landing, "a.parquet", LAYOUTS[3])
     assert load() == events(warehouse.raw.usage) == expected(1, 2, 3, 3, 4)
     assert "1 files" in caplog.text
 
 
+def test_files_with_bad_values_are_held_back_until_they_are_mended(spark, tmp_path):
+    landing, warehouse = tmp_path / "landing", Warehouse(spark, str(tmp_path / "warehouse"))
+
+    def load():
+        loaded = events(load_new_files(spark, str(landing), warehouse.root, hold_back=True))
+        held = warehouse.read(QA, "fact_usage_held_files").collect()
+        return loaded, sorted((file.rpartition("/")[2], *fault) for file, *fault in held)
+
+    # Values spoilt on purpose, beside a sound row, in the layout of a sound file.
+    spoilt = {
+        "UNITS": ["plenty", "some", "1.25"],
+        "Usage_Date": ["2023-02-30", None, "2023-03-26"],
+        "USAGE_ID": ["5", "6", "7"],
+    }
+    odd_name = "c+d [1] 5%20 é.parquet"
+    land(landing, "a.parquet", {"usage_id": [1.5]})
+    land(landing, "b.parquet", LAYOUTS[2])
+    land(landing, odd_name, spoilt)
+    faults = [(odd_name, "units", 2, "plenty"), (odd_name, "usage_date", 1, "2023-02-30")]
+    assert load() == (expected(3), [("a.parquet", "usage_id", 1, "1.5"), *faults])
+
+    declared_units = pa.array([Decimal("1.250")], pa.decimal128(10, 3))
+    land(landing, "a.parquet", LAYOUTS[0] | {"units": declared_units})
+    assert load() == load() == (expected(1, 3), faults)
+    land(landing, odd_name, LAYOUTS[3])
+    assert load() == load() == (expected(1, 3, 4), [])
+
+
 def test_any_raw_table_can_be_loaded_by_name(spark, small_dir):
     loaded = load_new_files(spark, f"{small_dir}/dim_plan.parquet", table="dim_plan")
     assert_same_rows(records(loaded), records(Inputs(spark, small_dir).plans))

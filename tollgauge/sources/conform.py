@@ -74,6 +74,17 @@ def conform_leniently(landed: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def failed_conversions(landed: DataFrame, schema: Schema) -> Column:
+    """For each row, an array with the `column_name` and `value` of all that cannot convert."""
+    failures = [
+        F.when(each.failed, F.struct(F.lit(name), each.source.cast("string").alias("value")))
+        for name, each in _conversions(landed, schema).items()
+        if each.can_fail
+    ]
+    typed = F.array(*failures).cast("array<struct<column_name: string, value: string>>")
+    return F.array_compact(typed)
+
+
 def normalize_dates(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Reduce the named timestamp or epoch-millisecond columns to UTC days."""
     conversions = _conversions(rows, dict.fromkeys(columns, "date"))

@@ -20,6 +20,7 @@ from tollgauge.sources.storage import (
     SUCCESS_MARKER,
     file_sizes,
     is_complete,
+    is_folder,
     mark_complete,
     write_table,
 )
@@ -35,6 +36,11 @@ class GrowingTable:
     path: str
     schema: Schema
 
+    @property
+    def is_started(self) -> bool:
+        """Whether a load has begun here, so that the folder may hold part of an unfinished one."""
+        return is_folder(self.spark, f"{self.path}/_files")
+
     def read(self) -> DataFrame:
         """The rows of all complete loads."""
         folders = [f"{self.path}/load={number}" for number in self._loads()]
@@ -42,8 +48,8 @@ class GrowingTable:
             return conform_schema(self.spark.range(0), self.schema)
         return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
 
-    def load(self, landing: str) -> int:
-        """Add the files under `landing` that no load has taken, and return how many there were.
+    def pending(self, landing: str) -> DataFrame:
+        """The `landed_files` under `landing` that no load has taken.
 
         A file is known by its path. One that was rewritten since its load is logged and left out.
         """
@@ -57,6 +63,11 @@ class GrowingTable:
             if rewritten := compared.where("as_loaded <> (bytes, modified)").count():
                 _log.warning("%d files in %s changed after they were loaded", rewritten, landing)
             files = compared.where("as_loaded IS NULL").drop("as_loaded")
+        return files
+
+    def load(self, landing: str, files: DataFrame) -> int:
+        """Add some `pending` files, and return how many there were."""
+        loads = self._loads()
         number = len(loads) + 1
         files = write_table(files, f"{self.path}/_files/{number}")
         if count := files.count():

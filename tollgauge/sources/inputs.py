@@ -7,6 +7,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tollgauge.sources.conform import conform_schema
+from tollgauge.sources.growing_table import GrowingTable
 from tollgauge.sources.landing import file_versions, read_by_layout
 from tollgauge.sources.lineage import Lineage
 from tollgauge.sources.schemas import INPUT_TABLES, ddl
@@ -30,10 +31,12 @@ class Inputs:
         return self.elsewhere.get(table, f"{self.folder}/{table}.parquet")
 
     def read(self, table: str) -> DataFrame:
-        """Read a table that already has its declared types."""
+        """Read a table that already has its declared types, without any unfinished load."""
         if is_emptied(self.spark, self.path(table)):
             raise FileNotFoundError(f"{self.path(table)} holds no files; was its load cut short?")
         schema = INPUT_TABLES[table]
+        if (growing := GrowingTable(self.spark, self.path(table), schema)).is_started:
+            return growing.read()
         return self.spark.read.schema(ddl(schema)).parquet(self.path(table)).select(*schema)
 
     def landed(self, table: str, convert: Callable[[DataFrame], DataFrame]) -> DataFrame:

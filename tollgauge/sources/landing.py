@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tollgauge.sources.conform import conform_schema, failed_conversions
+from tollgauge.sources.schemas import Schema
 from tollgauge.sources.storage import file_state, is_folder
 
 _FAN_OUT = 16
+_FAULTS = {"file": "string", "column_name": "string", "value": "string"}
 _PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -68,6 +71,21 @@ def read_by_layout(
     return [reader().schema(schema).parquet(*paths) for schema, paths in groups.items()]
 
 
+def conversion_faults(spark: SparkSession, folder: str, files: DataFrame, to: Schema) -> DataFrame:
+    """Per `file` and `column_name`: how many `bad_values` cannot take their type, and an `example`.
+
+    `files` are some of the folder's `landed_files`. Only columns that need converting are read.
+    """
+    # The metadata has the path as a URI, in which a plus sign stands for itself.
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    layouts = [] if files.isEmpty() else read_by_layout(spark, folder, files)
+    found = (rows.select(file, F.inline(failed_conversions(rows, to))) for rows in layouts)
+    faults = reduce(DataFrame.union, found, conform_schema(spark.range(0), _FAULTS))
+    return faults.groupBy("file", "column_name").agg(
+        F.count("*").alias("bad_values"), F.min("value").alias("example")
+    )
+
+
 def _common_schema(reader: DataFrameReader, paths: Sequence[str]) -> StructType | None:
     """All the files' columns, or None if they disagree on the type of one."""
     try:
