@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, defined_rows, records, run_sql, write_inputs
+from tests.support import assert_same_rows, defined_rows, merged_inputs, records, write_inputs
 from tollgauge.plans import churn, layers
 from tollgauge.plans.leakage import reconcile_usage_billing
 from tollgauge.plans.restatement import incremental_refresh, suspense_clearance
@@ -28,17 +28,6 @@ MAINTAINED = {
 MILLIS_PER_DAY = 86_400_000
 
 
-def merged_inputs(folder, tables):
-    """An input folder in which both feeds have been merged into the tables."""
-    data_dir = write_inputs(folder / "with feeds", tables)
-    untouched = run_sql(data_dir, "FROM fact_usage ANTI JOIN usage_feed USING (usage_id)")
-    merged = {
-        "dim_customer": defined_rows(data_dir, "merge_customer_updates"),
-        "fact_usage": untouched + defined_rows(data_dir, "rate_usage"),
-    }
-    return write_inputs(folder / "merged", tables | merged)
-
-
 def assert_stands_as(warehouse, data_dir):
     for table, name in MAINTAINED.items():
         stored = records(warehouse.read(*table).drop(MONTH_FOLDER))

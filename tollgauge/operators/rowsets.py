@@ -33,6 +33,19 @@ def distinct_events(usage: DataFrame, *columns: Column | str) -> DataFrame:
     return without_copies(usage.select("usage_id", *columns), ["usage_id"])
 
 
+def changed_rows(earlier: DataFrame, later: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in which two states of a table differ, as the structs `earlier` and `later`.
+
+    Each state has one row per key, where null is a value like any other. A missing row is null.
+    """
+
+    def keyed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(F.struct(*keys).alias("key"), F.struct(*earlier.columns).alias(name))
+
+    both = keyed(earlier, "earlier").join(keyed(later, "later"), "key", "full")
+    return both.where("earlier IS DISTINCT FROM later").drop("key")
+
+
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate of a whole table, as a scalar subquery that any other table can use."""
     return rows.agg(aggregate).scalar()

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tollgauge.operators.rowsets import union_all
 from tollgauge.sources.inputs import Inputs
 from tollgauge.sources.lineage import Lineage
 from tollgauge.sources.schemas import RAW_TABLES
-from tollgauge.sources.storage import publish_view
+from tollgauge.sources.storage import publish_view, side_by_side
 from tollgauge.sources.warehouse import MARTS, MONTH_FOLDER, QA, RAW, REPORTS, SUSPENSE, Warehouse
 
 STAGING_VIEWS = {table: f"staging_{table}" for table in staging.LABEL_COLUMNS}
@@ -23,6 +24,9 @@ FACTS = ("fact_usage", "fact_billing", "fact_usage_daily")
 MART_INPUTS = (*DIMENSIONS, "fact_usage", "fact_billing")
 SUSPENSE_TABLES = {"events": marts.USAGE_FACT, "bill_lines": marts.BILLING_FACT}
 LEAKAGE_REPORT = "reconcile_usage_billing"
+ROLLING_REPORT = "rolling_usage_rows"
+DROPS_REPORT = "revenue_drops"
+TREND_REPORTS = (ROLLING_REPORT, DROPS_REPORT)
 WATCH_LIST_VIEW = "weekly_churn_monitor"
 
 
@@ -139,15 +143,31 @@ def validate_load(raw: Inputs, warehouse: Warehouse, months: int = PERIOD_MONTHS
     return warehouse.write(QA, "load_validation", union_all(checks))
 
 
+def trend_lineage(marts_built: Lineage) -> Lineage:
+    """The lineage of the `TREND_REPORTS`. Its own version gives them their own log of changes."""
+    return marts_built.plus(rolling_days=trends.ROLLING_DAYS, drop_threshold=trends.DROP_THRESHOLD)
+
+
+def trend_definition(warehouse: Warehouse, report: str) -> DataFrame:
+    """The rows that one of the `TREND_REPORTS` should hold for the marts as they were built."""
+    if report == ROLLING_REPORT:
+        return trends.rolling_usage_rows(warehouse.read_as_built(MARTS, "fact_usage_daily"))
+    bills = warehouse.read_as_built(MARTS, "fact_billing")
+    return trends.revenue_drops(billing.monthly_revenue(bills))
+
+
 def store_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """Replace the leakage and trend reports from the marts as they were built."""
-    usage, bills, daily = (warehouse.read_as_built(MARTS, table) for table in FACTS)
-    reports = {
-        LEAKAGE_REPORT: reconciliation.reconcile(usage, bills),
-        "revenue_drops": trends.revenue_drops(billing.monthly_revenue(bills)),
-        "rolling_usage_rows": trends.rolling_usage_rows(daily),
-    }
-    return warehouse.write_all(REPORTS, reports, warehouse.common_lineage(MARTS, FACTS))
+    usage, bills, _ = (warehouse.read_as_built(MARTS, table) for table in FACTS)
+    built = warehouse.common_lineage(MARTS, FACTS)
+    leakage = {LEAKAGE_REPORT: reconciliation.reconcile(usage, bills)}
+    trending = {report: trend_definition(warehouse, report) for report in TREND_REPORTS}
+    leakage, trending = side_by_side(
+        warehouse.spark,
+        partial(warehouse.write_all, REPORTS, leakage, built),
+        partial(warehouse.write_all, REPORTS, trending, trend_lineage(built)),
+    )
+    return leakage | trending
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

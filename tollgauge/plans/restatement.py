@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgauge.operators import corrections, quality, reconciliation, suspense
+from tollgauge.operators import corrections, quality, reconciliation, suspense, trends
 from tollgauge.operators.billing import CUSTOMER_MONTH
 from tollgauge.operators.calendar import PERIOD_END
 from tollgauge.operators.marts import BILLING_FACT, USAGE_FACT
@@ -14,6 +14,7 @@ from tollgauge.operators.reconciliation import TOLERANCE
 from tollgauge.operators.rowsets import highest_key
 from tollgauge.plans.feeds import apply_feeds
 from tollgauge.plans.layers import LEAKAGE_REPORT, SUSPENSE_TABLES
+from tollgauge.plans.trend_feeds import follow_feeds
 from tollgauge.sources import schemas
 from tollgauge.sources.conform import conform_schema
 from tollgauge.sources.inputs import Inputs
@@ -66,6 +67,20 @@ def incremental_refresh(
     return previous.join(after, CUSTOMER_MONTH, "full")
 
 
+def trend_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, period_end: date = PERIOD_END
+) -> DataFrame:
+    """Restate the stored rolling usage and revenue drops after feeds, and list what has moved.
+
+    Any feed that the warehouse has not seen is applied first, as by `incremental_refresh`. The
+    reports then take in all feeds since their last refresh at once. A stopped refresh changes
+    nothing, and a repeated one lists nothing.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    _, marts = apply_feeds(Inputs(spark, data_dir), warehouse, period_end)
+    return trends.moved_figures(*follow_feeds(warehouse, marts))
+
+
 def suspense_clearance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, period_end: date = PERIOD_END
 ) -> DataFrame:

@@ -29,6 +29,8 @@ CHANGE_KEYS = {
     "fact_billing": ("bill_id",),
     "fact_usage_daily": ("customer_id", "usage_date"),
     "reconcile_usage_billing": ("customer_id", "m"),
+    "rolling_usage_rows": ("customer_key", "usage_date"),
+    "revenue_drops": ("customer_id", "bill_month"),
 }
 
 _FEED = "feed_number"
@@ -59,15 +61,19 @@ class FeedLog:
         """The lineage of this state, or None until its last feed is committed."""
         return Lineage.read(self.spark, f"{self.folder}/{self.count}") if self.count else self.built
 
-    def apply(self, table: str, built: DataFrame) -> DataFrame:
-        """A table's rows in this state, given those that it was built with."""
-        if not self.count or table not in CHANGE_KEYS:
+    def changes(self, table: str, schema: StructType, since: int = 0) -> DataFrame:
+        """All that the feeds after the first `since` wrote to a table; a removal has only a key."""
+        schema = StructType(list(schema)).add(_FEED, "integer").add(_REMOVED, "boolean")
+        paths = [self._path(number, table) for number in range(since + 1, self.count + 1)]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def apply(self, table: str, built: DataFrame, since: int = 0) -> DataFrame:
+        """A table's rows in this state, given those as built, or as after `since` feeds."""
+        if self.count == since or table not in CHANGE_KEYS:
             return built
-        schema = StructType(list(built.schema)).add(_FEED, "integer").add(_REMOVED, "boolean")
-        paths = [self._path(number, table) for number in range(1, self.count + 1)]
-        changes, keys = self.spark.read.schema(schema).parquet(*paths), CHANGE_KEYS[table]
+        changes, keys = self.changes(table, built.schema, since), CHANGE_KEYS[table]
         latest = changes.groupBy(*keys).agg(F.max(_FEED).alias(_FEED))
-        if self.count > 1:
+        if self.count - since > 1:
             changes = _matching(changes, latest, [*keys, _FEED], "left_semi")
         changed = changes.where(~F.col(_REMOVED)).select(built.columns)
         return _matching(built, latest, keys, "left_anti").union(changed)
