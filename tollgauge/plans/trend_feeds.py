@@ -11,17 +11,16 @@ from pyspark.sql import DataFrame
 
 from tollgauge.operators import billing, trends
 from tollgauge.operators.joins import among
+from tollgauge.operators.marts import with_customer_keys
 from tollgauge.operators.rowsets import changed_rows
+from tollgauge.operators.screens import Screen
 from tollgauge.plans import layers
 from tollgauge.plans.layers import DROPS_REPORT, ROLLING_REPORT, TREND_REPORTS
-from tollgauge.sources.feed_log import CHANGE_KEYS, FeedLog
+from tollgauge.sources.feed_log import CHANGE_KEYS, REMOVED, FeedLog
 from tollgauge.sources.lineage import Lineage
 from tollgauge.sources.storage import materialize, side_by_side
 from tollgauge.sources.warehouse import MARTS, REPORTS, Warehouse
 
-# Some customers' rows of a report: as they are stored, and as they should be.
-_Restatement = tuple[DataFrame, DataFrame]
-
 
 def follow_feeds(warehouse: Warehouse, marts: FeedLog) -> list[DataFrame]:
     """Bring the `TREND_REPORTS` to a state of the marts, and return the `changed_rows` of each.
@@ -41,11 +40,14 @@ def follow_feeds(warehouse: Warehouse, marts: FeedLog) -> list[DataFrame]:
         return [changed_rows(rows, rows, CHANGE_KEYS[report]) for report, rows in empty.items()]
 
     bills = warehouse.read_as_built(MARTS, "fact_billing")
-    restatements = {ROLLING_REPORT: _rolling_usage, DROPS_REPORT: partial(_revenue_drops, bills)}
+    customers = marts.apply("dim_customer", warehouse.read_as_built(MARTS, "dim_customer"))
+    restatements = {
+        ROLLING_REPORT: partial(_rolling_usage, customers),
+        DROPS_REPORT: partial(_revenue_drops, bills),
+    }
 
     def restate(report: str) -> DataFrame:
-        earlier, later = restatements[report](stored(report), marts, seen)
-        changed = materialize(changed_rows(earlier, later, CHANGE_KEYS[report]))
+        changed = materialize(restatements[report](stored(report), marts, seen))
         gone = changed.where("later IS NULL").select("earlier.*")
         after.write(report, changed.where("later IS NOT NULL").select("later.*"), touched=gone)
         return changed
@@ -55,20 +57,24 @@ def follow_feeds(warehouse: Warehouse, marts: FeedLog) -> list[DataFrame]:
     return changes
 
 
-def _rolling_usage(report: DataFrame, marts: FeedLog, seen: int) -> _Restatement:
+def _rolling_usage(customers: DataFrame, report: DataFrame, marts: FeedLog, seen: int) -> DataFrame:
     """The report has each day's charge beside its sum, so the daily mart is not opened."""
-    day = ["customer_key", "customer_id", "usage_date", "daily_charge"]
-    changed_days = marts.changes("fact_usage_daily", report.select(day).schema, seen)
-    earlier = materialize(among(report, _customers_in(changed_days)))
-    daily = marts.apply("fact_usage_daily", earlier.select(day), seen)
-    return earlier, trends.rolling_usage_rows(daily)
+    no_days = report.select("customer_key", "customer_id", "usage_date", "daily_charge").limit(0)
+    changed_days = marts.changes("fact_usage_daily", no_days.schema, seen)
+    removed = changed_days.where(REMOVED).select("customer_id", "usage_date")
+    added = marts.apply("fact_usage_daily", no_days, seen)
+    earlier = Screen.of(_customers_in(changed_days)).candidates(report)
+    return trends.rolling_changes(earlier, with_customer_keys(removed, customers), added)
 
 
-def _revenue_drops(bills: DataFrame, report: DataFrame, marts: FeedLog, seen: int) -> _Restatement:
+def _revenue_drops(bills: DataFrame, report: DataFrame, marts: FeedLog, seen: int) -> DataFrame:
     """Feeds only ever add bill lines, so every change names its customer."""
     customers = _customers_in(marts.changes("fact_billing", bills.schema, seen))
-    lines = among(marts.apply("fact_billing", bills), customers)
-    return among(report, customers), trends.revenue_drops(billing.monthly_revenue(lines))
+    screen = Screen.of(customers)
+    lines = among(marts.apply("fact_billing", screen.candidates(bills)), customers)
+    earlier = among(screen.candidates(report), customers)
+    later = trends.revenue_drops(billing.monthly_revenue(lines))
+    return changed_rows(earlier, later, CHANGE_KEYS[DROPS_REPORT])
 
 
 def _customers_in(changes: DataFrame) -> DataFrame:
