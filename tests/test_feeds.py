@@ -7,8 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, defined_rows, merged_inputs, records, write_inputs
+from tests.support import (
+    assert_same_rows,
+    defined_rows,
+    executed_plans,
+    merged_inputs,
+    records,
+    session_settings,
+    write_inputs,
+)
+from tollgauge.operators import screens
+from tollgauge.operators.calendar import PERIOD_END
 from tollgauge.plans import churn, layers
+from tollgauge.plans.feeds import apply_feeds
 from tollgauge.plans.leakage import reconcile_usage_billing
 from tollgauge.plans.restatement import incremental_refresh, suspense_clearance
 from tollgauge.plans.warehouse import mart_dimensions, warehouse_refresh
@@ -116,6 +127,21 @@ def test_a_moved_event_writes_only_its_own_days_and_months(spark, tmp_path):
     assert days.collect() == [(date(2023, 6, 2),)]
 
 
+def test_a_feed_filters_the_usage_mart_in_place(spark, as_if_huge, tmp_path, monkeypatch):
+    tables, warehouse = awkward_tables(seed=3), Warehouse(spark, str(tmp_path / "warehouse"))
+    raw = Inputs(spark, write_inputs(tmp_path / "landing", tables))
+    # Overfull screens pass many untouched rows, which must change nothing.
+    monkeypatch.setattr(screens, "_MAX_BLOCKS", 1)
+    settings = {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "1000"}
+    with session_settings(spark, settings):
+        plans = executed_plans(spark, lambda: apply_feeds(raw, warehouse, PERIOD_END))
+    mart = warehouse.path(MARTS, "fact_usage")
+    _build, _report, *feed_scans = (plan for plan in plans if mart in plan)
+    assert len(feed_scans) == 2
+    assert not any("Exchange hashpartitioning" in plan for plan in feed_scans)
+    assert_stands_as(warehouse, merged_inputs(tmp_path, tables))
+
+
 def test_suspense_clears_without_opening_the_raw_facts(spark, tmp_path, monkeypatch):
     def event(usage_id, customer_id, charge, plan_id="LONER"):
         placed = {"customer_id": customer_id, "usage_date": "2023-05-31", "plan_id": plan_id}

@@ -3,10 +3,14 @@
 A feed touches some customers, events, customer-days and customer-months. Only their rows are worked
 out again, and only those are written. It never opens the raw facts: a new customer's rows wait in
 suspense, and other events are found in the usage mart, by their range of ids or their month.
+
+The marts are scanned but not shuffled. A `Screen` picks the rows that may be touched, those are
+summed, and only the sums are matched exactly with the touched days and months.
 """
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +18,15 @@ from pyspark.sql import functions as F
 from tollgauge.functions.dates import month_of
 from tollgauge.operators import marts, merges, rating
 from tollgauge.operators.customers import CARE_RECORD_ORDER, latest_care_records
-from tollgauge.operators.joins import among, lookup
+from tollgauge.operators.joins import Pinned, among
 from tollgauge.operators.reconciliation import reconcile
+from tollgauge.operators.screens import Screen
 from tollgauge.operators.staging import stage
 from tollgauge.plans import layers
 from tollgauge.plans.layers import LEAKAGE_REPORT
-from tollgauge.sources.feed_log import FeedLog
+from tollgauge.sources.feed_log import REMOVED, FeedLog
 from tollgauge.sources.inputs import Inputs
-from tollgauge.sources.storage import materialize
+from tollgauge.sources.storage import materialize, side_by_side
 from tollgauge.sources.warehouse import MARTS, MONTH_FOLDER, REPORTS, SUSPENSE, Warehouse
 
 _CUSTOMER_DAY = ["customer_id", "usage_date"]
@@ -36,8 +41,11 @@ def apply_feeds(raw: Inputs, warehouse: Warehouse, period_end: date) -> tuple[Fe
     """
     built = layers.mart_lineage(raw)
     usage, bills, *_ = layers.stored_marts(raw, warehouse, (*layers.FACTS, *layers.DIMENSIONS))
-    warehouse.provide(REPORTS, LEAKAGE_REPORT, built, lambda: reconcile(usage, bills))
-    layers.store_suspense(raw, warehouse)
+    side_by_side(
+        warehouse.spark,
+        partial(warehouse.provide, REPORTS, LEAKAGE_REPORT, built, lambda: reconcile(usage, bills)),
+        partial(layers.store_suspense, raw, warehouse),
+    )
 
     before = warehouse.feeds(built)
     feed = raw.lineage("usage_feed", "customer_feed").plus(period_end=period_end)
@@ -46,20 +54,28 @@ def apply_feeds(raw: Inputs, warehouse: Warehouse, period_end: date) -> tuple[Fe
     step = _FeedStep(raw, warehouse, before, before.begin())
     newcomers = step.restate_customers(period_end)
     step.restate_bills(newcomers)
-    days = step.restate_events(newcomers)
-    months = step.months_of(days)
-    step.restate_days(days, months)
-    step.restate_verdicts(months)
+    days, event_ids = step.restate_events(newcomers)
+    months = step.months_of(days, event_ids)
+    side_by_side(
+        warehouse.spark,
+        partial(step.restate_days, days, months),
+        partial(step.restate_verdicts, months),
+    )
     step.after.commit(feed)
     return before, step.after
 
 
 @dataclass(frozen=True)
 class _Months:
-    """Some customer-months, with the rows that the two fact marts were built with for them."""
+    """Some customer-months, with the rows of the two built fact marts that pass their `screen`.
+
+    No feed has touched the `settled` events, whereas one may have replaced the `revisable` ones.
+    """
 
     keys: DataFrame
-    usage: DataFrame
+    screen: Screen
+    settled: DataFrame
+    revisable: DataFrame
     bills: DataFrame
 
 
@@ -87,8 +103,11 @@ class _FeedStep:
         rows = marts.billing_fact(lines, *self._dimensions())
         self.after.write("fact_billing", rows.withColumn(MONTH_FOLDER, month_of("bill_month")))
 
-    def restate_events(self, newcomers: DataFrame) -> DataFrame:
-        """Apply the network records, and return the customer-days that gain or lose an event."""
+    def restate_events(self, newcomers: DataFrame) -> tuple[DataFrame, Screen]:
+        """Apply the network records, and return the customer-days that gain or lose an event.
+
+        With them comes a screen for the ids of all events that this or an earlier feed touched.
+        """
         arrived = rating.rate_feed(self.raw.read("usage_feed"), self.raw.plans)
         rated = self._take_newer("rated_events", arrived, "usage_id", "record_id")
         waiting = self._usage(self.before, self._suspense("events"), newcomers)
@@ -96,39 +115,53 @@ class _FeedStep:
         rows = marts.usage_fact(stage("fact_usage", events), *self._dimensions())
         rows = rows.withColumn(MONTH_FOLDER, month_of("usage_date"))
         self.after.write("fact_usage", rows, touched=events.select("usage_id").distinct())
+        touched = self.after.changes("fact_usage", rows.schema).where(REMOVED)
+        event_ids = Screen.of(touched.select("usage_id"))
         low, high = rated.agg(F.min("usage_id"), F.max("usage_id")).first()
         nearby = self._built("fact_usage").where(F.col("usage_id").between(low, high))
-        replaced = self._usage(self.before, self._with_suspense(nearby), rated.select("usage_id"))
+        loaded = materialize(event_ids.candidates(self._with_suspense(nearby)))
+        replaced = self._usage(self.before, loaded, rated.select("usage_id"))
         days = events.select(_CUSTOMER_DAY).union(replaced.select(_CUSTOMER_DAY))
-        return materialize(days.dropna(subset="customer_id").distinct())
+        return materialize(days.dropna(subset="customer_id").distinct()), event_ids
 
-    def months_of(self, days: DataFrame) -> _Months:
+    def months_of(self, days: DataFrame, event_ids: Screen) -> _Months:
         """The months of some customer-days, from one pass over only those months' folders."""
         calendar = self.raw.dates.select(F.col("date").alias("usage_date"))
         month = month_of("usage_date").alias(MONTH_FOLDER)
         keys = materialize(among(days, calendar).select("customer_id", month).distinct())
         folders = [row[0] for row in keys.select(MONTH_FOLDER).distinct().collect()]
+        screen = Screen.of(keys)
         usage, bills = (
-            among(self._built(table).where(F.col(MONTH_FOLDER).isin(folders)), keys)
+            screen.candidates(self._built(table).where(F.col(MONTH_FOLDER).isin(folders)))
             for table in ("fact_usage", "fact_billing")
         )
-        charges = materialize(usage.select("customer_key", MONTH_FOLDER, *_CHARGE))
-        return _Months(keys, charges, bills)
+        charges = usage.select("customer_key", MONTH_FOLDER, *_CHARGE)
+        marked = materialize(event_ids.mark(charges, "revisable"))
+        settled, revisable = (
+            marked.where(part).select(charges.columns) for part in ("NOT revisable", "revisable")
+        )
+        return _Months(keys, screen, settled, revisable, bills)
 
     def restate_days(self, days: DataFrame, months: _Months) -> None:
         """Sum the charges of some customer-days again."""
         customers, *_ = self._dimensions()
-        repeats = marts.further_registrations(self._built("dim_customer"))
-        loaded = self._with_suspense(lookup(months.usage, repeats, "customer_key", "left_anti"))
-        rows = marts.daily_usage(materialize(self._usage(self.after, loaded, days)), customers)
-        self.after.write("fact_usage_daily", rows, touched=days)
+        repeats = Pinned.of(marts.further_registrations(self._built("dim_customer")))
+        settled, revisable = (
+            rows.join(repeats.join_side, "customer_key", "left_anti").select(_CHARGE)
+            for rows in (months.settled, months.revisable)
+        )
+        usage = settled.union(self.after.apply("rated_events", self._with_suspense(revisable)))
+        rows = marts.daily_usage(Screen.of(days).candidates(usage), customers)
+        self.after.write("fact_usage_daily", among(materialize(rows), days), touched=days)
 
     def restate_verdicts(self, months: _Months) -> None:
         """Reconcile some customer-months again."""
-        usage = among(self.after.apply("fact_usage", months.usage), months.keys)
-        bills = among(self.after.apply("fact_billing", months.bills), months.keys)
+        revised = months.screen.candidates(self.after.apply("fact_usage", months.revisable))
+        bills = months.screen.candidates(self.after.apply("fact_billing", months.bills))
+        verdicts = reconcile(months.settled.union(revised), bills)
         touched = months.keys.toDF("customer_id", "m")
-        self.after.write(LEAKAGE_REPORT, reconcile(usage, bills), touched)
+        wanted = verdicts.join(touched, touched.columns)
+        self.after.write(LEAKAGE_REPORT, wanted, touched)
 
     def _take_newer(self, table: str, arrived: DataFrame, key: str, *order_by: str) -> DataFrame:
         """Store the records that no earlier feed has brought or overtaken."""
