@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tollgauge.functions.dates import month_of
 from tollgauge.functions.money import total
+from tollgauge.operators.customers import registration_counts
 from tollgauge.operators.joins import count_matches
 from tollgauge.operators.load_audits import match_dimensions
 from tollgauge.operators.marts import Fact
 from tollgauge.operators.rowsets import union_all
+from tollgauge.operators.screens import Screen
+from tollgauge.sources.storage import materialize
 
 NO_PLAN = "NO_PLAN"
 NO_DATE = "NO_DATE"
@@ -24,6 +27,21 @@ HELD = "HELD"
 ADDED = "ADDED"
 
 
+def suspects(
+    rows: DataFrame, fact: Fact, customers: DataFrame, plans: DataFrame, dates: DataFrame
+) -> DataFrame:
+    """All the rows that are `suspended`, and few others. Only customer ids are shuffled."""
+    ids = rows.select("customer_id").distinct()
+    # Spark would move an anti join ahead of the de-duplication, and shuffle every row's id.
+    counted = ids.join(registration_counts(customers), "customer_id", "left")
+    unknown = materialize(counted.where(F.isnull("registrations")).select("customer_id"))
+    matched = Screen.of(unknown).mark(rows, "may_be_unknown")
+    matched = count_matches(matched, "plan_id", plans.select("plan_id"), "plans")
+    matched = count_matches(matched, fact.date, dates.select("date"), "dates")
+    doubtful = matched.where("may_be_unknown OR plans = 0 OR dates = 0")
+    return materialize(doubtful.select(rows.columns))
+
+
 def suspended(
     rows: DataFrame, fact: Fact, customers: DataFrame, plans: DataFrame, dates: DataFrame
 ) -> DataFrame:

@@ -108,12 +108,15 @@ def stored_marts(raw: Inputs, warehouse: Warehouse, tables: Collection[str]) ->
 def store_suspense(raw: Inputs, warehouse: Warehouse) -> None:
     """Store the rows that the marts of these inputs leave out, unless that has been done."""
     built, dimensions = mart_lineage(raw), (raw.customers, raw.plans, raw.dates)
-    tables = {
-        table: suspense.suspended(raw.read(fact.table), fact, *dimensions).hint("rebalance")
-        for table, fact in SUSPENSE_TABLES.items()
-        if warehouse.lineage(SUSPENSE, table) != built
-    }
-    warehouse.write_all(SUSPENSE, tables, built)
+
+    def store(table: str) -> None:
+        fact = SUSPENSE_TABLES[table]
+        rows = suspense.suspects(raw.read(fact.table), fact, *dimensions)
+        held = suspense.suspended(rows, fact, *dimensions)
+        warehouse.write(SUSPENSE, table, held.hint("rebalance"), built)
+
+    stale = [table for table in SUSPENSE_TABLES if warehouse.lineage(SUSPENSE, table) != built]
+    side_by_side(warehouse.spark, *[partial(store, table) for table in stale])
 
 
 def snapshot_ledger(raw: Inputs, warehouse: Warehouse) -> DataFrame:
