@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -14,6 +15,7 @@ from tests.support import (
     records,
     session_settings,
 )
+from tollgauge.operators import marts
 from tollgauge.operators.joins import Bucketed
 from tollgauge.operators.rowsets import distinct_events
 from tollgauge.plans import audits, churn, faults, leakage, pricing, quality, trends, warehouse
@@ -55,6 +57,29 @@ def test_rolling_spend_joins_customers_on_the_partitioning_of_its_window(
     assert plan.count("Window ") == 1
 
 
+@pytest.mark.parametrize("job", [warehouse.mart_usage_fact, warehouse.mart_billing_fact])
+def test_month_folders_cost_no_shuffle_or_sort(spark, as_if_huge, small_dir, tmp_path, job):
+    with session_settings(spark, {"spark.sql.ui.explainMode": "simple"}):
+        plans = executed_plans(spark, lambda: job(spark, small_dir, str(tmp_path)))
+    assert not re.search(r"(Exchange|Sort) .*fact_month", "".join(plans))
+    files = tmp_path.glob("marts/*/fact_month=*/*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_daily_usage_sums_and_joins_on_one_shuffle_of_the_events(spark, small_dir):
+    raw = Inputs(spark, small_dir)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        days = marts.daily_usage(marts.charges_by_customer(raw.usage), raw.customers)
+        assert physical_plan(days).count("Exchange") == 2
+
+
+def test_a_heavy_account_is_summed_before_it_is_placed(spark, as_if_huge):
+    day = "date_from_unix_date(int(id % 3)) AS usage_date"
+    events = spark.range(3_000).selectExpr("'fleet' AS customer_id", day, "1.50 AS expected_charge")
+    placed = marts.charges_by_customer(events)
+    assert [row.expected_charge for row in placed.collect()] == [1_500] * 3
+
+
 def test_both_price_lists_are_broadcast_under_a_tight_limit(spark, small_dir):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
         plan = physical_plan(pricing.tariff_change_impact(spark, small_dir))
