@@ -15,10 +15,10 @@ from tollgauge.streaming.rolling import rolling_spend
 def deliver(spark, tmp_path):
     """Land some events, and return the changed rows and each stateful step's updated keys."""
 
-    def run(events):
+    def run(events, **options):
         landing, changed = str(tmp_path / "landing"), []
         events.coalesce(1).write.parquet(landing, mode="append")
-        spend = rolling_spend(spark.readStream.schema(events.schema).parquet(landing), 3)
+        spend = rolling_spend(spark.readStream.schema(events.schema).parquet(landing), 3, **options)
         spend = spend.withColumn("customer_id", spend["customer_id"].cast("binary"))
         writer = spend.writeStream.foreachBatch(lambda rows, _: changed.extend(rows.collect()))
         query = writer.trigger(availableNow=True).start(
@@ -51,6 +51,20 @@ def test_a_small_batch_updates_only_its_own_keys(spark, deliver):
     assert changed == {b"A": (may(4), 3, 10)} and updated == [1, 2]
 
 
+def test_customers_who_share_a_state_keep_their_own_windows(spark, deliver):
+    first = [(number, f"C{number}", may(1), number) for number in range(50)]
+    changed, updated = deliver(events(spark, *first), groups=2)
+    assert changed == {b"C%d" % number: (may(1), 1, number) for number in range(50)}
+    assert updated == [2, 50]
+
+    changed, _ = deliver(events(spark, (50, "C0", may(9), 7)), groups=2)
+    assert changed == {b"C0": (may(9), 1, 7)}
+    later = [(100 + number, f"C{number}", may(3), 1) for number in range(50)]
+    changed, _ = deliver(events(spark, *later), groups=2)
+    assert changed.pop(b"C0") == (may(9), 1, 7)
+    assert changed == {b"C%d" % number: (may(3), 2, number + 1) for number in range(1, 50)}
+
+
 def test_heavy_accounts_copies_and_odd_values_are_exact(spark, deliver):
     most = Decimal("9999999999.99")
     heavy = [(number, "fleet", may(1 + number % 3), most) for number in range(25_000)]

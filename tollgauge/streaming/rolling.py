@@ -1,14 +1,20 @@
 """Each customer's spend over a moving window of days, kept in Spark's keyed state store.
 
-A micro-batch looks up only the event ids and the customers that it brings, so its work follows its
-own size and not that of the history. Spark combines no rows ahead of these two stateful steps, so
-each Arrow batch is reduced first: a heavy account or a much-repeated event then fills no task.
+A micro-batch looks up only the event ids and the groups of customers that it brings. Spark combines
+no rows ahead of these two stateful steps, so each Arrow batch is reduced first: a heavy account or
+a much-repeated event then fills no task.
+
+Handing a state to Python costs far more than moving a window, so customers share a state by the
+hash of their id, and money travels as whole cents.
 
 The functions that tasks run are nested, so that executors need no copy of this package.
 """
 
-from collections import Counter
+import json
+from collections import defaultdict
 from collections.abc import Iterator
+from decimal import Decimal
+from itertools import chain
 
 import pandas as pd
 import pyarrow as pa
@@ -16,48 +22,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tollgauge.functions.money import TOTAL
+from tollgauge.functions.money import AMOUNT, TOTAL
 from tollgauge.operators.trends import ROLLING_DAYS
 from tollgauge.sources.schemas import ddl
 
-_WINDOW_FIELDS = f"days array<int>, charges array<{TOTAL}>"
+STATE_GROUPS = 65_536
+
+# JSON, from each customer's id in hexadecimal to their pairs of day and cents.
+_STATE_FIELDS = "windows string"
+# So many amounts, in cents, cannot overflow a 64-bit sum.
+_ROWS_PER_SUM = 1_000_000
 _SPEND = {"customer": "binary", "last_day": "int", "usage_days": "bigint", "charge": TOTAL}
 
 
-def rolling_spend(events: DataFrame, window_days: int = ROLLING_DAYS) -> DataFrame:
+def rolling_spend(
+    events: DataFrame, window_days: int = ROLLING_DAYS, groups: int = STATE_GROUPS
+) -> DataFrame:
     """An update stream of `customer_id`, `last_usage_date`, `usage_days` and `charge`.
 
     A customer's window is the `window_days` up to their latest usage. It only ever moves forward,
     so their state is at most that many daily sums. Each `usage_id` counts once, however late it is
     repeated. Events without a customer or a date are ignored, and a null charge is 0.
+
+    Customers are kept in at most `groups` states. A stream must keep the number that it began with.
     """
     if window_days < 1:
         raise ValueError("a window needs at least one day")
 
     def advance(
-        key: tuple[bytes], arrived: Iterator[pd.DataFrame], state: GroupState
+        _: tuple[int], arrived: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        charges = Counter(dict(zip(*state.get)) if state.exists else {})
+        brought = defaultdict(lambda: defaultdict(int))
         for sums in arrived:
-            for day, charge in zip(sums["day"].tolist(), sums["charge"].tolist()):
-                charges[day] += charge
-        last_day = max(charges)
-        window = {day: charge for day, charge in charges.items() if last_day - day < window_days}
-        state.update((list(window), list(window.values())))
-        totals = (*key, last_day, len(window), sum(window.values()))
-        yield pd.DataFrame([totals], columns=list(_SPEND))
+            columns = (sums[name].tolist() for name in ("customer", "day", "cents"))
+            for customer, day, cents in zip(*columns):
+                brought[customer][day] += cents
+        windows, totals = json.loads(*state.get) if state.exists else {}, []
+        for customer, charges in brought.items():
+            for day, cents in windows.get(customer.hex(), ()):
+                charges[day] += cents
+            last_day = max(charges)
+            window = {day: cents for day, cents in charges.items() if last_day - day < window_days}
+            windows[customer.hex()] = list(window.items())
+            charge = Decimal(sum(window.values())).scaleb(-2)
+            totals.append((customer, last_day, len(window), charge))
+        state.update((json.dumps(windows, separators=(",", ":")),))
+        yield pd.DataFrame(totals, columns=list(_SPEND))
 
     # An id that is no valid UTF-8 could not be read by Python as text.
     placed = events.dropna(subset=["customer_id", "usage_date"]).select(
         "usage_id",
         F.col("customer_id").cast("binary").alias("customer"),
         F.unix_date("usage_date").alias("day"),
-        F.zeroifnull("expected_charge").cast(TOTAL).alias("charge"),
+        (F.zeroifnull("expected_charge").cast(AMOUNT) * 100).cast("bigint").alias("cents"),
     )
     new_events = _combined(placed).dropDuplicates(["usage_id"]).drop("usage_id")
-    by_customer = _combined(new_events, "charge").groupBy("customer")
-    spend = by_customer.applyInPandasWithState(
-        advance, ddl(_SPEND), _WINDOW_FIELDS, "update", GroupStateTimeout.NoTimeout
+    group = F.pmod(F.hash("customer"), F.lit(groups))
+    by_group = _combined(new_events, "cents").withColumn("group", group).groupBy("group")
+    spend = by_group.applyInPandasWithState(
+        advance, ddl(_SPEND), _STATE_FIELDS, "update", GroupStateTimeout.NoTimeout
     )
     return spend.select(
         F.col("customer").cast("string").alias("customer_id"),
@@ -73,7 +96,8 @@ def _combined(rows: DataFrame, *summed: str) -> DataFrame:
     results = [f"{column}_sum" if column in summed else column for column in rows.columns]
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = (pa.table(batch).to_batches(_ROWS_PER_SUM) for batch in batches)
+        for batch in chain.from_iterable(parts):
             groups = pa.table(batch).group_by(keys, use_threads=False)
             sums = groups.aggregate([(column, "sum") for column in summed]).select(results)
             yield from sums.rename_columns(batch.schema.names).cast(batch.schema).to_batches()
